@@ -1,0 +1,106 @@
+"""Kernel classifiers with the exact kernel and hinge loss, for a sample of fixed size.
+
+An exact fit needs the kernel between all its rows, so the sample's size is checked and the parallelism is over
+the fits: each width and fold is a task. For more rows use the landmark classifiers.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import constant
+from fitloom.operators.moments import Moments, vector_moments
+from fitloom.operators.selection import NO_FOLD, GridSearch, best_candidate, expand_grid
+from fitloom.operators.svm.model import Gamma, KernelClassifier, gamma_value, squared_distances
+from fitloom.plans.arrays import to_arrays, to_arrow, to_numpy
+from fitloom.plans.bounded import require_at_most
+from fitloom.plans.parallel import costly_groups
+
+MAX_ROWS = 5_000
+TOLERANCE = 1e-3
+MAX_UPDATES = 1_000_000
+FITS_SCHEMA = (
+    "gamma double, held_out int, accuracies array<double>, "
+    "centres array<array<double>>, weights array<double>, bias double"
+)
+
+
+def fit_exact_classifier(df: DataFrame, row_id: str, cost: float, gamma: Gamma) -> KernelClassifier:
+    """Fit rows of finite ``features`` and a 0/1 ``label``."""
+    return _refit(df, row_id, vector_moments(df, "features"), cost, gamma)
+
+
+def exact_grid_search(
+    df: DataFrame, row_id: str, grid: Mapping[str, Sequence[Any]], k: int
+) -> GridSearch[KernelClassifier]:
+    """Score a grid of ``cost`` and ``gamma`` by accuracy in each ``fold`` 0 to k - 1, and refit the best."""
+    moments, candidates, costs = vector_moments(df, "features"), expand_grid(grid), sorted(grid["cost"])
+    fits = _fit_in_tasks(df, row_id, moments, costs, grid["gamma"], range(k))
+    found = {(gamma, fold): scores for gamma, fold, scores in fits.select("gamma", "held_out", "accuracies").collect()}
+    scores = [
+        [found[gamma_value(candidate["gamma"], moments), fold][costs.index(candidate["cost"])] for fold in range(k)]
+        for candidate in candidates
+    ]
+    return GridSearch(candidates, scores, _refit(df, row_id, moments, **candidates[best_candidate(scores)]))
+
+
+def _refit(df: DataFrame, row_id: str, moments: Moments, cost: float, gamma: Gamma) -> KernelClassifier:
+    fit = _fit_in_tasks(df.withColumn("fold", F.lit(0)), row_id, moments, [cost], [gamma], [NO_FOLD]).toArrow()
+    return KernelClassifier.of(moments, *(to_numpy(fit[name])[0] for name in ("centres", "gamma", "weights", "bias")))
+
+
+def _fit_in_tasks(
+    df: DataFrame, row_id: str, moments: Moments, costs: list[float], gammas: Sequence[Gamma], folds: Sequence[int]
+) -> DataFrame:
+    """Per width and fold left out: the held-out accuracy at each of the rising costs, and the last model."""
+    require_at_most(moments.n, MAX_ROWS, "rows for an exact kernel fit; use the landmark classifiers")
+    mean, scale = moments.mean, moments.inverse_deviation()
+
+    def fit(sample: pa.Table) -> pa.Table:
+        rows = to_arrays(sample.sort_by(row_id))
+        features, unseen = (rows["features"] - mean) * scale, rows["fold"] == rows["held_out"]
+        kernel = np.exp(-rows["gamma"][0] * squared_distances(features, features[~unseen]))
+        weights, accuracies = np.zeros(kernel.shape[1]), []
+        for cost in costs:
+            weights, bias = _solve_dual(kernel[~unseen], rows["label"][~unseen], cost, weights)
+            hits = (kernel[unseen] @ weights + bias > 0) == rows["label"][unseen]
+            accuracies.append(hits.mean() if len(hits) else None)
+        return pa.table(
+            {
+                "gamma": rows["gamma"][:1],
+                "held_out": rows["held_out"][:1],
+                "accuracies": pa.array([accuracies], pa.list_(pa.float64())),
+                "centres": to_arrow(features[~unseen][None, weights != 0]),
+                "weights": to_arrow(weights[None, weights != 0]),
+                "bias": [bias],
+            }
+        )
+
+    tasks = expand_grid({"gamma": sorted({gamma_value(gamma, moments) for gamma in gammas}), "held_out": folds})
+    each_task = F.inline(constant(tasks, "array<struct<gamma:double,held_out:int>>"))
+    copies = df.select(row_id, "features", "label", "fold", each_task)
+    return costly_groups(copies, "gamma", "held_out").applyInArrow(fit, FITS_SCHEMA)
+
+
+def _solve_dual(kernel: np.ndarray, labels: np.ndarray, cost: float, start: np.ndarray) -> tuple[np.ndarray, float]:
+    """Signed row weights and the bias, by improving the most promising pair at a time (Fan, Chen and Lin, 2005)."""
+    if len(np.unique(labels)) < 2:
+        return start, 1.0 if labels.any() else -1.0
+    weights, high = start.copy(), cost * labels
+    low, residuals = high - cost, 2.0 * labels - 1 - kernel @ start
+    for _ in range(MAX_UPDATES):
+        up = np.argmax(np.where(weights < high, residuals, -np.inf))
+        gaps = np.where(weights > low, residuals[up] - residuals, -np.inf)
+        if gaps.max() < TOLERANCE:
+            break
+        curvatures = np.maximum(2 - 2 * kernel[up], 1e-12)
+        down = np.argmax(gaps * np.abs(gaps) / curvatures)
+        step = min(high[up] - weights[up], weights[down] - low[down], gaps[down] / curvatures[down])
+        weights[up] += step
+        weights[down] -= step
+        residuals -= step * (kernel[up] - kernel[down])
+    return weights, float(residuals[up] - gaps.max() / 2)

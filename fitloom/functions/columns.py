@@ -27,8 +27,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def is_finite(*columns: ColumnOrName) -> Column:
-    """True where no column is null, NaN or infinite. Written as comparisons, which reach the file scan."""
-    return all_of((value > -math.inf) & (value < math.inf) for value in map(as_column, columns))
+    """True where no column is null, NaN or infinite. Spark orders NaN above infinity."""
+    return all_of(F.abs(as_column(column).cast("double")) < math.inf for column in columns)
 
 
 def finite_or_null(column: ColumnOrName) -> Column:

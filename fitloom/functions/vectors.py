@@ -1,5 +1,7 @@
 """Expressions over ``array<double>`` columns."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def all_finite(values: ColumnOrName) -> Column:
+    """True for a non-empty array without a null, NaN or infinite element; false or null for others."""
+    # A search that finds nothing gives null if it passed a null element.
+    return ~F.array_contains(values, -math.inf) & (F.array_max(values) < math.inf)
+
+
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
@@ -22,7 +30,7 @@ def log_sum_exp(logits: ColumnOrName) -> Column:
     def add(total: Column, logit: Column) -> Column:
         return F.greatest(total, logit) + F.log1p(F.exp(-F.abs(total - logit)))
 
-    return F.aggregate(logits, F.lit(float("-inf")), add)
+    return F.aggregate(logits, F.lit(-math.inf), add)
 
 
 def cross_entropy(logits: ColumnOrName, target: ColumnOrName) -> Column:

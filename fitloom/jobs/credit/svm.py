@@ -9,12 +9,13 @@ from fitloom.operators.encode import Encoder
 from fitloom.operators.grids import covering_axes, scoring_grid
 from fitloom.operators.metrics import confusion_counts
 from fitloom.operators.pca import PrincipalComponents
+from fitloom.operators.prepare import select_features
 from fitloom.operators.sampling import downsample, random_folds, with_test_flag
 from fitloom.operators.selection import GridSearch
 from fitloom.operators.svm.exact import exact_grid_search, fit_exact_classifier
 from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import checkpoint, stage
 from fitloom.plans.parallel import spread
 from fitloom.sources.outputs import OutputFolder
 
@@ -88,7 +89,7 @@ def _encoder(rows: DataFrame) -> Encoder:
 
 
 def _encoded(usable: DataFrame) -> DataFrame:
-    return usable.select("account_id", "label", _encoder(usable).vector().alias("features"))
+    return select_features(usable.select("account_id", "label", *_encoder(usable).columns()), ["account_id", "label"])
 
 
 def _with_folds(rows: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _with_folds(rows: DataFrame) -> DataFrame:
 
 def _on_two_components(rows: DataFrame) -> tuple[PrincipalComponents, DataFrame]:
     components = PrincipalComponents.fit(rows, "features", ddof=0)
-    return components, checkpoint(rows.withColumn("features", components.scores("features")))
+    return components, stage(rows.withColumn("features", components.scores("features")))
 
 
 def _surface(plane: DataFrame, model: KernelClassifier) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.genes import counts
+from fitloom.operators.ordering import sort_rows
 from fitloom.operators.pca import PrincipalComponents, matrix_pca
-from fitloom.operators.prepare import log2_transform
-from fitloom.plans.lineage import checkpoint
+from fitloom.operators.prepare import log2_transform, rows_by_id
+from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
 
@@ -29,13 +30,19 @@ def pca_top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_genes(spark, PrincipalComponents.fit(samples, counts.zero_filled()), genes)
 
 
+def top_gene_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the counts of the first component's ten leading genes on every plate, sorted by gene and plate."""
+    rows = rows_by_id(counts.COUNTS.read(spark, data_dir), pca_top_loadings(spark, data_dir), "gene")
+    return sort_rows(rows.distinct(), ["gene"], "plate_id")
+
+
 def gene_pca_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place all samples on their first two principal components.
 
     Writes ``coordinates``, the ``scree`` table of all components and the ``top_loadings`` of the first.
     """
     samples, genes = counts.read_samples(spark, data_dir)
-    samples = checkpoint(samples)
+    samples = stage(samples)
     components = PrincipalComponents.fit(samples, counts.zero_filled())
     coordinates = samples.withColumn("scores", components.scores(counts.zero_filled())).select(
         *counts.SAMPLE_ID,

@@ -10,7 +10,7 @@ from fitloom.operators.mds import MAP_COLUMNS, classical_mds, landmark_mds
 from fitloom.operators.pca import with_group_scores
 from fitloom.operators.prepare import attach_columns, concat_rows, fill_missing, log2_transform
 from fitloom.operators.scaling import standardize_within
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
 
@@ -50,7 +50,7 @@ def gene_mds_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def mds_all_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the samples of all studies together by log fold change, without forming their distance matrix."""
     samples, _ = counts.read_samples(spark, data_dir)
-    logs = checkpoint(samples).select(*SAMPLE_ID, counts.genotype(), log2_transform("values").alias("logs"))
+    logs = stage(samples).select(*SAMPLE_ID, counts.genotype(), log2_transform("values").alias("logs"))
     return landmark_mds(logs, SAMPLE_ID, "logs", mean_absolute_difference).drop("x_percent", "y_percent")
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import any_of
 from fitloom.jobs.heart import exams
 from fitloom.operators.encode import Encoder
 from fitloom.operators.prepare import drop_missing, incomplete_rows, recode
 from fitloom.operators.profile import label_balance, missing_counts
 from fitloom.operators.sampling import with_ordered_folds
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
 # What a file writes for a field that was not measured.
@@ -24,16 +23,15 @@ def heart_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     ``status_counts``, and returns every line once.
     """
     lines = exams.split_lines(exams.LINES.read(spark, data_dir).select("line_id", "file_name", "line").distinct())
-    unreadable = any_of(
-        F.isnull(name) & ~F.trim(F.get("pieces", place)).isin(*MISSING_MARKS) for place, name in enumerate(exams.FIELDS)
-    )
+    readable = F.size(F.array_compact("values"))
+    missing = F.size(F.filter("pieces", lambda piece: F.trim(piece).isin(*MISSING_MARKS)))
     status = (
         F.when(F.size("pieces") != len(exams.FIELDS), "malformed")
-        .when(unreadable, "invalid")
-        .when(any_of(map(F.isnull, exams.FIELDS)), "incomplete")
-        .otherwise("complete")
+        .when(readable == len(exams.FIELDS), "complete")
+        .when(readable + missing == len(exams.FIELDS), "incomplete")
+        .otherwise("invalid")
     )
-    judged = checkpoint(lines.withColumn("status", status).drop("pieces"))
+    judged = stage(lines.withColumn("status", status).drop("pieces", "values"))
     is_loaded, identity = F.col("status").isin("complete", "incomplete"), ["line_id", "file_name", "status"]
     stored = OutputFolder(spark, output_dir).write_all(
         exams=judged.where(is_loaded).select(*identity, *exams.FIELDS),
@@ -81,4 +79,4 @@ def heart_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every complete exam, in id order, to 3, 5 and 10 folds that keep the class shares."""
     labels = exams.complete_exams(spark, data_dir).select("exam_id", "label")
-    return with_ordered_folds(checkpoint(labels), "exam_id", {"fold3": 3, "fold5": 5, "fold10": 10}, "label")
+    return with_ordered_folds(stage(labels), "exam_id", {"fold3": 3, "fold5": 5, "fold10": 10}, "label")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import finite_or_null
+from fitloom.functions.columns import all_of, constant, finite_or_null, is_finite
 from fitloom.functions.text import parse_decimal
-from fitloom.operators.prepare import accepted_code, binarize, drop_missing, recode
+from fitloom.operators.prepare import accepted_code, binarize, recode, to_numeric
 from fitloom.operators.profile import contingency
 from fitloom.sources.tables import Table
 
@@ -37,27 +37,42 @@ SEXES = {0: "F", 1: "M"}
 STATUSES = ("Healthy", "Unhealthy")
 
 
-def valid(field: str, number: Column) -> Column:
-    """The field's value if it is finite and, for a coded field, an accepted code; else null."""
-    return accepted_code(number, CODES[field]) if field in CODES else finite_or_null(number)
-
-
 def validated_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exams with null in place of invalid fields, and the outcome as a 0/1 ``label`` and as a ``status``."""
-    fields = {name: valid(name, parse_decimal(name) if name in STORED_AS_TEXT else F.col(name)) for name in FIELDS}
-    exams = EXAMS.read(spark, data_dir).withColumns(fields)
-    return exams.withColumns({"label": binarize("hd"), "status": binarize("hd", labels=STATUSES)})
+    return _with_outcome(EXAMS.read(spark, data_dir).withColumns({name: _valid(name) for name in FIELDS}))
 
 
 def complete_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_missing(validated_exams(spark, data_dir), FIELDS)
+    """The ``validated_exams`` without gaps, selected by conditions on the stored columns that reach the scan."""
+    is_complete = is_finite(*MEASURES) & all_of(_number(name).isin(*codes) for name, codes in CODES.items())
+    numeric = to_numeric(EXAMS.read(spark, data_dir).where(is_complete), STORED_AS_TEXT, coerce=True)
+    return _with_outcome(numeric.withColumns({name: F.col(name).try_cast("int") for name in CODES}))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the comma-separated ``pieces`` of each line and, by position, the fields that are valid."""
-    fields = {name: valid(name, parse_decimal(F.get("pieces", place))) for place, name in enumerate(FIELDS)}
-    return lines.withColumn("pieces", F.split("line", ",")).withColumns(fields)
+    """Add each line's comma-separated ``pieces``, their ``values`` where valid, and those by position as fields."""
+
+    def valid_value(number: Column, codes: Column) -> Column:
+        return F.when(F.coalesce(F.array_contains(codes, number), is_finite(number)), number)
+
+    numbers = F.transform("pieces", lambda piece: parse_decimal(piece))
+    values = F.zip_with(numbers, constant([CODES.get(name) for name in FIELDS], "array<array<double>>"), valid_value)
+    kinds = {name: "int" if name in CODES else "double" for name in FIELDS}
+    fields = {name: F.get("values", place).cast(kinds[name]) for place, name in enumerate(FIELDS)}
+    return lines.withColumn("pieces", F.split("line", ",")).withColumn("values", values).withColumns(fields)
 
 
 def status_by_factor(exams: DataFrame) -> DataFrame:
     return contingency(exams.withColumn("sex", recode("sex", SEXES)), "status", STATUSES, FACTORS)
+
+
+def _number(field: str) -> Column:
+    return parse_decimal(field) if field in STORED_AS_TEXT else F.col(field)
+
+
+def _valid(field: str) -> Column:
+    return accepted_code(_number(field), CODES[field]) if field in CODES else finite_or_null(field)
+
+
+def _with_outcome(exams: DataFrame) -> DataFrame:
+    return exams.withColumns({"label": binarize("hd"), "status": binarize("hd", labels=STATUSES)})

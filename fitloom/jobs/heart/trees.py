@@ -9,9 +9,10 @@ from fitloom.operators.metrics import confusion_counts
 from fitloom.operators.prepare import drop_missing, incomplete_rows
 from fitloom.operators.profile import missing_counts
 from fitloom.operators.sampling import random_folds, with_ordered_folds, with_test_flag
+from fitloom.operators.trees.exact_splits import ABSENT, HELD_OUT, TRAINING
 from fitloom.operators.trees.gini import grow_gini_trees
 from fitloom.operators.trees.pruning import GiniTrees
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
 UNORDERED_FACTORS = ("cp", "restecg", "slope", "thal")
@@ -36,9 +37,9 @@ def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_pruned_predict(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Prune the full tree at ``alpha`` and classify every exam whose predictors are valid."""
-    validated = exams.validated_exams(spark, data_dir)
-    scorable = drop_missing(validated, exams.PREDICTORS).select("exam_id", FEATURES.vector().alias("features"))
-    return _grow(drop_missing(validated, exams.FIELDS)).predict(scorable, alpha=alpha).drop("features")
+    scorable = drop_missing(exams.validated_exams(spark, data_dir), exams.PREDICTORS)
+    rows = scorable.select("exam_id", FEATURES.vector().alias("features"))
+    return _grow(exams.complete_exams(spark, data_dir)).predict(rows, alpha=alpha).drop("features")
 
 
 def tree_pruning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def tree_pruning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_pruning_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the pruning penalty by stratified five-fold cross-validation."""
-    complete = checkpoint(exams.complete_exams(spark, data_dir))
-    trees = _grow(with_ordered_folds(complete, "exam_id", {"fold": FOLDS}, "label"), folds=FOLDS)
+    folded = with_ordered_folds(exams.complete_exams(spark, data_dir), "exam_id", {"fold": FOLDS}, "label")
+    trees = _grow(stage(folded), folds=FOLDS)
     return trees.cross_validate(trees.pruning_path(), FOLD_TREES)
 
 
@@ -61,7 +62,7 @@ def heart_tree_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``cross_validation``, ``pruned_nodes``, ``pruned_confusion`` and ``predictions``.
     """
     folder, validated = OutputFolder(spark, output_dir), exams.validated_exams(spark, data_dir)
-    split = with_test_flag(checkpoint(drop_missing(validated, exams.FIELDS)), "exam_id")
+    split = with_test_flag(stage(exams.complete_exams(spark, data_dir)), "exam_id")
     split = split.withColumn("fold", random_folds(split.where("not is_test"), "exam_id", FOLDS, "label"))
     trees = _grow(split, is_test=F.col("is_test"), folds=FOLDS)
     curve = trees.pruning_path()
@@ -87,8 +88,8 @@ def heart_tree_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _grow(complete: DataFrame, is_test: Column | bool = False, folds: int = 0) -> GiniTrees:
     """Tree 0 holds out the test exams; tree f + 1 holds out ``fold`` f and never meets a test exam."""
-    is_test, tree = F.lit(is_test), F.col("tree")
-    copies = complete.withColumn("tree", F.explode(F.sequence(F.lit(0), F.when(is_test, 0).otherwise(folds))))
-    held_out = F.when(tree == 0, is_test).otherwise(F.col("fold") == tree - 1) if folds else is_test
-    rows = copies.withColumns({"features": FEATURES.vector(), "held_out": held_out})
-    return grow_gini_trees(rows, FEATURES.names, trees=folds + 1)
+    is_test = F.lit(is_test)
+    roles = [F.when(is_test, HELD_OUT)]
+    roles += [F.when(is_test, ABSENT).when(F.col("fold") == fold, HELD_OUT) for fold in range(folds)]
+    columns = {"features": FEATURES.vector(), "roles": F.array(*(role.otherwise(TRAINING) for role in roles))}
+    return grow_gini_trees(complete.withColumns(columns), FEATURES.names, trees=folds + 1)

@@ -1,19 +1,22 @@
 """A small network that predicts a drug's effectiveness from its dose."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.columns import finite_or_null, is_finite
 from fitloom.jobs.mice.table import MICE
 from fitloom.operators.grids import Axis, scoring_grid
-from fitloom.operators.neural.dense import DenseNetwork, OutputBiasObjective, fit_dense
-from fitloom.operators.neural.descent import gradient_descent, search_learning_rate
+from fitloom.operators.neural.dense import DenseNetwork, fit_dense, tune_output_bias
+from fitloom.operators.neural.descent import Objective, Step, gradient_descent, search_learning_rate
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 
 # The calibrated dose-response network: two hidden units as (weight, bias), then the output's weights and bias.
 NETWORK = DenseNetwork([np.array([[1.7, -0.85], [12.6, 0.0]]), np.array([[-40.8, 2.7, -16.0]])])
 UNTRAINED_BIAS = 0.0
+START = np.array([UNTRAINED_BIAS])
 GOOD_ENOUGH_LOSS = 0.0001
 RESPONSE_DOSES = Axis.by_count("dose", 0.0, 1.0, 11)
 
@@ -32,10 +35,10 @@ def dose_network_job(
 
     Writes the ``log`` of epochs, the final bias as ``report``, and the ``response`` before and after training.
     """
-    objective, start = _objective(spark, data_dir), np.array([UNTRAINED_BIAS])
-    steps = gradient_descent(objective, start, [rate] * epochs, GOOD_ENOUGH_LOSS) if objective.n else []
+    descend = partial(gradient_descent, start=START, rates=[rate] * epochs, stop_below=GOOD_ENOUGH_LOSS)
+    steps = tune_output_bias(MICE.read(spark, data_dir), ["dose"], "effectiveness", NETWORK, descend) or []
     log = [(epoch, *step.weights, step.loss, *step.next_weights) for epoch, step in enumerate(steps)]
-    (bias,) = steps[-1].next_weights if steps else start
+    (bias,) = steps[-1].next_weights if steps else START
     return OutputFolder(spark, output_dir).write_all(
         log=small_table(spark, log, "epoch int, bias double, loss double, next_bias double"),
         report=small_table(spark, [(bias,)], "final_bias double"),
@@ -50,12 +53,13 @@ def dose_rate_search_job(
 
     Writes the ``log`` of both phases, the suggested rate as ``report``, and the ``response``.
     """
-    objective, start = _objective(spark, data_dir), np.array([UNTRAINED_BIAS])
-    rate, phases, bias = None, {}, UNTRAINED_BIAS
-    if objective.n:
-        rate, phases["search"] = search_learning_rate(objective, start)
-        phases["train"] = gradient_descent(objective, start, [rate] * epochs)
-        (bias,) = phases["train"][-1].next_weights
+
+    def search_and_train(objective: Objective) -> dict[str, list[Step]]:
+        suggested, search = search_learning_rate(objective, START)
+        return {"search": search, "train": gradient_descent(objective, START, [suggested] * epochs)}
+
+    phases = tune_output_bias(MICE.read(spark, data_dir), ["dose"], "effectiveness", NETWORK, search_and_train) or {}
+    rate, (bias,) = (phases["train"][-1].rate, phases["train"][-1].next_weights) if phases else (None, START)
     log = [
         (phase, number, step.rate, *step.next_weights, step.next_loss)
         for phase, steps in phases.items()
@@ -75,10 +79,6 @@ def dose_network_refit(spark: SparkSession, data_dir: str, rate: float = 0.0005,
     return small_table(spark, log, "epoch int, loss double, next_loss double, next_parameters array<double>")
 
 
-def _objective(spark: SparkSession, data_dir: str) -> OutputBiasObjective:
-    return OutputBiasObjective(MICE.read(spark, data_dir), ["dose"], "effectiveness", NETWORK)
-
-
 def _response(spark: SparkSession, trained_bias: float) -> DataFrame:
     biases = {"untrained": UNTRAINED_BIAS, "trained": trained_bias}
     outputs = [NETWORK.with_output_bias(bias).output(["dose"]).alias(name) for name, bias in biases.items()]

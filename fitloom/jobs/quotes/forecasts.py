@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
-from fitloom.operators.neural.lstm import GATES, LstmTraining, lstm_memories
+from fitloom.operators.neural.lstm import GATES, LstmTraining, lstm_memories, lstm_output
 from fitloom.operators.series import daily_closes, with_preceding
 from fitloom.plans.blocks import Blocks
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import Table
 from fitloom.sources.weights import NET_WEIGHTS, read_tensors
@@ -49,11 +49,11 @@ def lstm_forecast_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Saves ``checkpoints`` while training and resumes from the last one; writes ``training_log`` and ``predictions``.
     """
-    folder, examples = OutputFolder(spark, output_dir), checkpoint(_examples(spark, data_dir))
+    folder, examples = OutputFolder(spark, output_dir), stage(_examples(spark, data_dir))
     training = LstmTraining(folder, ECHO_WEIGHTS)
     with Blocks(examples.drop("company_id"), ["quote_id"]) as blocks:
         weights = training.train(blocks, epochs, patience=PLATEAU_EPOCHS)
-    predictions = examples.withColumn("predicted", lstm_memories("inputs", weights)["short"]).drop("inputs")
+    predictions = examples.withColumn("predicted", lstm_output("inputs", weights)).drop("inputs")
     return folder.write_all(predictions=predictions, training_log=training.log())["predictions"]
 
 

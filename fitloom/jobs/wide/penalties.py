@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
 from fitloom.functions.randomness import DEFAULT_SEED
+from fitloom.functions.vectors import all_finite
 from fitloom.operators.moments import pooled
 from fitloom.operators.prepare import row_sum
 from fitloom.operators.regression.penalized import (
@@ -96,7 +97,7 @@ def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _has_all_predictors() -> Column:
-    return (F.size("x") == PREDICTORS) & F.forall("x", lambda value: is_finite(value))
+    return (F.size("x") == PREDICTORS) & all_finite("x")
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import ColumnOrName, as_column, vector
 from fitloom.operators.errors import FitError
 from fitloom.plans.arrays import Arrays
-from fitloom.plans.blocks import Blocks
+from fitloom.plans.blocks import single_pass
 from fitloom.plans.bounded import collect_at_most, require_at_most
 
 MAX_FOLDS = 1_000
@@ -98,7 +98,7 @@ def column_moments(df: DataFrame, columns: Sequence[str], fold: str | None = Non
 def fold_moments(df: DataFrame, values: ColumnOrName, fold: ColumnOrName) -> dict[int, Moments]:
     """Moments of a finite vector column per integer fold, by matrix products in the tasks."""
     rows = df.select(as_column(fold).alias("fold"), as_column(values).alias("values"))
-    folds = Blocks(rows).total(partial(_measure_folds, MAX_CROSS_PRODUCTS), _merge_folds)
+    folds = single_pass(rows, partial(_measure_folds, MAX_CROSS_PRODUCTS), _merge_folds)
     if folds is None:
         raise FitError("there are no usable rows")
     return {key: Moments(*folds[key]) for key in sorted(folds)}

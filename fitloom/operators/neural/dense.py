@@ -1,6 +1,6 @@
 """Feed-forward regression networks in which every layer, the last included, passes through ReLU."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite, vector
 from fitloom.operators.errors import FitError
-from fitloom.operators.neural.descent import Step, gradient_descent
-from fitloom.plans.arrays import Arrays, to_numpy
+from fitloom.operators.neural.descent import Objective, Step, gradient_descent
+from fitloom.plans.arrays import Arrays
 from fitloom.plans.blocks import Blocks
 
-CELLS = 16_384
+NEW_CELLS_PER_PASS = 16_384
+MIN_CELL_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -91,38 +92,52 @@ def squared_error_gradient(layers: Sequence[np.ndarray], block: Arrays) -> tuple
     return len(errors), (errors**2).sum(), np.concatenate(gradients)
 
 
-class OutputBiasObjective:
-    """The exact mean squared error as a function of the output bias alone, mostly without touching the rows.
+def tune_output_bias[Result](
+    df: DataFrame, inputs: Sequence[str], target: str, network: DenseNetwork, procedure: Callable[[Objective], Result]
+) -> Result | None:
+    """Run ``procedure`` on the exact mean squared error as a function of the output bias; None without rows.
 
     With all else frozen, a row contributes one quadratic while its output is switched on and a constant while it
-    is off. Spark sums both in cells of the pre-activation. Only when a bias would switch part of a cell is that
-    cell divided by another aggregation, so a hundred epochs cost a few scans instead of a hundred.
+    is off. A pass sums both in cells of the pre-activation. The procedure is rehearsed on those sums, the cells
+    that its biases would switch only in part are divided, and this repeats until there are none. A hundred
+    epochs thus cost a few passes instead of a hundred.
     """
-
-    def __init__(self, df: DataFrame, inputs: Sequence[str], target: str, network: DenseNetwork):
-        unbiased = network.with_output_bias(0.0).pre_activation(inputs)
-        self._rows = df.where(is_finite(*inputs, target)).select(unbiased.alias("z"), F.col(target).alias("y"))
-        self._cells = self._summarise(self._rows, F.lit(0))
-        self.n = int(self._cells[:, 2].sum())
-
-    def __call__(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        (bias,) = weights
-        while (torn := (self._cells[:, 0] + bias <= 0) & (self._cells[:, 1] + bias > 0)).any():
-            low, high = self._cells[torn][0, :2].tolist()
-            inside = self._rows.where(F.col("z").between(low, high))
-            parts = self._summarise(inside, F.floor((F.col("z") - low) / (high - low) * CELLS))
-            self._cells = np.vstack([self._cells[~torn], parts])
-        is_on = self._cells[:, 0] + bias > 0
-        rows, errors, squared_errors, _ = self._cells[is_on, 2:].sum(axis=0)
-        loss = squared_errors + bias * (2 * errors + bias * rows) + self._cells[~is_on, 5].sum()
-        return max(loss, 0.0) / self.n, np.array([2 * (errors + bias * rows) / self.n])
-
-    @staticmethod
-    def _summarise(rows: DataFrame, cell: Column) -> np.ndarray:
-        z, y = F.col("z"), F.col("y")
-        sums = [F.min(z), F.max(z), F.count("*"), F.sum(z - y), F.sum((z - y) * (z - y)), F.sum(y * y)]
-        cells = rows.groupBy(cell.alias("cell")).agg(vector(sums).alias("sums"))
-        return to_numpy(cells.toArrow()["sums"]).reshape(-1, len(sums))
+    unbiased = network.with_output_bias(0.0).pre_activation(inputs).alias("z")
+    with Blocks(df.where(is_finite(*inputs, target)).select(unbiased, F.col(target).alias("y"))) as blocks:
+        edges = np.empty(0)
+        while (cells := blocks.total(partial(_sum_cells, edges), _merge_cells)) is not None:
+            torn: set[tuple[float, float]] = set()
+            result = procedure(partial(_loss_on_cells, *cells, torn))
+            if not torn:
+                return result
+            parts = max(MIN_CELL_PARTS, NEW_CELLS_PER_PASS // len(torn))
+            edges = np.union1d(edges, [np.linspace(low, high, parts) for low, high in torn])
+    return None
+
+
+def _loss_on_cells(bounds: np.ndarray, sums: np.ndarray, torn: set, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss and its slope. A cell that is partly switched on is interpolated, and noted in ``torn``."""
+    (bias,), low, high = weights, bounds[0], -bounds[1]
+    share_on = (high + bias > 0).astype(float)
+    for cell in np.flatnonzero((low + bias <= 0) & (high + bias > 0)):
+        share_on[cell] = (high[cell] + bias) / (high[cell] - low[cell])
+        torn.add((low[cell], high[cell]))
+    (rows, errors, squared_errors), n = sums[:3] @ share_on, sums[0].sum()
+    loss = squared_errors + bias * (2 * errors + bias * rows) + sums[3] @ (1 - share_on)
+    return max(loss, 0.0) / n, np.array([2 * (errors + bias * rows) / n])
+
+
+def _sum_cells(edges: np.ndarray, block: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """Per cell, its least and negated greatest pre-activation, and the sums that the loss is made of."""
+    z, y, cells = block["z"], block["y"], len(edges) + 1
+    cell, bounds = edges.searchsorted(z, "right"), np.full((2, cells), np.inf)
+    np.minimum.at(bounds[0], cell, z)
+    np.minimum.at(bounds[1], cell, -z)
+    return bounds, np.array([np.bincount(cell, terms, cells) for terms in (None, z - y, (z - y) ** 2, y**2)])
+
+
+def _merge_cells(left: tuple, right: tuple) -> tuple:
+    return np.minimum(left[0], right[0]), left[1] + right[1]
 
 
 def _relu(value: Column) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.activations import sigmoid
 from fitloom.functions.columns import ColumnOrName
 from fitloom.operators.neural.descent import Adam
-from fitloom.plans.arrays import Arrays
-from fitloom.plans.blocks import Blocks
+from fitloom.plans.arrays import Arrays, numpy_udf
+from fitloom.plans.blocks import Blocks, in_stretches
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 
@@ -29,6 +29,7 @@ CHECKPOINT_SCHEMA = (
 )
 CHECKPOINTS = "checkpoints"
 PLATEAU_GAIN = 0.01
+ROWS_AT_ONCE = 4_000
 
 
 def lstm_memories(inputs: ColumnOrName, weights: np.ndarray) -> Column:
@@ -44,20 +45,15 @@ def lstm_memories(inputs: ColumnOrName, weights: np.ndarray) -> Column:
     return F.aggregate(inputs, F.struct(F.lit(0.0).alias("long"), F.lit(0.0).alias("short")), step)
 
 
+def lstm_output(inputs: ColumnOrName, weights: np.ndarray) -> Column:
+    """The output for windows of equal length; a batch at a time, which is much faster than ``lstm_memories``."""
+    return numpy_udf(lambda windows: _forward(weights, windows)[0], "double")(inputs)
+
+
 def squared_error_gradient(weights: np.ndarray, block: Arrays) -> tuple:
     """A block's summed squared error and its gradient, and its rows and summed outputs for low and high labels."""
     weights, labels = weights.reshape(4, 3), block["label"]
-    long, short, trace = np.zeros(len(labels)), np.zeros(len(labels)), []
-    for values in block["inputs"].T:
-        sources = np.array([short, values, np.ones(len(labels))])
-        sums = weights @ sources
-        (forget, admit, emit), candidate = sigmoid(sums[[0, 1, 3]]), np.tanh(sums[2])
-        kept = long * forget
-        long = kept + admit * candidate
-        squashed = np.tanh(long)
-        short = squashed * emit
-        trace.append((sources, kept, forget, admit, candidate, emit, squashed))
-
+    short, trace = _forward(weights, block["inputs"])
     errors, gradient = short - labels, np.zeros((4, 3))
     on_short, on_long = 2 * errors, 0.0
     for sources, kept, forget, admit, candidate, emit, squashed in reversed(trace):
@@ -95,7 +91,7 @@ class LstmTraining:
         state, losses = self._resume()
         log = []
         while state.steps < total_epochs and not (patience and _has_plateaued(losses, patience)):
-            totals = examples.total(partial(squared_error_gradient, state.weights))
+            totals = examples.total(partial(in_stretches, partial(squared_error_gradient, state.weights), ROWS_AT_ONCE))
             if totals is None:
                 break
             error, gradient, rows, outputs = totals
@@ -129,5 +125,20 @@ class LstmTraining:
         self._folder.write(CHECKPOINTS, small_table(self._folder.spark, [row], CHECKPOINT_SCHEMA))
 
 
+def _forward(weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """The outputs, and per step what the gradient needs."""
+    long, short, trace = np.zeros(len(windows)), np.zeros(len(windows)), []
+    for values in windows.T:
+        sources = np.array([short, values, np.ones(len(windows))])
+        sums = np.einsum("gs,sr->gr", weights, sources)
+        (forget, admit, emit), candidate = sigmoid(sums[[0, 1, 3]]), np.tanh(sums[2])
+        kept = long * forget
+        long = kept + admit * candidate
+        squashed = np.tanh(long)
+        short = squashed * emit
+        trace.append((sources, kept, forget, admit, candidate, emit, squashed))
+    return short, trace
+
+
 def _has_plateaued(losses: Sequence[float], patience: int) -> bool:
     return len(losses) > patience and max(losses[-patience - 1 :]) < min(losses) * (1 + PLATEAU_GAIN)

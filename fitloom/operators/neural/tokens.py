@@ -14,7 +14,7 @@ from fitloom.operators.prepare import recode
 from fitloom.plans.arrays import from_ragged
 from fitloom.plans.bounded import small_table
 from fitloom.plans.joins import join_summary
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import spread
 from fitloom.plans.ranges import OrderedRanges
 
@@ -70,7 +70,7 @@ def build_vocabulary(df: DataFrame, text: str) -> DataFrame:
     """
     tokens = spread(df.select(text)).select(F.explode(tokenize(text)).alias("token"), F.lit(1).alias("occurrences"))
     reserved = small_table(df.sparkSession, [(token, 0) for token in RESERVED], "token string, occurrences int")
-    counts = checkpoint(tokens.unionByName(reserved).groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
+    counts = stage(tokens.unionByName(reserved).groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
     is_reserved = F.col("token").isin(*RESERVED)
     ranges = OrderedRanges(counts.where(~is_reserved).withColumn("rarity", -F.col("occurrences")), ["rarity", "token"])
     numbered = ranges.with_columns(token_id=ranges.row_number() + len(RESERVED) - 1).drop("rarity")

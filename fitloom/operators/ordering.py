@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.plans.joins import join_summary
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.plans.ranges import OrderedRanges
 
 
@@ -90,5 +90,5 @@ def _top_rows(df: DataFrame, order: Sequence[str], n: int, ascending: bool) -> D
 def _counts_up_to(df: DataFrame, value: Column) -> DataFrame:
     """Each distinct ``_value`` with its rows ``_ties`` and the rows ``_up_to`` and including it."""
     counts = df.where(value.isNotNull()).groupBy(value.alias("_value")).agg(F.count("*").alias("_ties"))
-    ranges = OrderedRanges(checkpoint(counts), ["_value"])
+    ranges = OrderedRanges(stage(counts), ["_value"])
     return ranges.with_columns(_up_to=ranges.running_sums("_ties")[0])

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import ColumnOrName, any_of, as_column, finite_or_null, vector
+from fitloom.functions.columns import ColumnOrName, all_of, as_column, finite_or_null, vector
 from fitloom.functions.vectors import array_sum
 
 
@@ -55,14 +55,14 @@ def missing_names(columns: Sequence[str]) -> Column:
 
 def incomplete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a null in any of the columns, with their names in ``missing_fields`` and ``n_missing``."""
-    names = missing_names(columns)
-    incomplete = df.where(any_of(map(F.isnull, columns)))
+    names = F.col("missing_fields")
+    incomplete = df.withColumn("missing_fields", missing_names(columns)).where(F.size(names) > 0)
     return incomplete.withColumns({"missing_fields": F.array_join(names, ","), "n_missing": F.size(names)})
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which none of the columns is null or NaN."""
-    return df.dropna(subset=list(columns))
+    """The rows in which none of the columns is null."""
+    return df.where(all_of(map(F.isnotnull, columns)))
 
 
 def fill_missing(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
@@ -99,10 +99,13 @@ def binarize(column: ColumnOrName, threshold: float = 0, labels: tuple[Any, Any]
     return F.when(value > threshold, labels[1]).when(value <= threshold, labels[0])
 
 
-def replace_text(df: DataFrame, pattern: str, replacement: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace a regular expression in the given columns, or in all string columns."""
+def replace_text(
+    df: DataFrame, old: str, new: str, columns: Sequence[str] | None = None, regex: bool = False
+) -> DataFrame:
+    """Replace a text or a regular expression in the given columns, or in all string columns."""
+    replace = F.regexp_replace if regex else F.replace
     columns = _text_columns(df) if columns is None else columns
-    return df.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in columns})
+    return df.withColumns({name: replace(name, F.lit(old), F.lit(new)) for name in columns})
 
 
 def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str, kind: str) -> DataFrame:

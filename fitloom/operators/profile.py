@@ -11,7 +11,7 @@ from fitloom.operators.prepare import recode, to_long
 from fitloom.plans.bounded import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 DISTINCT_SKETCH_BITS = 14
 
 
@@ -43,7 +43,7 @@ def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column the count, sketched distinct count and sketched quartiles of its finite values.
 
-    Only sketches are shuffled. Distinct counts are off by about 1% and quartiles by 0.01% of the ranks.
+    Only sketches are shuffled. Distinct counts are off by about 1% and quartiles by 0.04% of the ranks.
     """
 
     def sketches(name: str) -> list:

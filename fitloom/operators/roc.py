@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.prepare import strictly_between, to_long
 from fitloom.plans.joins import join_summary
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import checkpoint, stage
 from fitloom.plans.ranges import OrderedRanges
 
 
@@ -23,7 +23,7 @@ class RocAnalysis:
     def __init__(self, df: DataFrame, label: str, score: str, by: Sequence[str] = ()):
         self._by = list(by)
         per_score = df.groupBy(*by, (0.0 - F.col(score)).alias("_falling"))
-        self._counts = checkpoint(per_score.agg(*_class_counts(label)))
+        self._counts = stage(per_score.agg(*_class_counts(label)))
         self._ranges = OrderedRanges(self._counts, ["_falling"], by)
 
     @classmethod

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.plans.ranges import OrderedRanges
 
 MICROS_PER_DAY = 86_400_000_000
@@ -16,7 +16,7 @@ def with_preceding(df: DataFrame, series: str, order: Sequence[str], value: str,
 
     A long series is cut into ranges, each of which inherits only the last values of those before it.
     """
-    ranges = OrderedRanges(checkpoint(df), order, [series])
+    ranges = OrderedRanges(stage(df), order, [series])
     lags = reversed(ranges.lags(value, length))
     windows = ranges.with_columns(**{f"x{place}": lag for place, lag in enumerate(lags, start=1)})
     return windows.where(F.isnotnull("x1"))

@@ -21,7 +21,7 @@ from fitloom.operators.moments import Moments, measure, merge
 from fitloom.operators.selection import NO_FOLD, GridSearch, best_candidate, expand_grid
 from fitloom.operators.svm.model import Gamma, KernelClassifier, gamma_value, squared_distances
 from fitloom.plans.arrays import Arrays
-from fitloom.plans.blocks import Blocks
+from fitloom.plans.blocks import Blocks, in_stretches
 
 LANDMARKS = 256
 # The loss is the hinge outside margins of 1 +- ROUNDING, and a parabola between them.
@@ -77,7 +77,8 @@ def _fit_all(
             if not (running := [fit for fit in fits if fit.trial is not None]):
                 break
             orders = (np.array([getattr(fit, name) for fit in running]) for name in ("gamma", "held_out", "trial"))
-            for fit, *measured in zip(running, *blocks.total(partial(_evaluate, centres, *orders)), strict=True):
+            totals = blocks.total(partial(in_stretches, partial(_evaluate, centres, *orders), ROWS_AT_ONCE))
+            for fit, *measured in zip(running, *totals, strict=True):
                 fit.advance(*measured)
     models = [KernelClassifier.of(moments, centres, fit.gamma, fit.best[:-1], fit.best[-1]) for fit in fits]
     return models, [fit.accuracy for fit in fits]
@@ -177,17 +178,15 @@ def _evaluate(centres: np.ndarray, gammas: np.ndarray, held_out: np.ndarray, tri
     """Per model: its loss and gradient on the rows it trains on, and its correct and all held-out rows."""
     loss, gradient = np.zeros(len(trials)), np.zeros(trials.shape)
     correct, unseen = np.zeros((2, len(trials)), int)
-    for first in range(0, len(block["key"]), ROWS_AT_ONCE):
-        features, label, fold = (block[name][first : first + ROWS_AT_ONCE] for name in ("features", "label", "fold"))
-        distances, signs = squared_distances(features, centres), 2.0 * label - 1
-        for gamma in np.unique(gammas):
-            models = np.flatnonzero(gammas == gamma)
-            kernel, left_out = np.exp(np.maximum(-gamma * distances, -100)), held_out[models, None] == fold
-            margins = trials[models, :-1] @ kernel.T + trials[models, -1:]
-            shortfall = 1 + ROUNDING - signs * margins
-            pull = np.clip(shortfall / (2 * ROUNDING), 0, 1) * ~left_out
-            loss[models] += (pull * (shortfall - ROUNDING * pull)).sum(axis=1)
-            gradient[models] -= np.column_stack([(pull * signs) @ kernel, pull @ signs])
-            correct[models] += (((margins > 0) == label) & left_out).sum(axis=1)
-            unseen[models] += left_out.sum(axis=1)
+    distances, signs = squared_distances(block["features"], centres), 2.0 * block["label"] - 1
+    for gamma in np.unique(gammas):
+        models = np.flatnonzero(gammas == gamma)
+        kernel, left_out = np.exp(np.maximum(-gamma * distances, -100)), held_out[models, None] == block["fold"]
+        margins = trials[models, :-1] @ kernel.T + trials[models, -1:]
+        shortfall = 1 + ROUNDING - signs * margins
+        pull = np.clip(shortfall / (2 * ROUNDING), 0, 1) * ~left_out
+        loss[models] = (pull * (shortfall - ROUNDING * pull)).sum(axis=1)
+        gradient[models] = -np.column_stack([(pull * signs) @ kernel, pull @ signs])
+        correct[models] = (((margins > 0) == block["label"]) & left_out).sum(axis=1)
+        unseen[models] = left_out.sum(axis=1)
     return [loss, gradient, correct, unseen]

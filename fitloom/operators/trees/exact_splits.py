@@ -15,6 +15,9 @@ import numpy as np
 from fitloom.plans.arrays import Arrays
 from fitloom.plans.blocks import Blocks
 
+# What a row is to a tree.
+TRAINING, HELD_OUT, ABSENT = range(3)
+
 CELLS = 128
 SPANS_PER_PASS = 2_048
 SPAN = np.dtype(
@@ -54,17 +57,26 @@ class Routes(NamedTuple):
     left: np.ndarray
 
 
-def descend(routes: Sequence[np.ndarray], features: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches from its start node."""
+def descend(
+    routes: Sequence[np.ndarray], features: np.ndarray, start: np.ndarray | None = None, rows: np.ndarray | None = None
+) -> np.ndarray:
+    """The leaf that each row reaches from node 0, or that the listed ``rows`` reach from their ``start`` nodes."""
     feature, threshold, missing_right, left = routes
-    node, moving = start.astype(np.intp), np.arange(len(start))
+    rows = np.arange(len(features)) if rows is None else rows
+    node, moving = np.zeros_like(rows) if start is None else start.copy(), np.arange(len(rows))
     while len(moving := moving[feature[node[moving]] >= 0]):
         at = node[moving]
-        value = features[moving, feature[at]]
+        value = features[rows[moving], feature[at]]
         node[moving] = left[at] + np.where(np.isnan(value), missing_right[at], value > threshold[at])
     return node
 
 
+def placements(routes: Sequence[np.ndarray], block: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row in each tree that it belongs to: the row, the leaf it reaches, and whether it is held out."""
+    rows, trees = np.nonzero(block["roles"] != ABSENT)
+    return rows, descend(routes, block["features"], trees, rows), block["roles"][rows, trees] == HELD_OUT
+
+
 def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """Halfway between neighbouring values, but never rounded up onto the greater."""
     middle = below / 2 + above / 2
@@ -72,7 +84,7 @@ def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
 
 
 class GrowingTrees:
-    """Trees under construction over blocks of ``tree``, ``features``, ``label`` and ``held_out``.
+    """Trees under construction over blocks of ``features``, ``label`` and the row's ``roles`` in each tree.
 
     Node t is the root of tree t. Held-out rows are counted in the nodes they reach but never choose a split.
     ``counts`` has per node its training rows of label 0 and 1, then its held-out rows of label 0 and 1.
@@ -165,28 +177,30 @@ def _value_bounds(block: Arrays) -> np.ndarray:
 
 
 def _count_nodes(routes: tuple, first: int, block: Arrays) -> np.ndarray:
-    cell = 4 * (descend(routes, block["features"], block["tree"]) - first) + 2 * block["held_out"] + block["label"]
+    rows, nodes, held_out = placements(routes, block)
+    cell = 4 * (nodes - first) + 2 * held_out + block["label"][rows]
     return np.bincount(cell[cell >= 0], minlength=4 * (len(routes[0]) - first)).reshape(-1, 4)
 
 
 def _count_cells(routes: tuple, spans: np.ndarray, block: Arrays) -> tuple:
     """Per span and cell, the class counts and the least and greatest value. Spans are sorted by node and value."""
-    nodes = descend(routes, block["features"], block["tree"])
-    rows = np.flatnonzero(np.isin(nodes, spans["node"]) & ~block["held_out"])
-    nodes, labels, size = nodes[rows], block["label"][rows], len(spans) * CELLS
+    rows, nodes, held_out = placements(routes, block)
+    wanted = np.isin(nodes, spans["node"]) & ~held_out
+    order = np.argsort(nodes[wanted], kind="stable")
+    rows, nodes, size = rows[wanted][order], nodes[wanted][order], len(spans) * CELLS
+    labels, (owner, start, end) = block["label"][rows], (spans[name].copy() for name in ("node", "low", "high"))
+    # Scaling by a power of two is exact and keeps the widest span from overflowing.
+    unit = np.where(np.maximum(np.abs(start), np.abs(end)) > 1, 0.5, 1.0)
+    offset, width = start * unit, end * unit - start * unit
     counts, lows, highs = np.zeros(2 * size, int), np.full(size, np.inf), np.full(size, -np.inf)
     for feature in np.unique(spans["feature"]):
-        own, values = np.flatnonzero(spans["feature"] == feature), block["features"][rows, feature]
+        own, values = np.flatnonzero(spans["feature"] == feature), block["features"][:, feature][rows]
         # Complex numbers sort by real and then imaginary part, which searches by node and value at once.
-        starts = spans["node"][own] + 1j * spans["low"][own]
-        span = own[np.searchsorted(starts, nodes + 1j * values, "right") - 1]
-        low, high = spans["low"][span], spans["high"][span]
-        hit = np.flatnonzero((spans["node"][span] == nodes) & (low <= values) & (values <= high))
-        values, low, high = values[hit], low[hit], high[hit]
-        # Scaling by a power of two is exact and keeps the widest span from overflowing.
-        unit = np.where(np.maximum(np.abs(low), np.abs(high)) > 1, 0.5, 1.0)
-        share = (values * unit - low * unit) / (high * unit - low * unit)
-        cell = span[hit] * CELLS + np.minimum((share * CELLS).astype(int), CELLS - 1)
+        span = own[np.searchsorted(owner[own] + 1j * start[own], nodes + 1j * values, "right") - 1]
+        hit = (owner[span] == nodes) & (start[span] <= values) & (values <= end[span])
+        span, values = span[hit], values[hit]
+        share = (values * unit[span] - offset[span]) / width[span]
+        cell = span * CELLS + np.minimum((share * CELLS).astype(int), CELLS - 1)
         np.add.at(counts, 2 * cell + labels[hit], 1)
         np.minimum.at(lows, cell, values)
         np.maximum.at(highs, cell, values)

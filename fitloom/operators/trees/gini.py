@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
-from fitloom.operators.trees.exact_splits import GrowingTrees, descend, midpoint
+from fitloom.operators.trees.exact_splits import GrowingTrees, midpoint, placements
 from fitloom.operators.trees.pruning import GiniTrees
-from fitloom.plans.arrays import Arrays, to_arrays, to_numpy
+from fitloom.plans.arrays import to_arrays
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import require_at_most
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import costly_groups
 
 MIN_SUBTREE_ROWS = 16_384
@@ -55,15 +55,15 @@ def gini_gain(left_0: np.ndarray, left_1: np.ndarray, right_0: np.ndarray, right
 def grow_gini_trees(
     rows: DataFrame, feature_names: Sequence[str], trees: int = 1, subtree_rows: int | None = None
 ) -> GiniTrees:
-    """Grow trees 0 to ``trees`` - 1 from rows of ``tree``, finite ``features``, ``label`` and ``held_out``.
+    """Grow trees 0 to ``trees`` - 1 from rows of finite ``features``, a ``label`` and ``roles``, one per tree.
 
     Thresholds are midpoints of neighbouring values; ties go to the earlier feature, then the lower threshold.
-    No task receives more than ``subtree_rows`` rows; by default that is one core's share, within fixed limits.
+    No task receives more than ``subtree_rows`` rows; by default a part of one core's share, within fixed limits.
     """
-    rows = rows.select("tree", "features", "label", "held_out")
+    rows = rows.select("features", "label", "roles")
     with Blocks(rows) as blocks:
         top = GrowingTrees(blocks, trees, GiniGain())
-        fair_share = int(top.counts.sum()) // rows.sparkSession.sparkContext.defaultParallelism
+        fair_share = int(top.counts.sum()) // (4 * rows.sparkSession.sparkContext.defaultParallelism)
         limit = subtree_rows or min(max(fair_share, MIN_SUBTREE_ROWS), MAX_SUBTREE_CELLS // len(feature_names))
         level = np.arange(trees)
         while len(level):
@@ -72,14 +72,14 @@ def grow_gini_trees(
 
     train_rows, held_out_rows = top.counts[:trees].reshape(trees, 2, 2).sum(axis=2).T
     handed_over = top.counts[:, :2].all(axis=1) & (top.counts.sum(axis=1) <= limit)
-    routed_schema = f"{rows.schema.toNullable().toDDL()}, top bigint"
-    routed = rows.mapInArrow(partial(_route_to_subtrees, tuple(top.routes), handed_over), routed_schema)
-    paths = top.paths
+    routed = rows.mapInArrow(partial(_route_to_subtrees, tuple(top.routes), handed_over), "top bigint, rows binary")
+    paths, tree_of, width = top.paths, top.tree, len(feature_names) + 2
 
-    def finish(group: pa.Table) -> pa.Table:
-        return _subtree_table(to_arrays(group), paths, train_rows)
+    def finish(parcels: pa.Table) -> pa.Table:
+        node, members = parcels["top"][0].as_py(), np.frombuffer(b"".join(parcels["rows"].to_pylist()))
+        return _subtree_table(members.reshape(-1, width), node, tree_of[node], paths[node], train_rows[tree_of[node]])
 
-    subtrees = checkpoint(costly_groups(routed, "top").applyInArrow(finish, NODE_SCHEMA))
+    subtrees = stage(costly_groups(routed, "top").applyInArrow(finish, NODE_SCHEMA))
     nodes = _join_with_top(top, subtrees, handed_over, train_rows)
     return GiniTrees(nodes, list(feature_names), train_rows.tolist(), held_out_rows.tolist())
 
@@ -143,18 +143,23 @@ def _join_with_top(
 def _route_to_subtrees(
     routes: tuple, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        node = descend(routes, to_numpy(batch["features"]), to_numpy(batch["tree"]))
-        yield batch.append_column("top", pa.array(node)).filter(wanted[node])
-
-
-def _subtree_table(group: Arrays, top_paths: list[str], train_rows: np.ndarray) -> pa.Table:
-    top, tree = group["top"][0], group["tree"][0]
-    feature, threshold, left, counts = _grow_subtree(group["features"], group["label"], group["held_out"])
-    paths = [top_paths[top]]
+    """Per batch and subtree, one parcel of its rows: the features, the label and whether the row is held out."""
+    for block in map(to_arrays, batches):
+        rows, nodes, held_out = placements(routes, block)
+        order = np.argsort(nodes, kind="stable")
+        order = order[wanted[nodes[order]]]
+        members = np.column_stack([block["features"][rows[order]], block["label"][rows[order]], held_out[order]])
+        tops, firsts = np.unique(nodes[order], return_index=True)
+        parcels = [parcel.tobytes() for parcel in np.split(members, firsts)[1:]]
+        yield pa.record_batch({"top": tops, "rows": pa.array(parcels, pa.binary())})
+
+
+def _subtree_table(members: np.ndarray, top: int, tree: int, top_path: str, tree_rows: int) -> pa.Table:
+    feature, threshold, left, counts = _grow_subtree(members[:, :-2], members[:, -2].astype(int), members[:, -1] > 0)
+    paths = [top_path]
     for node in np.flatnonzero(left >= 0):
         paths += [paths[node] + "L", paths[node] + "R"]
-    columns = _node_columns(feature, threshold, left, counts, train_rows[tree])
+    columns = _node_columns(feature, threshold, left, counts, tree_rows)
     return _node_table(np.full(len(left), top), np.full(len(left), tree), paths, columns)
 
 

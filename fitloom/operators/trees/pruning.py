@@ -20,7 +20,7 @@ from fitloom.operators.ordering import mark_best
 from fitloom.operators.selection import TIE_TOLERANCE
 from fitloom.operators.trees.exact_splits import descend
 from fitloom.plans.arrays import numpy_udf, to_numpy
-from fitloom.plans.lineage import checkpoint
+from fitloom.plans.lineage import checkpoint, stage
 from fitloom.plans.ranges import OrderedRanges
 
 SAME_ALPHA = 1 + 1e-9
@@ -159,7 +159,7 @@ def _descend_through(nodes: pa.Table) -> Callable[..., Column]:
     counts = [laid_out[name].chunk(0) for name in ("n", "positives")]
     ends = pa.StructArray.from_arrays([pa.array(paths), *counts], ["path", "n", "positives"])
     return numpy_udf(
-        lambda features: ends.take(descend(routes, features, np.zeros(len(features)))),
+        lambda features: ends.take(descend(routes, features)),
         "struct<path:string,n:bigint,positives:bigint>",
     )
 
@@ -171,11 +171,11 @@ def _descend_by_joins(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     child = F.struct(F.concat(found["path"], side).alias("path"), unknown.alias("n"), unknown.alias("positives"))
     leaf = F.struct(*(found[name].alias(name) for name in ("path", "n", "positives")))
     under_way = F.isnull("_node.n")
-    rows = checkpoint(rows)
+    rows = stage(rows)
     arrived = rows.where(~under_way)
     while not rows.where(under_way).isEmpty():
         joined = rows.where(under_way).join(lookup, F.col("_node.path") == F.col("_path"))
         moved = joined.withColumn("_node", F.when(found["feature"].isNull(), leaf).otherwise(child))
-        rows = checkpoint(moved.drop("_path", "_found"))
+        rows = stage(moved.drop("_path", "_found"))
         arrived = arrived.unionByName(rows.where(~under_way))
     return arrived

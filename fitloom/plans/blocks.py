@@ -34,6 +34,12 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
+def in_stretches(measure: Callable[[Arrays], Any], rows: int, block: Arrays) -> Any:
+    """The sum of ``measure`` over a block, taken so few ``rows`` at a time that its temporaries stay in cache."""
+    firsts = range(0, len(next(iter(block.values()))), rows)
+    return reduce(add, (measure({name: block[name][first : first + rows] for name in block}) for first in firsts))
+
+
 class Blocks:
     """The rows of ``df`` in blocks of bounded size, each turned into arrays by ``prepare``.
 
@@ -51,9 +57,7 @@ class Blocks:
     ):
         self.spark = df.sparkSession
         rows = spread(df, *key, tasks=tasks)
-        rows = rows.sortWithinPartitions(*key) if key else rows
-        packed = rows.mapInArrow(lambda batches: _pack(batches, prepare), "block binary")
-        self._blocks: RDD = packed.rdd.map(lambda row: pickle.loads(row[0]))
+        self._blocks = _per_block(rows.sortWithinPartitions(*key) if key else rows, prepare)
         self._superseded: list[RDD] = []
         self._updates = 0
 
@@ -67,13 +71,7 @@ class Blocks:
 
     def total(self, measure: Callable[[Arrays], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
         """One pass: ``measure`` of every block, merged in a fixed order. None if there are no rows."""
-        partials = self._blocks.mapPartitionsWithIndex(partial(_measure_partition, measure, merge))
-        tasks = self._blocks.getNumPartitions()
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            siblings = partials.keyBy(lambda numbered: numbered[0] // FAN_IN).groupByKey(tasks, int)
-            partials = siblings.map(lambda group: (group[0], _merge_in_order(merge, group[1])))
-        result = _merge_in_order(merge, partials.collect())
+        result = _tree_total(self._blocks, measure, merge)
         self._release()
         return result
 
@@ -91,9 +89,27 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
-def _pack(batches: Iterable[pa.RecordBatch], prepare: Callable[[pa.Table], Arrays]) -> Iterator[pa.RecordBatch]:
-    for table in _gather(batches):
-        yield pa.record_batch({"block": [pickle.dumps(prepare(table), pickle.HIGHEST_PROTOCOL)]})
+def single_pass(df: DataFrame, measure: Callable[[Arrays], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
+    """Like ``Blocks.total``, for rows that are read only once: they are measured where they are scanned."""
+    return _tree_total(_per_block(df, lambda table: measure(to_arrays(table))), lambda part: part, merge)
+
+
+def _per_block(df: DataFrame, function: Callable[[pa.Table], Any]) -> RDD:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gather(batches):
+            yield pa.record_batch({"block": [pickle.dumps(function(table), pickle.HIGHEST_PROTOCOL)]})
+
+    return df.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+
+
+def _tree_total(blocks: RDD, measure: Callable, merge: Callable) -> Any:
+    partials = blocks.mapPartitionsWithIndex(partial(_measure_partition, measure, merge))
+    tasks = blocks.getNumPartitions()
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        siblings = partials.keyBy(lambda numbered: numbered[0] // FAN_IN).groupByKey(tasks, int)
+        partials = siblings.map(lambda group: (group[0], _merge_in_order(merge, group[1])))
+    return _merge_in_order(merge, partials.collect())
 
 
 def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -3,10 +3,13 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -25,6 +28,27 @@ def new_scratch_path(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, for results that several later jobs read."""
+    """Compute a summary once into the shared folder, for several later jobs to read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for tables that grow with the input: as Parquet, later scans read only what they need."""
+    path = new_scratch_path(df.sparkSession)
+    df.write.parquet(path)
+    _staged_paths.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Remove the tables that ``stage`` wrote in this process. Results that still read them become invalid."""
+    while _staged_paths:
+        file_system, path = locate(spark, _staged_paths.pop())
+        file_system.delete(path, True)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop file system, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -28,7 +28,7 @@ class OrderedRanges:
     """Window expressions over ``df``, per group ``by`` and in ascending ``order``, to select from ``rows``.
 
     ``by`` and ``order`` together must identify a row. ``df`` is scanned a few times to place the boundaries
-    and find what crosses them, so checkpoint it first if it is costly.
+    and find what crosses them, so stage it first if it is costly.
     """
 
     def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), ranges: int | None = None):
@@ -44,14 +44,16 @@ class OrderedRanges:
         self.rows = self.tag(df)
 
     def tag(self, df: DataFrame) -> DataFrame:
-        """Add the range number, found by binary search, to any table with the same rows."""
-        key = F.struct(*self._keys)
-        strides = [2**power for power in reversed(range(len(self._boundaries).bit_length()))]
+        """Add the range number to any table with the same rows.
 
-        def advance(at: Column, stride: Column) -> Column:
-            return F.when(F.get(self._bounds, at + stride - 1) <= key, at + stride).otherwise(at)
-
-        return df.withColumn(self._name, F.aggregate(constant(strides, "array<int>"), F.lit(0), advance))
+        The binary search is a chain of projections, one per step, which keeps it in generated code. Nothing may
+        filter on its result: pushing a filter through the chain would multiply its size at every step.
+        """
+        tagged, at = df.withColumn("_key", F.struct(*self._keys)), F.lit(0)
+        for power in reversed(range(max(len(self._boundaries).bit_length(), 1))):
+            is_past = F.get(self._bounds, at + (2**power - 1)) <= F.col("_key")
+            tagged, at = tagged.withColumn(self._name, F.when(is_past, at + 2**power).otherwise(at)), self._range
+        return tagged.drop("_key")
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The input with these window expressions added."""
@@ -68,7 +70,7 @@ class OrderedRanges:
         within = [F.sum(value).over(so_far) for value in values]
         if not self._boundaries:
             return within
-        totals = self._cut_rows().groupBy(self._name).agg(*map(F.sum, values))
+        totals = self._cut_groups().groupBy("_cut").agg(*map(F.sum, values))
         per_range, continues = totals.collect(), self._shares_group_with(self._range - 1)
         sums = []
         for index, local in enumerate(within, start=1):
@@ -106,14 +108,15 @@ class OrderedRanges:
     def _shares_group_with(self, boundary: Column) -> Column:
         return all_of(F.get(self._bounds, boundary)[name].eqNullSafe(F.col(name)) for name in self._by)
 
-    def _cut_rows(self) -> DataFrame:
-        """The rows of the one group per range that may go on in the next."""
-        return self.rows.where(self._shares_group_with(self._range))
+    def _cut_groups(self) -> DataFrame:
+        """The rows of the one group per range that may go on in the next, with that range as ``_cut``."""
+        goes_on = self._shares_group_with(self._range)
+        return self.rows.withColumn("_cut", F.explode(F.when(goes_on, F.array(self._range))))
 
     def _last_values(self, value: str, depth: int) -> dict[int, list]:
         """Per range, the last values of its cut group, latest first."""
-        latest_first = Window.partitionBy(self._name).orderBy(*map(F.desc, self._order))
-        numbered = self._cut_rows().select(self._name, F.row_number().over(latest_first).alias("_place"), value)
+        latest_first = Window.partitionBy("_cut").orderBy(*map(F.desc, self._order))
+        numbered = self._cut_groups().select("_cut", F.row_number().over(latest_first).alias("_place"), value)
         tails: dict[int, list] = {}
         for number, _, item in sorted(numbered.where(F.col("_place") <= depth).collect()):
             tails.setdefault(number, []).append(item)

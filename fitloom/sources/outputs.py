@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.plans.lineage import new_scratch_path
+from fitloom.plans.lineage import locate, new_scratch_path
 from fitloom.plans.parallel import concurrently
 
 VERSION_FOLDER = re.compile(r"/v(\d+)(/_SUCCESS)?$")
@@ -64,6 +64,5 @@ class OutputFolder:
         return sorted(int(match[1]) for match in matches if match)
 
     def _glob(self, pattern: str) -> list[str]:
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-        return [status.getPath().toString() for status in found]
+        file_system, glob = locate(self.spark, f"{self.path}/{pattern}")
+        return [status.getPath().toString() for status in file_system.globStatus(glob) or []]

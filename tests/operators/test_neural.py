@@ -32,13 +32,13 @@ def test_output_bias_converges_on_three_ideal_doses_at_epoch_34(spark):
 
 
 def test_bias_objective_is_exact_when_cells_must_be_divided(spark, monkeypatch):
-    monkeypatch.setattr(dense, "CELLS", 8)
-    x, y = np.random.default_rng(0).normal(size=(2, 500))
-    objective = dense.OutputBiasObjective(table_of(spark, x=x, y=y), ["x"], "y", dense.DenseNetwork([np.eye(1, 2)]))
-    for bias in (0.3, -x[0], 9.0, -9.0):
-        output = np.maximum(x + bias, 0)
-        loss, (slope,) = objective([bias])
-        assert (loss, slope) == approx((np.mean((output - y) ** 2), np.mean(2 * (output - y) * (output > 0))), rel=1e-10)
+    monkeypatch.setattr(dense, "NEW_CELLS_PER_PASS", 8)
+    x, y = np.random.default_rng(0).normal(size=(2, 5_000))
+    biases, network = [0.3, -x[0], 9.0, -9.0], dense.DenseNetwork([np.eye(1, 2)])
+    results = dense.tune_output_bias(table_of(spark, x=x, y=y), ["x"], "y", network, lambda f: [f([b]) for b in biases])
+    for bias, (loss, slope) in zip(biases, results, strict=True):
+        errors = np.maximum(x + bias, 0) - y
+        assert (loss, *slope) == approx((np.mean(errors**2), np.mean(2 * errors * (x + bias > 0))), rel=1e-10)
 
 
 def test_lstm_gradient_and_expression_agree_with_the_definition(spark):

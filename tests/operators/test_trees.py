@@ -16,9 +16,9 @@ def awkward_rows(seed: int) -> tuple[np.ndarray, np.ndarray]:
     return x, (random.random(360) < 0.25 + 0.3 * (x[:, 0] > 0) + 0.1 * x[:, 1]).astype(int)
 
 
-def grow(spark, x, y, held_out=None, subtree_rows=None):
-    held_out = np.zeros(len(y), bool) if held_out is None else held_out
-    rows = table_of(spark, tree=np.zeros(len(y), int), features=x, label=y, held_out=held_out)
+def grow(spark, x, y, held_out=False, subtree_rows=None):
+    roles = np.where(np.broadcast_to(held_out, len(y)), exact_splits.HELD_OUT, exact_splits.TRAINING)
+    rows = table_of(spark, features=x, label=y, roles=roles[:, None])
     return grow_gini_trees(rows, [str(place) for place in range(x.shape[1])], subtree_rows=subtree_rows)
 
 

@@ -21,7 +21,8 @@ from fitloom.streaming.publish import catch_up, current_rows
 
 MESSAGES = Table(
     "chat_messages",
-    "message_id bigint, session_id string, turn int, role string, text string, sent_at timestamp, received_at timestamp",
+    "message_id bigint, session_id string, turn int, role string, text string, "
+    "sent_at timestamp, received_at timestamp",
 )
 
 

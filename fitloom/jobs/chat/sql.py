@@ -24,7 +24,8 @@ FROM {_MESSAGES} GROUP BY session_id
 ASSEMBLE_PROMPTS = f"""
 SELECT session_id, asked.turn, (1 + count(*) FILTER (said.role <> 'system'))::INTEGER AS n_messages,
     'system: ' || coalesce(arg_max(said.text, said.turn) FILTER (said.role = 'system'), {_DEFAULT_SYSTEM}) || chr(10)
-        || string_agg(said.role || ': ' || said.text, chr(10) ORDER BY said.turn) FILTER (said.role <> 'system') AS prompt
+        || string_agg(said.role || ': ' || said.text, chr(10) ORDER BY said.turn)
+            FILTER (said.role <> 'system') AS prompt
 FROM {_MESSAGES} AS asked JOIN {_MESSAGES} AS said USING (session_id)
 WHERE asked.role = 'human' AND said.turn <= asked.turn
 GROUP BY session_id, asked.turn

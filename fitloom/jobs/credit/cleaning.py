@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.jobs.credit import accounts
-from fitloom.operators.prepare import concat_rows, non_finite_to_null, rename_columns, sentinel_to_null
+from fitloom.operators.prepare import concat_rows, non_finite_to_null, rename_columns, select_features, sentinel_to_null
 from fitloom.operators.profile import approximate_profile, profile
 from fitloom.operators.sampling import downsample, random_parts, share_of
 from fitloom.operators.scaling import Scaler
@@ -51,6 +51,11 @@ def credit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite.select("account_id", F.inline(F.array(*scores))).where(F.isnotnull("z_population"))
 
 
+def credit_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate each usable account's label from its other fields, which become one vector in table order."""
+    return select_features(accounts.usable_accounts(spark, data_dir), keep=["account_id", "label"])
+
+
 def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

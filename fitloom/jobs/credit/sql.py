@@ -8,6 +8,10 @@ CREDIT_INGEST = f"""
 SELECT account_id, {", ".join(FIELDS)} AS defaulted FROM credit_accounts WHERE {_COMPLETE} AND {OUTCOME} IN (0, 1)
 """
 
+CREDIT_FEATURE_VECTORS = f"""
+SELECT account_id, defaulted AS label, [{", ".join(FIELDS[:-1])}]::DOUBLE[] AS features FROM ({CREDIT_INGEST})
+"""
+
 COLUMN_PROFILE = f"""
 WITH cells AS (
     SELECT unnest({FIELDS}) AS column_name, unnest([{", ".join(FIELDS)}]::DOUBLE[]) AS raw,

@@ -9,13 +9,12 @@ from fitloom.operators.encode import Encoder
 from fitloom.operators.grids import covering_axes, scoring_grid
 from fitloom.operators.metrics import confusion_counts
 from fitloom.operators.pca import PrincipalComponents
-from fitloom.operators.prepare import select_features
 from fitloom.operators.sampling import downsample, random_folds, with_test_flag
 from fitloom.operators.selection import GridSearch
-from fitloom.operators.svm.exact import exact_grid_search, fit_exact_classifier
+from fitloom.operators.svm.exact import ExactTrainer
 from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
-from fitloom.plans.lineage import checkpoint, stage
+from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import spread
 from fitloom.sources.outputs import OutputFolder
 
@@ -24,58 +23,59 @@ GAMMAS = ["scale", "1", "0.1", "0.01", "0.001", "0.0001"]
 GRID = {"cost": [0.5, 1.0, 10.0, 100.0], "gamma": GAMMAS}
 PLANE_GRID = {"cost": [1.0, 10.0, 100.0, 1000.0], "gamma": GAMMAS}
 FOLDS = 5
+PLANE = Encoder(["pc1", "pc2"], {})
 
 
 def svm_all_accounts(spark: SparkSession, data_dir: str, cost: float = 100.0, gamma: float = 0.001) -> DataFrame:
     """Fit the classifier on three quarters of all usable accounts and apply it to every one."""
-    split = with_test_flag(_encoded(accounts.usable_accounts(spark, data_dir)), "account_id")
-    model = fit_kernel_classifier(split.where("not is_test"), "account_id", cost, gamma)
-    return model.transform(spread(split, "account_id")).drop("features")
+    split = with_test_flag(accounts.usable_accounts(spark, data_dir), "account_id")
+    training = split.where("not is_test")
+    return _predict(split, fit_kernel_classifier(training, "account_id", "label", _encoder(training), cost, gamma))
 
 
 def svm_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score costs and kernel widths by accuracy in five stratified folds of all usable accounts.
 
-    Writes the best combination's ``model``, refitted on all of them.
+    Writes the best combination's ``model`` and its ``levels``, refitted on all of them.
     """
-    encoded = _encoded(accounts.usable_accounts(spark, data_dir))
-    search = kernel_grid_search(_with_folds(encoded), "account_id", GRID, FOLDS)
-    OutputFolder(spark, output_dir).write("model", search.model.to_table(spark))
+    usable = accounts.usable_accounts(spark, data_dir)
+    search = kernel_grid_search(_with_folds(usable), "account_id", "label", _encoder(usable), GRID, FOLDS)
+    OutputFolder(spark, output_dir).write_all(**search.model.to_tables(spark))
     return _grid_scores(spark, search)
 
 
 def svm_decision_surface(spark: SparkSession, data_dir: str, cost: float = 1000.0, gamma: float = 0.001) -> DataFrame:
     """Map the decision regions of a classifier on the first two principal components of all usable accounts."""
-    _, plane = _on_two_components(_encoded(accounts.usable_accounts(spark, data_dir)))
-    return _surface(plane, fit_kernel_classifier(plane, "account_id", cost, gamma))
+    usable = accounts.usable_accounts(spark, data_dir)
+    _, plane = _on_two_components(usable, _encoder(usable))
+    return _surface(plane, fit_kernel_classifier(plane, "account_id", "label", PLANE, cost, gamma))
 
 
 def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance the accounts by sampling, then tune, fit and test an exact kernel classifier of default.
 
-    Writes ``set_aside``, ``counts``, ``grid_scores``, ``model``, ``untuned_confusion``, ``tuned_confusion`` and
-    ``predictions``; and for a second classifier on two principal components ``scree``, ``plane_grid_scores`` and
-    ``decision_surface``.
+    Writes ``set_aside``, ``counts``, ``grid_scores``, ``model``, ``levels``, ``untuned_confusion``,
+    ``tuned_confusion`` and ``predictions``; and for a second classifier on two principal components ``scree``,
+    ``plane_grid_scores`` and ``decision_surface``.
     """
     folder = OutputFolder(spark, output_dir)
     drawn = downsample(accounts.usable_accounts(spark, data_dir), "account_id", "label", ACCOUNTS_PER_CLASS)
-    split = with_test_flag(checkpoint(drawn), "account_id", seed="test")
-    features = _encoder(split.where("not is_test")).vector().alias("features")
-    split = checkpoint(split.select("account_id", "label", "is_test", features))
+    split = with_test_flag(stage(drawn.hint("rebalance")), "account_id", seed="test")
     training = _with_folds(split.where("not is_test"))
+    encoder = _encoder(training)
 
-    untuned = fit_exact_classifier(training, "account_id", cost=1.0, gamma="scale")
-    search = exact_grid_search(training, "account_id", GRID, FOLDS)
-    components, plane = _on_two_components(training)
-    plane_search = kernel_grid_search(plane, "account_id", PLANE_GRID, FOLDS)
+    trainer = ExactTrainer(training, "account_id", "label", encoder)
+    untuned, search = trainer.fit(cost=1.0, gamma="scale"), trainer.grid_search(GRID, FOLDS)
+    components, plane = _on_two_components(training, encoder)
+    plane_search = kernel_grid_search(plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS)
 
     chosen = {name: F.lit(value) for name, value in search.best.items()}
-    predictions = folder.write("predictions", search.model.transform(split).drop("features").withColumns(chosen))
+    predictions = folder.write("predictions", _predict(split, search.model).withColumns(chosen))
     folder.write_all(
         **accounts.rejection_tables(accounts.ACCOUNTS.read(spark, data_dir)),
+        **search.model.to_tables(spark),
         grid_scores=_grid_scores(spark, search),
-        model=search.model.to_table(spark),
-        untuned_confusion=confusion_counts(untuned.transform(split.where("is_test")), "label", "predicted"),
+        untuned_confusion=confusion_counts(_predict(split.where("is_test"), untuned), "label", "predicted"),
         tuned_confusion=confusion_counts(predictions.where("is_test"), "label", "predicted"),
         scree=components.scree(spark),
         plane_grid_scores=_grid_scores(spark, plane_search),
@@ -88,24 +88,24 @@ def _encoder(rows: DataFrame) -> Encoder:
     return Encoder.fit(rows, accounts.CODE_COLUMNS, accounts.MEASURES)
 
 
-def _encoded(usable: DataFrame) -> DataFrame:
-    return select_features(usable.select("account_id", "label", *_encoder(usable).columns()), ["account_id", "label"])
-
-
 def _with_folds(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fold", random_folds(rows, "account_id", FOLDS, "label"))
 
 
-def _on_two_components(rows: DataFrame) -> tuple[PrincipalComponents, DataFrame]:
-    components = PrincipalComponents.fit(rows, "features", ddof=0)
-    return components, stage(rows.withColumn("features", components.scores("features")))
+def _predict(split: DataFrame, model: KernelClassifier) -> DataFrame:
+    return model.transform(spread(split, "account_id")).select("account_id", "label", "is_test", "margin", "predicted")
+
+
+def _on_two_components(rows: DataFrame, encoder: Encoder) -> tuple[PrincipalComponents, DataFrame]:
+    components = PrincipalComponents.fit(rows, encoder.vector(), ddof=0)
+    scored = rows.withColumn("scores", components.scores(encoder.vector()))
+    plane = scored.withColumns({name: F.col("scores")[place] for place, name in enumerate(PLANE.numbers)})
+    return components, stage(plane.drop("scores", *encoder.numbers, *encoder.levels))
 
 
 def _surface(plane: DataFrame, model: KernelClassifier) -> DataFrame:
     """The predicted class over a grid of step 0.1 that reaches 1 beyond the accounts on every side."""
-    points = plane.select(F.col("features")[0].alias("pc1"), F.col("features")[1].alias("pc2"))
-    grid = scoring_grid(plane.sparkSession, covering_axes(points, points.columns, step=0.1, pad=1.0))
-    scored = model.transform(grid.withColumn("features", F.array("pc1", "pc2")))
+    scored = model.transform(scoring_grid(plane.sparkSession, covering_axes(plane, PLANE.numbers, step=0.1, pad=1.0)))
     return scored.select(F.col("pc1_index").alias("i"), F.col("pc2_index").alias("j"), "pc1", "pc2", "predicted")
 
 

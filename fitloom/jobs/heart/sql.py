@@ -16,7 +16,8 @@ def _valid(field: str, number: str) -> str:
 def _design_columns(name: str) -> str:
     if name not in CODES:
         return name
-    return ", ".join(f"({name} = {code})::INTEGER AS {name}_{'m' if name == 'sex' else code}" for code in CODES[name][1:])
+    indicators = (f"({name} = {code})::INTEGER AS {name}_{'m' if name == 'sex' else code}" for code in CODES[name][1:])
+    return ", ".join(indicators)
 
 
 _GAPS = f"list_filter([{', '.join(f"if({name} IS NULL, '{name}', NULL)" for name in FIELDS)}], lambda x: x IS NOT NULL)"

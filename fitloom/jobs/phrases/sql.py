@@ -67,7 +67,8 @@ _CAUSAL = "b.position <= a.position"
 
 VOCABULARY = f"""
 SELECT token,
-    row_number() OVER (ORDER BY token <> '<EOS>', token <> '<UNK>', occurrences DESC, token) - 1 AS token_id, occurrences
+    row_number() OVER (ORDER BY token <> '<EOS>', token <> '<UNK>', occurrences DESC, token) - 1 AS token_id,
+    occurrences
 FROM (
     SELECT token, sum(n)::BIGINT AS occurrences
     FROM (SELECT unnest({_tokens("text")}) AS token, 1 AS n FROM documents UNION ALL VALUES ('<EOS>', 0), ('<UNK>', 0))

@@ -44,7 +44,9 @@ def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lstm_forecast_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 300) -> DataFrame:
+def lstm_forecast_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 300
+) -> DataFrame:
     """Train the LSTM on all examples until its loss levels off, and put its predictions beside the prices.
 
     Saves ``checkpoints`` while training and resumes from the last one; writes ``training_log`` and ``predictions``.

@@ -16,7 +16,8 @@ def _fed(series: str) -> str:
         UNION ALL
         SELECT company_id, last_quote_id, inputs, fed + 1, long, tanh(long) / (1 + exp(-{_gate("output")}))
         FROM (
-            SELECT *, c / (1 + exp(-{_gate("forget")})) + tanh({_gate("candidate")}) / (1 + exp(-{_gate("input")})) AS long
+            SELECT *, c / (1 + exp(-{_gate("forget")}))
+                + tanh({_gate("candidate")}) / (1 + exp(-{_gate("input")})) AS long
             FROM run WHERE fed < len(inputs)
         )
     )
@@ -33,7 +34,8 @@ def _series(kept: str) -> str:
 
 
 _LATEST_FIRST = "ORDER BY quoted_at DESC, quote_id DESC"
-_CLOSES = _series(f"row_number() OVER (PARTITION BY company_id, epoch_us(quoted_at) // 86400000000 {_LATEST_FIRST}) = 1")
+_UTC_DAY = "epoch_us(quoted_at) // 86400000000"
+_CLOSES = _series(f"row_number() OVER (PARTITION BY company_id, {_UTC_DAY} {_LATEST_FIRST}) = 1")
 _LAST_FOUR = _series(f"row_number() OVER (PARTITION BY company_id {_LATEST_FIRST}) <= 4")
 
 SERIES_WINDOWS = f"""

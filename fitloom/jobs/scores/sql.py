@@ -61,7 +61,8 @@ SELECT model, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label =
     (sum(mid_rank * label) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
 FROM (
     SELECT model, label,
-        rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mid_rank
+        rank() OVER (PARTITION BY model ORDER BY score)
+            + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mid_rank
     FROM cases
 )
 GROUP BY model

@@ -27,7 +27,9 @@ PENALTY = 0.1
 FOLDS = 10
 TRAIN_PERCENT = 66
 SWEEP_ALPHAS = [tenths / 10 for tenths in range(11)]
-SWEEP_SCHEMA = "fit_name string, alpha double, n_train bigint, n_test bigint, lambda_1se double, nonzero int, mse double"
+SWEEP_SCHEMA = (
+    "fit_name string, alpha double, n_train bigint, n_test bigint, lambda_1se double, nonzero int, mse double"
+)
 
 
 def feature_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,9 @@ def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str |
         return [n * TRAIN_PERCENT // 100 * fold // FOLDS for fold in range(1, FOLDS + 1)]
 
     complete = _complete(spark, data_dir)
-    folds = regression_moments(complete, "x", "y", random_parts(complete, "sample_id", fold_ends, None, DEFAULT_SEED).part)
+    # The random order is cut into the training folds; what remains after the last is the test set.
+    parts = random_parts(complete, "sample_id", fold_ends, None, DEFAULT_SEED)
+    folds = regression_moments(complete, "x", "y", parts.part)
     test = folds.pop(FOLDS)
     paths, train = cross_validate_paths(spark, folds, SWEEP_ALPHAS), pooled(folds.values())
     results, coefficients = [], []

@@ -1,15 +1,16 @@
 """Categories as numbers, with levels that are learnt once and applied to any later data."""
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import vector
-from fitloom.operators.prepare import recode
+from fitloom.functions.columns import constant, vector
 from fitloom.plans.bounded import collect_at_most, small_table
 
 MAX_LEVELS = 10_000
@@ -65,7 +66,21 @@ class Encoder:
         return [*map(F.col, self.numbers), *indicators]
 
     def vector(self) -> Column:
-        return vector(self.columns())
+        """All features as one ``array<double>``."""
+
+        def indicators(factor: str) -> Column:
+            return F.transform(F.lit(list(self.levels[factor])), lambda level: level.eqNullSafe(F.col(factor)))
+
+        return F.concat(vector(self.numbers), *(indicators(name).cast("array<double>") for name in self.levels))
+
+    def compact(self) -> Column:
+        """The numbers, then each factor's ``code``: far less to shuffle and cache than the ``vector``."""
+        return vector([*self.numbers, *map(self.code, self.levels)])
+
+    @property
+    def expand(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function with which a task turns ``compact`` rows into features."""
+        return partial(_expand, len(self.numbers), [len(levels) for levels in self.levels.values()])
 
     def active_names(self) -> Column:
         """The names of the indicators that are 1."""
@@ -74,7 +89,8 @@ class Encoder:
 
     def code(self, factor: str) -> Column:
         """The place of a factor's value among its levels, from 0; null if it is not one of them."""
-        return recode(factor, {level: code for code, level in enumerate(self.levels[factor])}).cast("int")
+        place = F.array_position(F.lit(list(self.levels[factor])), F.col(factor))
+        return F.get(constant([None, *range(len(self.levels[factor]))], "array<int>"), place.try_cast("int"))
 
     def is_known(self, factor: str) -> Column:
         return F.coalesce(F.col(factor).isin(*self.levels[factor]), F.lit(False))
@@ -87,3 +103,12 @@ class Encoder:
 
     def _pairs(self) -> list[tuple[str, Level]]:
         return [(name, level) for name, levels in self.levels.items() for level in levels]
+
+
+def _expand(numbers: int, levels: list[int], compact: np.ndarray) -> np.ndarray:
+    features = np.zeros((len(compact), numbers + sum(levels)))
+    features[:, :numbers] = compact[:, :numbers]
+    places = compact[:, numbers:] + np.cumsum([numbers, *levels])[:-1]
+    known = ~np.isnan(places)
+    features[known.nonzero()[0], places[known].astype(int)] = 1
+    return features

@@ -5,18 +5,20 @@ the fits: each width and fold is a task. For more rows use the landmark classifi
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
-from fitloom.operators.moments import Moments, vector_moments
+from fitloom.operators.encode import Encoder
+from fitloom.operators.moments import vector_moments
 from fitloom.operators.selection import NO_FOLD, GridSearch, best_candidate, expand_grid
-from fitloom.operators.svm.model import Gamma, KernelClassifier, gamma_value, squared_distances
-from fitloom.plans.arrays import to_arrays, to_arrow, to_numpy
+from fitloom.operators.svm.model import Gamma, KernelClassifier, gamma_value, squared_distances, standardize
+from fitloom.plans.arrays import Arrays, to_arrays, to_arrow, to_numpy
 from fitloom.plans.bounded import require_at_most
 from fitloom.plans.parallel import costly_groups
 
@@ -29,61 +31,65 @@ FITS_SCHEMA = (
 )
 
 
-def fit_exact_classifier(df: DataFrame, row_id: str, cost: float, gamma: Gamma) -> KernelClassifier:
-    """Fit rows of finite ``features`` and a 0/1 ``label``."""
-    return _refit(df, row_id, vector_moments(df, "features"), cost, gamma)
-
-
-def exact_grid_search(
-    df: DataFrame, row_id: str, grid: Mapping[str, Sequence[Any]], k: int
-) -> GridSearch[KernelClassifier]:
-    """Score a grid of ``cost`` and ``gamma`` by accuracy in each ``fold`` 0 to k - 1, and refit the best."""
-    moments, candidates, costs = vector_moments(df, "features"), expand_grid(grid), sorted(grid["cost"])
-    fits = _fit_in_tasks(df, row_id, moments, costs, grid["gamma"], range(k))
-    found = {(gamma, fold): scores for gamma, fold, scores in fits.select("gamma", "held_out", "accuracies").collect()}
-    scores = [
-        [found[gamma_value(candidate["gamma"], moments), fold][costs.index(candidate["cost"])] for fold in range(k)]
-        for candidate in candidates
-    ]
-    return GridSearch(candidates, scores, _refit(df, row_id, moments, **candidates[best_candidate(scores)]))
-
-
-def _refit(df: DataFrame, row_id: str, moments: Moments, cost: float, gamma: Gamma) -> KernelClassifier:
-    fit = _fit_in_tasks(df.withColumn("fold", F.lit(0)), row_id, moments, [cost], [gamma], [NO_FOLD]).toArrow()
-    return KernelClassifier.of(moments, *(to_numpy(fit[name])[0] for name in ("centres", "gamma", "weights", "bias")))
-
-
-def _fit_in_tasks(
-    df: DataFrame, row_id: str, moments: Moments, costs: list[float], gammas: Sequence[Gamma], folds: Sequence[int]
-) -> DataFrame:
-    """Per width and fold left out: the held-out accuracy at each of the rising costs, and the last model."""
-    require_at_most(moments.n, MAX_ROWS, "rows for an exact kernel fit; use the landmark classifiers")
-    mean, scale = moments.mean, moments.inverse_deviation()
-
-    def fit(sample: pa.Table) -> pa.Table:
-        rows = to_arrays(sample.sort_by(row_id))
-        features, unseen = (rows["features"] - mean) * scale, rows["fold"] == rows["held_out"]
-        kernel = np.exp(-rows["gamma"][0] * squared_distances(features, features[~unseen]))
-        weights, accuracies = np.zeros(kernel.shape[1]), []
-        for cost in costs:
-            weights, bias = _solve_dual(kernel[~unseen], rows["label"][~unseen], cost, weights)
-            hits = (kernel[unseen] @ weights + bias > 0) == rows["label"][unseen]
-            accuracies.append(hits.mean() if len(hits) else None)
-        return pa.table(
-            {
-                "gamma": rows["gamma"][:1],
-                "held_out": rows["held_out"][:1],
-                "accuracies": pa.array([accuracies], pa.list_(pa.float64())),
-                "centres": to_arrow(features[~unseen][None, weights != 0]),
-                "weights": to_arrow(weights[None, weights != 0]),
-                "bias": [bias],
-            }
-        )
-
-    tasks = expand_grid({"gamma": sorted({gamma_value(gamma, moments) for gamma in gammas}), "held_out": folds})
-    each_task = F.inline(constant(tasks, "array<struct<gamma:double,held_out:int>>"))
-    copies = df.select(row_id, "features", "label", "fold", each_task)
-    return costly_groups(copies, "gamma", "held_out").applyInArrow(fit, FITS_SCHEMA)
+class ExactTrainer:
+    """Fits a 0/1 label on the encoder's features, which must be finite."""
+
+    def __init__(self, df: DataFrame, row_id: str, label: str, encoder: Encoder):
+        self._df, self._encoder = df, encoder
+        self._columns = [F.col(row_id).alias("id"), F.col(label).alias("label"), encoder.compact().alias("values")]
+        self._moments = vector_moments(df, encoder.vector())
+        require_at_most(self._moments.n, MAX_ROWS, "rows for an exact kernel fit; use the landmark classifiers")
+
+    def fit(self, cost: float, gamma: Gamma) -> KernelClassifier:
+        fit = self._fit_in_tasks([cost], [gamma], F.lit(0), [NO_FOLD]).toArrow()
+        parts = (to_numpy(fit[name])[0] for name in ("centres", "gamma", "weights", "bias"))
+        return KernelClassifier.of(self._encoder, self._moments, *parts)
+
+    def grid_search(self, grid: Mapping[str, Sequence[Any]], k: int) -> GridSearch[KernelClassifier]:
+        """Score a grid of ``cost`` and ``gamma`` by accuracy in each ``fold`` 0 to k - 1, and refit the best."""
+        candidates, costs, scores = expand_grid(grid), sorted(grid["cost"]), []
+        fits = self._fit_in_tasks(costs, grid["gamma"], F.col("fold"), range(k))
+        found = {row[:2]: row.accuracies for row in fits.select("gamma", "held_out", "accuracies").collect()}
+        for candidate in candidates:
+            gamma, place = gamma_value(candidate["gamma"], self._moments), costs.index(candidate["cost"])
+            scores.append([found[gamma, fold][place] for fold in range(k)])
+        return GridSearch(candidates, scores, self.fit(**candidates[best_candidate(scores)]))
+
+    def _fit_in_tasks(
+        self, costs: list[float], gammas: Sequence[Gamma], fold: Column, folds: Sequence[int]
+    ) -> DataFrame:
+        features = partial(standardize, self._encoder.expand, self._moments.mean, self._moments.inverse_deviation())
+
+        def fit(sample: pa.Table) -> pa.Table:
+            rows = to_arrays(sample.sort_by("id"))
+            return _fit_costs(features(rows["values"]), rows, costs)
+
+        tasks = expand_grid({"gamma": list({gamma_value(gamma, self._moments) for gamma in gammas}), "held_out": folds})
+        each_task = F.inline(constant(tasks, "array<struct<gamma:double,held_out:int>>"))
+        copies = self._df.select(*self._columns, fold.alias("fold"), each_task)
+        return costly_groups(copies, "gamma", "held_out").applyInArrow(fit, FITS_SCHEMA)
+
+
+def _fit_costs(features: np.ndarray, rows: Arrays, costs: list[float]) -> pa.Table:
+    """For one width and fold left out: the held-out accuracy at each of the rising costs, and the last model."""
+    unseen = rows["fold"] == rows["held_out"]
+    centres, labels = features[~unseen], rows["label"][~unseen]
+    own, others = (np.exp(-rows["gamma"][0] * squared_distances(part, centres)) for part in (centres, features[unseen]))
+    weights, accuracies = np.zeros(len(centres)), []
+    for cost in costs:
+        weights, bias = _solve_dual(own, labels, cost, weights)
+        hits = (others @ weights + bias > 0) == rows["label"][unseen]
+        accuracies.append(hits.mean() if len(hits) else None)
+    return pa.table(
+        {
+            "gamma": rows["gamma"][:1],
+            "held_out": rows["held_out"][:1],
+            "accuracies": pa.array([accuracies], pa.list_(pa.float64())),
+            "centres": to_arrow(centres[None, weights != 0]),
+            "weights": to_arrow(weights[None, weights != 0]),
+            "bias": [bias],
+        }
+    )
 
 
 def _solve_dual(kernel: np.ndarray, labels: np.ndarray, cost: float, start: np.ndarray) -> tuple[np.ndarray, float]:

@@ -7,7 +7,7 @@ share those passes, and with them the distances to the landmarks.
 """
 
 from collections import deque
-from collections.abc import Generator, Mapping, Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import DEFAULT_SEED, random_long
+from fitloom.operators.encode import Encoder
 from fitloom.operators.errors import FitError
 from fitloom.operators.moments import Moments, measure, merge
 from fitloom.operators.selection import NO_FOLD, GridSearch, best_candidate, expand_grid
-from fitloom.operators.svm.model import Gamma, KernelClassifier, gamma_value, squared_distances
+from fitloom.operators.svm.model import (
+    ROWS_AT_ONCE,
+    Gamma,
+    KernelClassifier,
+    gamma_value,
+    squared_distances,
+    standardize,
+)
 from fitloom.plans.arrays import Arrays
 from fitloom.plans.blocks import Blocks, in_stretches
 
@@ -29,45 +37,57 @@ ROUNDING = 0.25
 MAX_PASSES = 150
 CONVERGED = 1e-5
 REMEMBERED_STEPS = 20
-ROWS_AT_ONCE = 512
 
 Search = Generator[np.ndarray, tuple[float, np.ndarray]]
 
 
 def fit_kernel_classifier(
-    df: DataFrame, row_id: str, cost: float, gamma: Gamma, landmarks: int = LANDMARKS
+    df: DataFrame, row_id: str, label: str, encoder: Encoder, cost: float, gamma: Gamma, landmarks: int = LANDMARKS
 ) -> KernelClassifier:
-    """Fit rows of finite ``features`` and a 0/1 ``label``."""
-    candidate = {"cost": cost, "gamma": gamma}
-    return _fit_all(df.withColumn("fold", F.lit(0)), row_id, [candidate], [NO_FOLD], landmarks)[0][0]
+    """Fit a 0/1 label on the encoder's features, which must be finite."""
+    folded, candidate = df.withColumn("fold", F.lit(0)), {"cost": cost, "gamma": gamma}
+    return _fit_all(_as_rows(folded, row_id, label, encoder), encoder, [candidate], [NO_FOLD], landmarks)[0][0]
 
 
 def kernel_grid_search(
-    df: DataFrame, row_id: str, grid: Mapping[str, Sequence[Any]], k: int, landmarks: int = LANDMARKS
+    df: DataFrame,
+    row_id: str,
+    label: str,
+    encoder: Encoder,
+    grid: Mapping[str, Sequence[Any]],
+    k: int,
+    landmarks: int = LANDMARKS,
 ) -> GridSearch[KernelClassifier]:
     """Score a grid of ``cost`` and ``gamma`` by accuracy in each ``fold`` 0 to k - 1, and refit the best."""
-    candidates = expand_grid(grid)
-    models, accuracies = _fit_all(df, row_id, candidates, [*range(k), NO_FOLD], landmarks)
+    rows, candidates = _as_rows(df, row_id, label, encoder), expand_grid(grid)
+    models, accuracies = _fit_all(rows, encoder, candidates, [*range(k), NO_FOLD], landmarks)
     scores = [accuracies[first : first + k] for first in range(0, len(models), k + 1)]
     return GridSearch(candidates, scores, models[k :: k + 1][best_candidate(scores)])
 
 
+def _as_rows(df: DataFrame, row_id: str, label: str, encoder: Encoder) -> DataFrame:
+    columns = [random_long(row_id, seed=DEFAULT_SEED), encoder.compact(), label, "fold"]
+    return df.select(*columns).toDF("key", "values", "label", "fold")
+
+
 def _fit_all(
-    df: DataFrame, row_id: str, candidates: Sequence[Mapping[str, Any]], held_out: Sequence[int], landmarks: int
+    rows: DataFrame, encoder: Encoder, candidates: Sequence[Mapping[str, Any]], held_out: Sequence[int], landmarks: int
 ) -> tuple[list[KernelClassifier], list[float | None]]:
     """A model and its held-out accuracy for each candidate and each fold left out."""
-    rows = df.select(random_long(row_id, seed=DEFAULT_SEED).alias("key"), "features", "label", "fold")
+    expand, first_rows = encoder.expand, partial(_lowest_keys, landmarks)
     with Blocks(rows, ["key"]) as blocks:
-        totals = blocks.total(lambda block: measure(block["features"]), merge)
+        totals = blocks.total(lambda block: measure(expand(block["values"])), merge)
         if totals is None:
             raise FitError("there are no training rows")
         moments = Moments(*totals)
-        blocks.update(partial(_standardize, moments.mean, moments.inverse_deviation()))
-        first_rows = partial(_lowest_keys, landmarks)
-        _, centres = blocks.total(lambda block: first_rows((block["key"], block["features"])), first_rows)
+        features = partial(standardize, expand, moments.mean, moments.inverse_deviation())
+        centres = features(blocks.total(lambda block: first_rows((block["key"], block["values"])), first_rows)[1])
+
+        def distances(block: Arrays) -> np.ndarray:
+            return squared_distances(features(block["values"]), centres)
 
         gammas = [gamma_value(candidate["gamma"], moments) for candidate in candidates]
-        bases = _kernel_bases(blocks, centres, sorted(set(gammas)))
+        bases = _kernel_bases(blocks, distances, centres, sorted(set(gammas)))
         fits = [
             _Fit(gamma, candidate["cost"], fold, *bases[gamma], moments.n)
             for gamma, candidate in zip(gammas, candidates, strict=True)
@@ -77,10 +97,10 @@ def _fit_all(
             if not (running := [fit for fit in fits if fit.trial is not None]):
                 break
             orders = (np.array([getattr(fit, name) for fit in running]) for name in ("gamma", "held_out", "trial"))
-            totals = blocks.total(partial(in_stretches, partial(_evaluate, centres, *orders), ROWS_AT_ONCE))
+            totals = blocks.total(partial(in_stretches, partial(_evaluate, distances, *orders), ROWS_AT_ONCE))
             for fit, *measured in zip(running, *totals, strict=True):
                 fit.advance(*measured)
-    models = [KernelClassifier.of(moments, centres, fit.gamma, fit.best[:-1], fit.best[-1]) for fit in fits]
+    models = [KernelClassifier.of(encoder, moments, centres, fit.gamma, fit.best[:-1], fit.best[-1]) for fit in fits]
     return models, [fit.accuracy for fit in fits]
 
 
@@ -140,23 +160,26 @@ def _quasi_newton(size: int) -> Search:
         point, value, gradient = point + direction, new_value, new_gradient
 
 
-def _kernel_bases(blocks: Blocks, centres: np.ndarray, gammas: list[float]) -> dict[float, tuple]:
+def _kernel_bases(blocks: Blocks, distances: Callable, centres: np.ndarray, gammas: list[float]) -> dict[float, tuple]:
     """Per width, orthonormal axes of the landmarks' span that are uncorrelated over the rows, and their scatter.
 
     The basis maps a position on those axes, followed by a bias at the rows' mean, to landmark weights and bias.
     """
     whitenings = []
     for gamma in gammas:
-        spectrum, vectors = np.linalg.eigh(np.exp(-gamma * squared_distances(centres, centres)))
+        spectrum, vectors = np.linalg.eigh(_kernel(gamma, squared_distances(centres, centres)))
         real = spectrum > 1e-12 * spectrum[-1]
         whitenings.append(vectors[:, real] / np.sqrt(spectrum[real]))
 
     def measure_all(block: Arrays) -> list[tuple]:
-        distances = squared_distances(block["features"], centres)
-        return [measure(np.exp(-gamma * distances) @ axes) for gamma, axes in zip(gammas, whitenings, strict=True)]
+        squared = distances(block)
+        return [measure(_kernel(gamma, squared) @ axes) for gamma, axes in zip(gammas, whitenings, strict=True)]
+
+    def merge_all(left: list[tuple], right: list[tuple]) -> list[tuple]:
+        return list(map(merge, left, right))
 
     bases = {}
-    measured = blocks.total(measure_all, lambda left, right: list(map(merge, left, right)))
+    measured = blocks.total(partial(in_stretches, measure_all, 4 * ROWS_AT_ONCE, merge=merge_all), merge_all)
     for gamma, whitening, (_, mean, scatter, *_) in zip(gammas, whitenings, measured, strict=True):
         spectrum, rotation = np.linalg.eigh(scatter)
         basis = np.block([[whitening @ rotation, np.zeros((len(centres), 1))], [-mean @ rotation, 1.0]])
@@ -164,8 +187,9 @@ def _kernel_bases(blocks: Blocks, centres: np.ndarray, gammas: list[float]) -> d
     return bases
 
 
-def _standardize(mean: np.ndarray, scale: np.ndarray, block: Arrays) -> Arrays:
-    return block | {"features": (block["features"] - mean) * scale}
+def _kernel(gamma: float, squared: np.ndarray) -> np.ndarray:
+    """Values far below rounding error are raised to a floor, because subnormal numbers are very slow."""
+    return np.exp(np.maximum(-gamma * squared, -100))
 
 
 def _lowest_keys(count: int, *parts: tuple) -> tuple:
@@ -174,14 +198,14 @@ def _lowest_keys(count: int, *parts: tuple) -> tuple:
     return keys[lowest], rows[lowest]
 
 
-def _evaluate(centres: np.ndarray, gammas: np.ndarray, held_out: np.ndarray, trials: np.ndarray, block: Arrays) -> list:
+def _evaluate(distances: Callable, gammas: np.ndarray, held_out: np.ndarray, trials: np.ndarray, block: Arrays) -> list:
     """Per model: its loss and gradient on the rows it trains on, and its correct and all held-out rows."""
     loss, gradient = np.zeros(len(trials)), np.zeros(trials.shape)
     correct, unseen = np.zeros((2, len(trials)), int)
-    distances, signs = squared_distances(block["features"], centres), 2.0 * block["label"] - 1
+    squared, signs = distances(block), 2.0 * block["label"] - 1
     for gamma in np.unique(gammas):
         models = np.flatnonzero(gammas == gamma)
-        kernel, left_out = np.exp(np.maximum(-gamma * distances, -100)), held_out[models, None] == block["fold"]
+        kernel, left_out = _kernel(gamma, squared), held_out[models, None] == block["fold"]
         margins = trials[models, :-1] @ kernel.T + trials[models, -1:]
         shortfall = 1 + ROUNDING - signs * margins
         pull = np.clip(shortfall / (2 * ROUNDING), 0, 1) * ~left_out

@@ -1,16 +1,20 @@
 """The fitted kernel classifier."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.operators.encode import Encoder
 from fitloom.operators.moments import Moments
 from fitloom.plans.arrays import numpy_udf
 from fitloom.plans.bounded import collect_at_most, small_table
 
+ROWS_AT_ONCE = 512
 MODEL_SCHEMA = (
     "rows bigint, mean array<double>, scale array<double>, centres array<array<double>>, "
     "gamma double, weights array<double>, bias double"
@@ -24,6 +28,10 @@ def gamma_value(gamma: Gamma, moments: Moments) -> float:
     return 1 / max(int(moments.varies.sum()), 1) if gamma == "scale" else float(gamma)
 
 
+def standardize(expand: Callable, mean: np.ndarray, scale: np.ndarray, compact: np.ndarray) -> np.ndarray:
+    return (expand(compact) - mean) * scale
+
+
 def squared_distances(rows: np.ndarray, centres: np.ndarray, products: np.ndarray | None = None) -> np.ndarray:
     products = rows @ centres.T if products is None else products
     return np.maximum((rows**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * products, 0)
@@ -33,6 +41,7 @@ def squared_distances(rows: np.ndarray, centres: np.ndarray, products: np.ndarra
 class KernelClassifier:
     """A weighted sum of kernels around ``centres``, on features standardised as its training ``rows`` were."""
 
+    encoder: Encoder
     rows: int
     mean: np.ndarray
     scale: np.ndarray
@@ -42,29 +51,36 @@ class KernelClassifier:
     bias: float
 
     @classmethod
-    def of(cls, moments: Moments, centres: np.ndarray, gamma: float, weights: np.ndarray, bias: float) -> Self:
-        centres = centres.reshape(-1, len(moments.mean))
-        return cls(moments.n, moments.mean, moments.inverse_deviation(), centres, float(gamma), weights, float(bias))
+    def of(
+        cls, encoder: Encoder, moments: Moments, centres: np.ndarray, gamma: float, weights: np.ndarray, bias: float
+    ) -> Self:
+        scale, centres = moments.inverse_deviation(), centres.reshape(-1, len(moments.mean))
+        return cls(encoder, moments.n, moments.mean, scale, centres, float(gamma), weights, float(bias))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Self:
-        (row,) = collect_at_most(table, 1, "models in the table")
-        centres = np.reshape(row.centres, (-1, len(row.mean)))
-        return cls(row.rows, *np.array([row.mean, row.scale]), centres, row.gamma, np.array(row.weights), row.bias)
+    def from_tables(cls, model: DataFrame, levels: DataFrame) -> Self:
+        """The classifier that ``to_tables`` saved."""
+        (row,) = collect_at_most(model, 1, "models in the table")
+        arrays = {name: np.array(row[name]) for name in ("mean", "scale", "weights")}
+        arrays["centres"] = np.reshape(row.centres, (-1, len(row.mean)))
+        return cls(Encoder.from_table(levels), **row.asDict() | arrays)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, [vars(self)], MODEL_SCHEMA)
+    def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {"model": small_table(spark, [vars(self)], MODEL_SCHEMA), "levels": self.encoder.to_table(spark)}
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the signed ``margin`` of a row's ``features`` and the class ``predicted`` by its sign."""
-        mean, scale = self.mean, self.scale
+        """Add a row's signed ``margin`` and the class ``predicted`` by its sign."""
+        features = partial(standardize, self.encoder.expand, self.mean, self.scale)
         centres, gamma, weights, bias = self.centres, self.gamma, self.weights, self.bias
 
-        def margin(features: np.ndarray) -> np.ndarray:
+        def margin(rows: np.ndarray) -> np.ndarray:
             # Unlike a matrix product, einsum rounds a row the same way wherever it sits in its batch.
-            rows = (features - mean) * scale
             distances = squared_distances(rows, centres, np.einsum("rf,cf->rc", rows, centres))
             return np.einsum("rc,c->r", np.exp(-gamma * distances), weights) + bias
 
-        scored = df.withColumn("margin", numpy_udf(margin, "double")("features"))
+        def margins(compact: np.ndarray) -> np.ndarray:
+            stretches = np.split(compact, range(ROWS_AT_ONCE, len(compact), ROWS_AT_ONCE))
+            return np.concatenate([margin(features(stretch)) for stretch in stretches])
+
+        scored = df.withColumn("margin", numpy_udf(margins, "double")(self.encoder.compact()))
         return scored.withColumn("predicted", (F.col("margin") > 0).cast("int"))

@@ -125,9 +125,7 @@ class GrowingTrees:
         spans["low"], spans["high"], spans["bound"] = low[spans["feature"]], high[spans["feature"]], np.inf
         best, contenders = np.full(len(self.tree), -np.inf), np.empty(0, SPLIT)
         while len(spans):
-            batch = spans[-SPANS_PER_PASS:]
-            batch = batch[np.lexsort((batch["low"], batch["node"]))]
-            splits, inner = self._divide(batch)
+            splits, inner = self._divide(spans[-SPANS_PER_PASS:])
             np.maximum.at(best, splits["node"], splits["gain"])
             floor = self._criterion.tie_floor(best)
             contenders = np.concatenate([contenders, splits])
@@ -183,28 +181,25 @@ def _count_nodes(routes: tuple, first: int, block: Arrays) -> np.ndarray:
 
 
 def _count_cells(routes: tuple, spans: np.ndarray, block: Arrays) -> tuple:
-    """Per span and cell, the class counts and the least and greatest value. Spans are sorted by node and value."""
+    """Per span and cell, the class counts and the least and greatest value."""
     rows, nodes, held_out = placements(routes, block)
-    wanted = np.isin(nodes, spans["node"]) & ~held_out
-    order = np.argsort(nodes[wanted], kind="stable")
-    rows, nodes, size = rows[wanted][order], nodes[wanted][order], len(spans) * CELLS
-    labels, (owner, start, end) = block["label"][rows], (spans[name].copy() for name in ("node", "low", "high"))
-    # Scaling by a power of two is exact and keeps the widest span from overflowing.
-    unit = np.where(np.maximum(np.abs(start), np.abs(end)) > 1, 0.5, 1.0)
-    offset, width = start * unit, end * unit - start * unit
-    counts, lows, highs = np.zeros(2 * size, int), np.full(size, np.inf), np.full(size, -np.inf)
-    for feature in np.unique(spans["feature"]):
-        own, values = np.flatnonzero(spans["feature"] == feature), block["features"][:, feature][rows]
-        # Complex numbers sort by real and then imaginary part, which searches by node and value at once.
-        span = own[np.searchsorted(owner[own] + 1j * start[own], nodes + 1j * values, "right") - 1]
-        hit = (owner[span] == nodes) & (start[span] <= values) & (values <= end[span])
-        span, values = span[hit], values[hit]
-        share = (values * unit[span] - offset[span]) / width[span]
-        cell = span * CELLS + np.minimum((share * CELLS).astype(int), CELLS - 1)
-        np.add.at(counts, 2 * cell + labels[hit], 1)
-        np.minimum.at(lows, cell, values)
-        np.maximum.at(highs, cell, values)
-    return counts.reshape(-1, CELLS, 2), lows.reshape(-1, CELLS), highs.reshape(-1, CELLS)
+    order = np.argsort(nodes[~held_out], kind="stable")
+    rows, nodes = rows[~held_out][order], nodes[~held_out][order]
+    firsts, ends = nodes.searchsorted(spans["node"]), nodes.searchsorted(spans["node"], "right")
+    labels, counts = block["label"][rows], np.zeros((len(spans), CELLS, 2), int)
+    lows, highs = np.full((len(spans), CELLS), np.inf), np.full((len(spans), CELLS), -np.inf)
+    for span in np.flatnonzero(firsts < ends):
+        members, (_, feature, low, high, *_) = slice(firsts[span], ends[span]), spans[span]
+        values = block["features"][:, feature][rows[members]]
+        inside = (low <= values) & (values <= high)
+        # Halving is exact for large values and keeps the widest span from overflowing.
+        values, unit = values[inside], 0.5 if max(-low, high) > 1 else 1.0
+        share = (values * unit - low * unit) / (high * unit - low * unit)
+        cell = (share * (CELLS - 1)).astype(int)
+        counts[span] = np.bincount(2 * cell + labels[members][inside], minlength=2 * CELLS).reshape(CELLS, 2)
+        np.minimum.at(lows[span], cell, values)
+        np.maximum.at(highs[span], cell, values)
+    return counts, lows, highs
 
 
 def _merge_cells(left: tuple, right: tuple) -> tuple:

@@ -21,8 +21,8 @@ from fitloom.plans.arrays import Arrays, to_arrays
 from fitloom.plans.lineage import shared_folder
 from fitloom.plans.parallel import spread
 
-BLOCK_ROWS = 50_000
-BLOCK_BYTES = 32 * 2**20
+BLOCK_ROWS = 20_000
+BLOCK_BYTES = 4 * 2**20
 FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 25
 
@@ -34,10 +34,10 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
-def in_stretches(measure: Callable[[Arrays], Any], rows: int, block: Arrays) -> Any:
-    """The sum of ``measure`` over a block, taken so few ``rows`` at a time that its temporaries stay in cache."""
+def in_stretches(measure: Callable[[Arrays], Any], rows: int, block: Arrays, merge: Callable = add) -> Any:
+    """The total of ``measure`` over a block, taken so few ``rows`` at a time that its temporaries stay in cache."""
     firsts = range(0, len(next(iter(block.values()))), rows)
-    return reduce(add, (measure({name: block[name][first : first + rows] for name in block}) for first in firsts))
+    return reduce(merge, (measure({name: block[name][first : first + rows] for name in block}) for first in firsts))
 
 
 class Blocks:

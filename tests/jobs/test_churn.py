@@ -23,7 +23,7 @@ def test_ingest_reads_delimited_files_and_a_rerun_repeats_no_row(spark, tiny_dir
 def test_later_data_is_encoded_with_the_saved_levels(spark, data_dir, odd_dir, tmp_path):
     width = len(cleaning.churn_one_hot(spark, data_dir, tmp_path).first().features)
     assert len(cleaning.churn_one_hot(spark, odd_dir, tmp_path).first().features) == width
-    unseen = {(row.column_name, row.level): row.n for row in OutputFolder(spark, tmp_path).read("unseen_levels").collect()}
+    unseen = {row[:2]: row.n for row in OutputFolder(spark, tmp_path).read("unseen_levels").collect()}
     assert unseen["gender", "_"] == 2 and {name for name, _ in unseen} == {"gender"}
 
 

@@ -65,7 +65,8 @@ def test_risk_stream_scores_readable_lines_and_rejects_the_rest(spark, odd_dir,
     lines = run_sql(odd_dir, sql.HEART_FILE_INGEST).to_pandas().set_index("line_id")
     assert sorted(scored.index) == sorted(lines.index)
     readable = lines.dropna(subset=exams.PREDICTORS).assign(intercept=1, sex_m=lambda rows: rows.sex)
-    terms = [readable[term] if term in readable else readable[term[:-2]] == int(term[-1]) for term in design.columns[1:]]
+    names = design.columns[1:]
+    terms = [readable[name] if name in readable else readable[name[:-2]] == int(name[-1]) for name in names]
     expected = 1 / (1 + np.exp(-full_fit[0] @ np.array(terms, float)))
     assert scored.probability[readable.index].to_numpy() == approx(expected, rel=1e-8)
     assert (scored.status[lines.index[lines.status == "malformed"]] == "rejected").all()
@@ -95,7 +96,8 @@ def test_pruning_curve_holds_out_the_lowest_digests(spark, tiny_dir, cases):
     test = digests.argsort().argsort() < math.ceil(len(ids) / 4)
     tree = brute_force.gini_tree(x[~test], y[~test])
     expected = [
-        (step, alpha, len(leaves), *(brute_force.tree_accuracy(tree, leaves, x[rows], y[rows]) for rows in (~test, test)))
+        (step, alpha, len(leaves))
+        + tuple(brute_force.tree_accuracy(tree, leaves, x[rows], y[rows]) for rows in (~test, test))
         for step, (alpha, leaves) in enumerate(brute_force.pruning_steps(tree))
     ]
     assert frame(trees.tree_pruning_curve(spark, tiny_dir), "step").to_numpy() == approx(np.array(expected, float))
@@ -144,7 +146,8 @@ def test_neighbours_mostly_share_the_label(spark, data_dir):
 
 
 def test_forest_job_imputes_tunes_and_maps(spark, data_dir, tmp_path):
-    result, folder = frame(forests.heart_forest_job(spark, data_dir, tmp_path), "exam_id"), OutputFolder(spark, tmp_path)
+    result = frame(forests.heart_forest_job(spark, data_dir, tmp_path), "exam_id")
+    folder = OutputFolder(spark, tmp_path)
     assert 175 < result.oob_trees.mean() < 193
     assert 0.08 < (result.predicted != result.status).mean() < 0.22
 

@@ -22,7 +22,8 @@ def test_staged_training_equals_uninterrupted_training_even_after_a_stop(spark,
         expected.append((epoch, stage, loss(weights), outputs[labels < 0.5].mean(), outputs[labels >= 0.5].mean()))
         gradient = np.array([loss(weights + 1e-30j * nudge).imag * 1e30 for nudge in np.eye(12)])
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        weights = weights - 0.1 * first / (1 - 0.9 ** (epoch + 1)) / (np.sqrt(second / (1 - 0.999 ** (epoch + 1))) + 1e-8)
+        size = np.sqrt(second / (1 - 0.999 ** (epoch + 1))) + 1e-8
+        weights = weights - 0.1 * first / (1 - 0.9 ** (epoch + 1)) / size
 
     write = OutputFolder.write
 

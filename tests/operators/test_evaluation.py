@@ -26,7 +26,8 @@ def test_scores_when_a_class_is_absent(spark):
 
 def test_curve_of_a_few_tied_scores(spark):
     roc = RocAnalysis(table_of(spark, y=[0, 0, 1, 1], s=[1.0, 2.0, 2.0, 4.0]), "y", "s")
-    assert sorted(roc.curve().collect()) == [(0, -math.inf, 100, 100), (1, 1.5, 100, 50), (2, 3, 50, 0), (3, math.inf, 0, 0)]
+    points = sorted(roc.curve().collect())
+    assert points == [(0, -math.inf, 100, 100), (1, 1.5, 100, 50), (2, 3, 50, 0), (3, math.inf, 0, 0)]
     assert roc.curve(tpp_between=(50, 100)).isEmpty()
     assert roc.auc().first().auc == roc.partial_auc((0, 1)).first().partial_auc == 0.875
     assert roc.partial_auc((0.25, 0.75)).first().partial_auc == 0.25 * 0.875 + 0.25

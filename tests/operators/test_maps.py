@@ -20,7 +20,8 @@ GROUP = (np.arange(130) >= 120).astype(int)
 def test_a_group_too_large_for_one_task_is_tiled_and_still_mapped_exactly(spark):
     numbered = number_samples(table_of(spark, g=GROUP, logs=LOGS), ["id"], ["g"])
     pairs = checkpoint(pair_distances(numbered, ["id"], "logs", mean_absolute_difference, ["g"], band_samples=17))
-    found, expected = frame(pairs.select("a.id", "b.id", "distance").toDF("a", "b", "d")), brute_force.log_fold_matrix(COUNTS)
+    found = frame(pairs.select("a.id", "b.id", "distance").toDF("a", "b", "d"))
+    expected = brute_force.log_fold_matrix(COUNTS)
     assert len(found) == len(found.drop_duplicates(["a", "b"])) == 120 * 119 // 2 + 45 and (found.a > found.b).all()
     assert found.d.to_numpy() == approx(expected[found.a, found.b])
 

@@ -48,7 +48,8 @@ def test_lstm_gradient_and_expression_agree_with_the_definition(spark):
     def loss(point):
         return ((brute_force.lstm_output(point, block["inputs"]) - block["label"]) ** 2).sum()
 
-    assert lstm.squared_error_gradient(weights, block)[1] == approx(brute_force.numeric_gradient(loss, weights), abs=1e-7)
+    gradient = lstm.squared_error_gradient(weights, block)[1]
+    assert gradient == approx(brute_force.numeric_gradient(loss, weights), abs=1e-7)
     scored = table_of(spark, **block).withColumn("output", lstm.lstm_memories("inputs", weights)["short"])
     assert frame(scored, "id").output.to_numpy() == approx(brute_force.lstm_output(weights, block["inputs"]))
 
@@ -69,7 +70,8 @@ def test_embedding_gradient():
         logits = point[0, pairs["token_id"]] @ point[1].T
         return pairs["occurrences"] @ (np.log(np.exp(logits).sum(axis=1)) - logits[[0, 1, 2], pairs["next_id"]])
 
-    assert embedding.cross_entropy_gradient(weights, pairs)[1] == approx(brute_force.numeric_gradient(loss, weights), abs=1e-7)
+    _, gradient = embedding.cross_entropy_gradient(weights, pairs)
+    assert gradient == approx(brute_force.numeric_gradient(loss, weights), abs=1e-7)
 
 
 def test_embeddings_learn_the_same_on_the_cluster_as_from_fetched_counts(spark):
@@ -97,7 +99,8 @@ def test_later_tokens_never_change_earlier_attention_in_a_long_sequence(spark):
     ids = np.random.default_rng(0).integers(0, 5, 3_000).tolist()
     rows = small_table(spark, [(ids,), (ids[:2_000],), ([],), (None,)], "ids array<int>")
     whole, start, *empty = (row[0] for row in rows.select(decoder.Decoder.random(5, 2).attention("ids")).collect())
-    assert np.array([token.attention for token in whole[:2_000]]) == approx(np.array([token.attention for token in start]))
+    shared, alone = (np.array([token.attention for token in part]) for part in (whole[:2_000], start))
+    assert shared == approx(alone)
     assert len(whole) == 3_000 and whole[0].weight == 1 and empty == [[], []]
 
 

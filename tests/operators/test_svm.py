@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from fitloom.operators.encode import Encoder
 from fitloom.operators.svm import exact
 from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
@@ -9,6 +10,7 @@ from fitloom.plans.bounded import TooLargeError
 from tests.helpers import frame, table_of
 
 LABELS = np.arange(240) % 2
+ENCODER = Encoder(["x", "y"], {"kind": ["ring"]})
 GRID = {"cost": [1.0, 10.0], "gamma": ["0.0001", "scale"]}
 
 
@@ -17,8 +19,12 @@ def rings(spark):
     """Two overlapping rings on very different scales, and a constant feature."""
     random = np.random.default_rng(0)
     angle, radius = random.uniform(0, 2 * np.pi, 240), random.normal(1 + LABELS, 0.3)
-    features = np.c_[1_000 * radius * np.cos(angle), radius * np.sin(angle), np.ones(240)]
-    return table_of(spark, features=features, label=LABELS, fold=np.arange(240) // 80)
+    x, y = 1_000 * radius * np.cos(angle), radius * np.sin(angle)
+    return table_of(spark, x=x, y=y, kind=["ring"] * 240, label=LABELS, fold=np.arange(240) // 80)
+
+
+def exact_grid_search(df, row_id, label, encoder, grid, k):
+    return exact.ExactTrainer(df, row_id, label, encoder).grid_search(grid, k)
 
 
 def objective(model: KernelClassifier, rings, cost: float) -> tuple[float, float]:
@@ -30,29 +36,30 @@ def objective(model: KernelClassifier, rings, cost: float) -> tuple[float, float
 
 
 def test_exact_fit_closes_the_duality_gap_and_landmarks_come_close(rings):
-    model = exact.fit_exact_classifier(rings, "id", 5.0, "scale")
+    model = exact.ExactTrainer(rings, "id", "label", ENCODER).fit(5.0, "scale")
     least, penalty = objective(model, rings, 5.0)
     assert model.gamma == 0.5 and np.abs(model.weights).max() <= 5 and model.weights.sum() == approx(0, abs=1e-9)
     assert np.abs(model.weights).sum() - penalty == approx(least, rel=1e-3)
-    rounded, _ = objective(fit_kernel_classifier(rings, "id", 5.0, "scale", landmarks=60), rings, 5.0)
+    rounded, _ = objective(fit_kernel_classifier(rings, "id", "label", ENCODER, 5.0, "scale", landmarks=60), rings, 5.0)
     assert rounded == approx(least, rel=0.02)
 
 
-@pytest.mark.parametrize("search", [exact.exact_grid_search, kernel_grid_search])
+@pytest.mark.parametrize("search", [exact_grid_search, kernel_grid_search])
 def test_grid_search_finds_the_width_that_separates_the_rings(spark, rings, search):
-    result = search(rings, "id", GRID, 3)
+    result = search(rings, "id", "label", ENCODER, GRID, 3)
     assert result.best["gamma"] == "scale"
     assert np.mean(result.fold_scores[1]) > 0.88 and np.mean(result.fold_scores[0]) < 0.7
-    reloaded = KernelClassifier.from_table(result.model.to_table(spark))
+    reloaded = KernelClassifier.from_tables(**result.model.to_tables(spark))
     assert reloaded.transform(rings).collect() == result.model.transform(rings).collect()
 
 
 def test_one_class_is_always_predicted(rings):
-    for fit in (exact.fit_exact_classifier, fit_kernel_classifier):
-        assert set(frame(fit(rings.where("label = 1"), "id", 1.0, 1.0).transform(rings)).predicted) == {1}
+    outer = (rings.where("label = 1"), "id", "label", ENCODER)
+    for model in (exact.ExactTrainer(*outer).fit(1.0, 1.0), fit_kernel_classifier(*outer, 1.0, 1.0)):
+        assert set(frame(model.transform(rings)).predicted) == {1}
 
 
 def test_exact_fit_refuses_more_rows_than_a_task_can_hold(rings, monkeypatch):
     monkeypatch.setattr(exact, "MAX_ROWS", 100)
     with pytest.raises(TooLargeError):
-        exact.fit_exact_classifier(rings, "id", 1.0, 1.0)
+        exact.ExactTrainer(rings, "id", "label", ENCODER)

@@ -73,11 +73,18 @@ def test_encoder_sorts_levels_by_their_type_and_survives_saving(spark, rows):
     assert encoder.names == ["x", "code_0", "code_9", "code_10", "name_?", "name_a b"]
     assert encoder.against_baseline().names == ["x", "code_9", "code_10", "name_a b"]
     assert column(rows, encoder.vector())[2] == [-4.0, 0, 1, 0, 0, 0]
+    expanded = encoder.expand(np.array(column(rows, encoder.compact()), float))
+    assert np.array_equal(expanded, np.array(column(rows, encoder.vector()), float), equal_nan=True)
     assert column(rows, encoder.code("name")) == [1, 0, None]
     assert Encoder.from_table(encoder.to_table(spark)) == encoder
     assert Encoder.fit(rows.where("id < 3"), ["code", "name"]).unseen_levels(rows).collect() == [("code", "9", 1)]
 
 
+def test_a_factor_without_levels_has_no_indicators(rows):
+    encoder = Encoder.fit(rows.limit(0), ["code", "name"])
+    assert rows.select(encoder.vector(), encoder.compact(), encoder.active_names()).first() == ([], [None, None], [])
+
+
 def test_profiles_of_an_empty_table_keep_their_columns(rows):
     assert profile.profile(rows.limit(0), ["x"]).collect() == [("x", "double", 0, 0, 0, None, None, 0)]
     assert profile.approximate_profile(rows.limit(0), ["x"]).collect() == [("x", 0, 0, None, None, None)]

@@ -11,7 +11,8 @@ def rows(spark):
     """Half of the rows are in one group; other groups are null, empty text or tiny. Times tie and values are null."""
     return spark.range(600).selectExpr(
         "id",
-        "CASE WHEN id % 2 = 0 THEN 'hot é' WHEN id % 7 = 0 THEN NULL WHEN id % 5 = 0 THEN '' ELSE string(id % 61) END g",
+        "CASE WHEN id % 2 = 0 THEN 'hot é' WHEN id % 7 = 0 THEN NULL WHEN id % 5 = 0 THEN '' "
+        "ELSE string(id % 61) END g",
         "timestamp_micros(pmod(hash(id), 40)) AS time",
         "if(id % 11 = 0, NULL, pmod(hash(id, 1), 100) / 8) AS value",
     )
@@ -28,7 +29,8 @@ def test_ranges_agree_with_a_plain_window(rows, by, ranges):
         F.array(*(F.lag("value", step).over(window) for step in (1, 2, 3))).alias("lags"),
     )
     cut = OrderedRanges(rows, ["time", "id"], by, ranges)
-    result = cut.with_columns(place=cut.row_number(), total=cut.running_sums("value")[0], lags=F.array(cut.lags("value", 3)))
+    (total,) = cut.running_sums("value")
+    result = cut.with_columns(place=cut.row_number(), total=total, lags=F.array(cut.lags("value", 3)))
     assert_same_rows(result, expected.toArrow())
 
 

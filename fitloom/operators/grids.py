@@ -32,9 +32,9 @@ class Axis:
 
 
 def covering_axes(df: DataFrame, columns: Sequence[str], step: float, pad: float) -> list[Axis]:
-    """An axis per column, from its least value - ``pad`` to below its greatest + ``pad``."""
-    bounds = df.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
-    return [Axis.by_step(name, low - pad, high + pad, step) for name, (low, high) in zip(columns, bounds, strict=True)]
+    """An axis per column, from its least value - ``pad`` to below its greatest + ``pad``; empty without rows."""
+    bounds = df.agg(*(F.struct(F.min(name) - pad, F.max(name) + pad) for name in columns)).first()
+    return [Axis.by_step(name, low or 0, high or 0, step) for name, (low, high) in zip(columns, bounds, strict=True)]
 
 
 def scoring_grid(spark: SparkSession, axes: Sequence[Axis]) -> DataFrame:

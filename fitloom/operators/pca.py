@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.vectors import dot
+from fitloom.operators.errors import FitError
 from fitloom.operators.moments import Moments, vector_moments
 from fitloom.plans.arrays import from_ragged, numpy_udf, to_arrow, to_numpy, to_ragged
 from fitloom.plans.bounded import small_table
@@ -56,8 +57,11 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, df: DataFrame, values: ColumnOrName, standardize: bool = True, ddof: int = 1) -> Self:
-        """One pass for the covariances; ``ddof`` is that of the standardisation."""
-        return cls.from_moments(vector_moments(df, values), standardize, ddof)
+        """One pass for the covariances; ``ddof`` is that of the standardisation. No rows give no components."""
+        try:
+            return cls.from_moments(vector_moments(df, values), standardize, ddof)
+        except FitError:
+            return cls(np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0))
 
     @classmethod
     def from_moments(cls, moments: Moments, standardize: bool = True, ddof: int = 1) -> Self:

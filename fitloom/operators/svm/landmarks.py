@@ -147,7 +147,7 @@ def _quasi_newton(size: int) -> Search:
         for step, change, curvature in history:
             direction = direction + (shares.pop() - change @ direction / curvature) * step
         promise = -(gradient @ direction)
-        if promise <= CONVERGED * value:
+        if promise <= CONVERGED * max(value, CONVERGED):
             return
         new_value, new_gradient = yield point + direction
         while new_value > value - 1e-4 * promise:

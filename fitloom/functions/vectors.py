@@ -38,6 +38,11 @@ def cross_entropy(logits: ColumnOrName, target: ColumnOrName) -> Column:
     return log_sum_exp(logits) - F.get(logits, as_column(target))
 
 
+def soft_cross_entropy(logits: ColumnOrName, shares: ColumnOrName) -> Column:
+    """The cross-entropy against a target that is given as a one-hot row or as class shares that sum to 1."""
+    return log_sum_exp(logits) - dot(logits, shares)
+
+
 def position_encoded(embedding: ColumnOrName, position: ColumnOrName, width: int) -> Column:
     """The embedding plus, at entries 2i and 2i + 1, the sine and cosine of position / 10000^(2i / width)."""
     embedding, position = as_column(embedding), as_column(position)

@@ -17,7 +17,7 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import KeyedStore
 from fitloom.sources.tables import Table
 from fitloom.streaming.keyed import session_histories
-from fitloom.streaming.publish import catch_up, current_rows
+from fitloom.streaming.publish import current_rows, publish
 
 MESSAGES = Table(
     "chat_messages",
@@ -63,13 +63,15 @@ def session_store_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read()
 
 
-def session_history_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def session_history_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
+) -> DataFrame:
     """Keep every session's history up to date as messages arrive.
 
     Publishes each change to ``session_changes``, goes on where the last run stopped and returns all sessions.
     """
     changes = session_histories(MESSAGES.read_stream(spark, data_dir))
-    return current_rows(catch_up(changes, OutputFolder(spark, output_dir), "session_changes"), "session_id")
+    return current_rows(publish(changes, OutputFolder(spark, output_dir), "session_changes", every), "session_id")
 
 
 def _prompt_size(prompt: Sequence[tuple[str, str]]) -> str:

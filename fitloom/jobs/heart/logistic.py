@@ -13,7 +13,7 @@ from fitloom.operators.regression.logistic import LogisticModel, fit_logistic_mo
 from fitloom.plans.bounded import small_table
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
-from fitloom.streaming.publish import catch_up
+from fitloom.streaming.publish import publish
 
 COEFFICIENTS_SCHEMA = "model string, term string, estimate double, std_error double, z_value double, p_value double"
 QUALITY_SCHEMA = (
@@ -63,7 +63,7 @@ def heart_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     )["ranked_probabilities"]
 
 
-def heart_risk_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def heart_risk_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = "") -> DataFrame:
     """Validate and score newly arrived exam lines with the full model, each line once.
 
     The first run fits and saves ``model`` and ``levels``; every run scores from that saved copy and goes on where
@@ -86,7 +86,7 @@ def heart_risk_stream(spark: SparkSession, data_dir: str, output_dir: str | None
         F.when(F.col("scorable"), model.probability(encoder.against_baseline().columns())).alias("probability"),
         F.when(~F.col("scorable"), F.col("line")).alias("line"),
     )
-    return catch_up(judged, folder, "lines", partition_by=["status"]).select("line_id", "status", "probability")
+    return publish(judged, folder, "lines", every, partition_by=["status"]).select("line_id", "status", "probability")
 
 
 def _with_named_sex(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from fitloom.operators.profile import missing_counts
 from fitloom.operators.sampling import random_folds, with_ordered_folds, with_test_flag
 from fitloom.operators.trees.exact_splits import ABSENT, HELD_OUT, TRAINING
 from fitloom.operators.trees.gini import grow_gini_trees
-from fitloom.operators.trees.pruning import GiniTrees
+from fitloom.operators.trees.pruning import GiniTrees, predict_with_tree
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
@@ -38,8 +38,7 @@ def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_pruned_predict(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Prune the full tree at ``alpha`` and classify every exam whose predictors are valid."""
     scorable = drop_missing(exams.validated_exams(spark, data_dir), exams.PREDICTORS)
-    rows = scorable.select("exam_id", FEATURES.vector().alias("features"))
-    return _grow(exams.complete_exams(spark, data_dir)).predict(rows, alpha=alpha).drop("features")
+    return _predict(scorable, _grow(exams.complete_exams(spark, data_dir)).node_table(alpha=alpha), "exam_id")
 
 
 def tree_pruning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +69,17 @@ def heart_tree_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     best = validation.where("is_best").first()
     alpha = best.alpha if best else 0.0
 
-    rows = split.select("exam_id", "label", "is_test", FEATURES.vector().alias("features"))
-    predicted = trees.predict(rows, alpha=alpha).drop("features", "probability").withColumn("alpha", F.lit(alpha))
-    predictions = folder.write("predictions", predicted)
+    unpruned, pruned = trees.node_table(), trees.node_table(alpha=alpha)
+    predicted = _predict(split, pruned, "exam_id", "label", "is_test").drop("probability")
+    predictions = folder.write("predictions", predicted.withColumn("alpha", F.lit(alpha)))
     folder.write_all(
         set_aside=incomplete_rows(validated, exams.FIELDS),
         missing_counts=missing_counts(validated, exams.FIELDS),
-        unpruned_nodes=trees.node_table(),
-        unpruned_confusion=confusion_counts(trees.predict(rows.where("is_test")), "label", "predicted"),
+        unpruned_nodes=unpruned,
+        unpruned_confusion=confusion_counts(_predict(split.where("is_test"), unpruned, "label"), "label", "predicted"),
         accuracy_by_alpha=curve,
         cross_validation=validation,
-        pruned_nodes=trees.node_table(alpha=alpha),
+        pruned_nodes=pruned,
         pruned_confusion=confusion_counts(predictions.where("is_test"), "label", "predicted"),
     )
     return predictions
@@ -93,3 +92,8 @@ def _grow(complete: DataFrame, is_test: Column | bool = False, folds: int = 0) -
     roles += [F.when(is_test, ABSENT).when(F.col("fold") == fold, HELD_OUT) for fold in range(folds)]
     columns = {"features": FEATURES.vector(), "roles": F.array(*(role.otherwise(TRAINING) for role in roles))}
     return grow_gini_trees(complete.withColumns(columns), FEATURES.names, trees=folds + 1)
+
+
+def _predict(rows: DataFrame, nodes: DataFrame, *keep: str) -> DataFrame:
+    featured = rows.select(*keep, FEATURES.vector().alias("features"))
+    return predict_with_tree(featured, nodes, FEATURES.names).drop("features")

@@ -13,7 +13,7 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import Table
 from fitloom.sources.weights import NET_WEIGHTS, read_tensors
 from fitloom.streaming.keyed import series_ends
-from fitloom.streaming.publish import catch_up, current_rows
+from fitloom.streaming.publish import current_rows, publish
 
 QUOTES = Table(
     "company_quotes", "quote_id bigint, company_id bigint, quoted_at timestamp, received_at timestamp, price double"
@@ -71,7 +71,9 @@ def lstm_resume_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return training.log().drop("step")
 
 
-def lstm_forecast_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lstm_forecast_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
+) -> DataFrame:
     """Keep each company's forecast current as quotes arrive, late ones included.
 
     Publishes each change to ``forecast_changes``, goes on where the last run stopped and returns the forecasts.
@@ -81,7 +83,7 @@ def lstm_forecast_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     forecast = F.when(F.size("price") == WINDOW, lstm_memories("price", _stored_weights(spark, data_dir))["short"])
     latest = {"last_quote_id": F.element_at("quote_id", -1), "last_price": F.element_at("price", -1)}
     changes = ends.withColumns(latest | {"forecast": forecast}).drop("quote_id", "price")
-    return current_rows(catch_up(changes, OutputFolder(spark, output_dir), "forecast_changes"), "company_id")
+    return current_rows(publish(changes, OutputFolder(spark, output_dir), "forecast_changes", every), "company_id")
 
 
 def _priced(quotes: DataFrame) -> DataFrame:

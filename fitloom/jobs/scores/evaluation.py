@@ -7,13 +7,13 @@ from fitloom.functions.columns import is_finite
 from fitloom.operators.metrics import BINARY_CELLS, binary_scores, confusion_counts, score_summary
 from fitloom.operators.ordering import mark_best
 from fitloom.operators.prepare import binarize
-from fitloom.operators.roc import RocAnalysis, bounded_auc
+from fitloom.operators.roc import RocAnalysis, bounded_auc, orient_scores
 from fitloom.operators.selection import TIE_TOLERANCE
 from fitloom.plans.lineage import checkpoint
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import Table
 from fitloom.streaming.keyed import running_confusion
-from fitloom.streaming.publish import catch_up, current_rows
+from fitloom.streaming.publish import current_rows, publish
 
 SCORES = Table("model_scores", "case_id bigint, model string, fold int, label int, score double")
 MODEL = ["model"]
@@ -52,6 +52,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis(spark, data_dir).auc()
 
 
+def roc_auc_oriented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the models by ROC area after flipping those that, going by their medians, score the wrong class."""
+    oriented = orient_scores(_cases(spark, data_dir, "score"), "label", "score", MODEL)
+    return RocAnalysis(oriented, "label", "score", [*MODEL, "flipped"]).auc()
+
+
 def partial_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model's ROC area where specificity is between 90 and 100 percent."""
     return _analysis(spark, data_dir).partial_auc(specificity=(0.9, 1.0))
@@ -67,14 +73,14 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded_auc(_cases(spark, data_dir, "score"), "label", "score", MODEL)
 
 
-def confusion_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def confusion_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = "") -> DataFrame:
     """Keep every model's confusion counts and accuracy current as scored cases arrive.
 
     Publishes each change to ``confusion_changes``, goes on where the last run stopped and returns the totals.
     """
     counts = running_confusion(_usable(SCORES.read_stream(spark, data_dir)), "model", ["case_id"], "label", "predicted")
     counts = counts.withColumn("accuracy", (F.col("tp") + F.col("tn")) / sum(map(F.col, BINARY_CELLS)))
-    return current_rows(catch_up(counts, OutputFolder(spark, output_dir), "confusion_changes"), "model")
+    return current_rows(publish(counts, OutputFolder(spark, output_dir), "confusion_changes", every), "model")
 
 
 def _usable(log: DataFrame) -> DataFrame:

@@ -68,6 +68,15 @@ FROM (
 GROUP BY model
 """
 
+ROC_AUC_ORIENTED = f"""
+SELECT model, flipped, positives, negatives, if(flipped, 1 - auc, auc) AS auc
+FROM ({ROC_AUC}) JOIN (
+    {_CASES}
+    SELECT model, coalesce(median(score) FILTER (label = 0) > median(score) FILTER (label = 1), FALSE) AS flipped
+    FROM cases GROUP BY model
+) USING (model)
+"""
+
 PARTIAL_AUC = f"""{_CASES}, segments AS (
     SELECT *, (fp - neg) / negatives AS x0, (tp - pos) / positives AS y0, least(fp / negatives, 0.1) - x0 AS width
     FROM steps

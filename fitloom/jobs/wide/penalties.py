@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import is_finite
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.functions.vectors import all_finite
+from fitloom.operators.metrics import squared_error
 from fitloom.operators.moments import pooled
 from fitloom.operators.prepare import row_sum
 from fitloom.operators.regression.penalized import (
+    PenalizedModel,
     cross_validate_paths,
     fit_elastic_net,
     paths_table,
     regression_moments,
 )
-from fitloom.operators.sampling import random_parts, with_dealt_folds
+from fitloom.operators.sampling import random_folds, random_parts, with_dealt_folds
+from fitloom.operators.selection import grid_search
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import Table
@@ -24,6 +27,7 @@ SAMPLES = Table("wide_samples", "sample_id bigint, x array<double>, y double")
 PREDICTORS = 200
 SUMMED_PREDICTORS = 15
 PENALTY = 0.1
+RIDGE_PENALTIES = [0.01, 0.1, 1.0]
 FOLDS = 10
 TRAIN_PERCENT = 66
 SWEEP_ALPHAS = [tenths / 10 for tenths in range(11)]
@@ -67,6 +71,23 @@ def cv_lambda_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths_table(spark, cross_validate_paths(spark, folds, [0.0, 0.5, 1.0]))
 
 
+def ridge_grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Check a few ridge penalties by refitting and predicting each random fold; scores are negated squared errors.
+
+    It scans the table for every fit, as a search over any other model would; ``cv_lambda_path`` is the fast way.
+    """
+
+    def fit(training: DataFrame, penalty: float) -> PenalizedModel:
+        return fit_elastic_net(regression_moments(training, "x", "y")[0], 0.0, penalty)
+
+    def score(model: PenalizedModel, unseen: DataFrame) -> float | None:
+        return squared_error(unseen, "y", model.predict("x")).select(-F.col("mse")).first()[0]
+
+    complete = _complete(spark, data_dir)
+    folded = complete.withColumn("fold", random_folds(complete, "sample_id", folds))
+    return grid_search(folded, folds, {"penalty": RIDGE_PENALTIES}, fit, score).to_table(spark, "penalty double")
+
+
 def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the best mix of ridge and lasso: tune each on 66% of the samples and test it on the rest.
 

@@ -72,6 +72,7 @@ class EmbeddingModel:
         """Add the ``probability`` of a row's ``next_id`` after its ``token_id``, and its negative log ``loss``."""
         tokens = self.token_table(pairs.sparkSession).select("token_id", "embed", "normaliser")
         loss = F.col("normaliser") - dot("embed", F.get(constant(self.output, "array<array<double>>"), "next_id"))
+        # One short row per token: no larger than the weights, which every task receives anyway.
         joined = pairs.join(F.broadcast(tokens), "token_id")
         return joined.select(*pairs.columns, F.exp(-loss).alias("probability"), loss.alias("loss"))
 

@@ -7,6 +7,7 @@ ranges, so a model with most of the cases is still spread over the cluster.
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class RocAnalysis:
         self._ranges = OrderedRanges(self._counts, ["_falling"], by)
 
     @classmethod
-    def of_columns(cls, df: DataFrame, label: str, scores: Sequence[str]) -> "RocAnalysis":
+    def of_columns(cls, df: DataFrame, label: str, scores: Sequence[str]) -> Self:
         """Compare several score columns; ``model`` holds each one's name."""
         return cls(to_long(df, [label], scores, "model", "score", "double"), label, "score", ["model"])
 
@@ -62,6 +63,21 @@ class RocAnalysis:
             F.try_divide(F.sum(area), F.sum("pos")).alias("pr_auc"),
         )
 
+    def medians(self) -> DataFrame:
+        """``n`` and the exact median scores ``median_0`` and ``median_1`` of the two labels."""
+
+        def median(reached: str, size: str) -> Column:
+            middle = (F.col(size) + 1) / 2
+            halves = [F.min(F.when(F.col(reached) >= at(middle), F.col("_falling"))) / 2 for at in (F.floor, F.ceil)]
+            return F.when(F.max(size) > 0, 0.0 - sum(halves))
+
+        per_group = self._with_totals(self._steps).groupBy(*self._by)
+        return per_group.agg(
+            F.sum(F.col("pos") + F.col("neg")).alias("n"),
+            median("fp", "negatives").alias("median_0"),
+            median("tp", "positives").alias("median_1"),
+        )
+
     def curve(self, tpp_between: tuple[int, int] | None = None) -> DataFrame:
         """Each ``point`` from 0, its ``threshold`` and the percents ``tpp`` and ``fpp`` of cases above it.
 
@@ -111,6 +127,17 @@ class RocAnalysis:
         return join_summary(steps, totals, self._by, "scores")
 
 
+def orient_scores(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Negate the scores of groups whose median is higher for label 0 than for label 1, and mark them ``flipped``.
+
+    This is for scores of unknown direction. It flatters a model that knows nothing, so it is never implied.
+    """
+    flipped = F.coalesce(F.col("median_0") > F.col("median_1"), F.lit(False)).alias("flipped")
+    directions = RocAnalysis(df, label, score, by).medians().select(*by, flipped, F.col("n").alias("_cases"))
+    marked = join_summary(df, directions, by, "_cases").drop("_cases")
+    return marked.withColumn(score, F.when(F.col("flipped"), -F.col(score)).otherwise(F.col(score)))
+
+
 def bounded_auc(
     df: DataFrame, label: str, score: str, by: Sequence[str], width: float = 0.004, buckets: int = 4_096
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from fitloom.plans.ranges import OrderedRanges
 
 MAX_CLASSES = 1_000
 DIGEST_DIGITS = 32
+FIRST_DIGITS = 2
 DIGITS_PER_PASS = 3
 MAX_PREFIX_COUNTS = 2_000_000
 
@@ -58,7 +59,7 @@ def random_parts(
     """Cut each class's random order after exactly ``quotas(class size)`` rows."""
     digest, stratum = random_digest(row_id, seed), F.col(label) if label else F.lit(0)
     keyed = df.select(stratum.alias("label"), digest.alias("digest"))
-    digits = DIGITS_PER_PASS
+    digits = FIRST_DIGITS
     counts = _prefix_counts(keyed, digits)
     sizes = {value: sum(rows for _, rows in prefixes) for value, prefixes in counts.items()}
     cuts = {value: [_Cut(value, min(quota, size), size) for quota in quotas(size)] for value, size in sizes.items()}

@@ -44,8 +44,11 @@ class GiniTrees:
 
     def node_table(self, tree: int = 0, alpha: float | None = None) -> DataFrame:
         """One tree, pruned at ``alpha`` if given, with feature names, ``gini`` and the ``predicted`` majority."""
-        share = F.col("positives") / F.col("n")
-        return self._pruned(tree, alpha).select(
+        nodes, share = self.nodes.where(F.col("tree") == tree), F.col("positives") / F.col("n")
+        if alpha is not None:
+            splits = {name: F.when(F.col("alpha") > alpha, F.col(name)) for name in ("feature", "threshold")}
+            nodes = nodes.where(F.col("parent_alpha") > alpha).withColumns(splits)
+        return nodes.select(
             "path",
             F.get(constant(self.feature_names, "array<string>"), F.col("feature")).alias("feature"),
             "threshold",
@@ -105,34 +108,29 @@ class GiniTrees:
         summary = checkpoint(scored.select("step", "alpha", "mean_accuracy", deviation.alias("std_accuracy")))
         return mark_best(summary, "mean_accuracy", TIE_TOLERANCE, prefer=[-F.col("step")])
 
-    def predict(
-        self, df: DataFrame, tree: int = 0, alpha: float | None = None, broadcast_nodes: int = BROADCAST_NODES
-    ) -> DataFrame:
-        """Add the ``leaf`` that a row's ``features`` reach, its share of label 1 and its majority.
 
-        The ``broadcast_nodes`` busiest nodes go to every task. In a larger tree, rows that get past them
-        descend further by one join per level.
-        """
-        nodes = self._pruned(tree, alpha).select("path", "feature", "threshold", "n", "positives")
-        busiest = nodes.orderBy(F.desc("n"), "path").limit(broadcast_nodes).toArrow()
-        if not busiest.num_rows:
-            raise FitError("the tree has no training rows")
-        reached = df.withColumn("_node", _descend_through(busiest)("features"))
-        if busiest.num_rows == broadcast_nodes:
-            reached = _descend_by_joins(reached, nodes)
-        return reached.select(*df.columns, "_node.*").select(
-            *df.columns,
-            F.col("path").alias("leaf"),
-            (F.col("positives") / F.col("n")).alias("probability"),
-            _majority().alias("predicted"),
-        )
+def predict_with_tree(
+    df: DataFrame, nodes: DataFrame, feature_names: Sequence[str], broadcast_nodes: int = BROADCAST_NODES
+) -> DataFrame:
+    """Add the ``leaf`` of a ``node_table`` that a row's ``features`` reach, its share of label 1 and its majority.
 
-    def _pruned(self, tree: int, alpha: float | None) -> DataFrame:
-        nodes = self.nodes.where(F.col("tree") == tree)
-        if alpha is None:
-            return nodes
-        splits = {name: F.when(F.col("alpha") > alpha, F.col(name)) for name in ("feature", "threshold")}
-        return nodes.where(F.col("parent_alpha") > alpha).withColumns(splits)
+    The ``broadcast_nodes`` busiest nodes go to every task. In a larger tree, rows that get past them descend
+    further by one join per level.
+    """
+    place = F.array_position(constant(list(feature_names), "array<string>"), F.col("feature")).cast("int") - 1
+    nodes = nodes.select("path", place.alias("feature"), "threshold", "n", "positives")
+    busiest = nodes.orderBy(F.desc("n"), "path").limit(broadcast_nodes).toArrow()
+    if not busiest.num_rows:
+        raise FitError("the tree has no training rows")
+    reached = df.withColumn("_node", _descend_through(busiest)("features"))
+    if busiest.num_rows == broadcast_nodes:
+        reached = _descend_by_joins(reached, nodes)
+    return reached.select(*df.columns, "_node.*").select(
+        *df.columns,
+        F.col("path").alias("leaf"),
+        (F.col("positives") / F.col("n")).alias("probability"),
+        _majority().alias("predicted"),
+    )
 
 
 def _majority() -> Column:

@@ -1,6 +1,7 @@
 """A job's output folder."""
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +39,12 @@ class OutputFolder:
         """What the folder contains."""
         return sorted(path.rsplit("/", 1)[1] for path in self._glob("*"))
 
+    def holds(self, df: DataFrame) -> bool:
+        """Whether ``df`` reads this folder's files and no others."""
+        file_system, path = locate(self.spark, self.path)
+        root, files = file_system.makeQualified(path).toUri().getRawPath(), df.inputFiles()
+        return bool(files) and all(urlparse(file).path.startswith(f"{root}/") for file in files)
+
     def versions(self, name: str) -> list[int]:
         """The complete versions of a table, oldest first."""
         return self._versions(name, "v*/_SUCCESS")

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import latest_per_key
@@ -11,21 +10,17 @@ from fitloom.sources.store import latest_per_key
 REVISION = "revision"
 
 
-def start_publishing(
-    stream: DataFrame, folder: OutputFolder, name: str, partition_by: Sequence[str] = (), every: str | None = None
-) -> StreamingQuery:
-    """Append a stream to the Parquet table ``name``, at intervals such as "1 minute" or else until caught up.
+def publish(
+    stream: DataFrame, folder: OutputFolder, name: str, every: str = "", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append a stream to the Parquet table ``name`` and, once it stops, return the whole table.
 
-    Progress and state are saved beside the table, so a restart neither loses nor repeats a row.
+    It stops when it has caught up, unless it is to go on ``every`` interval, such as "1 minute". Progress and state
+    are saved beside the table, so a restart neither loses nor repeats a row.
     """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder.path}/{name}_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(f"{folder.path}/{name}", partitionBy=list(partition_by) or None)
-
-
-def catch_up(stream: DataFrame, folder: OutputFolder, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish all that has arrived since the last run and return the whole table."""
-    start_publishing(stream, folder, name, partition_by).awaitTermination()
+    writer.start(f"{folder.path}/{name}", partitionBy=list(partition_by) or None).awaitTermination()
     return folder.spark.read.schema(stream.schema).parquet(f"{folder.path}/{name}")
 
 

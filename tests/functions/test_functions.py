@@ -10,7 +10,7 @@ from fitloom.functions import tails
 from fitloom.functions.columns import constant, is_finite
 from fitloom.functions.randomness import random_digest, random_share, redraw
 from fitloom.functions.text import has_tokens, parse_decimal, tokenize
-from fitloom.functions.vectors import cross_entropy, position_encoded
+from fitloom.functions.vectors import cross_entropy, position_encoded, soft_cross_entropy
 
 
 def evaluate(spark, *columns):
@@ -58,7 +58,9 @@ def test_constants_keep_every_bit(spark):
 
 
 def test_cross_entropy_survives_huge_logits(spark):
-    assert evaluate(spark, cross_entropy(F.lit([1000.0, 1000.0, -1000.0]), F.lit(1))) == [approx(math.log(2))]
+    logits = F.lit([1000.0, 1000.0, -1000.0])
+    losses = evaluate(spark, cross_entropy(logits, F.lit(1)), soft_cross_entropy(logits, F.lit([0.0, 1.0, 0.0])))
+    assert losses == approx([math.log(2)] * 2)
 
 
 def test_position_codes(spark):

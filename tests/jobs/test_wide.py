@@ -8,12 +8,12 @@ from tests.helpers import frame, run_sql
 
 COMPLETE = """
 SELECT * FROM wide_samples
-WHERE isfinite(y) AND len(x) = 200 AND len(list_filter(x, lambda value: isfinite(value))) = 200 ORDER BY sample_id
+WHERE isfinite(y) AND len(x) = 200 AND len(list_filter(x, lambda value: isfinite(value))) = 200
 """
 
 
-def complete_samples(folder: str) -> tuple[np.ndarray, np.ndarray]:
-    table = run_sql(folder, COMPLETE)
+def complete_samples(folder: str, order: str = "sample_id") -> tuple[np.ndarray, np.ndarray]:
+    table = run_sql(folder, f"{COMPLETE} ORDER BY {order}")
     return np.array(table["x"].to_pylist()), table["y"].to_numpy()
 
 
@@ -53,6 +53,15 @@ def test_penalty_path_matches_refitting_each_fold(spark, odd_dir):
         assert list(curve.index[curve.is_1se]) == [(curve.cv_mse <= curve.cv_mse[best] + curve.cv_se[best]).idxmax()]
 
 
+def test_grid_search_scores_each_fold_by_a_refit(spark, tiny_dir):
+    x, y = complete_samples(tiny_dir, order="md5('42:folds:' || sample_id)")
+    unseen = 3 * np.arange(len(y)) // len(y) == 1
+    intercept, *slopes = brute_force.elastic_net(x[~unseen], y[~unseen], 0, 1.0)
+    grid = frame(penalties.ridge_grid_search(spark, tiny_dir)).set_index("penalty")
+    assert grid.fold_scores[1.0][1] == approx(-np.mean((y[unseen] - intercept - x[unseen] @ slopes) ** 2))
+    assert list(grid.index[grid.is_best]) == [grid.mean_score.idxmax()]
+
+
 def test_sweep_prefers_the_lasso_for_a_sparse_signal(spark, odd_dir):
     _, y = complete_samples(odd_dir)
     result = frame(penalties.elastic_net_sweep_job(spark, odd_dir)).set_index("fit_name")

@@ -4,6 +4,7 @@ from pytest import approx
 
 from fitloom.operators.trees import exact_splits
 from fitloom.operators.trees.gini import grow_gini_trees
+from fitloom.operators.trees.pruning import predict_with_tree
 from tests import brute_force
 from tests.helpers import frame, table_of
 
@@ -55,6 +56,7 @@ def test_prediction_also_when_the_tree_is_too_large_to_broadcast(spark, broadcas
     x, y = (part[:60] for part in awkward_rows(2))
     expected = brute_force.gini_tree(x, y)
     leaves = brute_force.pruned_leaves(expected, 0.01)
-    result = grow(spark, x, y).predict(table_of(spark, features=x), alpha=0.01, broadcast_nodes=broadcast_nodes)
+    nodes = grow(spark, x, y).node_table(alpha=0.01)
+    result = predict_with_tree(table_of(spark, features=x), nodes, "0123", broadcast_nodes)
     assert len(leaves) > 6
     assert list(frame(result, "id").leaf) == [brute_force.reached_leaf(expected, leaves, row) for row in x]

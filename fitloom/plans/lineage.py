@@ -13,12 +13,16 @@ _staged_paths: list[str] = []
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if named:
+        file_system, path = locate(spark, named)
+        if not (current and current.startswith(f"{file_system.makeQualified(path)}/")):
+            context.setCheckpointDir(named)
+    elif not current:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fitloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
     return context.getCheckpointDir()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from fitloom.functions.columns import ColumnOrName, all_of, constant
 from fitloom.functions.randomness import random_share
 
-MIN_RANGE_ROWS = 8_192
+MIN_RANGE_ROWS = 65_536
 MAX_RANGE_ROWS = 4_000_000
 MAX_RANGES = 32_768
 PILOT_ROWS_PER_RANGE = 32

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from fitloom.plans.arrays import to_arrow, to_numpy
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import TooLargeError, collect_at_most, pilot_rows, small_table
 from fitloom.plans.joins import join_summary
-from fitloom.plans.lineage import shared_folder
+from fitloom.plans.lineage import drop_staged, shared_folder, stage
 from fitloom.plans.parallel import spread
 from tests.helpers import assert_same_rows
 
@@ -73,6 +75,14 @@ def test_updated_blocks_are_rebuilt_after_the_cache_is_lost(spark, monkeypatch):
     assert not cached_tables()
 
 
+def test_staged_tables_lie_in_the_shared_folder_until_they_are_dropped(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    staged = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
+    assert staged.exists() and folder in staged.parents
+    drop_staged(spark)
+    assert not staged.exists() and folder.exists() and folder == Path(urlparse(shared_folder(spark)).path)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

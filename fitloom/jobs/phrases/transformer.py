@@ -19,7 +19,7 @@ def position_encoded_embeddings(spark: SparkSession, data_dir: str) -> DataFrame
     """Look up each prompt token's stored embedding and add the code of its position."""
     decoder, words = _stored(spark, data_dir)
     table = decoder.tensors["embed"]
-    tokens = sequences.prompts(spark, data_dir, words).select("phrase_id", F.posexplode("prompt"))
+    tokens = sequences.prompts(spark, data_dir, words).select("phrase_id", F.posexplode_outer("prompt"))
     return (
         tokens.toDF("phrase_id", "position", "token_id")
         .withColumn("embedding", F.get(constant(table, "array<array<double>>"), "token_id"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
 from fitloom.plans.bounded import collect_at_most
-from fitloom.plans.parallel import spread
 
 MAX_FEATURES = 100_000
 
@@ -28,7 +27,7 @@ def transpose(
     """
     cell = F.struct(F.col(feature).alias("feature"), F.array(*samples).alias("values"))
     described = [F.min(name).alias(name) for name in keep]
-    blocks = spread(df.groupBy(block).agg(*described, F.collect_set(cell).alias("cells")), block)
+    blocks = df.groupBy(block).agg(*described, F.collect_set(cell).alias("cells"))
     absent = F.array_except(constant(list(features), "array<string>"), F.col("cells.feature"))
     fillers = F.transform(absent, lambda name: F.struct(name.alias("feature"), F.lit(None).alias("values")))
     aligned = blocks.select(*keep, block, F.sort_array(F.concat("cells", fillers))["values"].alias("rows"))

@@ -115,9 +115,10 @@ def random_folds(df: DataFrame, row_id: str, k: int, label: str | None = None, s
 def with_ordered_folds(df: DataFrame, row_id: str, folds: dict[str, int], label: str | None = None) -> DataFrame:
     """Add a column per entry of ``folds`` that cuts each class, in id order, into that many runs of equal size."""
     ranges = OrderedRanges(df, [row_id], [label] if label else [])
-    size = F.lit(ranges.count)
     if label:
         size = recode(label, dict(collect_at_most(df.groupBy(label).count(), MAX_CLASSES, "classes")))
+    else:
+        size = F.lit(df.count())
     placed = ranges.with_columns(_place=ranges.row_number() - 1, _size=size.cast("bigint"))
     columns = {name: F.expr(f"int({k} * _place div _size)") for name, k in folds.items()}
     return placed.withColumns(columns).drop("_place", "_size")

@@ -39,7 +39,8 @@ def with_history(messages: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> D
     own = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "text").alias("message")))).alias("own")
     before = Window.partitionBy("session_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (
-        messages.groupBy("session_id", stretch)
+        messages.repartition("session_id")
+        .groupBy("session_id", stretch)
         .agg(own)
         .withColumn("earlier", F.flatten(F.collect_list("own.message").over(before)))
         .repartition(shuffle_tasks(messages.sparkSession), "session_id", "stretch")

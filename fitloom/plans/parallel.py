@@ -15,10 +15,18 @@ MAX_CONCURRENT_JOBS = 8
 ROW_GROUP_BYTES = 128 * 2**20
 
 
+def input_pieces(df: DataFrame) -> int:
+    """About how many tasks can read the input. A task that gets only part of a row group reads nothing."""
+    if not (files := df.inputFiles()):
+        return df.rdd.getNumPartitions()
+    file_system, path = locate(df.sparkSession, unquote(min(files)))
+    return len(files) * math.ceil(file_system.getFileStatus(path).getLen() / ROW_GROUP_BYTES)
+
+
 def spread(df: DataFrame, *keys: ColumnOrName, tasks: int | None = None) -> DataFrame:
     """Repartition input that comes in fewer pieces than there are cores. Larger input is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if _pieces(df) > cores else df.repartition(min(tasks or cores, cores), *keys)
+    return df if input_pieces(df) > cores else df.repartition(min(tasks or cores, cores), *keys)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -37,11 +45,3 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
-
-
-def _pieces(df: DataFrame) -> int:
-    """About how many tasks can read the input. A task that gets only part of a row group reads nothing."""
-    if not (files := df.inputFiles()):
-        return df.rdd.getNumPartitions()
-    file_system, path = locate(df.sparkSession, unquote(min(files)))
-    return len(files) * math.ceil(file_system.getFileStatus(path).getLen() / ROW_GROUP_BYTES)

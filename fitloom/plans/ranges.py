@@ -16,9 +16,10 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from fitloom.functions.columns import ColumnOrName, all_of, constant
 from fitloom.functions.randomness import random_share
+from fitloom.plans.parallel import input_pieces, shuffle_tasks
 
-MIN_RANGE_ROWS = 65_536
-MAX_RANGE_ROWS = 4_000_000
+RANGE_ROWS = 4_000_000
+MIN_RANGES = 32
 MAX_RANGES = 32_768
 PILOT_ROWS_PER_RANGE = 32
 EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -37,8 +38,7 @@ class OrderedRanges:
         self._name = f"_range_{uuid.uuid4().hex[:8]}"
         self._range = F.col(self._name)
         self._window = Window.partitionBy(self._name, *by).orderBy(*order)
-        self.count = df.count()
-        self._boundaries = self._place_boundaries(df, ranges or self._default_ranges(df))
+        self._boundaries = self._place_boundaries(df, ranges)
         key_type = StructType([StructField(name, df.schema[name].dataType) for name in self._keys])
         self._bounds = constant(self._boundaries, ArrayType(key_type))
         self.rows = self.tag(df)
@@ -91,15 +91,16 @@ class OrderedRanges:
         place = F.row_number().over(self._window)
         return [F.when(place > step, within[step - 1]).otherwise(F.get(earlier, step - place)) for step in steps]
 
-    def _default_ranges(self, df: DataFrame) -> int:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        for_speed = min(4 * cores, math.ceil(self.count / MIN_RANGE_ROWS))
-        return min(MAX_RANGES, max(for_speed, math.ceil(self.count / MAX_RANGE_ROWS)))
-
-    def _place_boundaries(self, df: DataFrame, ranges: int) -> list[dict]:
-        if ranges < 2 or self.count == 0:
-            return []
-        pilot = df.where(random_share(*self._keys, seed="ranges") < PILOT_ROWS_PER_RANGE * ranges / self.count)
+    def _place_boundaries(self, df: DataFrame, ranges: int | None) -> list[dict]:
+        """Evenly spaced keys of a pilot sample. Input in few pieces is small, so it need not be counted first."""
+        draw = random_share(*self._keys, seed="ranges")
+        if input_pieces(df) <= MIN_RANGES:
+            ranges = ranges or MIN_RANGES
+            pilot = df.withColumn(self._name, draw).orderBy(self._name).limit(PILOT_ROWS_PER_RANGE * ranges)
+        else:
+            rows = max(df.count(), 1)
+            ranges = ranges or min(MAX_RANGES, max(4 * shuffle_tasks(df.sparkSession), math.ceil(rows / RANGE_ROWS)))
+            pilot = df.where(draw < PILOT_ROWS_PER_RANGE * ranges / rows)
         in_order = F.sort_array(F.collect_set(F.struct(*self._keys)))
         keys = json.loads(pilot.agg(F.to_json(in_order, EXACT_JSON)).first()[0])
         places = {len(keys) * cut // ranges for cut in range(1, ranges)} if keys else set()

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from fitloom.plans import ranges
 from fitloom.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -17,12 +16,6 @@ def spark():
     return session
 
 
-@pytest.fixture(autouse=True)
-def short_ranges(monkeypatch):
-    """Even the small test tables are cut into several ranges."""
-    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 2_000)
-
-
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -34,10 +34,11 @@ def test_ranges_agree_with_a_plain_window(rows, by, ranges):
     assert_same_rows(result, expected.toArrow())
 
 
-def test_one_huge_group_is_spread_evenly_with_a_single_shuffle(spark):
-    cut = OrderedRanges(spark.range(100_000).withColumn("g", F.lit("only")), ["id"], ["g"], ranges=10)
+@pytest.mark.parametrize("pieces", [2, 50])
+def test_one_huge_group_is_spread_evenly_with_a_single_shuffle(spark, pieces):
+    cut = OrderedRanges(spark.range(100_000, numPartitions=pieces).withColumn("g", F.lit("only")), ["id"], ["g"])
     sizes = [row["count"] for row in cut.rows.groupBy(cut.rows.columns[-1]).count().collect()]
-    assert len(sizes) == 10 and max(sizes) < 20_000
+    assert len(sizes) >= 32 and max(sizes) < 6_000
     plan = physical_plan(cut.with_columns(place=cut.row_number()))
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
 

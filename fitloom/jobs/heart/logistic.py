@@ -13,6 +13,7 @@ from fitloom.operators.regression.logistic import LogisticModel, fit_logistic_mo
 from fitloom.plans.bounded import small_table
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
+from fitloom.streaming.keyed import first_arrivals
 from fitloom.streaming.publish import publish
 
 COEFFICIENTS_SCHEMA = "model string, term string, estimate double, std_error double, z_value double, p_value double"
@@ -76,7 +77,7 @@ def heart_risk_stream(spark: SparkSession, data_dir: str, output_dir: str | None
         folder.write("model", models["full"].required().to_table(spark))
     encoder, model = Encoder.from_table(folder.read("levels")), LogisticModel.from_table(folder.read("model"))
 
-    arriving = exams.LINES.read_stream(spark, data_dir).select("line_id", "line").dropDuplicates(["line_id"])
+    arriving = first_arrivals(exams.LINES.read_stream(spark, data_dir).select("line_id", "line"), ["line_id"])
     readable = [*map(F.isnotnull, encoder.numbers), *map(encoder.is_known, encoder.levels)]
     lines = _with_named_sex(exams.split_lines(arriving))
     lines = lines.withColumn("scorable", all_of([F.size("pieces") == len(exams.FIELDS), *readable]))

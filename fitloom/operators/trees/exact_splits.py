@@ -6,7 +6,6 @@ every threshold inside it. Only cells whose bound reaches the best gain so far a
 passes settle a whole level of the tree however many distinct values there are.
 """
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -20,6 +19,8 @@ TRAINING, HELD_OUT, ABSENT = range(3)
 
 CELLS = 128
 SPANS_PER_PASS = 2_048
+# The values ``low`` to ``high`` of a feature in a node: the most that a split among them can gain (infinite
+# before the first count), and the node's class counts below them and without a value.
 SPAN = np.dtype(
     [
         ("node", int),
@@ -58,7 +59,7 @@ class Routes(NamedTuple):
 
 
 def descend(
-    routes: Sequence[np.ndarray], features: np.ndarray, start: np.ndarray | None = None, rows: np.ndarray | None = None
+    routes: Routes, features: np.ndarray, start: np.ndarray | None = None, rows: np.ndarray | None = None
 ) -> np.ndarray:
     """The leaf that each row reaches from node 0, or that the listed ``rows`` reach from their ``start`` nodes."""
     feature, threshold, missing_right, left = routes
@@ -71,7 +72,7 @@ def descend(
     return node
 
 
-def placements(routes: Sequence[np.ndarray], block: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def placements(routes: Routes, block: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row in each tree that it belongs to: the row, the leaf it reaches, and whether it is held out."""
     rows, trees = np.nonzero(block["roles"] != ABSENT)
     return rows, descend(routes, block["features"], trees, rows), block["roles"][rows, trees] == HELD_OUT
@@ -115,7 +116,7 @@ class GrowingTrees:
         return np.arange(first, first + added)
 
     def _count_from(self, first: int) -> np.ndarray:
-        return self._blocks.total(partial(_count_nodes, tuple(self.routes), first))
+        return self._blocks.total(partial(_count_nodes, self.routes, first))
 
     def _best_splits(self, nodes: np.ndarray) -> np.ndarray:
         low, high = self._bounds[0], -self._bounds[1]
@@ -136,7 +137,7 @@ class GrowingTrees:
 
     def _divide(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One pass: the splits between the spans' cells, and the cells that hold several values."""
-        counts, lows, highs = self._blocks.total(partial(_count_cells, tuple(self.routes), spans), _merge_cells)
+        counts, lows, highs = self._blocks.total(partial(_count_cells, self.routes, spans), _merge_cells)
         totals = self.counts[spans["node"], :2]
         covers_node = np.isinf(spans["bound"])[:, None]
         missing = np.where(covers_node, totals - counts.sum(axis=1), spans["missing"])
@@ -174,13 +175,13 @@ def _value_bounds(block: Arrays) -> np.ndarray:
     return np.array([np.fmin.reduce(block["features"]), -np.fmax.reduce(block["features"])])
 
 
-def _count_nodes(routes: tuple, first: int, block: Arrays) -> np.ndarray:
+def _count_nodes(routes: Routes, first: int, block: Arrays) -> np.ndarray:
     rows, nodes, held_out = placements(routes, block)
     cell = 4 * (nodes - first) + 2 * held_out + block["label"][rows]
-    return np.bincount(cell[cell >= 0], minlength=4 * (len(routes[0]) - first)).reshape(-1, 4)
+    return np.bincount(cell[cell >= 0], minlength=4 * (len(routes.feature) - first)).reshape(-1, 4)
 
 
-def _count_cells(routes: tuple, spans: np.ndarray, block: Arrays) -> tuple:
+def _count_cells(routes: Routes, spans: np.ndarray, block: Arrays) -> tuple:
     """Per span and cell, the class counts and the least and greatest value."""
     rows, nodes, held_out = placements(routes, block)
     order = np.argsort(nodes[~held_out], kind="stable")

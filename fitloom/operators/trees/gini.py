@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
-from fitloom.operators.trees.exact_splits import GrowingTrees, midpoint, placements
+from fitloom.operators.trees.exact_splits import GrowingTrees, Routes, midpoint, placements
 from fitloom.operators.trees.pruning import GiniTrees
 from fitloom.plans.arrays import to_arrays
 from fitloom.plans.blocks import Blocks
@@ -72,7 +72,7 @@ def grow_gini_trees(
 
     train_rows, held_out_rows = top.counts[:trees].reshape(trees, 2, 2).sum(axis=2).T
     handed_over = top.counts[:, :2].all(axis=1) & (top.counts.sum(axis=1) <= limit)
-    routed = rows.mapInArrow(partial(_route_to_subtrees, tuple(top.routes), handed_over), "top bigint, rows binary")
+    routed = rows.mapInArrow(partial(_route_to_subtrees, top.routes, handed_over), "top bigint, rows binary")
     paths, tree_of, width = top.paths, top.tree, len(feature_names) + 2
 
     def finish(parcels: pa.Table) -> pa.Table:
@@ -141,7 +141,7 @@ def _join_with_top(
 
 
 def _route_to_subtrees(
-    routes: tuple, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]
+    routes: Routes, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per batch and subtree, one parcel of its rows: the features, the label and whether the row is held out."""
     for block in map(to_arrays, batches):
@@ -192,7 +192,9 @@ def _split_level(
     """The best feature (-1 if none) and threshold of each node of a level, by one sort per feature."""
     totals = totals * totals.all(axis=1, keepdims=True)
     earlier = np.cumsum(totals, axis=0) - totals
-    node_and_label, candidates = (node << 32) + labels[rows], []
+    # Node, value rank and label share one integer, so that a plain sort orders the rows and carries their labels.
+    node_and_label = (node << 32) + labels[rows]
+    candidates = []
     for place, (values, rank) in enumerate(zip(distinct, ranks, strict=True)):
         keys = np.sort(node_and_label + (rank[rows] << 1))
         owner, value = keys >> 32, (keys & 0xFFFFFFFF) >> 1

@@ -18,7 +18,7 @@ from fitloom.functions.vectors import array_sum
 from fitloom.operators.errors import FitError
 from fitloom.operators.ordering import mark_best
 from fitloom.operators.selection import TIE_TOLERANCE
-from fitloom.operators.trees.exact_splits import descend
+from fitloom.operators.trees.exact_splits import Routes, descend
 from fitloom.plans.arrays import numpy_udf, to_numpy
 from fitloom.plans.lineage import checkpoint, stage
 from fitloom.plans.ranges import OrderedRanges
@@ -148,11 +148,11 @@ def _descend_through(nodes: pa.Table) -> Callable[..., Column]:
     paths = ["", *(path + side for path in splitting for side in "LR")]
     left = dict(zip(splitting, range(1, len(paths), 2), strict=True))
     laid_out = nodes.take(pa.array([known.get(path) for path in paths], pa.int64())).combine_chunks()
-    routes = (
-        to_numpy(laid_out["feature"].fill_null(-1)),
-        to_numpy(laid_out["threshold"]),
-        np.zeros(len(paths), bool),
-        np.array([left.get(path, -1) for path in paths]),
+    routes = Routes(
+        feature=to_numpy(laid_out["feature"].fill_null(-1)),
+        threshold=to_numpy(laid_out["threshold"]),
+        missing_right=np.zeros(len(paths), bool),
+        left=np.array([left.get(path, -1) for path in paths]),
     )
     counts = [laid_out[name].chunk(0) for name in ("n", "positives")]
     ends = pa.StructArray.from_arrays([pa.array(paths), *counts], ["path", "n", "positives"])

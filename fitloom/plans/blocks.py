@@ -24,7 +24,7 @@ from fitloom.plans.parallel import spread
 BLOCK_ROWS = 20_000
 BLOCK_BYTES = 4 * 2**20
 FAN_IN = 32
-UPDATES_PER_CHECKPOINT = 25
+UPDATES_PER_CHECKPOINT = 8
 
 
 def add(left: Any, right: Any) -> Any:

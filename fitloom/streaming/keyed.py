@@ -17,6 +17,15 @@ from fitloom.operators.metrics import BINARY_CELLS
 from fitloom.streaming.publish import REVISION
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row, however much later it comes again. Copies are thinned out before the shuffle."""
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.drop_duplicates(list(key)) for batch in batches)
+
+    return stream.mapInPandas(thin_out, stream.schema.toNullable()).dropDuplicates(list(key))
+
+
 def session_histories(messages: DataFrame) -> DataFrame:
     """Per ``session_id``: its ``history`` by turn, where the highest ``message_id`` of a turn counts."""
 
@@ -53,7 +62,7 @@ def running_confusion(df: DataFrame, by: str, case: Sequence[str], actual: str,
         for name, (truth, guess) in BINARY_CELLS.items()
     ]
     totals = _keep_rows(
-        df.dropDuplicates([by, *case]).select(by, *cells),
+        first_arrivals(df.select(by, *case, actual, predicted), [by, *case]).select(by, *cells),
         by,
         reduce=lambda rows: rows.groupby(by, as_index=False, dropna=False).sum(),
         merge=lambda rows: [tuple(map(sum, zip(*rows, strict=True)))],
@@ -64,7 +73,10 @@ def running_confusion(df: DataFrame, by: str, case: Sequence[str], actual: str,
 def _keep_rows(
     df: DataFrame, key: str, reduce: Callable[[pd.DataFrame], pd.DataFrame], merge: Callable[[list], list]
 ) -> DataFrame:
-    """Keep per key what ``merge`` makes of its stored and its new rows, with each column as an array."""
+    """Keep per key what ``merge`` makes of its stored and its new rows, with each column as an array.
+
+    ``reduce`` thins out a batch of rows with any keys before the shuffle; it must not change what ``merge`` gives.
+    """
     fields = [field for field in df.schema if field.name != key]
     names = [field.name for field in fields]
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)

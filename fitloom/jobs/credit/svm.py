@@ -1,5 +1,7 @@
 """Radial-kernel classifiers of default."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fitloom.operators.svm.exact import ExactTrainer
 from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
 from fitloom.plans.lineage import stage
-from fitloom.plans.parallel import spread
+from fitloom.plans.parallel import concurrently, spread
 from fitloom.sources.outputs import OutputFolder
 
 # The costs and kernel widths to try on all features, and on two principal components.
@@ -65,9 +67,13 @@ def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     encoder = _encoder(training)
 
     trainer = ExactTrainer(training, "account_id", "label", encoder)
-    untuned, search = trainer.fit(cost=1.0, gamma="scale"), trainer.grid_search(GRID, FOLDS)
     components, plane = _on_two_components(training, encoder)
-    plane_search = kernel_grid_search(plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS)
+    fits = [
+        partial(trainer.fit, cost=1.0, gamma="scale"),
+        partial(trainer.grid_search, GRID, FOLDS),
+        partial(kernel_grid_search, plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS),
+    ]
+    untuned, search, plane_search = concurrently(spark, lambda fit: fit(), fits)
 
     chosen = {name: F.lit(value) for name, value in search.best.items()}
     predictions = folder.write("predictions", _predict(split, search.model).withColumns(chosen))

@@ -16,7 +16,6 @@ from fitloom.operators.regression.linear import (
 )
 from fitloom.operators.sampling import with_ordered_folds
 from fitloom.plans.bounded import small_table
-from fitloom.plans.parallel import concurrently
 from fitloom.sources.outputs import OutputFolder
 
 MODELS = {"simple": ["weight"], "multiple": ["weight", "tail"]}
@@ -45,7 +44,7 @@ def mouse_simple_regression_job(spark: SparkSession, data_dir: str, output_dir:
     row = {"n": model.n}
     if model.is_testable:
         intercept, slope = model.summary()
-        row = slope | _residual_quantiles(mice, model)
+        row = slope | _residual_quantiles(mice, {"simple": model})[0]
         row |= {"intercept": intercept["estimate"], "intercept_se": intercept["std_error"]}
         row |= {"slope": slope["estimate"], "slope_se": slope["std_error"]}
         row |= {"slope_t": slope["t_value"], "slope_p": slope["p_value"]}
@@ -60,7 +59,7 @@ def mouse_multiple_regression_job(spark: SparkSession, data_dir: str, output_dir
     measured = MICE.read(spark, data_dir).where(is_finite("size", "weight", "tail"))
     models = fit_linear_models(measured, "size", MODELS)
     terms = [{"model": name, **term} for name, model in models.items() for term in model.summary()]
-    quartiles = concurrently(spark, lambda name: {"model": name} | _residual_quantiles(measured, models[name]), models)
+    quartiles = _residual_quantiles(measured, models)
     return OutputFolder(spark, output_dir).write_all(
         summaries=small_table(spark, terms, TERMS_SCHEMA),
         residual_quartiles=small_table(spark, quartiles, f"model string, {RESIDUALS_SCHEMA}"),
@@ -98,6 +97,7 @@ def ols_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_linear(with_ordered_folds(measured, "mouse_id", {"fold": 5}), "size", MODELS)
 
 
-def _residual_quantiles(mice: DataFrame, model: LinearModel) -> dict[str, float | None]:
-    quantiles = exact_quantiles(mice, model.residual(), list(RESIDUAL_QUANTILES.values()))
-    return dict(zip(RESIDUAL_QUANTILES, quantiles, strict=True))
+def _residual_quantiles(mice: DataFrame, models: dict[str, LinearModel]) -> list[dict]:
+    residuals = mice.select(*(model.residual().alias(name) for name, model in models.items()))
+    quantiles = exact_quantiles(residuals, list(models), list(RESIDUAL_QUANTILES.values()))
+    return [dict(zip(RESIDUAL_QUANTILES, values, strict=True), model=name) for name, values in quantiles.items()]

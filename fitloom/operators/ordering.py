@@ -1,12 +1,12 @@
 """Ranks, extremes and exact quantiles of a whole table, without sorting it in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName, as_column
+from fitloom.operators.prepare import recode, to_long
 from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import stage
 from fitloom.plans.ranges import OrderedRanges
@@ -26,35 +26,36 @@ def with_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFr
 
 def with_scaled_rank(df: DataFrame, column: str) -> DataFrame:
     """Add ``avg_rank``, which equal values share, and ``scaled_rank`` = ``avg_rank`` / n. Nulls get no row."""
-    counts = _counts_up_to(df, F.col(column))
-    average = F.col("_up_to") - (F.col("_ties") - 1) / 2
-    ranks = counts.select(F.col("_value").alias(column), "_ties", average.alias("avg_rank"))
+    counts = _with_rows_up_to(_value_counts(df, column), column)
+    ranks = counts.select(column, "_ties", (F.col("_up_to") - (F.col("_ties") - 1) / 2).alias("avg_rank"))
     ranked = join_summary(df, ranks, [column], "_ties").select(*df.columns, "avg_rank")
     return ranked.withColumn("scaled_rank", F.col("avg_rank") / df.agg(F.count(column)).scalar())
 
 
-def exact_quantiles(df: DataFrame, value: ColumnOrName, shares: Sequence[float]) -> list[float | None]:
-    """Quantiles of the non-null values, interpolated at position q(n - 1) of their sorted order."""
-    n = df.agg(F.count(value)).first()[0]
-    if n == 0:
-        return [None] * len(shares)
-    positions = [share * (n - 1) for share in shares]
-    places = sorted({rounding(position) for position in positions for rounding in (math.floor, math.ceil)})
-    lookups = [F.min(F.when(F.col("_up_to") > place, F.col("_value"))) for place in places]
-    at = dict(zip(places, _counts_up_to(df, as_column(value)).agg(*lookups).first(), strict=True))
-    return [
-        at[math.floor(position)] + position % 1 * (at[math.ceil(position)] - at[math.floor(position)])
-        for position in positions
-    ]
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
+    """Per column, quantiles of its non-null values, interpolated at position q(n - 1) of their sorted order."""
+    quantiles = {name: [None] * len(shares) for name in columns}
+    if not columns:
+        return quantiles
+    counts = _value_counts(to_long(df, [], columns, "_column", "_value", "double"), "_value", ["_column"])
+    last = recode("_column", dict(counts.groupBy("_column").agg(F.sum("_ties") - 1).collect())).cast("bigint")
+
+    def quantile(share: float) -> Column:
+        position = last * float(share)
+        below, above = (F.min(F.when(F.col("_up_to") > at(position), F.col("_value"))) for at in (F.floor, F.ceil))
+        return below + position % 1 * (above - below)
+
+    found = _with_rows_up_to(counts, "_value", ["_column"]).groupBy("_column").agg(F.array(*map(quantile, shares)))
+    return quantiles | dict(found.collect())
 
 
 def first_and_last(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first and last ``n`` rows, with ``side`` (head or tail) and their ``position`` from 1 in the table."""
-    head = _top_rows(df, order, n, ascending=True).withColumns({"side": F.lit("head"), "position": F.col("_pos") + 1})
     rows = df.agg(F.count("*")).scalar()
-    tail = _top_rows(df, order, n, ascending=False).withColumns(
-        {"side": F.lit("tail"), "position": rows - F.col("_pos")}
-    )
+    head = _top_rows(df, order, n, ascending=True)
+    tail = _top_rows(df, order, n, ascending=False)
+    head = head.withColumns({"side": F.lit("head"), "position": F.col("_pos") + 1})
+    tail = tail.withColumns({"side": F.lit("tail"), "position": rows - F.col("_pos")})
     return head.unionByName(tail).select("side", "position", *df.columns)
 
 
@@ -87,8 +88,12 @@ def _top_rows(df: DataFrame, order: Sequence[str], n: int, ascending: bool) -> D
     return listed.select(F.posexplode("rows").alias("_pos", "row")).select("_pos", "row.*")
 
 
-def _counts_up_to(df: DataFrame, value: Column) -> DataFrame:
-    """Each distinct ``_value`` with its rows ``_ties`` and the rows ``_up_to`` and including it."""
-    counts = df.where(value.isNotNull()).groupBy(value.alias("_value")).agg(F.count("*").alias("_ties"))
-    ranges = OrderedRanges(stage(counts), ["_value"])
+def _value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct non-null value with its number of rows, ``_ties``."""
+    return stage(df.where(F.isnotnull(column)).groupBy(*by, column).agg(F.count("*").alias("_ties")))
+
+
+def _with_rows_up_to(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_up_to``, the number of rows with this or a smaller value."""
+    ranges = OrderedRanges(counts, [column], by)
     return ranges.with_columns(_up_to=ranges.running_sums("_ties")[0])

@@ -28,7 +28,8 @@ class OutputFolder:
         """Store the next version of a table and return the stored rows."""
         folder = self._folder(name, max(self._versions(name, "v*"), default=0) + 1)
         # A table that the application holds is model-sized; one file suits it better than one per core.
-        (df.coalesce(1) if df.isLocal() else df).write.parquet(folder, mode="errorifexists")
+        writer = (df.coalesce(1) if df.isLocal() else df).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="errorifexists")
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -110,9 +110,10 @@ def test_sorting_and_extremes(rows):
 def test_quantiles_are_exact_also_with_a_third_of_the_rows_tied(spark, size):
     values, shares = np.random.default_rng(size).normal(size=size), [0, 0.1, 0.25, 0.5, 0.75, 1]
     values[::3] = 0.1
-    table = table_of(spark, x=np.r_[values, math.nan])
-    assert ordering.exact_quantiles(table, "x", shares) == approx(np.quantile(values, shares), abs=1e-14)
-    assert ordering.exact_quantiles(table.where("x is null"), "x", [0.5]) == [None]
+    table = table_of(spark, x=np.r_[values, math.nan], unknown=np.full(size + 1, math.nan))
+    quantiles = ordering.exact_quantiles(table, ["x", "id", "unknown"], shares)
+    assert quantiles["x"] == approx(np.quantile(values, shares), abs=1e-14)
+    assert quantiles["id"] == approx(np.multiply(shares, size)) and quantiles["unknown"] == [None] * 6
 
 
 def test_grids(spark):

@@ -20,7 +20,12 @@ def _design_columns(name: str) -> str:
     return ", ".join(indicators)
 
 
-_GAPS = f"list_filter([{', '.join(f"if({name} IS NULL, '{name}', NULL)" for name in FIELDS)}], lambda x: x IS NOT NULL)"
+def _dense_code(name: str) -> str:
+    return f"if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INTEGER AS {name}"
+
+
+_NAMES_IF_NULL = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in FIELDS)
+_GAPS = f"list_filter([{_NAMES_IF_NULL}], lambda x: x IS NOT NULL)"
 
 _EXAMS = f"""
 WITH fields AS (
@@ -68,13 +73,7 @@ SELECT * REPLACE (if(sex = 0, 'F', 'M') AS sex) FROM (SELECT exam_id, {", ".join
 """
 
 HEART_FACTOR_CODES = f"""{_EXAMS}
-SELECT exam_id, {
-    ", ".join(
-        f"if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INTEGER AS {name}"
-        for name in FACTORS
-    )
-}
-FROM exams
+SELECT exam_id, {", ".join(map(_dense_code, FACTORS))} FROM exams
 """
 
 CLASS_BALANCE = """

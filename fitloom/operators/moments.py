@@ -20,7 +20,8 @@ from fitloom.plans.blocks import single_pass
 from fitloom.plans.bounded import collect_at_most, require_at_most
 
 MAX_FOLDS = 1_000
-MAX_CROSS_PRODUCTS = 2**25
+# Sixteen tasks' cross-products of this size stay within Spark's default limit on collected results.
+MAX_CROSS_PRODUCTS = 8_000_000
 
 
 class Moments(NamedTuple):

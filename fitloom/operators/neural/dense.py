@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,8 @@ from fitloom.plans.blocks import Blocks
 NEW_CELLS_PER_PASS = 16_384
 MIN_CELL_PARTS = 16
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class DenseNetwork:
@@ -92,7 +94,7 @@ def squared_error_gradient(layers: Sequence[np.ndarray], block: Arrays) -> tuple
     return len(errors), (errors**2).sum(), np.concatenate(gradients)
 
 
-def tune_output_bias[Result](
+def tune_output_bias(
     df: DataFrame, inputs: Sequence[str], target: str, network: DenseNetwork, procedure: Callable[[Objective], Result]
 ) -> Result | None:
     """Run ``procedure`` on the exact mean squared error as a function of the output bias; None without rows.

@@ -11,7 +11,7 @@ import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from fitloom.plans.parallel import concurrently
 TIE_TOLERANCE = 1e-12
 NO_FOLD = -1
 
+Model = TypeVar("Model")
+
 
 def expand_grid(grid: Mapping[str, Sequence[Any]]) -> list[dict[str, Any]]:
     """Every combination of parameter values, the first parameter varying slowest."""
@@ -41,7 +43,7 @@ def best_candidate(fold_scores: Sequence[Sequence[float | None]]) -> int:
 
 
 @dataclass(frozen=True)
-class GridSearch[Model]:
+class GridSearch(Generic[Model]):
     """Each candidate's held-out scores, and the best candidate's ``model``, refitted on all rows."""
 
     candidates: Sequence[Mapping[str, Any]]
@@ -62,7 +64,7 @@ class GridSearch[Model]:
         return small_table(spark, rows, f"{parameters}, fold_scores array<double>, mean_score double, is_best boolean")
 
 
-def cross_val_score[Model](
+def cross_val_score(
     df: DataFrame, k: int, fit: Callable[[DataFrame], Model], score: Callable[[Model, DataFrame], float | None]
 ) -> list[float | None]:
     """For each ``fold`` 0 to k - 1, the score there of a model fitted on the others. Folds run side by side."""
@@ -73,7 +75,7 @@ def cross_val_score[Model](
     return concurrently(df.sparkSession, held_out_score, range(k))
 
 
-def grid_search[Model](
+def grid_search(
     df: DataFrame,
     k: int,
     grid: Mapping[str, Sequence[Any]],

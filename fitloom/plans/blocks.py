@@ -24,6 +24,7 @@ from fitloom.plans.parallel import spread
 BLOCK_ROWS = 20_000
 BLOCK_BYTES = 4 * 2**20
 FAN_IN = 32
+MAX_COLLECTED_PARTS = 16
 UPDATES_PER_CHECKPOINT = 8
 
 
@@ -105,7 +106,7 @@ def _per_block(df: DataFrame, function: Callable[[pa.Table], Any]) -> RDD:
 def _tree_total(blocks: RDD, measure: Callable, merge: Callable) -> Any:
     partials = blocks.mapPartitionsWithIndex(partial(_measure_partition, measure, merge))
     tasks = blocks.getNumPartitions()
-    while tasks > FAN_IN:
+    while tasks > MAX_COLLECTED_PARTS:
         tasks = math.ceil(tasks / FAN_IN)
         siblings = partials.keyBy(lambda numbered: numbered[0] // FAN_IN).groupByKey(tasks, int)
         partials = siblings.map(lambda group: (group[0], _merge_in_order(merge, group[1])))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from fitloom.plans.lineage import locate
 MAX_CONCURRENT_JOBS = 8
 ROW_GROUP_BYTES = 128 * 2**20
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def input_pieces(df: DataFrame) -> int:
     """About how many tasks can read the input. A task that gets only part of a row group reads nothing."""
@@ -38,9 +42,7 @@ def costly_groups(df: DataFrame, *keys: str) -> GroupedData:
     return df.repartition(shuffle_tasks(df.sparkSession), *keys).groupBy(*keys)
 
 
-def concurrently[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an action per item as overlapping Spark jobs, under the caller's job group and tags."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

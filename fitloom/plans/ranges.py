@@ -9,6 +9,7 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,15 @@ from fitloom.functions.columns import ColumnOrName, all_of, constant
 from fitloom.functions.randomness import random_share
 from fitloom.plans.parallel import input_pieces, shuffle_tasks
 
-RANGE_ROWS = 4_000_000
+MIN_RANGE_ROWS = 250_000
+MAX_RANGE_ROWS = 8_000_000
 MIN_RANGES = 32
-MAX_RANGES = 32_768
+MAX_RANGES = 16_384
 PILOT_ROWS_PER_RANGE = 32
 EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+State = TypeVar("State")
+
 
 class OrderedRanges:
     """Window expressions over ``df``, per group ``by`` and in ascending ``order``, to select from ``rows``.
@@ -99,7 +103,8 @@ class OrderedRanges:
             pilot = df.withColumn(self._name, draw).orderBy(self._name).limit(PILOT_ROWS_PER_RANGE * ranges)
         else:
             rows = max(df.count(), 1)
-            ranges = ranges or min(MAX_RANGES, max(4 * shuffle_tasks(df.sparkSession), math.ceil(rows / RANGE_ROWS)))
+            for_balance = min(4 * shuffle_tasks(df.sparkSession), rows // MIN_RANGE_ROWS)
+            ranges = ranges or min(MAX_RANGES, max(MIN_RANGES, for_balance, math.ceil(rows / MAX_RANGE_ROWS)))
             pilot = df.where(draw < PILOT_ROWS_PER_RANGE * ranges / rows)
         in_order = F.sort_array(F.collect_set(F.struct(*self._keys)))
         keys = json.loads(pilot.agg(F.to_json(in_order, EXACT_JSON)).first()[0])
@@ -123,7 +128,7 @@ class OrderedRanges:
             tails.setdefault(number, []).append(item)
         return tails
 
-    def _carry[State](self, at_end: dict[int, State], nothing: State, extend: Callable) -> list[State]:
+    def _carry(self, at_end: dict[int, State], nothing: State, extend: Callable) -> list[State]:
         """What each range inherits, given what each range's cut group adds."""
         groups = [[boundary.get(name) for name in self._by] for boundary in self._boundaries]
         carried = [nothing]

@@ -31,12 +31,12 @@ def heart_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         .when(readable + missing == len(exams.FIELDS), "incomplete")
         .otherwise("invalid")
     )
-    judged = stage(lines.withColumn("status", status).drop("pieces", "values"))
+    checked = stage(lines.withColumn("status", status).drop("pieces", "values"))
     is_loaded, identity = F.col("status").isin("complete", "incomplete"), ["line_id", "file_name", "status"]
     stored = OutputFolder(spark, output_dir).write_all(
-        exams=judged.where(is_loaded).select(*identity, *exams.FIELDS),
-        quarantine=judged.where(~is_loaded).select(*identity, "line"),
-        status_counts=judged.groupBy("status").count(),
+        exams=checked.where(is_loaded).select(*identity, *exams.FIELDS),
+        quarantine=checked.where(~is_loaded).select(*identity, "line"),
+        status_counts=checked.groupBy("status").count(),
     )
     return stored["exams"].unionByName(stored["quarantine"].drop("line"), allowMissingColumns=True)
 

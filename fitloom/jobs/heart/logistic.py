@@ -81,13 +81,13 @@ def heart_risk_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     readable = [*map(F.isnotnull, encoder.numbers), *map(encoder.is_known, encoder.levels)]
     lines = _with_named_sex(exams.split_lines(arriving))
     lines = lines.withColumn("scorable", all_of([F.size("pieces") == len(exams.FIELDS), *readable]))
-    judged = lines.select(
+    checked = lines.select(
         "line_id",
         F.when(F.col("scorable"), "scored").otherwise("rejected").alias("status"),
         F.when(F.col("scorable"), model.probability(encoder.against_baseline().columns())).alias("probability"),
         F.when(~F.col("scorable"), F.col("line")).alias("line"),
     )
-    return publish(judged, folder, "lines", every, partition_by=["status"]).select("line_id", "status", "probability")
+    return publish(checked, folder, "lines", every, partition_by=["status"]).select("line_id", "status", "probability")
 
 
 def _with_named_sex(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ WITH lines AS (
 ), fields AS (
     SELECT *, {", ".join(_valid(name, _decimal(f"pieces[{place}]")) for place, name in enumerate(FIELDS, start=1))}
     FROM lines
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN len(pieces) <> 14 THEN 'malformed'
         WHEN len({_GAPS}) > len(list_filter(pieces, lambda piece: trim(piece, ' ') IN ('', '?'))) THEN 'invalid'
@@ -54,7 +54,7 @@ WITH lines AS (
 )
 SELECT line_id, file_name, status,
     {", ".join(f"if(status LIKE '%complete', {name}, NULL) AS {name}" for name in FIELDS)}
-FROM judged
+FROM checked
 """
 
 MISSING_ROWS = f"""{_EXAMS}

@@ -4,8 +4,9 @@ _MEASURED = "SELECT * FROM mice WHERE isfinite(size) AND isfinite(weight) AND is
 
 # Both models' coefficients in closed form, as aggregates over the training mice.
 _COEFFICIENTS = """
-    count(*) AS n_train, regr_intercept(size, weight) AS line_intercept, regr_slope(size, weight) AS line_slope,
-    var_pop(weight) * var_pop(tail) - covar_pop(weight, tail) ** 2 AS determinant,
+    count(*) AS n_train, covar_pop(size, weight) / nullif(var_pop(weight), 0) AS line_slope,
+    avg(size) - line_slope * avg(weight) AS line_intercept,
+    nullif(var_pop(weight) * var_pop(tail) - covar_pop(weight, tail) ** 2, 0) AS determinant,
     (covar_pop(size, weight) * var_pop(tail) - covar_pop(size, tail) * covar_pop(weight, tail)) / determinant AS b1,
     (covar_pop(size, tail) * var_pop(weight) - covar_pop(size, weight) * covar_pop(weight, tail)) / determinant AS b2,
     avg(size) - b1 * avg(weight) - b2 * avg(tail) AS b0

@@ -33,7 +33,7 @@ class Moments(NamedTuple):
 
     @property
     def varies(self) -> np.ndarray:
-        """Which columns are not constant; judged by their bounds, which rounding cannot blur."""
+        """Which columns are not constant, going by their bounds, which rounding cannot blur."""
         return self.high > self.low
 
     def deviation(self, ddof: int = 0) -> np.ndarray:

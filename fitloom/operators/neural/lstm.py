@@ -130,7 +130,8 @@ def _forward(weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, list
     long, short, trace = np.zeros(len(windows)), np.zeros(len(windows)), []
     for values in windows.T:
         sources = np.array([short, values, np.ones(len(windows))])
-        sums = np.einsum("gs,sr->gr", weights, sources)
+        # Written out, because a matrix product may round equal windows differently in different batches.
+        sums = weights[:, :1] * short + weights[:, 1:2] * sources[1] + weights[:, 2:]
         (forget, admit, emit), candidate = sigmoid(sums[[0, 1, 3]]), np.tanh(sums[2])
         kept = long * forget
         long = kept + admit * candidate

@@ -54,6 +54,12 @@ def test_lstm_gradient_and_expression_agree_with_the_definition(spark):
     assert frame(scored, "id").output.to_numpy() == approx(brute_force.lstm_output(weights, block["inputs"]))
 
 
+def test_equal_windows_get_equal_outputs_in_batches_of_any_size(spark):
+    window, weights = F.lit([0.3, 0.7, 0.1, 0.9]), np.random.default_rng(1).normal(size=(12, 4, 3))
+    rows = spark.range(1, numPartitions=1).union(spark.range(37, numPartitions=1))
+    assert rows.select(*(lstm.lstm_output(window, matrix) for matrix in weights)).distinct().count() == 1
+
+
 @pytest.mark.parametrize("size", [3, 1_000])
 def test_encoding_and_decoding_with_small_and_large_vocabularies(spark, size):
     words = tokens.Vocabulary([*tokens.RESERVED, *(f"w{number}" for number in range(size))])

@@ -11,8 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs hundreds of short passes; these two lower the fixed cost of each.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording a call site per column operation makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every key they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from fitloom.plans.arrays import Arrays, to_arrays
 from fitloom.plans.lineage import shared_folder
 from fitloom.plans.parallel import spread
+from fitloom.session import FREEZE_SETTING
 
 BLOCK_ROWS = 20_000
 BLOCK_BYTES = 4 * 2**20
@@ -104,7 +105,8 @@ def _per_block(df: DataFrame, function: Callable[[pa.Table], Any]) -> RDD:
 
 
 def _tree_total(blocks: RDD, measure: Callable, merge: Callable) -> Any:
-    partials = blocks.mapPartitionsWithIndex(partial(_measure_partition, measure, merge))
+    freeze = blocks.context._conf.get(FREEZE_SETTING) == "true"
+    partials = blocks.mapPartitionsWithIndex(partial(_measure_partition, measure, merge, freeze))
     tasks = blocks.getNumPartitions()
     while tasks > MAX_COLLECTED_PARTS:
         tasks = math.ceil(tasks / FAN_IN)
@@ -125,9 +127,10 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _measure_partition(measure: Callable, merge: Callable, index: int, blocks: Iterable[Arrays]) -> Iterator[tuple]:
-    # Workers collect garbage after every task; exempting the loaded libraries saves more than a short pass takes.
-    if not gc.get_freeze_count():
+def _measure_partition(
+    measure: Callable, merge: Callable, freeze: bool, index: int, blocks: Iterable[Arrays]
+) -> Iterator[tuple]:
+    if freeze and not gc.get_freeze_count():
         gc.freeze()
     measures = map(measure, blocks)
     first = next(measures, None)

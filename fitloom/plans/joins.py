@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import ColumnOrName
+from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.plans.lineage import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 
 
+def row_bytes() -> Column:
+    """A generous measure of a row's size."""
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -21,19 +26,19 @@ def join_summary(
 ) -> DataFrame:
     """Inner or left join to ``summary``, which has one row per group and tells the group's ``size``.
 
-    The summary is measured, and broadcast if it fits. If not, the largest groups that do fit are broadcast
-    and only the rest are shuffled, so no shuffled key holds more than a sliver of the rows.
+    The summary is measured, and broadcast if it fits. If only ``capacity`` groups fit, those with more than
+    ``1 / capacity`` of the total size are broadcast, and the rest, each a sliver of the rows, are shuffled.
     """
     by = list(by)
     if not by:
         (totals,) = summary.collect()
         return rows.withColumns({name: F.lit(totals[name]).cast(kind) for name, kind in summary.dtypes})
-    summary = checkpoint(summary)
-    groups, widest = summary.agg(F.count("*"), F.max(F.octet_length(F.to_json(F.struct("*"))))).first()
+    summary = checkpoint(summary, eager=False)
+    groups, widest, total = summary.agg(F.count("*"), F.max(row_bytes()), F.sum(size)).first()
     capacity = max(1, broadcast_bytes // (widest or 1))
     if groups <= capacity:
         return rows.join(F.broadcast(summary), by, how)
-    largest = checkpoint(summary.orderBy(F.desc(size), *by).limit(capacity))
+    largest = summary.where(as_column(size) > (total or 0) / capacity)
     others = rows.join(F.broadcast(largest.select(*by)), by, "left_anti").join(summary, by, how)
     return rows.join(F.broadcast(largest), by).unionByName(others)
 

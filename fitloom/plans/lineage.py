@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
-import tempfile
+import atexit
+import shutil
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -12,7 +13,10 @@ _staged_paths: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The session's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It gets a new folder in its warehouse, which goes when Python exits.
+    """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if named:
@@ -22,7 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+        made = locate(spark, context.getCheckpointDir())[1].toUri()
+        if made.getScheme() == "file":
+            atexit.register(shutil.rmtree, made.getPath(), ignore_errors=True)
     return context.getCheckpointDir()
 
 
@@ -31,10 +38,10 @@ def new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a summary once into the shared folder, for several later jobs to read."""
+def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
+    """Compute a summary once into the shared folder, now or with the next job, for several later jobs to read."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return df.checkpoint(eager)
 
 
 def stage(df: DataFrame) -> DataFrame:

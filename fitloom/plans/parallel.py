@@ -4,13 +4,11 @@ import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from fitloom.functions.columns import ColumnOrName
-from fitloom.plans.lineage import locate
 
 MAX_CONCURRENT_JOBS = 8
 ROW_GROUP_BYTES = 128 * 2**20
@@ -23,8 +21,14 @@ def input_pieces(df: DataFrame) -> int:
     """About how many tasks can read the input. A task that gets only part of a row group reads nothing."""
     if not (files := df.inputFiles()):
         return df.rdd.getNumPartitions()
-    file_system, path = locate(df.sparkSession, unquote(min(files)))
-    return len(files) * math.ceil(file_system.getFileStatus(path).getLen() / ROW_GROUP_BYTES)
+    return max(len(files), math.ceil(input_bytes(df) / ROW_GROUP_BYTES))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The total size of the files that ``df`` reads, from the listing that Spark already holds."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
 
 
 def spread(df: DataFrame, *keys: ColumnOrName, tasks: int | None = None) -> DataFrame:

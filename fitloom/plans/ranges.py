@@ -22,7 +22,6 @@ from fitloom.plans.parallel import input_pieces, shuffle_tasks
 MIN_RANGE_ROWS = 250_000
 MAX_RANGE_ROWS = 8_000_000
 MIN_RANGES = 32
-MAX_RANGES = 16_384
 PILOT_ROWS_PER_RANGE = 32
 EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -40,7 +39,7 @@ class OrderedRanges:
         self._by, self._order = list(by), list(order)
         self._keys = self._by + self._order
         self._name = f"_range_{uuid.uuid4().hex[:8]}"
-        self._range = F.col(self._name)
+        self.number = F.col(self._name)
         self._window = Window.partitionBy(self._name, *by).orderBy(*order)
         self._boundaries = self._place_boundaries(df, ranges)
         key_type = StructType([StructField(name, df.schema[name].dataType) for name in self._keys])
@@ -48,7 +47,7 @@ class OrderedRanges:
         self.rows = self.tag(df)
 
     def tag(self, df: DataFrame) -> DataFrame:
-        """Add the range number to any table with the same rows.
+        """Add the range ``number`` to any table with the same rows.
 
         The binary search is a chain of projections, one per step, which keeps it in generated code. Nothing may
         filter on its result: pushing a filter through the chain would multiply its size at every step.
@@ -56,7 +55,7 @@ class OrderedRanges:
         tagged, at = df.withColumn("_key", F.struct(*self._keys)), F.lit(0)
         for power in reversed(range(max(len(self._boundaries).bit_length(), 1))):
             is_past = F.get(self._bounds, at + (2**power - 1)) <= F.col("_key")
-            tagged, at = tagged.withColumn(self._name, F.when(is_past, at + 2**power).otherwise(at)), self._range
+            tagged, at = tagged.withColumn(self._name, F.when(is_past, at + 2**power).otherwise(at)), self.number
         return tagged.drop("_key")
 
     def with_columns(self, **columns: Column) -> DataFrame:
@@ -75,12 +74,12 @@ class OrderedRanges:
         if not self._boundaries:
             return within
         totals = self._cut_groups().groupBy("_cut").agg(*map(F.sum, values))
-        per_range, continues = totals.collect(), self._shares_group_with(self._range - 1)
+        per_range, continues = totals.collect(), self._shares_group_with(self.number - 1)
         sums = []
         for index, local in enumerate(within, start=1):
             carried = self._carry({row[0]: row[index] for row in per_range}, 0, lambda old, new: old + new)
             offsets = constant(carried, ArrayType(totals.schema[index].dataType))
-            sums.append(local + F.when(continues, F.get(offsets, self._range)).otherwise(0))
+            sums.append(local + F.when(continues, F.get(offsets, self.number)).otherwise(0))
         return sums
 
     def lags(self, value: str, depth: int) -> list[Column]:
@@ -91,7 +90,7 @@ class OrderedRanges:
             return within
         carried = self._carry(self._last_values(value, depth), [], lambda old, new: (new + old)[:depth])
         tails = constant(carried, ArrayType(ArrayType(self.rows.schema[value].dataType)))
-        earlier = F.when(self._shares_group_with(self._range - 1), F.get(tails, self._range))
+        earlier = F.when(self._shares_group_with(self.number - 1), F.get(tails, self.number))
         place = F.row_number().over(self._window)
         return [F.when(place > step, within[step - 1]).otherwise(F.get(earlier, step - place)) for step in steps]
 
@@ -104,7 +103,7 @@ class OrderedRanges:
         else:
             rows = max(df.count(), 1)
             for_balance = min(4 * shuffle_tasks(df.sparkSession), rows // MIN_RANGE_ROWS)
-            ranges = ranges or min(MAX_RANGES, max(MIN_RANGES, for_balance, math.ceil(rows / MAX_RANGE_ROWS)))
+            ranges = ranges or max(MIN_RANGES, for_balance, math.ceil(rows / MAX_RANGE_ROWS))
             pilot = df.where(draw < PILOT_ROWS_PER_RANGE * ranges / rows)
         in_order = F.sort_array(F.collect_set(F.struct(*self._keys)))
         keys = json.loads(pilot.agg(F.to_json(in_order, EXACT_JSON)).first()[0])
@@ -116,8 +115,8 @@ class OrderedRanges:
 
     def _cut_groups(self) -> DataFrame:
         """The rows of the one group per range that may go on in the next, with that range as ``_cut``."""
-        goes_on = self._shares_group_with(self._range)
-        return self.rows.withColumn("_cut", F.explode(F.when(goes_on, F.array(self._range))))
+        goes_on = self._shares_group_with(self.number)
+        return self.rows.withColumn("_cut", F.explode(F.when(goes_on, F.array(self.number))))
 
     def _last_values(self, value: str, depth: int) -> dict[int, list]:
         """Per range, the last values of its cut group, latest first."""

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FREEZE_SETTING = "spark.fitloom.freezeWorkerObjects"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,6 +15,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site per column operation makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers collect garbage after every task; exempting their loaded libraries saves more than a short
+    # training pass takes. It is off in sessions built elsewhere, whose workers may serve other code too.
+    FREEZE_SETTING: "true",
     # Streams remember every key they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,17 +4,18 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.plans import blocks
+from fitloom.plans import blocks, parallel
 from fitloom.plans.arrays import to_arrow, to_numpy
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import TooLargeError, collect_at_most, pilot_rows, small_table
 from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import drop_staged, shared_folder, stage
-from fitloom.plans.parallel import spread
-from tests.helpers import assert_same_rows
+from fitloom.plans.parallel import input_pieces, spread
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def test_arrays_survive_the_trip_through_arrow():
@@ -53,6 +54,15 @@ def test_summary_join_is_whole_whatever_fits_the_broadcast(spark, how, broadcast
     summary = rows.where("key <> 7").groupBy("key").count()
     joined = join_summary(rows, summary, ["key"], "count", how, broadcast_bytes)
     assert_same_rows(joined, rows.join(summary, "key", how).toArrow())
+    assert "TakeOrdered" not in physical_plan(joined) and "SinglePartition" not in physical_plan(joined)
+
+
+def test_a_tiny_first_file_does_not_shrink_the_size_estimate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallel, "ROW_GROUP_BYTES", 1_000)
+    pq.write_table(pa.table({"x": [0]}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"x": np.arange(50_000)}), tmp_path / "b.parquet")
+    size = sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert input_pieces(spark.read.parquet(str(tmp_path))) == -(-size // 1_000) > 100
 
 
 def test_passes_merge_many_partitions_in_a_tree(spark, monkeypatch):

@@ -100,9 +100,9 @@ class WebArchive:
 
     def _read(self, prefixes: DataFrame) -> DataFrame:
         entries = search_index(self._index, self._tables.read("shards"), prefixes, ENTRY)
-        span = F.floor(F.col("offset") / READ_SPAN_BYTES)
-        places = entries.select("file", "offset", "length", "original")
-        ordered = places.repartition(shuffle_tasks(places.sparkSession), "file", span)
+        span = F.floor(F.col("offset") / READ_SPAN_BYTES).alias("span")
+        places = entries.select("file", span, "offset", "length", "original")
+        ordered = places.repartition(shuffle_tasks(places.sparkSession), "file", "span").distinct()
         read = partial(_read_records, self._records, to_arrow_schema(StructType.fromDDL(CAPTURE)))
         return ordered.sortWithinPartitions("file", "offset").mapInArrow(read, CAPTURE)
 

@@ -78,6 +78,7 @@ def pack(
     ignored, and an empty table gives an empty table.
     """
     lanes, id_type = max(1, math.ceil(docs.count() / lane_documents)), encoder.id_type(end_id)
+    encoder = encoder.for_workers(docs.sparkSession)
     encode = stretch_udf(lambda texts: cut(*encoder.encode_documents(texts, end_id, id_type)), "binary")
     texts = spread(docs.select(F.col(doc_id).alias("id"), valid_text(text).alias("text")))
     encoded = texts.select("id", random_long("id", "text", seed=seed).alias("draw"), encode("text").alias("ids"))

@@ -59,13 +59,14 @@ class TokenFiles:
         texts = docs.select(F.col(doc_id).alias("id"), valid_text(text).alias("text"))
         order, key_type = ("id", F.xxhash64("text")), texts.schema["id"].dataType.simpleString()
         ordered = texts.repartitionByRange(shuffle_tasks(docs.sparkSession), *order).sortWithinPartitions(*order)
-        write = partial(_write_partition, self._shards, encoder, end_id, encoder.id_type(end_id), shard_tokens)
+        id_type, encoder = encoder.id_type(end_id), encoder.for_workers(docs.sparkSession)
+        write = partial(_write_partition, self._shards, encoder, end_id, id_type, shard_tokens)
         fields = f"name string, id_bytes bigint, first_id {key_type}, n_docs bigint, n_tokens bigint"
         shards = stage(ordered.mapInArrow(write, f"part bigint, number bigint, {fields}"))
 
         ranges = OrderedRanges(shards, ["part", "number"])
-        count, documents, tokens = ranges.running_sums(F.lit(1), "n_docs", "n_tokens")
-        bases = {"shard": count - 1, "first_doc": documents - F.col("n_docs"), "first_token": tokens - F.col("n_tokens")}
+        sizes = {"shard": F.lit(1), "first_doc": F.col("n_docs"), "first_token": F.col("n_tokens")}
+        bases = {name: total - sizes[name] for name, total in zip(sizes, ranges.running_sums(*sizes.values()))}
         return self._tables.write("manifest", ranges.with_columns(**bases).drop("part", "number"))
 
     def manifest(self) -> DataFrame:

@@ -1,22 +1,24 @@
 """Token ids exactly as the tokenizers library gives them, at several times its speed on whole texts.
 
 BPE never merges across the start of a word, and most words repeat. So a task cuts its texts into words, lets the
-library encode only those that it has not met yet, and gathers the rest from a cache of bounded size.
+library encode only those that its worker process has not met yet, and gathers the rest from a bounded cache.
 """
 
 import os
-from functools import cached_property
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fitloom.llm.batches import cut, flat_bytes, lists, offsets_of
 
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 48
 WORDS_PER_CALL = 512
 SEPARATOR = chr(0xFFFF)
@@ -55,15 +57,11 @@ def take_or_next(known: pa.Array, places: pa.Array, others: pa.Array) -> pa.Arra
 
 
 class TextEncoder:
-    """A tokenizer that travels to the tasks as its JSON definition, so executors need no copy of the file."""
+    """A tokenizer with a cache of encoded words. Use ``for_workers`` to get the copy that tasks take along."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
-    def __reduce__(self) -> tuple:
-        return type(self), (self._definition,)
+        words, ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._held = SimpleNamespace(definition=definition, tokenizers={}, words=words, ids=ids)
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
@@ -73,9 +71,15 @@ class TextEncoder:
             raise ValueError(f"{path} does not split its input at white space and punctuation")
         return encoder
 
-    @cached_property
+    def for_workers(self, spark: SparkSession) -> Self:
+        """A broadcast copy: executors need no file, and a worker keeps its tokenizer and cache between tasks."""
+        copy = type(self)(self._state.definition)
+        copy._held = spark.sparkContext.broadcast(copy._held)
+        return copy
+
+    @property
     def tokenizer(self) -> Tokenizer:
-        return self._new_tokenizer()
+        return self._tokenizer_with()
 
     def id_type(self, end_id: int = 0) -> np.dtype:
         """The smaller little-endian unsigned type, of 16 or 32 bits, that holds every id."""
@@ -97,24 +101,25 @@ class TextEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The cache keeps the words met first, which are mostly the frequent ones."""
-        wanted_as = pc.index_in(self._words, words)
+        cache = self._state
+        wanted_as = pc.index_in(cache.words, words)
         hits = wanted_as.drop_null().to_numpy()
         places = np.full(len(words), -1, np.int32)
         places[hits] = np.arange(len(hits))
-        known = self._ids.filter(wanted_as.is_valid())
+        known = cache.ids.filter(wanted_as.is_valid())
         new_words = words.filter(places < 0)
-        new_ids = self._encode_words(new_words.to_pylist())
-        if room := MAX_CACHED_WORDS - len(self._words):
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        if room := MAX_CACHED_WORDS - len(cache.words):
             is_short = pc.less_equal(pc.binary_length(new_words), MAX_CACHED_WORD_BYTES)
-            self._words = pa.concat_arrays([self._words, new_words.filter(is_short)[:room]])
-            self._ids = pa.concat_arrays([self._ids, new_ids.filter(is_short)[:room]])
+            cache.words = pa.concat_arrays([cache.words, new_words.filter(is_short)[:room]])
+            cache.ids = pa.concat_arrays([cache.ids, new_ids.filter(is_short)[:room]])
         return take_or_next(known, pa.array(places, mask=places < 0), new_ids)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Many words go into each call of the library, parted by a token of their own, unless one holds that."""
         if not words or SEPARATOR in "".join(words):
-            return pa.array(map(self._library_ids, words), self._ids.type)
-        tokenizer, ids = self._separating_tokenizer, []
+            return pa.array(map(self._library_ids, words), self._state.ids.type)
+        tokenizer, ids = self._tokenizer_with(SEPARATOR), []
         for first in range(0, len(words), WORDS_PER_CALL):
             joined = SEPARATOR.join(words[first : first + WORDS_PER_CALL]) + SEPARATOR
             ids += tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
@@ -125,16 +130,17 @@ class TextEncoder:
     def _library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    @cached_property
-    def _separating_tokenizer(self) -> Tokenizer:
-        tokenizer = self._new_tokenizer()
-        tokenizer.add_special_tokens([SEPARATOR])
-        return tokenizer
-
-    def _new_tokenizer(self) -> Tokenizer:
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    @property
+    def _state(self) -> SimpleNamespace:
+        return self._held.value if isinstance(self._held, Broadcast) else self._held
+
+    def _tokenizer_with(self, *special_tokens: str) -> Tokenizer:
+        loaded = self._state.tokenizers
+        if special_tokens not in loaded:
+            # Spark already runs a task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = loaded[special_tokens] = Tokenizer.from_str(self._state.definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.add_special_tokens(list(special_tokens))
+        return loaded[special_tokens]

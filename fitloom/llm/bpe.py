@@ -6,17 +6,19 @@ are joined to the documents that hold them. A cut may split a token, so each doc
 around every join, and widens it until it agrees with the tokens on both sides.
 """
 
+import base64
 import hashlib
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from fitloom.functions.columns import ColumnOrName
+from fitloom.functions.columns import ColumnOrName, constant
 from fitloom.functions.randomness import redraw
 from fitloom.llm.batches import cut, flat_bytes, lists, offsets_of, running_total, stretch_udf, valid_text
 from fitloom.llm.joins import join_in_place, split_by_keys
@@ -77,8 +79,8 @@ class ChunkedBpe:
 
     def __init__(self, encoder: TextEncoder, chunk_bytes: int = CHUNK_BYTES, margin: int = 1):
         self._encoder, self._chunk_bytes, self._margin = encoder, chunk_bytes, margin
-        self._id_type = encoder.id_type()
-        if self._decode(encoder.encode(pa.array([PROBE]))).to_pylist() != [PROBE.encode()]:
+        self._id_type, self._spellings = encoder.id_type(), _spellings(encoder.tokenizer)
+        if b"".join(self._spellings[at] for at in encoder.encode(pa.array([PROBE]))[0].as_py()) != PROBE.encode():
             raise ValueError("the tokenizer must be byte-level and leave its input unchanged")
 
     def encode(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", output: str = "ids") -> DataFrame:
@@ -89,6 +91,9 @@ class ChunkedBpe:
         where they are read.
         """
         key, reused = unused_name(), unused_name()
+        sizes = np.array([len(spelling) for spelling in self._spellings], np.int32)
+        encoder = self._encoder.for_workers(docs.sparkSession)
+        coder = _ChunkCoder(encoder, sizes, self._id_type, self._chunk_bytes, self._margin)
         keyed = spread(docs).withColumn(key, F.xxhash64(doc_id, text))
         texts = keyed.select(F.col(key).alias("key"), valid_text(text).alias("text"))
         digests = stretch_udf(partial(_digest_lists, mean_bytes=self._chunk_bytes), "array<binary>")
@@ -97,40 +102,47 @@ class ChunkedBpe:
         shared = stage(counted.where("uses > 1"))
 
         sharing = stage(join_summary(uses, shared.drop("key"), ["digest"], "uses").drop("uses"))
-        supplied = join_summary(sharing, self._encode_once(texts, shared), ["digest"], "uses")
+        supplied = join_summary(sharing, _encode_once(coder, texts, shared), ["digest"], "uses")
         per_doc = supplied.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("digest", "ids")).alias(reused))
         likely, others = split_by_keys(keyed, sharing.select(F.col("key").alias(key)), sharing.count())
         every = likely.join(per_doc, key, "left").unionByName(others, allowMissingColumns=True)
-        ids = stretch_udf(self._assemble, "array<int>")(valid_text(text), reused)
+        ids = stretch_udf(coder.assemble, "array<int>")(valid_text(text), reused)
         return every.withColumn(output, ids).drop(key, reused)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text that ids spell, special tokens included. Null gives empty text; unknown ids are skipped."""
-        return F.make_valid_utf8(stretch_udf(self._decode, "binary")(F.coalesce(ids, F.array())).cast("string"))
-
-    def _encode_once(self, texts: DataFrame, shared: DataFrame) -> DataFrame:
-        """Each shared chunk with its packed ``ids``, encoded by the one document that ``shared`` names for it."""
-        duties = shared.groupBy("key").agg(F.collect_list(F.struct("digest", "uses")).alias("duties"))
-        encoded = stretch_udf(self._encode_listed, "array<binary>")("text", "duties.digest").alias("ids")
-        owners = join_in_place(texts, duties, ["key"]).select("duties", encoded)
-        chunks = owners.select(F.inline(F.arrays_zip("duties", "ids"))).select("duties.*", "ids")
-        return chunks.groupBy("digest", "uses").agg(F.first("ids", ignorenulls=True).alias("ids"))
-
-    def _encode_listed(self, texts: pa.Array, digests: pa.ListArray) -> pa.ListArray:
-        chunks = content_chunks(texts, self._chunk_bytes)
+        in_base64 = [base64.b64encode(spelling).decode() for spelling in self._spellings]
+        spellings = constant(in_base64, "array<binary>").cast("array<string>")
+        return valid_text(F.array_join(F.transform(ids, lambda at: F.get(spellings, at)), ""))
+
+
+@dataclass(frozen=True)
+class _ChunkCoder:
+    """What tasks do with a stretch of texts. ``token_bytes`` has the length of each id's spelling."""
+
+    encoder: TextEncoder
+    token_bytes: np.ndarray
+    id_type: np.dtype
+    chunk_bytes: int
+    margin: int
+
+    def encode_listed(self, texts: pa.Array, digests: pa.ListArray) -> pa.ListArray:
+        """The packed ids of the chunks with these digests; null for one that the texts do not hold."""
+        chunks = content_chunks(texts, self.chunk_bytes)
         places = pc.index_in(digests.flatten(), chunks.digests())
-        encoded = self._encoder.encode(chunks.texts().take(places).fill_null(""))
-        packed = cut(encoded.values.to_numpy().astype(self._id_type), offsets_of(encoded))
+        encoded = self.encoder.encode(chunks.texts().take(places).fill_null(""))
+        packed = cut(encoded.values.to_numpy().astype(self.id_type), offsets_of(encoded))
         offsets = offsets_of(digests)
         return lists(pc.if_else(places.is_valid(), packed, None), offsets - offsets[0])
 
-    def _assemble(self, texts: pa.Array, reused: pa.ListArray) -> pa.ListArray:
-        chunks = content_chunks(texts, self._chunk_bytes)
+    def assemble(self, texts: pa.Array, reused: pa.ListArray) -> pa.ListArray:
+        """Each text's ids, from the ``reused`` chunks, its own chunks and the repair of their joins."""
+        chunks = content_chunks(texts, self.chunk_bytes)
         digests, packed = reused.flatten().flatten()
         data, offsets = flat_bytes(packed)
-        known = lists(data.view(self._id_type).astype(np.int32), offsets // self._id_type.itemsize)
+        known = lists(data.view(self.id_type).astype(np.int32), offsets // self.id_type.itemsize)
         places = pc.index_in(chunks.digests(), digests)
-        fresh = self._encoder.encode(chunks.texts().filter(places.is_null()))
+        fresh = self.encoder.encode(chunks.texts().filter(places.is_null()))
         ids = self._repair(chunks, take_or_next(known, places, fresh).values.to_numpy())
         return lists(ids, np.searchsorted(self._edges(ids), chunks.offsets))
 
@@ -148,11 +160,11 @@ class ChunkedBpe:
         owners = np.searchsorted(chunks.offsets, joins) - 1
         lowest, highest = (np.searchsorted(anchors, chunks.offsets[at]) for at in (owners, owners + 1))
         before, after = np.searchsorted(anchors, joins) - 1, np.searchsorted(anchors, joins, "right")
-        margins = np.full(len(joins), self._margin)
+        margins = np.full(len(joins), self.margin)
         while True:
             lows, highs = np.maximum(before - margins, lowest), np.minimum(after + margins, highest)
             bounds, window_of = _merged(anchors[lows], anchors[highs])
-            patches = self._encoder.encode(cut(chunks.data, bounds.ravel(), pa.string())[::2])
+            patches = self.encoder.encode(cut(chunks.data, bounds.ravel(), pa.string())[::2])
             old, new = np.searchsorted(edges, bounds), offsets_of(patches)
             is_same = ids[old - [0, 1]] == patches.values.to_numpy()[np.c_[new[:-1], new[1:] - 1]]
             agrees = (is_same | np.isin(bounds, chunks.offsets)).all(axis=1)
@@ -161,23 +173,25 @@ class ChunkedBpe:
             margins = np.where(agrees[window_of], margins, 2 * margins + 1)
 
     def _edges(self, ids: np.ndarray) -> np.ndarray:
-        return running_total(np.diff(offsets_of(self._spellings))[ids])
-
-    def _decode(self, ids: pa.ListArray) -> pa.Array:
-        numbers, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        data, edges = flat_bytes(self._spellings.take(np.where(numbers < 0, unknown, np.minimum(numbers, unknown))))
-        offsets = offsets_of(ids)
-        return cut(data, edges[offsets - offsets[0]])
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        """The bytes of each id, followed by an empty entry for unknown ids."""
-        tokenizer = self._encoder.tokenizer
-        stand_ins = dict(enumerate((code for code in range(256) if code not in PRINTABLE_BYTES), start=256))
-        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-        spelled = {at: token.translate(stand_ins).encode("latin-1", "replace") for token, at in vocabulary.items()}
-        spelled |= {at: token.content.encode() for at, token in tokenizer.get_added_tokens_decoder().items()}
-        return pa.array((spelled.get(at, b"") for at in range(max(spelled) + 2)), pa.binary())
+        return running_total(self.token_bytes[ids])
+
+
+def _encode_once(coder: _ChunkCoder, texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each shared chunk with its packed ``ids``, encoded by the one document that ``shared`` names for it."""
+    duties = shared.groupBy("key").agg(F.collect_list(F.struct("digest", "uses")).alias("duties"))
+    encoded = stretch_udf(coder.encode_listed, "array<binary>")("text", "duties.digest").alias("ids")
+    owners = join_in_place(texts, duties, ["key"]).select("duties", encoded)
+    chunks = owners.select(F.inline(F.arrays_zip("duties", "ids"))).select("duties.*", "ids")
+    return chunks.groupBy("digest", "uses").agg(F.first("ids", ignorenulls=True).alias("ids")).dropna()
+
+
+def _spellings(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each id stands for."""
+    stand_ins = dict(enumerate((code for code in range(256) if code not in PRINTABLE_BYTES), start=256))
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    spelled = {at: token.translate(stand_ins).encode("latin-1", "replace") for token, at in vocabulary.items()}
+    spelled |= {at: token.content.encode() for at, token in tokenizer.get_added_tokens_decoder().items()}
+    return [spelled.get(at, b"") for at in range(max(spelled) + 1)]
 
 
 def _digest_lists(texts: pa.Array, mean_bytes: int) -> pa.ListArray:

@@ -1,11 +1,11 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group (after Garg et al. 2019).
 
-The model is a logistic regression on which words and word beginnings a text contains, so a toxic passage counts
-however long the text around it is. Besides the log loss, training penalises the squared change of a labelled
-sentence's logit when an identity term in it is swapped for another.
+The model is a logistic regression on how often, up to a few times, words and word beginnings occur in a text, so
+a toxic passage counts however long the text around it is. Besides the log loss, training penalises the squared
+change of a labelled sentence's logit when an identity term in it is swapped for another.
 
 Spark picks the features, encodes the training texts and sums the counterfactual differences. The weights are then
-fitted in the application, on at most ``max_rows`` times ``max_features`` indicators.
+fitted in the application, on at most ``max_rows`` times ``max_features`` small counts.
 """
 
 import string
@@ -34,6 +34,7 @@ from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import spread
 
 PREFIX_LENGTHS = range(3, 9)
+SATURATION = 4
 PUNCTUATION_AS_SPACE = np.array([32 if chr(code) in string.punctuation else code for code in range(256)], np.uint8)
 WIDE_PUNCTUATION = "«»„“”‚‘’…–—¡¿"
 LONG_TEXT_CHARS = 2_000
@@ -50,17 +51,17 @@ class ToxicityParams:
     """
 
     max_rows: int = 30_000
-    max_features: int = 4_096
-    min_evidence: float = 12.0
+    max_features: int = 2_048
+    min_evidence: float = 28.0
     pairing: float = 5.0
-    l1: float = 0.1
-    l2: float = 0.1
+    l1: float = 0.02
+    l2: float = 0.4
     seed: Seed = DEFAULT_SEED
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each feature present adds its weight to the logit. Length, which brings chance hits, takes some away."""
+    """Each occurrence of a feature adds its weight to the logit. Length, which brings chance hits, takes some away."""
 
     features: list[str]
     weights: np.ndarray
@@ -111,9 +112,10 @@ class ToxicityModel:
 
 
 def text_features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.ListArray, pa.Array]:
-    """Each text's distinct features as places in a vocabulary, and that vocabulary: by default, all that occur.
+    """Each text's features as places in a vocabulary, and that vocabulary: by default, all that occur.
 
-    The features are its lower-case words, marked by a closing space, and their beginnings.
+    The features are its lower-case words, marked by a closing space, and their beginnings. Each is listed as often
+    as it occurs, up to ``SATURATION`` times.
     """
     data, offsets = flat_bytes(texts)
     split = pc.utf8_split_whitespace(cut(PUNCTUATION_AS_SPACE[data], offsets, pa.string()))
@@ -127,7 +129,7 @@ def text_features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[
     matters = (of_word >= 0).any(axis=0)[codes]
     found, owners = of_word[:, codes[matters]], split.value_parent_indices().to_numpy()[matters]
     pairs = np.sort((owners * width + found)[found >= 0])
-    owners, present = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
+    owners, present = np.divmod(np.delete(pairs, np.flatnonzero(pairs[SATURATION:] == pairs[:-SATURATION])), width)
     return lists(present.astype(np.int32), running_total(np.bincount(owners, minlength=len(texts)))), vocabulary
 
 
@@ -147,21 +149,21 @@ def _labelled_sample(
 
 
 def _select_features(sample: DataFrame, params: ToxicityParams) -> list[str]:
-    """The features whose presence speaks most clearly for a toxic label, by the G statistic of their counts."""
-    n, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """The features that speak most clearly for a toxic label, by the G statistic of their saturated counts."""
+    n, n_toxic = sample.agg(SATURATION * F.count("*"), SATURATION * F.count_if(F.col("label") == 1)).first()
     if not 0 < n_toxic < n:
         return []
-    parts = sample.mapInArrow(_feature_counts, "feature string, texts bigint, toxic bigint")
-    counts = parts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic, share = F.col("texts"), F.col("toxic"), n_toxic / n
+    parts = sample.mapInArrow(_feature_counts, "feature string, total bigint, toxic bigint")
+    counts = parts.groupBy("feature").agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
+    total, toxic, share = F.col("total"), F.col("toxic"), n_toxic / n
     observed_and_expected = (
-        (toxic, texts * share),
-        (texts - toxic, texts * (1 - share)),
-        (n_toxic - toxic, (n - texts) * share),
-        (n - texts - n_toxic + toxic, (n - texts) * (1 - share)),
+        (toxic, total * share),
+        (total - toxic, total * (1 - share)),
+        (n_toxic - toxic, (n - total) * share),
+        (n - total - n_toxic + toxic, (n - total) * (1 - share)),
     )
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in observed_and_expected)
-    telling = counts.where((toxic > texts * share) & (evidence >= params.min_evidence))
+    telling = counts.where((toxic > total * share) & (evidence >= params.min_evidence))
     return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(params.max_features).collect()]
 
 
@@ -170,8 +172,8 @@ def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         per_text, vocabulary = text_features(rows["text"])
         present, counts = to_ragged(per_text)
         in_toxic = present[np.repeat(to_numpy(rows["label"]), counts) == 1]
-        texts, toxic = (np.bincount(found, minlength=len(vocabulary)) for found in (present, in_toxic))
-        yield pa.record_batch({"feature": vocabulary, "texts": texts, "toxic": toxic})
+        total, toxic = (np.bincount(found, minlength=len(vocabulary)) for found in (present, in_toxic))
+        yield pa.record_batch({"feature": vocabulary, "total": total, "toxic": toxic})
 
 
 def _pair_products(
@@ -183,10 +185,10 @@ def _pair_products(
         mentions = pc.match_substring_regex(batch["text"], swapper.pattern, ignore_case=True)
         for text in batch["text"].filter(mentions).to_pylist():
             for sentence, versions in swapper.counterfactuals(text):
-                own, *others = map(set, text_features(pa.array([sentence, *versions]), vocabulary)[0].to_pylist())
+                own, *others = map(Counter, text_features(pa.array([sentence, *versions]), vocabulary)[0].to_pylist())
                 for other in others:
-                    for i, j in product(own ^ other, repeat=2):
-                        sums[i, j] += (1 if (i in own) == (j in own) else -1) / len(others)
+                    for i, j in product((own - other) | (other - own), repeat=2):
+                        sums[i, j] += (own[i] - other[i]) * (own[j] - other[j]) / len(others)
         schema = pa.schema({"i": pa.int32(), "j": pa.int32(), "value": pa.float64()})
         yield pa.RecordBatch.from_pylist([{"i": i, "j": j, "value": value} for (i, j), value in sums.items()], schema)
 
@@ -203,7 +205,7 @@ def _descend(rows: pa.Table, pairs: dict, width: int, params: ToxicityParams) ->
     present, counts = to_ragged(rows["present"].combine_chunks())
     by_feature = np.repeat(np.arange(len(labels), dtype=np.int32), counts)[np.argsort(present, kind="stable")]
     holders = np.split(by_feature, running_total(np.bincount(present, minlength=width))[1:-1])
-    columns = [*((held, 1.0) for held in holders), (slice(None), lengths)]
+    columns = [*(np.unique(held, return_counts=True) for held in holders), (slice(None), lengths)]
     partners = np.searchsorted(pairs["i"], np.arange(width + 2))
     weights, logits = np.zeros(width + 1), np.full(len(labels), intercept)
     for _ in range(MAX_SWEEPS):

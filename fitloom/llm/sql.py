@@ -20,8 +20,9 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
+    ) AS shingle
     FROM split
     WHERE len(words) > 0
 ), sizes AS (

@@ -77,6 +77,22 @@ class Blocks:
         self._release()
         return result
 
+    def per_key(
+        self,
+        measure: Callable[[Arrays], Iterable[Any]],
+        finish: Callable[[int, Any], Any],
+        keys: int,
+        merge: Callable[[Any, Any], Any] = add,
+    ) -> list:
+        """One pass in which ``measure`` yields a part for each key from 0, for totals too large to collect.
+
+        Each key's parts are merged on an executor, and only ``finish`` of the key and its total is returned.
+        """
+        parts = self._blocks.flatMap(lambda block: enumerate(measure(block)))
+        totals = parts.reduceByKey(merge, min(keys, self.spark.sparkContext.defaultParallelism), int)
+        finished = totals.map(lambda total: (total[0], finish(*total))).collectAsMap()
+        return [finished.get(key) for key in range(keys)]
+
     def update(self, change: Callable[[Arrays], Arrays]) -> None:
         """Replace every block by ``change`` of it. The work is done as part of the next pass."""
         self._superseded.append(self._blocks)

@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,19 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_parts(df: DataFrame, part: str) -> Callable[[int], DataFrame]:
+    """Stage ``df`` in a folder per value of the integer column ``part``. Returns the reader of a single part."""
+    path, spark, schema = new_scratch_path(df.sparkSession), df.sparkSession, df.drop(part).schema
+    df.hint("rebalance", part).write.parquet(path, partitionBy=part)
+    _staged_paths.append(path)
+
+    def read(number: int) -> DataFrame:
+        file_system, folder = locate(spark, f"{path}/{part}={number}")
+        return spark.read.schema(schema).parquet(*[str(folder)] * file_system.exists(folder))
+
+    return read
+
+
 def drop_staged(spark: SparkSession) -> None:
     """Remove the tables that ``stage`` wrote in this process. Results that still read them become invalid."""
     while _staged_paths:

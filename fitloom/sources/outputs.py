@@ -53,13 +53,13 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""
-        return self._read(name, self.versions(name)[-1:], None)
+        return self.read_versions(name, self.versions(name)[-1:])
 
     def read_log(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """All complete versions together, for tables to which each write adds rows."""
-        return self._read(name, self.versions(name), schema)
+        return self.read_versions(name, self.versions(name), schema)
 
-    def _read(self, name: str, versions: list[int], schema: StructType | str | None) -> DataFrame:
+    def read_versions(self, name: str, versions: list[int], schema: StructType | str | None = None) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no complete table {name} in {self.path}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read

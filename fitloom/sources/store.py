@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitloom.functions.columns import all_of
 from fitloom.sources.outputs import OutputFolder
 
+COMPACTED_TOGETHER = 8
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` per key. Each task reduces its rows first, so a busy key is no burden."""
@@ -20,6 +23,9 @@ class KeyedStore:
 
     A merge adds just the rows that change something, as one atomic write, so it writes in proportion to the
     load and not to the store. A merge that stops midway leaves no trace and can be repeated.
+
+    Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Reads skip what was taken in,
+    so both the writes to read and the times that a row is rewritten grow only with the logarithm of the merges.
     """
 
     def __init__(self, folder: OutputFolder, name: str, key: Sequence[str], version: str):
@@ -30,13 +36,35 @@ class KeyedStore:
         return len(self._folder.versions(self._name))
 
     def read(self) -> DataFrame:
-        return latest_per_key(self._folder.read_log(self._name), self._key, self._version)
+        return latest_per_key(self._read(_live_writes(self.merges)), self._key, self._version)
 
     def merge(self, load: DataFrame) -> None:
         changes = latest_per_key(load, self._key, self._version)
-        if self.merges:
-            stored = self._folder.read_log(self._name, load.schema).alias("stored")
+        if merges := self.merges:
+            stored = self._read(_live_writes(merges), load.schema).alias("stored")
             same_key = all_of(F.col(f"load.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self._key)
             not_newer = F.col(f"load.{self._version}") <= F.col(f"stored.{self._version}")
             changes = changes.alias("load").join(stored, same_key & not_newer, "left_anti")
+        self.append(changes)
+
+    def append(self, changes: DataFrame) -> None:
+        """Like ``merge``, without looking at the stored rows first; for rows that are known to be newer."""
+        merges = self.merges
+        if taken_in := _live_writes(merges) - _live_writes(merges + 1):
+            changes = latest_per_key(changes.union(self._read(taken_in, changes.schema)), self._key, self._version)
         self._folder.write(self._name, changes)
+
+    def _read(self, writes: set[int], schema: StructType | None = None) -> DataFrame:
+        versions = self._folder.versions(self._name)
+        return self._folder.read_versions(self._name, [versions[number - 1] for number in sorted(writes)], schema)
+
+
+def _live_writes(merges: int) -> set[int]:
+    """The writes, counted from 1, that no later one has taken in."""
+    live, span = set(), 1
+    while merges:
+        while merges % (span * COMPACTED_TOGETHER) == 0:
+            span *= COMPACTED_TOGETHER
+        live.add(merges)
+        merges -= span
+    return live

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark reads quoted empty text as null unless some other text stands for null.
+UNUSED_TEXT = chr(0xFFFF)
+
 
 class SchemaError(ValueError):
     """Files do not have the declared columns."""
@@ -30,9 +33,10 @@ class Table:
             raise SchemaError(f"{self.name}: missing {sorted(missing)}, unexpected {sorted(unexpected)}")
         return stored.select(*(name for name, _ in declared))
 
-    def read_csv(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read_csv(self, spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
         """The table from ``<data_dir>/<name>.csv``. A file whose header differs from the schema fails the read."""
-        return read_delimited(spark, f"{data_dir}/{self.name}.csv", header=True, schema=self.schema)
+        path = f"{data_dir}/{self.name}.csv"
+        return read_delimited(spark, path, header=True, schema=self.schema, multiline=multiline)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1_000) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -48,12 +52,15 @@ def read_delimited(
     schema: str | None = None,
     separator: str = ",",
     missing: str = "",
+    multiline: bool = False,
 ) -> DataFrame:
     """Delimited text with or without a header; ``missing`` is the text that stands for null.
 
     With a ``schema``, a header or row that contradicts it fails the read. Without one, types are inferred,
-    which costs an extra scan, and ``names`` names the columns by position.
+    which costs an extra scan, and ``names`` names the columns by position. An empty field is null, while a pair of
+    quotes is empty text. ``multiline`` allows line breaks within quotes, at the price of one task per file.
     """
-    reader = spark.read.options(header=header, sep=separator, nullValue=missing, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=header, sep=separator, escape='"', multiLine=multiline, mode="FAILFAST")
+    reader = reader.option("nullValue", missing or UNUSED_TEXT)
     rows = reader.csv(path, schema, enforceSchema=False) if schema else reader.csv(path, inferSchema=True)
     return rows.toDF(*names) if names else rows

@@ -16,6 +16,12 @@ def test_headerless_files_get_names_and_inferred_types(spark, tmp_path):
     assert rows.collect() == [(1, 2.5, 'a,"b"'), (2, None, "c")]
 
 
+def test_quoted_empty_text_is_not_null_and_quotes_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('1,""\n,\n3,"a\nb"\n')
+    rows = read_delimited(spark, str(tmp_path), schema="n int, text string", multiline=True)
+    assert rows.collect() == [(1, ""), (None, None), (3, "a\nb")]
+
+
 def test_a_header_that_contradicts_the_schema_fails(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("b,a\n1,2\n")
     assert read_delimited(spark, str(tmp_path), header=True, schema="b int, a int").collect() == [(1, 2)]
@@ -45,6 +51,15 @@ def test_store_keeps_the_highest_version_and_writes_only_changes(spark, tmp_path
     assert folder.read_log("items").count() == 4
 
 
+def test_store_reads_only_the_writes_that_were_not_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fitloom.sources.store.COMPACTED_TOGETHER", 2)
+    store = KeyedStore(OutputFolder(spark, tmp_path), "items", ["key"], "version")
+    for version in range(6):
+        store.merge(small_table(spark, [(version % 4, version)], "key int, version int"))
+    assert sorted(store.read().collect()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+    assert {path.split("/")[-2] for path in store.read().inputFiles()} == {"v000004", "v000006"}
+
+
 def test_weights_survive_the_trip_through_a_table(spark):
     tensors = {"embed": np.arange(24.0).reshape(12, 2), "query": np.eye(2)}
     table = tensors_table(spark, "model", tensors, {"embed": list("abcdefghijkl")})

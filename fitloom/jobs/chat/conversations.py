@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.sessions import (
+    INPUTS_PER_COMMIT,
     TURN_KEY,
     Responder,
     answer_sessions,
@@ -16,7 +17,7 @@ from fitloom.operators.sessions import (
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import KeyedStore
 from fitloom.sources.tables import Table
-from fitloom.streaming.keyed import session_histories
+from fitloom.streaming.keyed import session_prompts, session_stretches, whole_sessions
 from fitloom.streaming.publish import current_rows, publish
 
 MESSAGES = Table(
@@ -38,14 +39,19 @@ def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_agent_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, responder: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    responder: Responder | None = None,
+    inputs_per_commit: int = INPUTS_PER_COMMIT,
 ) -> DataFrame:
     """Answer every human message with ``responder``, keeping each session's inputs and replies as its ``history``.
 
     Without a responder this is a dry run, whose replies give each prompt's messages and characters as "2:33".
-    A later run with the same output folder answers only what is new.
+    A later run with the same output folder answers only what is new, also after the responder has failed.
     """
-    return answer_sessions(MESSAGES.read(spark, data_dir), responder or _prompt_size, OutputFolder(spark, output_dir))
+    log, folder = MESSAGES.read(spark, data_dir), OutputFolder(spark, output_dir)
+    return answer_sessions(log, responder or _prompt_size, folder, inputs_per_commit=inputs_per_commit)
 
 
 def session_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3) -> DataFrame:
@@ -68,10 +74,24 @@ def session_history_stream(
 ) -> DataFrame:
     """Keep every session's history up to date as messages arrive.
 
-    Publishes each change to ``session_changes``, goes on where the last run stopped and returns all sessions.
+    Publishes the changed stretches of each changed session to ``session_changes``, goes on where the last run
+    stopped and returns all sessions.
     """
-    changes = session_histories(MESSAGES.read_stream(spark, data_dir))
-    return current_rows(publish(changes, OutputFolder(spark, output_dir), "session_changes", every), "session_id")
+    changes = session_stretches(MESSAGES.read_stream(spark, data_dir))
+    return whole_sessions(publish(changes, OutputFolder(spark, output_dir), "session_changes", every))
+
+
+def assemble_prompts_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
+) -> DataFrame:
+    """Keep the model prompt of every human message up to date as messages arrive, however late.
+
+    Publishes new and corrected prompts to ``prompt_changes``, and a null prompt for a turn that has none any more.
+    Goes on where the last run stopped and returns all current prompts.
+    """
+    changes = session_prompts(MESSAGES.read_stream(spark, data_dir))
+    published = publish(changes, OutputFolder(spark, output_dir), "prompt_changes", every)
+    return current_rows(published, *TURN_KEY).where(F.isnotnull("prompt"))
 
 
 def _prompt_size(prompt: Sequence[tuple[str, str]]) -> str:

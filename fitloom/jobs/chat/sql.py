@@ -31,6 +31,8 @@ WHERE asked.role = 'human' AND said.turn <= asked.turn
 GROUP BY session_id, asked.turn
 """
 
+ASSEMBLE_PROMPTS_STREAM = ASSEMBLE_PROMPTS
+
 CHAT_AGENT_JOB = f"""
 WITH RECURSIVE inputs AS MATERIALIZED (
     SELECT session_id, turn, text AS input, row_number() OVER (PARTITION BY session_id ORDER BY turn) AS number

@@ -1,15 +1,19 @@
 """Chat sessions: histories, prompts and replies, over messages of ``session_id``, ``turn``, ``role`` and ``text``."""
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.randomness import random_share
-from fitloom.plans.parallel import shuffle_tasks
+from fitloom.plans.joins import join_summary
+from fitloom.plans.lineage import stage_parts
+from fitloom.plans.parallel import costly_groups, shuffle_tasks
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import KeyedStore, latest_per_key
 
@@ -17,12 +21,16 @@ SYSTEM, HUMAN, AI = "system", "human", "ai"
 DEFAULT_SYSTEM_MESSAGE = "You are a helpful AI assistant."
 TURN_KEY = ["session_id", "turn"]
 TURNS_PER_TASK = 64
-INPUTS_PER_COMMIT = 10_000_000
+INPUTS_PER_COMMIT = 100_000
 
-# Takes a prompt as (role, text) pairs and returns the reply.
+# Takes a prompt as (role, text) pairs, which it must neither change nor keep, and returns the reply.
 Responder = Callable[[Sequence[tuple[str, str]]], str]
 
 
+class ResponderError(RuntimeError):
+    """The responder failed. The replies that it gave until then are stored."""
+
+
 def current_messages(messages: DataFrame) -> DataFrame:
     """Per session and turn the edit with the highest ``message_id``, with null text as empty text."""
     latest = latest_per_key(messages.select(*TURN_KEY, "message_id", "role", "text"), TURN_KEY, "message_id")
@@ -33,20 +41,22 @@ def with_history(messages: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> D
     """Add to current messages their ``history``: the role and text of all earlier turns of the session.
 
     Histories grow with the square of a session's length. To keep that out of one task, a session is cut into
-    stretches of turns; each stretch receives what came before it once, and spells out its own histories.
+    stretches of turns. Each is sent to the stretches after it, and each spells out its own histories.
     """
-    stretch = F.floor(F.col("turn") / turns_per_task).alias("stretch")
+    stretch, tasks = F.floor(F.col("turn") / turns_per_task).alias("stretch"), shuffle_tasks(messages.sparkSession)
     own = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "text").alias("message")))).alias("own")
-    before = Window.partitionBy("session_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = (
-        messages.repartition("session_id")
-        .groupBy("session_id", stretch)
-        .agg(own)
-        .withColumn("earlier", F.flatten(F.collect_list("own.message").over(before)))
-        .repartition(shuffle_tasks(messages.sparkSession), "session_id", "stretch")
+    stretches = messages.select("*", stretch).repartition(tasks, "session_id", "stretch")
+    stretches = stretches.groupBy("session_id", "stretch").agg(own)
+    layouts = messages.groupBy("session_id").agg(F.collect_set(stretch).alias("all")).where(F.size("all") > 1)
+    later = F.filter(F.coalesce("all", F.array("stretch")), lambda other: other >= F.col("stretch"))
+    sent = join_summary(stretches, layouts, ["session_id"], F.size("all"), "left").withColumn("to", F.explode(later))
+    received = F.sort_array(F.collect_list(F.struct("stretch", "own")))["own"]
+    gathered = costly_groups(sent, "session_id", "to").agg(
+        F.flatten(received)["message"].alias("so_far"), F.element_at(received, -1).alias("own")
     )
-    turns = stretches.select("session_id", "earlier", "own.message", F.posexplode("own").alias("place", "this"))
-    history = F.concat("earlier", F.slice("message", 1, F.col("place")))
+    earlier = (F.size("so_far") - F.size("own")).alias("earlier")
+    turns = gathered.select("session_id", "so_far", earlier, F.posexplode("own").alias("place", "this"))
+    history = F.slice("so_far", 1, F.col("earlier") + F.col("place"))
     return turns.select("session_id", "this.turn", "this.message.*", history.alias("history"))
 
 
@@ -55,20 +65,26 @@ def build_prompts(messages: DataFrame, system_message: str = DEFAULT_SYSTEM_MESS
 
     A prompt opens with the session's latest earlier system message, or else with ``system_message``.
     """
+    inputs = with_history(messages).where(F.col("role") == HUMAN)
+    return with_prompt(inputs, "history", system_message).select(*TURN_KEY, "n_messages", "prompt")
+
+
+def with_prompt(messages: DataFrame, history: ColumnOrName, system_message: str) -> DataFrame:
+    """Add ``n_messages`` and ``prompt`` to messages that know their history. They are null for other roles."""
 
     def line(role: Column | str, text: Column) -> Column:
         return F.concat(F.lit(role), F.lit(": "), text)
 
-    instructions = F.filter("history", lambda message: message["role"] == SYSTEM)
+    instructions = F.filter(history, lambda message: message["role"] == SYSTEM)
     opening = F.coalesce(F.try_element_at(instructions, F.lit(-1))["text"], F.lit(system_message))
-    dialogue = F.filter("history", lambda message: message["role"] != SYSTEM)
+    dialogue = F.filter(history, lambda message: message["role"] != SYSTEM)
     lines = F.concat(
         F.array(line(SYSTEM, opening)),
         F.transform(dialogue, lambda message: line(message["role"], message["text"])),
         F.array(line(HUMAN, F.col("text"))),
     )
-    inputs = with_history(messages).where(F.col("role") == HUMAN).select(*TURN_KEY, lines.alias("lines"))
-    return inputs.select(*TURN_KEY, F.size("lines").alias("n_messages"), F.array_join("lines", "\n").alias("prompt"))
+    spelled = {"n_messages": F.array_size("_lines"), "prompt": F.array_join("_lines", "\n")}
+    return messages.withColumn("_lines", F.when(F.col("role") == HUMAN, lines)).withColumns(spelled).drop("_lines")
 
 
 def answer_sessions(
@@ -80,35 +96,77 @@ def answer_sessions(
 ) -> DataFrame:
     """Reply to each current human message of a log, given the session's earlier inputs and replies.
 
-    Sessions are answered in parallel and committed, a share at a time, to the table ``history`` in ``folder``.
-    A later run reuses the stored replies; it asks ``responder`` again only from the first turn of a session
-    that is new or edited. A task that is retried may repeat its calls, but only one reply per turn is kept.
+    The log may hold only what is new: its sessions go on from the table ``history`` in ``folder``. A stored reply
+    stands for as long as its prompt stays the same, so ``responder`` is asked again only from the first turn that
+    is new, edited or no longer human.
+
+    Sessions are answered in parallel and committed about ``inputs_per_commit`` inputs at a time. If the responder
+    raises, all replies so far are committed before ``ResponderError`` ends the run. A killed application or a
+    retried task repeats only calls of the commit under way.
     """
     store = KeyedStore(folder, "history", TURN_KEY, "commit")
-    inputs = current_messages(messages).where(F.col("role") == HUMAN).select(*TURN_KEY, F.col("text").alias("input"))
     commits = max(1, math.ceil(messages.where(F.col("role") == HUMAN).count() / inputs_per_commit))
-    known = inputs.withColumn("reply", F.lit(None).cast("string"))
+    share = F.floor(random_share("session_id", seed="commits") * commits)
+    shares = stage_parts(_known_turns(messages, store).withColumn("share", share), "share")
+    for turns in map(shares, range(commits)):
+        in_order = turns.repartition(shuffle_tasks(folder.spark), "session_id").sortWithinPartitions(*TURN_KEY)
+        changes = in_order.mapInArrow(partial(_converse, responder, system_message), turns.schema)
+        outcome = Observation()
+        watched = changes.observe(outcome, F.max("error").alias("error")).drop("is_new", "error")
+        store.append(watched.withColumn("commit", F.lit(store.merges)))
+        if error := outcome.get["error"]:
+            raise ResponderError(error)
+    return store.read().where(F.isnotnull("input")).select(*TURN_KEY, "input", "reply")
+
+
+def _known_turns(messages: DataFrame, store: KeyedStore) -> DataFrame:
+    """The latest version, logged or stored, of each turn of the log's sessions, beside any stored reply.
+
+    Turns of other roles have no ``input``. They are stored too, so that an older human version cannot return.
+    """
+    text = F.when(F.col("role") == HUMAN, F.coalesce("text", F.lit(""))).alias("input")
+    blank = {name: F.lit(None).cast("string") for name in ("reply", "context")}
+    versions = messages.select(*TURN_KEY, "message_id", text, F.lit(True).alias("is_new")).withColumns(blank)
     if store.merges:
-        known = inputs.join(store.read().drop("commit"), [*TURN_KEY, "input"], "left")
-    for commit in range(commits):
-        share = known.where(F.floor(random_share("session_id", seed="commits") * commits) == commit)
-        in_order = share.repartition(shuffle_tasks(folder.spark), "session_id").sortWithinPartitions(*TURN_KEY)
-        replies = in_order.mapInArrow(partial(_converse, responder, system_message), known.schema.toNullable())
-        store.merge(replies.withColumn("commit", F.lit(store.merges)))
-    return store.read().drop("commit")
+        stored = store.read().join(messages.select("session_id").distinct(), "session_id", "left_semi")
+        versions = versions.unionByName(stored.drop("commit").withColumn("is_new", F.lit(False)))
+    version = F.struct("message_id", "input")
+    latest = F.max_by(version, F.struct("message_id", "is_new"))
+    stored_version = F.max(F.when(~F.col("is_new"), version))
+    per_turn = versions.groupBy(*TURN_KEY).agg(
+        latest.alias("latest"),
+        (~latest.eqNullSafe(stored_version)).alias("is_new"),
+        *(F.max(name).alias(name) for name in blank),
+    )
+    return per_turn.select(*TURN_KEY, "latest.*", *blank, "is_new", F.lit(None).cast("string").alias("error"))
 
 
 def _converse(responder: Responder, system_message: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The new replies for inputs sorted by session and turn. Only the current session's prompt is held."""
-    session, prompt, diverged = None, [], False
+    """The turns that change, from turns in order. Only the current session's prompt is held.
+
+    A reply's ``context`` is the digest of its prompt. At a failure the task notes the ``error`` and ends.
+    """
+    session, prompt, digest = object(), [], hashlib.md5()
+
+    def extend(role: str, text: str) -> None:
+        prompt.append((role, text))
+        digest.update(ascii(prompt[-1]).encode())
+
     for batch in batches:
-        replies = []
-        for session_id, text, reply in zip(*batch.select(["session_id", "input", "reply"]).to_pydict().values()):
-            if session_id != session:
-                session, prompt, diverged = session_id, [(SYSTEM, system_message)], False
-            prompt.append((HUMAN, text))
-            diverged = diverged or reply is None
-            replies.append(responder(tuple(prompt)) if diverged else None)
-            prompt.append((AI, replies[-1] if diverged else reply))
-        answered = batch.drop_columns("reply").append_column("reply", pa.array(replies, batch["reply"].type))
-        yield answered.filter(answered["reply"].is_valid())
+        changed = []
+        for turn in batch.to_pylist():
+            if turn["session_id"] != session:
+                session, prompt, digest = turn["session_id"], [], hashlib.md5()
+                extend(SYSTEM, system_message)
+            if turn["input"] is not None:
+                extend(HUMAN, turn["input"])
+                if turn["context"] != digest.hexdigest():
+                    try:
+                        turn |= {"reply": responder(prompt), "context": digest.hexdigest(), "is_new": True}
+                    except Exception as error:
+                        failed = turn | {"reply": None, "context": None, "error": repr(error)}
+                        yield pa.RecordBatch.from_pylist([*changed, failed], batch.schema)
+                        return
+                extend(AI, turn["reply"])
+            changed += [turn] * turn["is_new"]
+        yield pa.RecordBatch.from_pylist(changed, batch.schema)

@@ -1,4 +1,4 @@
-"""Streams of changes per key: session histories, the ends of series and confusion counts.
+"""Streams of changes per key: session histories and prompts, the ends of series and confusion counts.
 
 Each emits a key's new value, under a rising ``revision``, when a batch changes it. Every state is a merge that
 ignores order and repeats, so late and redelivered rows need no watermark and are never dropped. Rows are
@@ -11,10 +11,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from fitloom.operators.metrics import BINARY_CELLS
-from fitloom.streaming.publish import REVISION
+from fitloom.operators.sessions import DEFAULT_SYSTEM_MESSAGE, TURN_KEY, TURNS_PER_TASK, with_prompt
+from fitloom.streaming.publish import REVISION, current_rows
+
+STRETCH_KEY = ["session_id", "stretch"]
+UNCHANGED = "unchanged"
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,23 +29,37 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInPandas(thin_out, stream.schema.toNullable()).dropDuplicates(list(key))
 
 
-def session_histories(messages: DataFrame) -> DataFrame:
-    """Per ``session_id``: its ``history`` by turn, where the highest ``message_id`` of a turn counts."""
+def session_stretches(messages: DataFrame) -> DataFrame:
+    """Per ``session_id`` and ``stretch`` of turns its ``history``, where the highest ``message_id`` of a turn counts.
 
-    def reduce(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values("message_id").drop_duplicates(["session_id", "turn"], keep="last")
-
-    def latest_edits(rows: list[tuple]) -> list[tuple]:
-        return list({row[0]: row for row in sorted(rows)}.values())
-
-    rows = messages.select("session_id", "turn", "message_id", "role", F.coalesce("text", F.lit("")).alias("text"))
-    return _keep_rows(rows, "session_id", reduce, latest_edits).select(
-        "session_id",
-        REVISION,
-        F.size("turn").alias("n_messages"),
-        F.element_at("turn", -1).alias("last_turn"),
-        F.arrays_zip("role", "text").alias("history"),
-    )
+    A message touches only its own stretch, so its cost does not depend on the length of the session.
+    """
+    turns = _turns(messages).withColumn("stretch", F.floor(F.col("turn") / TURNS_PER_TASK))
+    changes = _keep_rows(turns, STRETCH_KEY, _thin_out_edits, _latest_edits)
+    last_turn, history = F.element_at("turn", -1).alias("last_turn"), F.arrays_zip("role", "text").alias("history")
+    return changes.select(*STRETCH_KEY, REVISION, last_turn, history)
+
+
+def whole_sessions(changes: DataFrame) -> DataFrame:
+    """Per session, from published ``session_stretches``: ``n_messages``, ``last_turn`` and the whole ``history``."""
+    history = F.flatten(F.sort_array(F.collect_list(F.struct("stretch", "history")))["history"])
+    summary = F.size(history).alias("n_messages"), F.max("last_turn").alias("last_turn"), history.alias("history")
+    return current_rows(changes, *STRETCH_KEY).groupBy("session_id").agg(*summary)
+
+
+def session_prompts(messages: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE) -> DataFrame:
+    """Per ``session_id`` and ``turn``, the prompt that ``build_prompts`` defines; null withdraws an earlier one.
+
+    A batch emits a session's turns from the first one that it changed. They are dealt over the tasks in stretches.
+    """
+    changes = _keep_rows(_turns(messages), ["session_id"], _thin_out_edits, _latest_edits)
+    last, said = F.size("turn") - 1, F.arrays_zip("role", "text").alias("said")
+    firsts = changes.withColumn("first", F.explode(F.sequence(UNCHANGED, last, F.lit(TURNS_PER_TASK))))
+    places = F.explode(F.sequence("first", F.least(F.col("first") + TURNS_PER_TASK - 1, last))).alias("place")
+    turns = firsts.repartition("session_id", "first").select("*", said).select("*", places)
+    single = turns.withColumns({name: F.get(name, "place") for name in ("turn", "role", "text")})
+    prompts = with_prompt(single, F.slice("said", 1, F.col("place")), system_message)
+    return prompts.select(*TURN_KEY, REVISION, "n_messages", "prompt")
 
 
 def series_ends(df: DataFrame, series: str, time: str, row_id: str, value: str, length: int) -> DataFrame:
@@ -52,7 +69,7 @@ def series_ends(df: DataFrame, series: str, time: str, row_id: str, value: str,
         return rows.drop_duplicates().sort_values([time, row_id]).groupby(series).tail(length)
 
     rows = df.select(series, F.unix_micros(time).alias(time), row_id, value)
-    return _keep_rows(rows, series, reduce, lambda known: sorted(set(known))[-length:]).drop(time)
+    return _keep_rows(rows, [series], reduce, lambda known: sorted(set(known))[-length:]).drop(time, UNCHANGED)
 
 
 def running_confusion(df: DataFrame, by: str, case: Sequence[str], actual: str, predicted: str) -> DataFrame:
@@ -62,22 +79,35 @@ def running_confusion(df: DataFrame, by: str, case: Sequence[str], actual: str,
         for name, (truth, guess) in BINARY_CELLS.items()
     ]
     totals = _keep_rows(
-        first_arrivals(df.select(by, *case, actual, predicted), [by, *case]).select(by, *cells),
-        by,
+        df.select(by, *case, actual, predicted).dropDuplicates([by, *case]).select(by, *cells),
+        [by],
         reduce=lambda rows: rows.groupby(by, as_index=False, dropna=False).sum(),
         merge=lambda rows: [tuple(map(sum, zip(*rows, strict=True)))],
     )
-    return totals.withColumns({name: F.col(name)[0] for name in BINARY_CELLS})
+    return totals.withColumns({name: F.col(name)[0] for name in BINARY_CELLS}).drop(UNCHANGED)
+
+
+def _turns(messages: DataFrame) -> DataFrame:
+    return messages.select(*TURN_KEY, "message_id", "role", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _thin_out_edits(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values("message_id").drop_duplicates(TURN_KEY, keep="last")
+
+
+def _latest_edits(rows: list[tuple]) -> list[tuple]:
+    return list({row[0]: row for row in sorted(rows)}.values())
 
 
 def _keep_rows(
-    df: DataFrame, key: str, reduce: Callable[[pd.DataFrame], pd.DataFrame], merge: Callable[[list], list]
+    df: DataFrame, key: list[str], reduce: Callable[[pd.DataFrame], pd.DataFrame], merge: Callable[[list], list]
 ) -> DataFrame:
     """Keep per key what ``merge`` makes of its stored and its new rows, with each column as an array.
 
     ``reduce`` thins out a batch of rows with any keys before the shuffle; it must not change what ``merge`` gives.
+    ``UNCHANGED`` counts the leading rows that are as they were.
     """
-    fields = [field for field in df.schema if field.name != key]
+    fields = [field for field in df.schema if field.name not in key]
     names = [field.name for field in fields]
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
     state_schema = f"{REVISION} bigint, {arrays}"
@@ -90,10 +120,11 @@ def _keep_rows(
         if kept != stored:
             changed = (revision + 1, *map(list, zip(*kept, strict=True)))
             state.update(changed)
-            yield pd.DataFrame([(*group, *changed)], columns=[key, REVISION, *names])
+            unchanged = next((at for at, (old, new) in enumerate(zip(stored, kept)) if old != new), len(stored))
+            yield pd.DataFrame([(*group, unchanged, *changed)], columns=[*key, UNCHANGED, REVISION, *names])
 
     reduced = df.mapInPandas(lambda batches: map(reduce, batches), df.schema.toNullable())
-    output_schema = f"{StructType([df.schema[key]]).toNullable().toDDL()}, {state_schema}"
-    return reduced.groupBy(key).applyInPandasWithState(
+    output_schema = f"{df.select(*key).schema.toNullable().toDDL()}, {UNCHANGED} int, {state_schema}"
+    return reduced.groupBy(*key).applyInPandasWithState(
         update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )

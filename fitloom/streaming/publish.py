@@ -24,6 +24,6 @@ def publish(
     return folder.spark.read.schema(stream.schema).parquet(f"{folder.path}/{name}")
 
 
-def current_rows(changes: DataFrame, key: str) -> DataFrame:
+def current_rows(changes: DataFrame, *key: str) -> DataFrame:
     """The latest revision of each key in a published table of changes."""
-    return latest_per_key(changes, [key], REVISION).drop(REVISION)
+    return latest_per_key(changes, key, REVISION).drop(REVISION)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fitloom.operators.sessions import answer_sessions, current_messages, with_history
+from fitloom.operators.sessions import ResponderError, answer_sessions, build_prompts, current_messages, with_history
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 
@@ -24,6 +24,16 @@ def test_history_runs_across_the_stretches_of_a_long_session(spark):
     assert [[int(message.text) for message in row.history] for row in rows] == [turns[:end] for end in range(7)]
 
 
+def test_a_prompt_opens_with_the_latest_earlier_system_message(spark):
+    said = [("human", "a"), ("ai", "b"), ("system", "old"), ("system", "new"), ("human", None), ("system", "late")]
+    rows = [(turn, "s", turn, *message) for turn, message in enumerate(said)]
+    log = small_table(spark, rows, "message_id bigint, session_id string, turn int, role string, text string")
+    assert sorted(build_prompts(current_messages(log), "usual").collect()) == [
+        ("s", 0, 2, "system: usual\nhuman: a"),
+        ("s", 4, 4, "system: new\nhuman: a\nai: b\nhuman: "),
+    ]
+
+
 def test_a_later_run_answers_only_from_the_first_new_or_edited_turn(spark, tmp_path):
     folder, first = OutputFolder(spark, tmp_path), [("s", 0, "a"), ("s", 2, "b"), ("s", 4, "c"), ("t", 0, "d")]
     answer_sessions(log_of(spark, *first), echo("1:"), folder)
@@ -39,7 +49,7 @@ def test_committed_sessions_survive_a_stop(spark, tmp_path):
             raise ConnectionError("the model is unreachable")
         return "1:a"
 
-    with pytest.raises(Exception, match="unreachable"):
+    with pytest.raises(ResponderError, match="unreachable"):
         answer_sessions(log, failing_after_first_commit, folder, inputs_per_commit=10)
     replies = [row.reply for row in answer_sessions(log, echo("2:"), folder, inputs_per_commit=10).collect()]
     assert len(replies) == 20 and set(replies) == {"1:a", "2:a"}

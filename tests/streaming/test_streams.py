@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fitloom.jobs.chat import sql as chat_sql
-from fitloom.jobs.chat.conversations import session_history_stream
+from fitloom.jobs.chat.conversations import assemble_prompts_stream, session_history_stream
 from fitloom.jobs.heart.logistic import heart_risk_stream
 from fitloom.jobs.quotes import sql as quotes_sql
 from fitloom.jobs.quotes.forecasts import lstm_forecast_stream
@@ -34,6 +34,7 @@ def run_in_deliveries(spark, job, source: str, name: str, folder):
     ("job", "table", "query"),
     [
         pytest.param(session_history_stream, "chat_messages", chat_sql.SESSION_HISTORY_STREAM, id="sessions"),
+        pytest.param(assemble_prompts_stream, "chat_messages", chat_sql.ASSEMBLE_PROMPTS, id="prompts"),
         pytest.param(lstm_forecast_stream, "company_quotes", quotes_sql.LSTM_FORECAST_STREAM, id="forecasts"),
         pytest.param(confusion_stream, "model_scores", scores_sql.CONFUSION_STREAM, id="confusion"),
     ],

@@ -7,7 +7,7 @@ passes settle a whole level of the tree however many distinct values there are.
 """
 
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 
@@ -78,6 +78,11 @@ def placements(routes: Routes, block: Arrays) -> tuple[np.ndarray, np.ndarray, n
     return rows, descend(routes, block["features"], trees, rows), block["roles"][rows, trees] == HELD_OUT
 
 
+def nodes_per_pass(features: int) -> int:
+    """How many nodes one pass can count in all their features."""
+    return max(1, SPANS_PER_PASS // features)
+
+
 def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """Halfway between neighbouring values, but never rounded up onto the greater."""
     middle = below / 2 + above / 2
@@ -115,6 +120,19 @@ class GrowingTrees:
             self.counts = np.vstack([self.counts, self._count_from(first)])
         return np.arange(first, first + added)
 
+    def graft(self, leaves: np.ndarray, grown: Self) -> None:
+        """Replace ``leaves`` by the trees that were grown on their rows, one for each."""
+        roots = len(leaves)
+        moved = np.where(grown.routes.left >= 0, grown.routes.left + len(self.tree) - roots, -1)
+        fields = []
+        for own, other in zip((*self.routes, self.gains), (*grown.routes._replace(left=moved), grown.gains)):
+            fields.append(np.append(own, other[roots:]))
+            fields[-1][leaves] = other[:roots]
+        self.routes, self.gains = Routes(*fields[:-1]), fields[-1]
+        self.tree = np.append(self.tree, self.tree[leaves[grown.tree[roots:]]])
+        self.paths += [self.paths[leaves[root]] + path for root, path in zip(grown.tree[roots:], grown.paths[roots:])]
+        self.counts = np.vstack([self.counts, grown.counts[roots:]])
+
     def _count_from(self, first: int) -> np.ndarray:
         return self._blocks.total(partial(_count_nodes, self.routes, first))
 

@@ -1,8 +1,10 @@
 """Exact Gini trees, grown until their leaves are pure.
 
 Such a tree grows with its data, so it is kept as a table. Large nodes are split by passes over the whole
-cluster. Once a node is small enough for a task, its rows are shuffled there and the task finishes the
-subtree. Several trees, such as one per fold, share the same passes.
+cluster. When a level has more of them than one pass can serve, the rows are dealt out by node, and each group of
+nodes goes on with passes over its own rows only. So a level costs a few scans of the data, however wide it is.
+Once a node is small enough for a task, its rows are shuffled there and the task finishes the subtree. Several
+trees, such as one per fold, share the same passes.
 """
 
 import heapq
@@ -15,18 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
-from fitloom.operators.trees.exact_splits import GrowingTrees, Routes, midpoint, placements
+from fitloom.operators.trees.exact_splits import (
+    ABSENT,
+    HELD_OUT,
+    TRAINING,
+    GrowingTrees,
+    Routes,
+    midpoint,
+    nodes_per_pass,
+    placements,
+)
 from fitloom.operators.trees.pruning import GiniTrees
-from fitloom.plans.arrays import to_arrays
+from fitloom.plans.arrays import to_arrays, to_arrow
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import require_at_most
-from fitloom.plans.lineage import stage
-from fitloom.plans.parallel import costly_groups
+from fitloom.plans.lineage import stage, stage_parts
+from fitloom.plans.parallel import concurrently, costly_groups
 
 MIN_SUBTREE_ROWS = 16_384
 MAX_SUBTREE_CELLS = 2**24
 MAX_TOP_NODES = 4_000_000
+LEVELS_PER_DEAL = 4
 GAIN_TIE = 1e-12
+DEALT_SCHEMA = "part bigint, features array<double>, label bigint, roles array<bigint>"
 NODE_SCHEMA = (
     "top int, tree int, path string, feature int, threshold double, n bigint, positives bigint, "
     "alpha double, parent_alpha double, impurity_change double, train_change bigint, held_out_change bigint"
@@ -61,15 +74,7 @@ def grow_gini_trees(
     No task receives more than ``subtree_rows`` rows; by default a part of one core's share, within fixed limits.
     """
     rows = rows.select("features", "label", "roles")
-    with Blocks(rows) as blocks:
-        top = GrowingTrees(blocks, trees, GiniGain())
-        fair_share = int(top.counts.sum()) // (4 * rows.sparkSession.sparkContext.defaultParallelism)
-        limit = subtree_rows or min(max(fair_share, MIN_SUBTREE_ROWS), MAX_SUBTREE_CELLS // len(feature_names))
-        level = np.arange(trees)
-        while len(level):
-            require_at_most(len(top.tree), MAX_TOP_NODES, "nodes too large for a task")
-            level = top.split(level[top.counts[level, :2].all(axis=1) & (top.counts[level].sum(axis=1) > limit)])
-
+    top, limit = _grow_top(rows, trees, len(feature_names), subtree_rows)
     train_rows, held_out_rows = top.counts[:trees].reshape(trees, 2, 2).sum(axis=2).T
     handed_over = top.counts[:, :2].all(axis=1) & (top.counts.sum(axis=1) <= limit)
     routed = rows.mapInArrow(partial(_route_to_subtrees, top.routes, handed_over), "top bigint, rows binary")
@@ -110,6 +115,46 @@ def collapse_penalties(parent: np.ndarray, gains: np.ndarray, splits: np.ndarray
     return own
 
 
+def _grow_top(rows: DataFrame, trees: int, features: int, limit: int | None) -> tuple[GrowingTrees, int]:
+    """The trees down to their nodes of at most ``limit`` rows, and that limit."""
+
+    def large(nodes: np.ndarray) -> np.ndarray:
+        return nodes[top.counts[nodes, :2].all(axis=1) & (top.counts[nodes].sum(axis=1) > limit)]
+
+    with Blocks(rows) as blocks:
+        top, capacity = GrowingTrees(blocks, trees, GiniGain()), nodes_per_pass(features)
+        fair_share = int(top.counts.sum()) // (4 * rows.sparkSession.sparkContext.defaultParallelism)
+        limit = limit or min(max(fair_share, MIN_SUBTREE_ROWS), MAX_SUBTREE_CELLS // features)
+        level = large(np.arange(trees))
+        while 0 < len(level) <= capacity:
+            level = large(top.split(level))
+    if len(level):
+        size = max(1, capacity >> LEVELS_PER_DEAL)
+        groups = np.split(level, range(size, len(level), size))
+        parts = stage_parts(rows.mapInArrow(partial(_deal_by_node, top.routes, level, size), DEALT_SCHEMA), "part")
+
+        def grow_group(number: int) -> GrowingTrees:
+            return _grow_top(parts(number), len(groups[number]), features, limit)[0]
+
+        for group, grown in zip(groups, concurrently(rows.sparkSession, grow_group, range(len(groups))), strict=True):
+            top.graft(group, grown)
+            require_at_most(len(top.tree), MAX_TOP_NODES, "nodes too large for a task")
+    return top, limit
+
+
+def _deal_by_node(
+    routes: Routes, level: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the nodes ``level``, in parts of ``size`` nodes, with each node of a part as a tree of its own."""
+    for block in map(to_arrays, batches):
+        rows, nodes, held_out = placements(routes, block)
+        wanted = np.isin(nodes, level)
+        part, tree = np.divmod(level.searchsorted(nodes[wanted]), size)
+        roles = np.where(tree[:, None] == np.arange(size), np.where(held_out[wanted, None], HELD_OUT, TRAINING), ABSENT)
+        columns = part, block["features"][rows[wanted]], block["label"][rows[wanted]].astype(int), roles
+        yield pa.record_batch([*map(to_arrow, columns)], ["part", "features", "label", "roles"])
+
+
 def _join_with_top(
     top: GrowingTrees, subtrees: DataFrame, handed_over: np.ndarray, train_rows: np.ndarray
 ) -> DataFrame:

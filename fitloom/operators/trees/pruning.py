@@ -20,11 +20,16 @@ from fitloom.operators.ordering import mark_best
 from fitloom.operators.selection import TIE_TOLERANCE
 from fitloom.operators.trees.exact_splits import Routes, descend
 from fitloom.plans.arrays import numpy_udf, to_numpy
+from fitloom.plans.bounded import small_table
 from fitloom.plans.lineage import checkpoint, stage
 from fitloom.plans.ranges import OrderedRanges
 
 SAME_ALPHA = 1 + 1e-9
 BROADCAST_NODES = 250_000
+SLICE_ROWS = 200_000
+SAME_DROP = 1e-12
+NODE_TYPE = "struct<path:string,n:bigint,positives:bigint>"
+IMPORTANCE_SCHEMA = "feature string, splits bigint, gini_drop double, importance double, rank int"
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,21 @@ class GiniTrees:
             _majority().alias("predicted"),
         )
 
+    def feature_importance(self, tree: int = 0, alpha: float | None = None) -> DataFrame:
+        """Per feature, used or not: its ``splits`` in one tree, pruned at ``alpha`` if given, and what they remove.
+
+        ``gini_drop`` weights each split by its share of the rows, ``importance`` is the feature's part of all
+        drops, and ``rank`` counts from 1, with equal drops sharing a place.
+        """
+        splits = self.nodes.where((F.col("tree") == tree) & F.isnotnull("feature"))
+        kept = splits if alpha is None else splits.where(F.col("alpha") > alpha)
+        counts, drops = np.zeros(len(self.feature_names), int), np.zeros(len(self.feature_names))
+        for feature, count, drop in kept.groupBy("feature").agg(F.count("*"), F.sum("impurity_change")).collect():
+            counts[feature], drops[feature] = count, drop
+        ranks = 1 + (drops > drops[:, None] + SAME_DROP).sum(axis=1)
+        rows = zip(self.feature_names, counts, drops, drops / (drops.sum() or 1), ranks, strict=True)
+        return small_table(self.nodes.sparkSession, rows, IMPORTANCE_SCHEMA)
+
     def pruning_path(self, tree: int = 0) -> DataFrame:
         """Per ``step`` at which the tree shrinks: ``alpha``, ``leaves``, ``impurity`` and both accuracies.
 
@@ -114,17 +134,20 @@ def predict_with_tree(
 ) -> DataFrame:
     """Add the ``leaf`` of a ``node_table`` that a row's ``features`` reach, its share of label 1 and its majority.
 
-    The ``broadcast_nodes`` busiest nodes go to every task. In a larger tree, rows that get past them descend
-    further by one join per level.
+    At most ``broadcast_nodes`` of the busiest nodes, found from a histogram of their sizes, go to every task. In a
+    larger tree, rows that get past them meet the rest of their subtree in one shuffle.
     """
     place = F.array_position(constant(list(feature_names), "array<string>"), F.col("feature")).cast("int") - 1
     nodes = nodes.select("path", place.alias("feature"), "threshold", "n", "positives")
-    busiest = nodes.orderBy(F.desc("n"), "path").limit(broadcast_nodes).toArrow()
-    if not busiest.num_rows:
+    size_class = F.floor(8 * F.log2("n"))
+    if not (histogram := sorted(nodes.groupBy(size_class).count().collect(), reverse=True)):
         raise FitError("the tree has no training rows")
-    reached = df.withColumn("_node", _descend_through(busiest)("features"))
-    if busiest.num_rows == broadcast_nodes:
-        reached = _descend_by_joins(reached, nodes)
+    classes, counts = np.array(histogram).T
+    is_busy = size_class > int(classes[counts.cumsum() > broadcast_nodes].max(initial=-1))
+    busiest = nodes.where(is_busy).toArrow()
+    reached = df.withColumn("_node", numpy_udf(_descend_through(busiest), NODE_TYPE)("features"))
+    if counts.sum() > broadcast_nodes:
+        reached = _descend_in_subtrees(stage(reached), nodes.where(~is_busy), set(busiest["path"].to_pylist()))
     return reached.select(*df.columns, "_node.*").select(
         *df.columns,
         F.col("path").alias("leaf"),
@@ -141,11 +164,11 @@ def _mean(values: Column) -> Column:
     return F.try_divide(array_sum(values), F.size(values))
 
 
-def _descend_through(nodes: pa.Table) -> Callable[..., Column]:
+def _descend_through(nodes: pa.Table, root: str = "") -> Callable[[np.ndarray], pa.Array]:
     """A function from features to the last node on their way, whose counts are null if it is not in ``nodes``."""
     known = {path: row for row, path in enumerate(nodes["path"].to_pylist())}
     splitting = nodes.filter(nodes["feature"].is_valid())["path"].to_pylist()
-    paths = ["", *(path + side for path in splitting for side in "LR")]
+    paths = [root, *(path + side for path in splitting for side in "LR")]
     left = dict(zip(splitting, range(1, len(paths), 2), strict=True))
     laid_out = nodes.take(pa.array([known.get(path) for path in paths], pa.int64())).combine_chunks()
     routes = Routes(
@@ -156,24 +179,27 @@ def _descend_through(nodes: pa.Table) -> Callable[..., Column]:
     )
     counts = [laid_out[name].chunk(0) for name in ("n", "positives")]
     ends = pa.StructArray.from_arrays([pa.array(paths), *counts], ["path", "n", "positives"])
-    return numpy_udf(
-        lambda features: ends.take(descend(routes, features)),
-        "struct<path:string,n:bigint,positives:bigint>",
-    )
-
-
-def _descend_by_joins(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    lookup = nodes.select(F.col("path").alias("_path"), F.struct("*").alias("_found"))
-    found, unknown = F.col("_found"), F.lit(None).cast("bigint")
-    side = F.when(F.get("features", found["feature"]) <= found["threshold"], "L").otherwise("R")
-    child = F.struct(F.concat(found["path"], side).alias("path"), unknown.alias("n"), unknown.alias("positives"))
-    leaf = F.struct(*(found[name].alias(name) for name in ("path", "n", "positives")))
-    under_way = F.isnull("_node.n")
-    rows = stage(rows)
-    arrived = rows.where(~under_way)
-    while not rows.where(under_way).isEmpty():
-        joined = rows.where(under_way).join(lookup, F.col("_node.path") == F.col("_path"))
-        moved = joined.withColumn("_node", F.when(found["feature"].isNull(), leaf).otherwise(child))
-        rows = stage(moved.drop("_path", "_found"))
-        arrived = arrived.unionByName(rows.where(~under_way))
-    return arrived
+    return lambda features: ends.take(descend(routes, features))
+
+
+def _descend_in_subtrees(rows: DataFrame, nodes: DataFrame, top: set[str]) -> DataFrame:
+    """Finish the rows that stand just below the ``top`` paths. A subtree with many rows is sent to several tasks."""
+
+    def roots_of(paths: np.ndarray) -> pa.Array:
+        prefixes = ((path[:end] for end in range(len(path) + 1)) for path in paths)
+        return pa.array([next(prefix for prefix in each if prefix not in top) for each in prefixes], pa.string())
+
+    def finish(waiting: pa.Table, subtree: pa.Table) -> pa.Table:
+        descend_there = _descend_through(subtree, subtree["_root"][0].as_py())
+        found = descend_there(to_numpy(waiting["features"])) if len(waiting) else waiting["_node"]
+        return waiting.drop_columns(["_node", "_root", "_slice"]).append_column("_node", found)
+
+    under_way, slices = F.isnull("_node.n"), F.ceil(F.count("*") / SLICE_ROWS).alias("_slices")
+    waiting = rows.where(under_way).withColumn("_root", F.col("_node.path"))
+    # There is at most one root more than there are top nodes.
+    sizes = F.broadcast(checkpoint(waiting.groupBy("_root").agg(slices)))
+    sliced = waiting.join(sizes, "_root").withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), "_slices"))
+    copies = nodes.withColumn("_root", numpy_udf(roots_of, "string")("path")).join(sizes, "_root")
+    copies = copies.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    both = sliced.drop("_slices").groupBy("_root", "_slice").cogroup(copies.groupBy("_root", "_slice"))
+    return rows.where(~under_way).unionByName(both.applyInArrow(finish, rows.schema))

@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from fitloom.operators.trees import exact_splits
+from fitloom.operators.trees import exact_splits, pruning
 from fitloom.operators.trees.gini import grow_gini_trees
 from fitloom.operators.trees.pruning import predict_with_tree
+from fitloom.plans.blocks import Blocks
 from tests import brute_force
 from tests.helpers import frame, table_of
 
@@ -39,6 +40,28 @@ def test_tree_and_pruning_path_do_not_depend_on_where_tasks_take_over(spark, mon
     assert frame(trees.pruning_path(), "step").to_numpy() == approx(np.array(steps, float), rel=1e-10)
 
 
+def test_twice_the_rows_need_about_twice_the_scanning(spark, monkeypatch):
+    monkeypatch.setattr(exact_splits, "SPANS_PER_PASS", 2)
+    sizes, scanned, total = {}, [], Blocks.total
+
+    def counting(blocks, *arguments):
+        if blocks not in sizes:
+            sizes[blocks] = total(blocks, lambda block: len(block["label"]))
+        scanned.append(sizes[blocks])
+        return total(blocks, *arguments)
+
+    def scans_per_level(levels: int) -> float:
+        """Runs of 64 rows with an evenly rising share of label 1 give a balanced tree."""
+        run, place = np.divmod(np.arange(64 << levels), 64)
+        scanned.clear()
+        trees = grow(spark, run[:, None] * 1.0, (place <= run * (64 >> levels)).astype(int), subtree_rows=64)
+        assert trees.nodes.count() == 2 ** (levels + 1) - 1
+        return sum(scanned) / len(run) / levels
+
+    monkeypatch.setattr(Blocks, "total", counting)
+    assert scans_per_level(4) <= scans_per_level(3) <= 4
+
+
 def test_a_split_without_gain_is_taken_and_pruned_with_the_splits_below_it(spark):
     x = np.tile([[0.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 1.0]], (5, 1))
     trees = grow(spark, x, (x[:, 0] != x[:, 1]).astype(int), subtree_rows=10)
@@ -52,7 +75,8 @@ def test_one_class_gives_only_a_root(spark):
 
 
 @pytest.mark.parametrize("broadcast_nodes", [6, 10_000])
-def test_prediction_also_when_the_tree_is_too_large_to_broadcast(spark, broadcast_nodes):
+def test_prediction_also_when_the_tree_is_too_large_to_broadcast(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(pruning, "SLICE_ROWS", 4)
     x, y = (part[:60] for part in awkward_rows(2))
     expected = brute_force.gini_tree(x, y)
     leaves = brute_force.pruned_leaves(expected, 0.01)

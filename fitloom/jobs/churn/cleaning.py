@@ -1,5 +1,7 @@
 """Loading, inspecting, encoding and splitting the customer export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from fitloom.operators.encode import Encoder
 from fitloom.operators.prepare import drop_missing, recode
 from fitloom.operators.profile import level_counts
 from fitloom.operators.sampling import random_parts, share_of
+from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
 TEST_FRACTION = 0.25
@@ -20,11 +23,17 @@ def churn_ingest(
 ) -> DataFrame:
     """Load the export, repair blank totals and spaces, and write a table that is ready for modelling.
 
-    With ``file_format`` csv the export is read from delimited files whose header must match the schema. Writes
-    ``customers``, ``quarantine`` and the number of blank totals as ``report``; returns every customer once.
+    With ``file_format`` csv the export is read from delimited files whose header must match the schema; with
+    multiline_csv their quoted values may hold line breaks. Writes ``customers``, ``quarantine`` and the number of
+    blank totals as ``report``; returns every customer once.
     """
-    export = {"parquet": customers.EXPORT.read_checked, "csv": customers.EXPORT.read_csv}[file_format](spark, data_dir)
-    repaired, is_accepted = customers.repaired(export), F.col("status") == customers.ACCEPTED
+    readers = {
+        "parquet": customers.EXPORT.read_checked,
+        "csv": customers.EXPORT.read_csv,
+        "multiline_csv": partial(customers.EXPORT.read_csv, multiline=True),
+    }
+    export = readers[file_format](spark, data_dir)
+    repaired, is_accepted = stage(customers.repaired(export)), F.col("status") == customers.ACCEPTED
     stored = OutputFolder(spark, output_dir).write_all(
         customers=repaired.where(is_accepted),
         quarantine=repaired.where(~is_accepted),

@@ -7,7 +7,7 @@ from fitloom.functions.columns import all_of
 from fitloom.jobs.heart import exams
 from fitloom.operators.encode import Encoder
 from fitloom.operators.ordering import with_rank
-from fitloom.operators.prepare import incomplete_rows, recode
+from fitloom.operators.prepare import drop_missing, incomplete_rows, recode
 from fitloom.operators.profile import missing_counts
 from fitloom.operators.regression.logistic import LogisticModel, fit_logistic_models
 from fitloom.plans.bounded import small_table
@@ -50,7 +50,8 @@ def heart_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes ``set_aside``, ``missing_counts``, ``contingency``, ``coefficients``, ``fit_quality`` and
     ``ranked_probabilities``. Fails with ``FitError`` if the full model has no unique finite fit.
     """
-    validated, complete = exams.validated_exams(spark, data_dir), exams.complete_exams(spark, data_dir)
+    validated = stage(exams.validated_exams(spark, data_dir))
+    complete = drop_missing(validated, exams.FIELDS)
     encoder, models = _fit(complete, "sex", "full")
     probability = models["full"].probability(encoder.against_baseline().columns()).alias("probability")
     scored = stage(_with_named_sex(complete).select("exam_id", "status", probability))

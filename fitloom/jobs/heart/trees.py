@@ -1,15 +1,17 @@
-"""Classification trees for heart disease, and their pruning."""
+"""Classification trees for heart disease: their pruning, their features, and scoring from saved copies."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import all_of
 from fitloom.jobs.heart import exams
 from fitloom.operators.encode import Encoder
 from fitloom.operators.metrics import confusion_counts
-from fitloom.operators.prepare import drop_missing, incomplete_rows
+from fitloom.operators.prepare import binarize, concat_rows, drop_missing, incomplete_rows
 from fitloom.operators.profile import missing_counts
 from fitloom.operators.sampling import random_folds, with_ordered_folds, with_test_flag
 from fitloom.operators.trees.exact_splits import ABSENT, HELD_OUT, TRAINING
+from fitloom.operators.trees.forest import DEFAULT_DEPTH, Forest, ForestTrainer, Predictors
 from fitloom.operators.trees.gini import grow_gini_trees
 from fitloom.operators.trees.pruning import GiniTrees, predict_with_tree
 from fitloom.plans.lineage import stage
@@ -41,6 +43,13 @@ def tree_pruned_predict(spark: SparkSession, data_dir: str, alpha: float = DEFAU
     return _predict(scorable, _grow(exams.complete_exams(spark, data_dir)).node_table(alpha=alpha), "exam_id")
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Rank the features by the Gini impurity that their splits remove, in the full tree and pruned at ``alpha``."""
+    trees = _grow(exams.complete_exams(spark, data_dir))
+    tables = {"full": trees.feature_importance(), "pruned": trees.feature_importance(alpha=alpha)}
+    return concat_rows(*(table.select(F.lit(name).alias("tree"), "*") for name, table in tables.items()))
+
+
 def tree_pruning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show training and test accuracy at every pruning penalty, with a random quarter of the exams held out."""
     split = with_test_flag(exams.complete_exams(spark, data_dir), "exam_id")
@@ -85,6 +94,50 @@ def heart_tree_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return predictions
 
 
+def heart_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str = "",
+    alpha: float = DEFAULT_ALPHA,
+    depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
+    """Save the pruned tree and a random forest, then classify each line of new exams from the saved copies.
+
+    Writes ``tree``, ``tree_levels``, ``forest`` and ``levels``. Given the output folder of such a run as
+    ``model_dir``, it trains nothing and reads only the lines. Writes ``quarantine``, ``scores``, ``tree_confusion``
+    and ``forest_confusion``.
+    """
+    folder = OutputFolder(spark, output_dir)
+    if not model_dir:
+        complete = stage(exams.complete_exams(spark, data_dir).select("exam_id", "label", *exams.PREDICTORS))
+        predictors = Predictors.fit(complete, "label", exams.MEASURES, exams.FACTORS)
+        with ForestTrainer(complete, "exam_id", "label", predictors) as trainer:
+            tables = trainer.grow(depth=depth).to_tables(spark)
+        folder.write_all(tree=_grow(complete).node_table(alpha=alpha), tree_levels=FEATURES.to_table(spark), **tables)
+
+    saved = OutputFolder(spark, model_dir or folder.path)
+    forest = Forest.from_tables(saved.read("forest"), saved.read("levels"))
+    encoder = Encoder.from_table(saved.read("tree_levels"))
+    lines = exams.split_lines(exams.LINES.read(spark, data_dir).select("line_id", "line").distinct())
+    is_usable = (F.size("pieces") == len(exams.FIELDS)) & all_of(map(F.isnotnull, exams.PREDICTORS))
+    status = F.when(is_usable, "scored").otherwise("rejected")
+    lines = stage(lines.withColumns({"status": status, "label": binarize("hd")}).drop("pieces", "values"))
+    usable, rejected = (lines.where(F.col("status") == name) for name in ("scored", "rejected"))
+    voted = usable.withColumns({"features": encoder.vector(), "vote": forest.vote()})
+    scored = predict_with_tree(voted, saved.read("tree"), encoder.names).select(
+        *("line_id", "status", "label", "leaf", "probability", "predicted", "vote"),
+        binarize("vote", 0.5).alias("forest_predicted"),
+    )
+    scores = folder.write("scores", scored.unionByName(rejected.select("line_id", "status"), allowMissingColumns=True))
+    folder.write_all(
+        quarantine=rejected.select("line_id", "line"),
+        tree_confusion=confusion_counts(scores, "label", "predicted"),
+        forest_confusion=confusion_counts(scores, "label", "forest_predicted"),
+    )
+    return scores
+
+
 def _grow(complete: DataFrame, is_test: Column | bool = False, folds: int = 0) -> GiniTrees:
     """Tree 0 holds out the test exams; tree f + 1 holds out ``fold`` f and never meets a test exam."""
     is_test = F.lit(is_test)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
 from fitloom.jobs.mice.table import MICE
-from fitloom.operators.grids import covering_axes, scoring_grid
+from fitloom.operators.grids import scoring_grid, spanning_axes
 from fitloom.operators.ordering import exact_quantiles, top_by_magnitude
 from fitloom.operators.regression.linear import (
     LinearModel,
@@ -83,11 +83,11 @@ def ols_largest_residuals(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return top_by_magnitude(ols_residuals(spark, data_dir), "residual", "mouse_id", k)
 
 
-def ols_fitted_surface(spark: SparkSession, data_dir: str, step: float = 0.1) -> DataFrame:
-    """Tabulate the predicted size over a grid that covers the observed weights and tails."""
+def ols_fitted_surface(spark: SparkSession, data_dir: str, points: int = 101) -> DataFrame:
+    """Tabulate the predicted size at ``points`` weights and tails, from the least observed to the greatest."""
     measured = MICE.read(spark, data_dir).where(is_finite("size", "weight", "tail"))
     model = fit_linear(measured, "size", MODELS["multiple"])
-    grid = scoring_grid(spark, covering_axes(measured, model.predictors, step, pad=step))
+    grid = scoring_grid(spark, spanning_axes(measured, model.predictors, points))
     return grid.withColumn("fitted", model.fitted())
 
 

@@ -1,15 +1,17 @@
-"""Ranking mice by weight, and how well weight tells the obese ones apart."""
+"""Ranking mice by weight, predicting it, and how well it tells the obese ones apart."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import is_finite
+from fitloom.functions.columns import finite_or_null, is_finite
 from fitloom.jobs.mice.table import MICE
 from fitloom.operators.ordering import first_and_last, with_scaled_rank
 from fitloom.operators.regression.logistic import fit_logistic
 from fitloom.operators.roc import RocAnalysis
-from fitloom.operators.trees.forest import MAX_BINS, ForestTrainer, Predictors
+from fitloom.operators.trees.forest import DEFAULT_DEPTH, MAX_BINS, ForestTrainer, Predictors
+from fitloom.operators.trees.regression_forest import fit_regression_forest
 from fitloom.plans.bounded import small_table
+from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import concurrently, spread
 from fitloom.sources.outputs import OutputFolder
 
@@ -29,7 +31,9 @@ def head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return first_and_last(_weighed(spark, data_dir).select("mouse_id", "weight"), ["weight", "mouse_id"], n)
 
 
-def obesity_roc_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def obesity_roc_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = DEFAULT_DEPTH
+) -> DataFrame:
     """Compare logistic regression and a forest's out-of-bag votes as classifiers of obesity from weight.
 
     Writes ``scores``, ``roc_curves``, the logistic ``operating_points`` that find 60 to 80 percent of the obese,
@@ -38,9 +42,9 @@ def obesity_roc_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = OutputFolder(spark, output_dir)
     mice = _weighed(spark, data_dir).where(F.col("obese").isin(0, 1)).select("mouse_id", "weight", "obese")
     logistic = fit_logistic(mice, "obese", ["weight"]).required()
-    predictors = Predictors.fit(mice, "mouse_id", "obese", ["weight"], max_bins=MAX_BINS)
+    predictors = Predictors.fit(mice, "obese", ["weight"], max_bins=MAX_BINS)
     with ForestTrainer(mice, "mouse_id", "obese", predictors) as trainer:
-        forest = trainer.grow(trees=500)
+        forest = trainer.grow(trees=500, depth=depth)
 
     voted = forest.with_out_of_bag_votes(spread(mice, "mouse_id"), "mouse_id")
     both = voted.select(*mice.columns, logistic.probability().alias("logistic"), F.col("vote").alias("forest"))
@@ -57,5 +61,24 @@ def obesity_roc_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     )["summary"]
 
 
+def forest_regression(
+    spark: SparkSession, data_dir: str, trees: int = 500, depth: int = 7, max_bins: int = 32
+) -> DataFrame:
+    """Predict weight from size, tail and obesity with a regression forest, also for mice that were not weighed.
+
+    Each mouse is predicted by the trees that did not see it, so ``mse`` and ``r2`` are held-out figures.
+    """
+    names = ["size", "tail", "obese"]
+    usable = MICE.read(spark, data_dir).where(is_finite("size", "tail") & F.col("obese").isin(0, 1))
+    mice = usable.select("mouse_id", finite_or_null("weight").alias("weight"), *names)
+    training = mice.where(F.isnotnull("weight"))
+    predictors = Predictors.fit(training, "weight", names, max_bins=max_bins)
+    forest = fit_regression_forest(training, "mouse_id", "weight", predictors, trees, depth=depth)
+    scored = stage(forest.with_predictions(spread(mice, "mouse_id"), "mouse_id", F.isnotnull("weight")).drop(*names))
+    mse = F.avg((F.col("predicted") - F.col("weight")) ** 2)
+    quality = scored.agg(mse.alias("mse"), (1 - F.try_divide(mse, F.var_pop("weight"))).alias("r2")).first()
+    return scored.withColumns({name: F.lit(value).cast("double") for name, value in quality.asDict().items()})
+
+
 def _weighed(spark: SparkSession, data_dir: str) -> DataFrame:
     return MICE.read(spark, data_dir).where(is_finite("weight"))

@@ -95,6 +95,10 @@ class Encoder:
     def is_known(self, factor: str) -> Column:
         return F.coalesce(F.col(factor).isin(*self.levels[factor]), F.lit(False))
 
+    def count_unseen(self) -> Column:
+        """The number of a row's non-null values that have no indicator."""
+        return sum(((F.isnotnull(name) & ~self.is_known(name)).cast("int") for name in self.levels), F.lit(0))
+
     def unseen_levels(self, df: DataFrame) -> DataFrame:
         """The values in ``df`` that have no indicator: ``column_name``, ``level`` and their number ``n``."""
         unseen = [F.when(~self.is_known(name), F.col(name).cast("string")).alias(name) for name in self.levels]

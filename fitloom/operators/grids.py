@@ -37,6 +37,13 @@ def covering_axes(df: DataFrame, columns: Sequence[str], step: float, pad: float
     return [Axis.by_step(name, low or 0, high or 0, step) for name, (low, high) in zip(columns, bounds, strict=True)]
 
 
+def spanning_axes(df: DataFrame, columns: Sequence[str], points: int) -> list[Axis]:
+    """An axis per column with ``points`` values from its least to its greatest, whatever the outliers."""
+    rows, *bounds = df.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    ends = zip(columns, bounds, strict=True)
+    return [Axis.by_count(name, low or 0, high or 0, points if rows else 0) for name, (low, high) in ends]
+
+
 def scoring_grid(spark: SparkSession, axes: Sequence[Axis]) -> DataFrame:
     """Every combination of the axes' values, each beside its ``<name>_index``, generated in parallel."""
     stride = math.prod(axis.points for axis in axes)

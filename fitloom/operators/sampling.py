@@ -89,12 +89,18 @@ def share_of(rows: int, fraction: float) -> int:
     return math.ceil(Fraction(str(fraction)) * rows)
 
 
+def held_out_flag(
+    df: DataFrame, row_id: str, fraction: float = 0.25, label: str | None = None, seed: Seed = DEFAULT_SEED
+) -> Column:
+    """True for ``fraction`` of the rows of ``df``, rounded up; with ``label``, of each class."""
+    return random_parts(df, row_id, lambda size: [share_of(size, fraction)], label, seed).part == 0
+
+
 def with_test_flag(
     df: DataFrame, row_id: str, fraction: float = 0.25, label: str | None = None, seed: Seed = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``is_test``, true for ``fraction`` of the rows, rounded up; with ``label``, of each class."""
-    parts = random_parts(df, row_id, lambda size: [share_of(size, fraction)], label, seed)
-    return df.withColumn("is_test", parts.part == 0)
+    """Add the ``held_out_flag`` as ``is_test``."""
+    return df.withColumn("is_test", held_out_flag(df, row_id, fraction, label, seed))
 
 
 def downsample(df: DataFrame, row_id: str, label: str, per_class: int, seed: Seed = DEFAULT_SEED) -> DataFrame:
@@ -112,6 +118,15 @@ def random_folds(df: DataFrame, row_id: str, k: int, label: str | None = None, s
     return random_parts(df, row_id, quotas, label, f"{seed}:folds").part
 
 
+def training_folds(df: DataFrame, row_id: str, percent: int, k: int, seed: Seed = DEFAULT_SEED) -> Column:
+    """A random fold from 0 to k - 1 for ``percent`` of the rows, rounded down, and k for the rest: the test set."""
+
+    def fold_ends(size: int) -> list[int]:
+        return [size * percent // 100 * fold // k for fold in range(1, k + 1)]
+
+    return random_parts(df, row_id, fold_ends, None, seed).part
+
+
 def with_ordered_folds(df: DataFrame, row_id: str, folds: dict[str, int], label: str | None = None) -> DataFrame:
     """Add a column per entry of ``folds`` that cuts each class, in id order, into that many runs of equal size."""
     ranges = OrderedRanges(df, [row_id], [label] if label else [])

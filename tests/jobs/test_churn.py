@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pyarrow.csv as csv
 import pyarrow.parquet as pq
+import pytest
 from pytest import approx
 
 from fitloom.jobs.churn import boosting, cleaning, customers, sql
+from fitloom.operators.roc import RocAnalysis
 from fitloom.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, is_close, run_sql
@@ -40,13 +42,54 @@ def test_first_tree_matches_exhaustive_search(spark, odd_dir):
     assert importance.total_gain.sum() == approx(sum(node.gain or 0 for node in nodes))
 
 
-def test_early_stopping_keeps_the_best_round(spark, data_dir, tmp_path):
-    log = frame(boosting.boost_early_stopping(spark, data_dir, tmp_path), "round")
+@pytest.fixture(scope="module")
+def stopped_early(spark, data_dir, tmp_path_factory):
+    folder = OutputFolder(spark, tmp_path_factory.mktemp("stopped"))
+    return frame(boosting.boost_early_stopping(spark, data_dir, folder.path), "round"), folder
+
+
+def test_early_stopping_keeps_the_best_round(stopped_early):
+    log, folder = stopped_early
     best = log.valid_aucpr.idxmax() + 1
     assert list(log["round"]) == list(range(1, min(best + 10, 100) + 1))
     assert list(log["round"][log.is_best]) == [best]
     assert 0.55 < log.valid_aucpr.max() < 0.85
-    assert OutputFolder(spark, tmp_path).read("model").select("tree").distinct().count() == best
+    assert folder.read("model").select("tree").distinct().count() == best
+
+
+def test_the_saved_model_scores_as_it_did_in_training(spark, data_dir, odd_dir, stopped_early, tmp_path):
+    scores, log = boosting.churn_scoring_job(spark, data_dir, tmp_path), stopped_early[0]
+    result = frame(scores, "customer_id")
+    scored = result[result.status == "scored"]
+    assert result.customer_id.is_unique and result[result.status == "rejected"].iloc[:, 3:].isna().all(axis=None)
+    assert dict(scored.part[scored.label.notna()].value_counts()) == {"train": log.n_train[0], "valid": log.n_valid[0]}
+    assert set(zip(scored.rounds, scored.valid_aucpr)) == {(log.valid_aucpr.idxmax() + 1, log.valid_aucpr.max())}
+    valid = RocAnalysis(scores.where("part = 'valid'"), "label", "probability")
+    assert valid.pr_auc().first().pr_auc == approx(log.valid_aucpr.max(), abs=1e-9) and valid.auc().first().auc > 0.78
+
+    later = frame(boosting.churn_scoring_job(spark, odd_dir, model_dir=tmp_path)).set_index("customer_id")
+    assert list(later.probability[scored.customer_id]) == list(scored.probability)
+    assert later.unseen.sum() >= scored.unseen.sum() + 2
+
+
+def test_grid_search_runs_the_rounds_out_and_refits_the_winner(spark, data_dir, tmp_path):
+    grid = frame(boosting.boost_grid_search(spark, data_dir, tmp_path), "learning_rate", "reg_lambda")
+    assert len(grid) == 9 and set(grid.n) == {run_sql(data_dir, sql.CHURN_ONE_HOT).num_rows}
+    assert list(grid.mean_auc) == approx(list(np.stack(grid.fold_aucs).mean(axis=1)))
+    assert grid.mean_auc.between(0.7, 0.92).all() and grid.mean_auc[grid.is_best].item() == grid.mean_auc.max() >= 0.8
+    assert OutputFolder(spark, tmp_path).read("model").select("tree").distinct().count() == 100
+
+
+def test_the_second_stage_varies_the_winner_of_the_first(spark, data_dir, tmp_path):
+    grid = frame(boosting.churn_staged_search_job(spark, data_dir, tmp_path, rounds=6, patience=2))
+    first, second = grid[grid.stage == 1], grid[grid.stage == 2]
+    assert (len(first), len(second)) == (243, 9) and {1, 6} & set(np.stack(grid.fold_rounds).ravel())
+    assert list(grid.groupby("stage").mean_auc.max()) == approx(list(grid[grid.is_best].sort_values("stage").mean_auc))
+    kept = ["max_depth", "gamma", "positive_weight"]
+    assert (second[kept] == first[first.is_best][kept].iloc[0]).all(axis=None) and second.mean_auc.max() > 0.78
+    again = first.merge(second, on=[*kept, "learning_rate", "reg_lambda"])
+    assert len(again) == 1 and again.fold_aucs_x[0] == approx(again.fold_aucs_y[0])
+    assert {"model", "levels", "set_aside"} < set(OutputFolder(spark, tmp_path).names())
 
 
 def test_boosting_job_finds_the_leavers_among_held_out_customers(spark, data_dir, tmp_path):
@@ -59,5 +102,6 @@ def test_boosting_job_finds_the_leavers_among_held_out_customers(spark, data_dir
     grid = frame(OutputFolder(spark, tmp_path).read("grid_scores"))
     assert len(grid) == 9 and grid.mean_auc.between(0.7, 0.92).all() and grid.mean_auc.max() >= 0.8
     best = grid.loc[grid.mean_auc.idxmax()]
-    assert best.is_best and best.n == len(result) - len(test)
+    in_folds = sum(size - math.ceil(size / 5) for size in result.label[~result.is_test].value_counts())
+    assert best.is_best and best.n == in_folds
     assert (set(result.learning_rate), set(result.reg_lambda)) == ({best.learning_rate}, {best.reg_lambda})

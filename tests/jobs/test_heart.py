@@ -50,6 +50,12 @@ def test_logistic_job_ranks_probabilities_and_accounts_for_every_exam(spark, odd
     quality = folder.read("fit_quality").where("model = 'full'").first()
     deviance = -2 * np.log(np.where(design.label, full_fit[2], 1 - full_fit[2])).sum()
     assert (quality.k, quality.deviance, quality.aic) == (21, approx(deviance), approx(deviance + 42))
+    null = -2 * np.log(np.where(design.label, design.label.mean(), 1 - design.label.mean())).sum()
+    assert (quality.pseudo_r2, quality.chi2) == approx((1 - deviance / null, null - deviance))
+    by_sex = design.groupby("sex_m").label.transform("mean")
+    chi2 = null + 2 * np.log(np.where(design.label, by_sex, 1 - by_sex)).sum()
+    tail = folder.read("fit_quality").where("model = 'sex'").first().p_value
+    assert tail == approx(math.erfc(math.sqrt(chi2 / 2)), rel=1e-6, abs=0)
 
 
 def test_logistic_job_fails_without_a_finite_fit(spark, tiny_dir, tmp_path):
@@ -82,6 +88,42 @@ def test_tree_nodes_match_exhaustive_search(spark, tiny_dir, cases):
     }
 
 
+def test_pruning_path_lists_every_step_of_weakest_link_pruning(spark, tiny_dir, cases):
+    tree = brute_force.gini_tree(*cases[1:])
+    expected = [
+        (step, alpha, len(leaves), sum(brute_force.risk(tree, leaf) for leaf in leaves))
+        for step, (alpha, leaves) in enumerate(brute_force.pruning_steps(tree))
+    ]
+    assert frame(trees.tree_pruning_path(spark, tiny_dir), "step").to_numpy() == approx(np.array(expected, float))
+
+
+def test_importance_sums_the_drops_of_each_features_splits(spark, tiny_dir, cases):
+    tree = brute_force.gini_tree(*cases[1:])
+    result = frame(trees.tree_feature_importance(spark, tiny_dir)).set_index(["tree", "feature"])
+    for name, leaves in (("full", tree), ("pruned", brute_force.pruned_leaves(tree, 0.014225))):
+        splits, drops = np.zeros((2, 22))
+        for path in {leaf[:end] for leaf in leaves for end in range(len(leaf))}:
+            own, left, right = (brute_force.risk(tree, path + side) for side in ("", "L", "R"))
+            splits[tree[path]["feature"]] += 1
+            drops[tree[path]["feature"]] += own - left - right
+        expected = np.c_[splits, drops, drops / drops.sum(), [1 + sum(drops > drop + 1e-12) for drop in drops]]
+        assert result.loc[name].loc[trees.FEATURES.names].to_numpy() == approx(expected)
+
+
+def test_saved_models_score_new_lines_without_the_exams(spark, tiny_dir, data_dir, cases, tmp_path):
+    trees.heart_scoring_job(spark, tiny_dir, tmp_path / "models")
+    (tmp_path / "heart_lines.parquet").symlink_to(f"{data_dir}/heart_lines.parquet")
+    result = frame(trees.heart_scoring_job(spark, tmp_path, model_dir=tmp_path / "models")).set_index("line_id")
+    lines = run_sql(data_dir, sql.HEART_FILE_INGEST).to_pandas().set_index("line_id")
+    assert sorted(result.index) == sorted(lines.index)
+    assert result[result.status == "rejected"].iloc[:, 1:].isna().all(axis=None)
+    rows, tree = lines.dropna(subset=exams.PREDICTORS), brute_force.gini_tree(*cases[1:])
+    x = np.array([rows[n] if n in rows else rows[n[:-2]] == int(n[-1]) for n in trees.FEATURES.names], float).T
+    leaves, labelled = brute_force.pruned_leaves(tree, 0.014225), result[result.label.notna()]
+    assert list(result.leaf[rows.index]) == [brute_force.reached_leaf(tree, leaves, row) for row in x]
+    assert (labelled.forest_predicted == labelled.label).mean() >= 0.77
+
+
 def test_pruned_predictions(spark, tiny_dir, cases):
     ids, x, y = cases
     tree = brute_force.gini_tree(x, y)
@@ -145,6 +187,24 @@ def test_neighbours_mostly_share_the_label(spark, data_dir):
     assert result.same_label.mean() >= 0.7
 
 
+def test_mtry_tuning_marks_the_smallest_of_the_best(spark, tiny_dir, cases):
+    tuning = frame(forests.forest_mtry_tuning(spark, tiny_dir, depth=3), "mtry")
+    assert list(tuning.mtry) == list(range(1, 11)) and set(tuning.n) == {len(cases[0])}
+    assert list(tuning.oob_error) == list(tuning.wrong / tuning.n) and tuning.oob_error.between(0.08, 0.35).all()
+    assert list(tuning.mtry[tuning.is_best]) == [tuning.mtry[tuning.wrong.idxmin()]]
+
+
+def test_imputation_names_its_gaps_and_the_map_holds_every_imputed_exam(spark, tiny_dir, tmp_path):
+    known = frame(exams.validated_exams(spark, tiny_dir).where("label is not null"), "exam_id")
+    imputed = frame(forests.forest_impute(spark, tiny_dir, tmp_path), "exam_id")
+    gaps = [",".join(np.array(exams.PREDICTORS)[row]) for row in known[exams.PREDICTORS].isna().to_numpy()]
+    assert list(imputed.imputed_fields) == gaps and any(gaps) and imputed.notna().all(axis=None)
+    assert OutputFolder(spark, tmp_path).read("imputation_errors").count() == 20
+    placed = frame(forests.forest_proximity_mds(spark, tiny_dir), "exam_id")
+    assert list(placed.status) == list(known.status) and placed.x_percent[0] >= placed.y_percent[0] > 0
+    assert (placed.x.mean(), placed.x @ placed.y) == approx((0, 0), abs=1e-9)
+
+
 def test_forest_job_imputes_tunes_and_maps(spark, data_dir, tmp_path):
     result = frame(forests.heart_forest_job(spark, data_dir, tmp_path), "exam_id")
     folder = OutputFolder(spark, tmp_path)

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -60,11 +62,28 @@ def test_too_few_mice_give_only_their_number(spark, tmp_path):
     assert dose.dose_network_job(spark, folder).isEmpty() and dose.dose_rate_search_job(spark, folder).isEmpty()
 
 
-def test_fitted_surface_covers_the_mice(spark, tiny_dir):
-    weights, _, _ = finite_columns(tiny_dir, "weight", "tail", "size")
-    surface = frame(size.ols_fitted_surface(spark, tiny_dir, step=1.0))
-    assert surface.weight.min() < weights.min() and surface.weight.max() >= weights.max()
-    assert len(surface) == surface.weight.nunique() * surface["tail"].nunique() and surface.fitted.notna().all()
+def test_fitted_surface_spans_the_mice_with_the_least_squares_plane(spark, tiny_dir):
+    weights, tails, sizes = finite_columns(tiny_dir, "weight", "tail", "size")
+    surface = frame(size.ols_fitted_surface(spark, tiny_dir, points=7), "weight", "tail")
+    points = np.array([*product(*(np.linspace(values.min(), values.max(), 7) for values in (weights, tails)))])
+    plane = np.linalg.lstsq(np.c_[np.ones(len(sizes)), weights, tails], sizes)[0]
+    assert surface[["weight", "tail", "fitted"]].to_numpy() == approx(np.c_[points, plane[0] + points @ plane[1:]])
+
+
+def test_a_colonys_line_goes_through_its_mice(spark, tmp_path):
+    mice = [{"colony_id": 7, "weight": x, "size": y} for x, y in ((1.0, 1.0), (2.0, 3.0), (3.0, 2.0))]
+    row = size.ols_by_colony(spark, write_mice(spark, tmp_path, mice)).first()
+    assert (row.n, row.intercept, row.slope, row.r2) == approx((3, 1, 0.5, 0.25))
+
+
+def test_forest_predicts_weight_from_trees_that_did_not_see_the_mouse(spark, data_dir):
+    result = frame(weight.forest_regression(spark, data_dir))
+    weighed = result[result.weight.notna()]
+    assert 175 < weighed.oob_trees.mean() < 193 and set(result.oob_trees[result.weight.isna()]) == {500}
+    assert result.predicted.between(weighed.weight.min(), weighed.weight.max()).all()
+    mse = ((weighed.predicted - weighed.weight) ** 2).mean()
+    assert (result.mse[0], result.r2[0]) == approx((mse, 1 - mse / weighed.weight.var(ddof=0)))
+    assert 0.6 < result.r2[0] < 0.85
 
 
 def test_obesity_areas(spark, odd_dir, tmp_path):
@@ -75,6 +94,10 @@ def test_obesity_areas(spark, odd_dir, tmp_path):
     assert row.logistic_auc == approx(brute_force.auc(scores.obese, scores.weight))
     assert row.forest_auc == approx(brute_force.auc(scores.obese, scores.forest))
     assert row.logistic_auc - 0.15 < row.forest_auc < row.logistic_auc + 0.02
+    for name in ("logistic", "forest"):
+        found = pd.crosstab(-scores[name], scores.obese, normalize="columns").cumsum()
+        heights = np.interp(np.linspace(0, 0.1, 100_001), np.r_[0, found[0]], np.r_[0, found[1]])
+        assert row[f"{name}_partial_auc"] == approx(heights.mean() / 10, abs=1e-6)
 
 
 def test_bias_descent_matches_a_pass_per_epoch(spark, odd_dir, loss_and_slope):

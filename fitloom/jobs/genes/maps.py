@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from fitloom.jobs.genes import counts
 from fitloom.jobs.genes.counts import SAMPLE_ID, STUDY
 from fitloom.operators.distances import euclidean, mean_absolute_difference, number_samples, pair_distances
-from fitloom.operators.mds import MAP_COLUMNS, classical_mds, landmark_mds
+from fitloom.operators.mds import LANDMARKS, MAP_COLUMNS, classical_mds, double_centred, landmark_mds, leading_axes
 from fitloom.operators.pca import with_group_scores
 from fitloom.operators.prepare import attach_columns, concat_rows, fill_missing, log2_transform
 from fitloom.operators.scaling import standardize_within
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 
+LEAST_EIGENVALUE = 1e-9
+
 
 def euclidean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Euclidean distance of every two samples of a study, over genes standardised within the study."""
@@ -37,21 +39,37 @@ def gene_mds_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
         logfc_distances=_logfc_pairs(numbered),
         principal_components=with_group_scores(standardized, "values", STUDY).select(*STUDY, *SAMPLE_ID, "pc1", "pc2"),
     )
+    metrics, by = ["euclidean", "logfc"], [*STUDY, "metric"]
+    pairs = concat_rows(*(stored[f"{name}_distances"].withColumn("metric", F.lit(name)) for name in metrics))
+    samples = numbered.select(*STUDY, F.explode(F.lit(metrics)).alias("metric"), *SAMPLE_ID, "index")
+    placed = attach_columns(samples, classical_mds(pairs, by), [*by, "index"])
+    # A study's only sample is in no pair; it lies at the origin.
+    return folder.write("maps", fill_missing(placed, dict.fromkeys(MAP_COLUMNS, 0.0)).drop("index"))
 
-    def study_maps(metric: str) -> DataFrame:
-        samples = numbered.select(*STUDY, F.lit(metric).alias("metric"), *SAMPLE_ID, "index")
-        placed = attach_columns(samples, classical_mds(stored[f"{metric}_distances"], STUDY), [*STUDY, "index"])
-        # A study's only sample is in no pair; it lies at the origin.
-        return fill_missing(placed, dict.fromkeys(MAP_COLUMNS, 0.0)).drop("index")
-
-    return folder.write("maps", concat_rows(study_maps("euclidean"), study_maps("logfc")))
 
+def mds_leading_axes(spark: SparkSession, data_dir: str, output_dir: str | None = None, axes: int = 3) -> DataFrame:
+    """Give each study's classical scaling by log fold change on several ``axes``, to show what a flat map leaves out.
 
-def mds_all_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the samples of all studies together by log fold change, without forming their distance matrix."""
+    Per sample and axis: the ``coordinate``, the ``eigenvalue``, its ``percent`` of all, and the sample's diagonal
+    entry ``centred``. Writes ``samples`` with their ``index``, and the lower triangle of each ``centred_matrix``.
+    """
+    folder, numbered = OutputFolder(spark, output_dir), _numbered(spark, data_dir)
+    pairs, samples = stage(_logfc_pairs(numbered)), numbered.select(*STUDY, *SAMPLE_ID, "index")
+    placed = attach_columns(samples, leading_axes(pairs, STUDY, axes), [*STUDY, "index"])
+    placed = folder.write("samples", fill_missing(placed, {"centred": 0.0}))
+    folder.write("centred_matrix", double_centred(pairs, placed, STUDY))
+    coordinate, eigenvalue = (F.try_element_at(name, "axis") for name in ("coordinates", "eigenvalues"))
+    values = {"coordinate": coordinate, "eigenvalue": eigenvalue, "percent": F.try_divide(100 * eigenvalue, "total")}
+    shown = [F.when(eigenvalue > LEAST_EIGENVALUE, value).otherwise(0.0).alias(name) for name, value in values.items()]
+    per_axis = placed.withColumn("axis", F.explode(F.sequence(F.lit(1), F.lit(axes))))
+    return per_axis.select(*STUDY, *SAMPLE_ID, "axis", *shown, "centred")
+
+
+def mds_all_samples(spark: SparkSession, data_dir: str, landmarks: int = LANDMARKS) -> DataFrame:
+    """Map the samples of all studies together by log fold change, from their distances to ``landmarks`` of them."""
     samples, _ = counts.read_samples(spark, data_dir)
     logs = stage(samples).select(*SAMPLE_ID, counts.genotype(), log2_transform("values").alias("logs"))
-    return landmark_mds(logs, SAMPLE_ID, "logs", mean_absolute_difference).drop("x_percent", "y_percent")
+    return landmark_mds(logs, SAMPLE_ID, "logs", mean_absolute_difference, landmarks).drop("x_percent", "y_percent")
 
 
 def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:

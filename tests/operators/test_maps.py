@@ -17,7 +17,8 @@ LOGS = np.log2(np.where(COUNTS > 0, COUNTS, np.nan))
 GROUP = (np.arange(130) >= 120).astype(int)
 
 
-def test_a_group_too_large_for_one_task_is_tiled_and_still_mapped_exactly(spark):
+@pytest.mark.parametrize("dense_samples", [5, 20])
+def test_groups_too_large_for_one_task_are_tiled_and_still_mapped_exactly(spark, dense_samples):
     numbered = number_samples(table_of(spark, g=GROUP, logs=LOGS), ["id"], ["g"])
     pairs = checkpoint(pair_distances(numbered, ["id"], "logs", mean_absolute_difference, ["g"], band_samples=17))
     found = frame(pairs.select("a.id", "b.id", "distance").toDF("a", "b", "d"))
@@ -25,7 +26,7 @@ def test_a_group_too_large_for_one_task_is_tiled_and_still_mapped_exactly(spark)
     assert len(found) == len(found.drop_duplicates(["a", "b"])) == 120 * 119 // 2 + 45 and (found.a > found.b).all()
     assert found.d.to_numpy() == approx(expected[found.a, found.b])
 
-    mapped = frame(classical_mds(pairs, ["g"], dense_samples=20), "g", "index").set_index(["g", "index"])
+    mapped = frame(classical_mds(pairs, ["g"], dense_samples), "g", "index").set_index(["g", "index"])
     for group in (0, 1):
         points, percents = brute_force.classical_scaling(expected[np.ix_(GROUP == group, GROUP == group)])
         assert mapped.loc[group].to_numpy() == approx(np.c_[points, [percents] * len(points)], abs=1e-9)

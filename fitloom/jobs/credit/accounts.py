@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import all_of, is_finite
+from fitloom.operators.encode import Encoder
 from fitloom.sources.tables import Table
 
 # Repayment status per month, then the monthly bills and payments.
@@ -21,10 +22,19 @@ ACCOUNTS = Table(
 )
 
 
-def is_usable() -> Column:
-    """True for accounts with every field known and an outcome of 0 or 1; false or null for the others."""
+def has_features() -> Column:
+    """True for accounts with every measure and code known; false or null for the others."""
     known_codes = [*map(F.isnotnull, CODE_COLUMNS), *(F.col(name) != code for name, code in MISSING_CODES.items())]
-    return all_of([is_finite(*MEASURES), *known_codes, F.col(OUTCOME).isin(0, 1)])
+    return all_of([is_finite(*MEASURES), *known_codes])
+
+
+def is_usable() -> Column:
+    """True for accounts that also have an outcome of 0 or 1."""
+    return has_features() & F.col(OUTCOME).isin(0, 1)
+
+
+def fit_encoder(rows: DataFrame) -> Encoder:
+    return Encoder.fit(rows, CODE_COLUMNS, MEASURES)
 
 
 def usable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

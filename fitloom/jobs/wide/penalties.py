@@ -1,11 +1,10 @@
-"""Penalised regressions of a response on 200 predictors, few of which matter."""
+"""Penalised regressions of a response on 200 or 5,000 predictors, few of which matter."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
-from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.functions.vectors import all_finite
 from fitloom.operators.metrics import squared_error
 from fitloom.operators.moments import pooled
@@ -17,14 +16,19 @@ from fitloom.operators.regression.penalized import (
     paths_table,
     regression_moments,
 )
-from fitloom.operators.sampling import random_folds, random_parts, with_dealt_folds
+from fitloom.operators.regression.screened import cross_validate_screened
+from fitloom.operators.sampling import random_folds, training_folds, with_dealt_folds
 from fitloom.operators.selection import grid_search
+from fitloom.plans.arrays import numpy_udf
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import Table
 
 SAMPLES = Table("wide_samples", "sample_id bigint, x array<double>, y double")
 PREDICTORS = 200
+# The first 100 predictors, each multiplied with the 48 after it in a circle, widen a sample to 5,000.
+MULTIPLIED, PARTNERS = 100, 48
+WIDE_PREDICTORS = PREDICTORS + MULTIPLIED * PARTNERS
 SUMMED_PREDICTORS = 15
 PENALTY = 0.1
 RIDGE_PENALTIES = [0.01, 0.1, 1.0]
@@ -34,6 +38,11 @@ SWEEP_ALPHAS = [tenths / 10 for tenths in range(11)]
 SWEEP_SCHEMA = (
     "fit_name string, alpha double, n_train bigint, n_test bigint, lambda_1se double, nonzero int, mse double"
 )
+SELECTION_SCHEMA = (
+    "fit_name string, alpha double, n_train bigint, n_test bigint, lambda_min double, lambda_1se double, "
+    "selected array<int>, mse double"
+)
+COEFFICIENTS_SCHEMA = "fit_name string, position int, coefficient double"
 
 
 def feature_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +102,8 @@ def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes ``set_aside``, its ``counts``, the ``cv_curves``, the ``coefficients`` and the ``test_errors``.
     """
-
-    def fold_ends(n: int) -> list[int]:
-        return [n * TRAIN_PERCENT // 100 * fold // FOLDS for fold in range(1, FOLDS + 1)]
-
     complete = _complete(spark, data_dir)
-    # The random order is cut into the training folds; what remains after the last is the test set.
-    parts = random_parts(complete, "sample_id", fold_ends, None, DEFAULT_SEED)
-    folds = regression_moments(complete, "x", "y", parts.part)
+    folds = regression_moments(complete, "x", "y", training_folds(complete, "sample_id", TRAIN_PERCENT, FOLDS))
     test = folds.pop(FOLDS)
     paths, train = cross_validate_paths(spark, folds, SWEEP_ALPHAS), pooled(folds.values())
     results, coefficients = [], []
@@ -116,11 +119,55 @@ def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str |
         set_aside=set_aside,
         counts=set_aside.agg(F.lit(train.n + test.n).cast("bigint").alias("kept"), F.count("*").alias("set_aside")),
         cv_curves=paths_table(spark, paths),
-        coefficients=small_table(spark, coefficients, "fit_name string, position int, coefficient double"),
+        coefficients=small_table(spark, coefficients, COEFFICIENTS_SCHEMA),
         test_errors=small_table(spark, results, SWEEP_SCHEMA),
     )["test_errors"]
 
 
+def wide_selection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the few predictors that matter among 5,000, by each mix of ridge and lasso, and test each on a third.
+
+    Samples are widened by products of their predictors, unless most have all 5,000 already. ``selected`` lists the
+    positions, from 1, that a mix uses at its one-standard-error penalty. Writes ``set_aside``, its ``counts``, the
+    ``cv_curves``, the ``coefficients`` and the ``test_errors``.
+    """
+    samples, width = SAMPLES.read(spark, data_dir), F.size("x")
+    (is_wide,) = samples.agg(F.count_if(width == WIDE_PREDICTORS) > F.count_if(width == PREDICTORS)).first()
+    is_complete = is_finite("y") & (width == (WIDE_PREDICTORS if is_wide else PREDICTORS)) & all_finite("x")
+    complete, predictors = samples.where(is_complete), F.col("x") if is_wide else _with_products()
+    folded = complete.withColumn("fold", training_folds(complete, "sample_id", TRAIN_PERCENT, FOLDS))
+    training, test = folded.where(F.col("fold") < FOLDS), folded.where(F.col("fold") == FOLDS)
+    paths = cross_validate_screened(training, "sample_id", predictors, "y", FOLDS, SWEEP_ALPHAS)
+
+    lines = np.array([path.model.coefficients for path in paths])
+    predict = numpy_udf(lambda rows: lines[:, 0] + rows @ lines[:, 1:].T, "array<double>")
+    predicted = test.select("y", F.posexplode(predict(predictors)).alias("place", "predicted"))
+    errors, n_train = sorted(squared_error(predicted, "y", "predicted", ["place"]).collect()), training.count()
+    results, coefficients = [], []
+    for path, error in zip(paths, errors, strict=True):
+        curve, name = path.validated, f"alpha{path.validated.alpha:g}"
+        chosen, selected = curve.penalties[[curve.best_step, curve.one_se_step]], np.flatnonzero(path.model.slopes) + 1
+        results.append((name, curve.alpha, n_train, error.n, *chosen, selected, error.mse))
+        coefficients += [(name, *pair) for pair in enumerate(path.model.coefficients.tolist())]
+
+    set_aside, kept = samples.where(~is_complete.eqNullSafe(True)), n_train + errors[0].n
+    return OutputFolder(spark, output_dir).write_all(
+        set_aside=set_aside,
+        counts=set_aside.agg(F.lit(kept).cast("bigint").alias("kept"), F.count("*").alias("set_aside")),
+        cv_curves=paths_table(spark, [path.validated for path in paths]),
+        coefficients=small_table(spark, coefficients, COEFFICIENTS_SCHEMA),
+        test_errors=small_table(spark, results, SELECTION_SCHEMA),
+    )["test_errors"]
+
+
+def _with_products() -> Column:
+    def product(at: Column) -> Column:
+        first, distance = at % MULTIPLIED, F.floor(at / MULTIPLIED).cast("int") + 1
+        return F.col("x")[first] * F.col("x")[(first + distance) % MULTIPLIED]
+
+    return F.concat("x", F.transform(F.sequence(F.lit(0), F.lit(MULTIPLIED * PARTNERS - 1)), product))
+
+
 def _has_all_predictors() -> Column:
     return (F.size("x") == PREDICTORS) & all_finite("x")
 

@@ -8,6 +8,7 @@ after that every alpha, fold and penalty is solved from the moments alone.
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -56,17 +57,22 @@ class ValidatedPath:
 
     alpha: float
     penalties: np.ndarray
-    mse: np.ndarray
+    error: np.ndarray
     standard_error: np.ndarray
 
+    @classmethod
+    def of_folds(cls, alpha: float, penalties: np.ndarray, errors: np.ndarray) -> Self:
+        """From the held-out errors by fold and penalty."""
+        return cls(alpha, penalties, errors.mean(axis=0), errors.std(axis=0, ddof=1) / np.sqrt(len(errors)))
+
     @property
     def best_step(self) -> int:
-        return int(np.argmin(self.mse))
+        return int(np.argmin(self.error))
 
     @property
     def one_se_step(self) -> int:
         """The largest penalty whose error is within one standard error of the least."""
-        return int(np.argmax(self.mse <= self.mse[self.best_step] + self.standard_error[self.best_step]))
+        return int(np.argmax(self.error <= self.error[self.best_step] + self.standard_error[self.best_step]))
 
 
 def regression_moments(
@@ -125,15 +131,14 @@ def cross_validate_paths(
 
     solved = spark.range(len(fits)).select("id", numpy_udf(held_out_errors, "array<double>")("id").alias("mse"))
     errors = to_numpy(solved.toArrow().sort_by("id")["mse"]).reshape(len(folds), len(alphas), PATH_STEPS)
-    spreads = errors.std(axis=0, ddof=1) / np.sqrt(len(folds))
-    return [ValidatedPath(*fields) for fields in zip(alphas, paths, errors.mean(axis=0), spreads, strict=True)]
+    return list(map(ValidatedPath.of_folds, alphas, paths, errors.swapaxes(0, 1)))
 
 
 def paths_table(spark: SparkSession, paths: Sequence[ValidatedPath]) -> DataFrame:
     rows = [
         (path.alpha, step, *point, step == path.best_step, step == path.one_se_step)
         for path in paths
-        for step, point in enumerate(zip(path.penalties, path.mse, path.standard_error, strict=True))
+        for step, point in enumerate(zip(path.penalties, path.error, path.standard_error, strict=True))
     ]
     return small_table(spark, rows, PATH_SCHEMA)
 
@@ -154,12 +159,12 @@ def _solve_path(moments: Moments, alpha: float, penalties: np.ndarray) -> tuple[
     else:
         weights = np.zeros((len(penalties), len(target)))
         for step, penalty in enumerate(penalties):
-            weights[step] = _solve(gram, target, penalty * alpha, penalty * (1 - alpha), weights[step - 1])
+            weights[step] = solve_quadratic(gram, target, penalty * alpha, penalty * (1 - alpha), weights[step - 1])
     slopes = weights * moments.inverse_deviation()[:-1] + 0.0
     return moments.mean[-1] - slopes @ moments.mean[:-1], slopes
 
 
-def _solve(gram: np.ndarray, target: np.ndarray, l1: float, l2: float, start: np.ndarray) -> np.ndarray:
+def solve_quadratic(gram: np.ndarray, target: np.ndarray, l1: float, l2: float, start: np.ndarray) -> np.ndarray:
     """The exact optimum by an active-set search over the signs of the weights.
 
     With the signs fixed the optimum solves a linear system. Move towards it, dropping a weight as it reaches

@@ -68,3 +68,12 @@ def test_sweep_prefers_the_lasso_for_a_sparse_signal(spark, odd_dir):
     ridge, lasso = result.loc["alpha0"], result.loc["alpha1"]
     assert len(result) == 11 and (lasso.n_train, lasso.n_test) == (len(y) * 66 // 100, len(y) - len(y) * 66 // 100)
     assert lasso.nonzero < ridge.nonzero and lasso.mse < min(1.02 * ridge.mse, y.var() / 5)
+
+
+def test_lasso_finds_the_true_predictors_among_their_products(spark, data_dir):
+    result, (_, y) = frame(penalties.wide_selection_job(spark, data_dir), "alpha"), complete_samples(data_dir)
+    assert len(result) == 11 and (result.lambda_1se >= result.lambda_min).all()
+    assert (result.n_train[0], result.n_train[0] + result.n_test[0]) == (len(y) * 66 // 100, len(y))
+    ridge, lasso = result.iloc[0], result.iloc[-1]
+    assert set(range(1, 16)) <= set(lasso.selected) and len(lasso.selected) < 300 and len(ridge.selected) == 4_999
+    assert lasso.mse < y.var() / 5

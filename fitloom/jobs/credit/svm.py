@@ -5,17 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import constant
 from fitloom.jobs.credit import accounts
 from fitloom.jobs.credit.cleaning import ACCOUNTS_PER_CLASS
 from fitloom.operators.encode import Encoder
 from fitloom.operators.grids import covering_axes, scoring_grid
-from fitloom.operators.metrics import confusion_counts
+from fitloom.operators.metrics import BINARY_CELLS, binary_scores, confusion_counts
 from fitloom.operators.pca import PrincipalComponents
-from fitloom.operators.sampling import downsample, random_folds, with_test_flag
-from fitloom.operators.selection import GridSearch
+from fitloom.operators.prepare import accepted_code, binarize
+from fitloom.operators.roc import RocAnalysis
+from fitloom.operators.sampling import downsample, held_out_flag, random_folds, with_test_flag
+from fitloom.operators.selection import GridSearch, best_candidate, expand_grid
 from fitloom.operators.svm.exact import ExactTrainer
-from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
+from fitloom.operators.svm.landmarks import LANDMARKS, fit_kernel_classifier, held_out_margins, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
+from fitloom.plans.bounded import small_table
 from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import concurrently, spread
 from fitloom.sources.outputs import OutputFolder
@@ -24,33 +28,90 @@ from fitloom.sources.outputs import OutputFolder
 GAMMAS = ["scale", "1", "0.1", "0.01", "0.001", "0.0001"]
 GRID = {"cost": [0.5, 1.0, 10.0, 100.0], "gamma": GAMMAS}
 PLANE_GRID = {"cost": [1.0, 10.0, 100.0, 1000.0], "gamma": GAMMAS}
+COST, GAMMA = 100.0, 0.001
+SCORERS = ("accuracy", "balanced_accuracy", "f1_binary", "f1_micro", "f1_macro", "f1_weighted", "roc_auc")
 FOLDS = 5
 PLANE = Encoder(["pc1", "pc2"], {})
 
 
-def svm_all_accounts(spark: SparkSession, data_dir: str, cost: float = 100.0, gamma: float = 0.001) -> DataFrame:
+def svm_all_accounts(
+    spark: SparkSession, data_dir: str, cost: float = COST, gamma: float = GAMMA, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Fit the classifier on three quarters of all usable accounts and apply it to every one."""
     split = with_test_flag(accounts.usable_accounts(spark, data_dir), "account_id")
-    training = split.where("not is_test")
-    return _predict(split, fit_kernel_classifier(training, "account_id", "label", _encoder(training), cost, gamma))
+    return _predict(split, _fit(split.where("not is_test"), cost, gamma, landmarks))
 
 
-def svm_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def svm_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Score costs and kernel widths by accuracy in five stratified folds of all usable accounts.
 
     Writes the best combination's ``model`` and its ``levels``, refitted on all of them.
     """
-    usable = accounts.usable_accounts(spark, data_dir)
-    search = kernel_grid_search(_with_folds(usable), "account_id", "label", _encoder(usable), GRID, FOLDS)
+    folded = _with_folds(accounts.usable_accounts(spark, data_dir))
+    search = kernel_grid_search(folded, "account_id", "label", accounts.fit_encoder(folded), GRID, FOLDS, landmarks)
     OutputFolder(spark, output_dir).write_all(**search.model.to_tables(spark))
     return _grid_scores(spark, search)
 
 
-def svm_decision_surface(spark: SparkSession, data_dir: str, cost: float = 1000.0, gamma: float = 0.001) -> DataFrame:
+def svm_scorer_choice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS
+) -> DataFrame:
+    """Show which cost and kernel width each scoring rule picks from the same fits, and how its pick does on the others.
+
+    Scores are means over the five folds and counts are their sums. Writes every combination's ``fold_scores``.
+    """
+    folded, candidates = _with_folds(accounts.usable_accounts(spark, data_dir)), expand_grid(GRID)
+    unseen = held_out_margins(folded, "account_id", "label", accounts.fit_encoder(folded), candidates, FOLDS, landmarks)
+    unseen, fit = stage(unseen.withColumn("predicted", binarize("margin"))), ["candidate", "fold"]
+    areas = RocAnalysis(unseen, "label", "margin", fit).auc().select(*fit, F.col("auc").alias("roc_auc"))
+    named = F.get(constant(candidates, "array<struct<cost: double, gamma: string>>"), F.col("candidate"))
+    scored = binary_scores(unseen, "label", "predicted", fit, with_cells=True).join(areas, fit)
+    stored = OutputFolder(spark, output_dir).write("fold_scores", scored.withColumns({key: named[key] for key in GRID}))
+    totals = [F.sum(name).alias(name) for name in ("n", *BINARY_CELLS)]
+    means = stored.groupBy("candidate", *GRID).agg(*totals, *(F.avg(name).alias(name) for name in SCORERS))
+    rows = sorted(means.collect())
+    picks = [(name, *rows[best_candidate([[row[name]] for row in rows])][1:]) for name in SCORERS]
+    return small_table(spark, picks, f"scorer string, {means.drop('candidate').schema.toDDL()}")
+
+
+def svm_decision_surface(
+    spark: SparkSession, data_dir: str, cost: float = 1000.0, gamma: float = GAMMA, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Map the decision regions of a classifier on the first two principal components of all usable accounts."""
     usable = accounts.usable_accounts(spark, data_dir)
-    _, plane = _on_two_components(usable, _encoder(usable))
-    return _surface(plane, fit_kernel_classifier(plane, "account_id", "label", PLANE, cost, gamma))
+    _, plane = _on_two_components(usable, accounts.fit_encoder(usable))
+    return _surface(plane, fit_kernel_classifier(plane, "account_id", "label", PLANE, cost, gamma, landmarks))
+
+
+def credit_scoring_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = "", landmarks: int = LANDMARKS
+) -> DataFrame:
+    """Save the classifier of all accounts, then score every account, also those without an outcome, from the copy.
+
+    Writes ``model`` and ``levels``. Given the output folder of such a run as ``model_dir``, it trains nothing and
+    all accounts count as new. Writes ``quarantine``, ``scores`` and ``test_confusion``.
+    """
+    folder, part = OutputFolder(spark, output_dir), F.lit("new")
+    if not model_dir:
+        usable = accounts.usable_accounts(spark, data_dir)
+        is_test = held_out_flag(usable, "account_id")
+        folder.write_all(**_fit(usable.where(~is_test), COST, GAMMA, landmarks).to_tables(spark))
+        part = F.when(F.isnull("label"), part).when(is_test, "test").otherwise("train")
+
+    saved = OutputFolder(spark, model_dir or folder.path)
+    model = KernelClassifier.from_tables(saved.read("model"), saved.read("levels"))
+    every = accounts.ACCOUNTS.read(spark, data_dir).withColumn("label", accepted_code(F.col(accounts.OUTCOME), [0, 1]))
+    rejected = every.where(~accounts.has_features().eqNullSafe(True))
+    findings = {"status": F.lit("scored"), "part": part, "unseen": model.encoder.count_unseen()}
+    scored = model.transform(spread(every.where(accounts.has_features()), "account_id").withColumns(findings))
+    refused = rejected.select("account_id", "label", F.lit("rejected").alias("status"))
+    reported = scored.select("account_id", "label", *findings, "margin", "predicted")
+    scores = folder.write("scores", reported.unionByName(refused, allowMissingColumns=True))
+    confusion = confusion_counts(scores.where("part = 'test'"), "label", "predicted")
+    folder.write_all(quarantine=rejected.drop("label"), test_confusion=confusion)
+    return scores
 
 
 def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +125,7 @@ def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     drawn = downsample(accounts.usable_accounts(spark, data_dir), "account_id", "label", ACCOUNTS_PER_CLASS)
     split = with_test_flag(stage(drawn.hint("rebalance")), "account_id", seed="test")
     training = _with_folds(split.where("not is_test"))
-    encoder = _encoder(training)
+    encoder = accounts.fit_encoder(training)
 
     trainer = ExactTrainer(training, "account_id", "label", encoder)
     components, plane = _on_two_components(training, encoder)
@@ -90,8 +151,9 @@ def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return predictions
 
 
-def _encoder(rows: DataFrame) -> Encoder:
-    return Encoder.fit(rows, accounts.CODE_COLUMNS, accounts.MEASURES)
+def _fit(training: DataFrame, cost: float, gamma: float, landmarks: int) -> KernelClassifier:
+    encoder = accounts.fit_encoder(training)
+    return fit_kernel_classifier(training, "account_id", "label", encoder, cost, gamma, landmarks)
 
 
 def _with_folds(rows: DataFrame) -> DataFrame:

@@ -30,8 +30,10 @@ def confusion_counts(
     return counts.withColumn("share", F.try_divide("n", "class_size")).drop("class_size")
 
 
-def binary_scores(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """Accuracy, error per class, balanced accuracy and the F1 variants of 0/1 predictions."""
+def binary_scores(
+    df: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), with_cells: bool = False
+) -> DataFrame:
+    """Accuracy, error per class, balanced accuracy and the F1 variants of 0/1 predictions; on request their counts."""
     counts = df.groupBy(*by).agg(
         *(_count_cell(actual, predicted, *cell).alias(name) for name, cell in BINARY_CELLS.items())
     )
@@ -43,6 +45,7 @@ def binary_scores(df: DataFrame, actual: str, predicted: str, by: Sequence[str]
     return counts.select(
         *by,
         n.alias("n"),
+        *(BINARY_CELLS if with_cells else ()),
         F.try_divide(tp + tn, n).alias("accuracy"),
         F.try_divide(fp, negatives).alias("error_0"),
         F.try_divide(fn, positives).alias("error_1"),

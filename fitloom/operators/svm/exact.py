@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
 from fitloom.operators.encode import Encoder
+from fitloom.operators.errors import FitError
 from fitloom.operators.moments import vector_moments
 from fitloom.operators.selection import NO_FOLD, GridSearch, best_candidate, expand_grid
 from fitloom.operators.svm.model import Gamma, KernelClassifier, gamma_value, squared_distances, standardize
@@ -109,4 +110,6 @@ def _solve_dual(kernel: np.ndarray, labels: np.ndarray, cost: float, start: np.n
         weights[up] += step
         weights[down] -= step
         residuals -= step * (kernel[up] - kernel[down])
+    else:
+        raise FitError(f"a kernel classifier did not converge in {MAX_UPDATES} updates")
     return weights, float(residuals[up] - gaps.max() / 2)

@@ -28,13 +28,14 @@ from fitloom.operators.svm.model import (
     squared_distances,
     standardize,
 )
-from fitloom.plans.arrays import Arrays
+from fitloom.plans.arrays import Arrays, numpy_udf
 from fitloom.plans.blocks import Blocks, in_stretches
+from fitloom.plans.parallel import spread
 
 LANDMARKS = 256
 # The loss is the hinge outside margins of 1 +- ROUNDING, and a parabola between them.
 ROUNDING = 0.25
-MAX_PASSES = 150
+MAX_PASSES = 2_000
 CONVERGED = 1e-5
 REMEMBERED_STEPS = 20
 
@@ -65,6 +66,31 @@ def kernel_grid_search(
     return GridSearch(candidates, scores, models[k :: k + 1][best_candidate(scores)])
 
 
+def held_out_margins(
+    df: DataFrame,
+    row_id: str,
+    label: str,
+    encoder: Encoder,
+    candidates: Sequence[Mapping[str, Any]],
+    k: int,
+    landmarks: int = LANDMARKS,
+) -> DataFrame:
+    """Per row and ``candidate`` from 0: the label, the ``fold``, and the ``margin`` by a fit on the other folds."""
+    models, _ = _fit_all(_as_rows(df, row_id, label, encoder), encoder, candidates, range(k), landmarks)
+    features, centres = partial(standardize, encoder.expand, models[0].mean, models[0].scale), models[0].centres
+    gammas = np.array([model.gamma for model in models])
+    weights, biases = np.array([model.weights for model in models]), np.array([model.bias for model in models])
+
+    def unseen(compact: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        squared, margins = squared_distances(features(compact), centres), np.tile(biases, (len(folds), 1))
+        for gamma in np.unique(gammas):
+            margins[:, gammas == gamma] += _kernel(gamma, squared) @ weights[gammas == gamma].T
+        return margins.reshape(len(folds), -1, k)[np.arange(len(folds)), :, folds]
+
+    per_candidate = F.posexplode(numpy_udf(unseen, "array<double>")(encoder.compact(), "fold"))
+    return spread(df, row_id).select(label, "fold", per_candidate.alias("candidate", "margin"))
+
+
 def _as_rows(df: DataFrame, row_id: str, label: str, encoder: Encoder) -> DataFrame:
     columns = [random_long(row_id, seed=DEFAULT_SEED), encoder.compact(), label, "fold"]
     return df.select(*columns).toDF("key", "values", "label", "fold")
@@ -100,6 +126,8 @@ def _fit_all(
             totals = blocks.total(partial(in_stretches, partial(_evaluate, distances, *orders), ROWS_AT_ONCE))
             for fit, *measured in zip(running, *totals, strict=True):
                 fit.advance(*measured)
+        else:
+            raise FitError(f"a kernel classifier did not converge in {MAX_PASSES} passes")
     models = [KernelClassifier.of(encoder, moments, centres, fit.gamma, fit.best[:-1], fit.best[-1]) for fit in fits]
     return models, [fit.accuracy for fit in fits]
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from fitloom.jobs.credit import accounts, cleaning, sql, svm
+from fitloom.jobs.credit import accounts, cleaning, logistic, sql, svm
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import SchemaError
 from tests import brute_force
@@ -42,16 +42,63 @@ def test_sketched_profile_is_close(spark, odd_dir):
             assert (values < value).mean() - 0.001 <= share <= (values <= value).mean() + 0.001
 
 
-def test_classifier_on_all_accounts(spark, data_dir, usable):
-    result = frame(svm.svm_all_accounts(spark, data_dir))
-    test = result[result.is_test]
-    assert (len(result), len(test)) == (len(usable), math.ceil(len(usable) / 4))
+@pytest.fixture(scope="module")
+def classified(spark, data_dir):
+    return frame(svm.svm_all_accounts(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def grid(spark, data_dir):
+    return frame(svm.svm_grid_search(spark, data_dir))
+
+
+def test_classifier_on_all_accounts(classified, usable):
+    test = classified[classified.is_test]
+    assert (len(classified), len(test)) == (len(usable), math.ceil(len(usable) / 4))
     assert brute_force.auc(test.label, test.margin) >= 0.66
     assert (test.label == test.predicted).groupby(test.label).mean().mean() >= 0.6
 
 
-def test_grid_search_beats_the_majority_class(spark, data_dir, usable):
-    grid = frame(svm.svm_grid_search(spark, data_dir))
+def test_the_saved_classifier_gives_the_margins_of_training(spark, data_dir, odd_dir, classified, tmp_path):
+    result = frame(svm.credit_scoring_job(spark, data_dir, tmp_path)).set_index("account_id")
+    known = result.loc[classified.account_id]
+    assert list(known.margin) == approx(list(classified.margin), abs=1e-6)
+    assert list(known.part) == list(np.where(classified.is_test, "test", "train"))
+    assert not known.unseen[known.part == "train"].any()
+    others = result.drop(known.index)
+    assert set(zip(others.status, others.part.fillna(""))) == {("scored", "new"), ("rejected", "")}
+    later = frame(svm.credit_scoring_job(spark, odd_dir, model_dir=tmp_path)).set_index("account_id")
+    assert later.margin[result.index].equals(result.margin) and len(later) > len(result)
+
+
+def test_each_scorer_picks_its_own_best_from_the_fits_of_the_grid(spark, data_dir, grid, usable, tmp_path):
+    picks = frame(svm.svm_scorer_choice(spark, data_dir, tmp_path)).set_index("scorer")
+    assert all(picks[name][name] >= picks[name].max() - 1e-12 for name in svm.SCORERS)
+    assert set(picks[["tp", "fp", "tn", "fn"]].sum(axis=1)) == set(picks.n) == {len(usable)}
+    best, by_accuracy = grid[grid.is_best].iloc[0], picks.loc["accuracy"]
+    assert (best.cost, best.gamma, approx(best.mean_accuracy)) == tuple(by_accuracy[["cost", "gamma", "accuracy"]])
+    assert picks.balanced_accuracy.max() >= 0.6 and 0.7 <= picks.roc_auc.max() <= 0.88
+    assert OutputFolder(spark, tmp_path).read("fold_scores").count() == 24 * 5
+
+
+def test_penalized_logistic_fit_meets_its_optimality_conditions(spark, data_dir, usable, tmp_path):
+    result = frame(logistic.credit_penalized_logistic_job(spark, data_dir, tmp_path)).set_index("account_id")
+    train, test, folder = result[~result.is_test], result[result.is_test], OutputFolder(spark, tmp_path)
+    assert len(train) == len(usable) * 66 // 100 and brute_force.auc(test.label, test.probability) >= 0.71
+    features = pd.get_dummies(usable.loc[train.index].drop(columns="defaulted"), columns=accounts.CODE_COLUMNS)
+    slopes = frame(folder.read("coefficients")).set_index("feature").coefficient[features.columns].to_numpy()
+    x, penalty = features.to_numpy(float), result.lambda_1se.iloc[0]
+    weights, scaled = slopes * x.std(axis=0), brute_force.z_scores(x, 0)
+    pull = scaled.T @ (train.label - train.probability) / len(x) - penalty * weights / 2
+    assert pull[weights != 0] == approx(penalty * np.sign(weights[weights != 0]) / 2, abs=1e-7)
+    assert np.abs(pull).max() <= penalty / 2 + 1e-7 and train.probability.mean() == approx(train.label.mean())
+    curve = frame(folder.read("cv_curve"), "step")
+    top, least = 2 * np.abs(scaled.T @ train.label).max() / len(x), curve.loc[curve.cv_deviance.idxmin()]
+    assert list(curve["lambda"]) == approx(list(np.geomspace(top, top / 10_000, 100)))
+    assert penalty == curve["lambda"][curve.cv_deviance <= least.cv_deviance + least.cv_se].max()
+
+
+def test_grid_search_beats_the_majority_class(grid, usable):
     assert len(grid) == 24 and set(grid.n) == {len(usable)}
     assert list(grid.index[grid.is_best]) == [grid.mean_accuracy.idxmax()]
     assert 1 - usable.defaulted.mean() + 0.015 <= grid.mean_accuracy.max() < 0.9

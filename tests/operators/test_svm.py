@@ -3,7 +3,8 @@ import pytest
 from pytest import approx
 
 from fitloom.operators.encode import Encoder
-from fitloom.operators.svm import exact
+from fitloom.operators.errors import FitError
+from fitloom.operators.svm import exact, landmarks
 from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
 from fitloom.plans.bounded import TooLargeError
@@ -63,3 +64,9 @@ def test_exact_fit_refuses_more_rows_than_a_task_can_hold(rings, monkeypatch):
     monkeypatch.setattr(exact, "MAX_ROWS", 100)
     with pytest.raises(TooLargeError):
         exact.ExactTrainer(rings, "id", "label", ENCODER)
+
+
+def test_a_fit_that_does_not_converge_raises(rings, monkeypatch):
+    monkeypatch.setattr(landmarks, "MAX_PASSES", 2)
+    with pytest.raises(FitError, match="converge"):
+        fit_kernel_classifier(rings, "id", "label", ENCODER, 5.0, "scale")

@@ -21,7 +21,6 @@ QUOTES = Table(
 WINDOW = 4
 INPUTS = [f"x{place}" for place in range(1, WINDOW + 1)]
 STAGE_TOTALS = (20, 30, 50)
-PLATEAU_EPOCHS = 10
 # Training starts from a unit that roughly echoes its latest input: little is kept, much is let in and out.
 ECHO_WEIGHTS = np.array([[0.0, 0.0, -1.0], [0.0, 0.0, 2.0], [0.0, 1.0, 0.0], [0.0, 0.0, 2.0]])
 
@@ -45,16 +44,17 @@ def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lstm_forecast_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 300
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 300, patience: int = 0
 ) -> DataFrame:
-    """Train the LSTM on all examples until its loss levels off, and put its predictions beside the prices.
+    """Train the LSTM on all examples, and put its predictions beside the prices.
 
+    All ``epochs`` are run, unless ``patience`` is set and that many together lower the loss by under 1%.
     Saves ``checkpoints`` while training and resumes from the last one; writes ``training_log`` and ``predictions``.
     """
     folder, examples = OutputFolder(spark, output_dir), stage(_examples(spark, data_dir))
     training = LstmTraining(folder, ECHO_WEIGHTS)
     with Blocks(examples.drop("company_id"), ["quote_id"]) as blocks:
-        weights = training.train(blocks, epochs, patience=PLATEAU_EPOCHS)
+        weights = training.train(blocks, epochs, patience=patience)
     predictions = examples.withColumn("predicted", lstm_output("inputs", weights)).drop("inputs")
     return folder.write_all(predictions=predictions, training_log=training.log())["predictions"]
 

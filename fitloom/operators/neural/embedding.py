@@ -22,10 +22,12 @@ from fitloom.operators.neural.descent import Adam
 from fitloom.operators.neural.tokens import shifted_pairs
 from fitloom.plans.arrays import Arrays, to_arrays
 from fitloom.plans.blocks import Blocks
+from fitloom.plans.joins import BROADCAST_BYTES
 
 # Up to this vocabulary size the table of pair counts has a fixed, small bound and is fetched once.
 SMALL_VOCABULARY = 512
 LOGITS_AT_ONCE = 2**22
+TOKEN_ROW_OVERHEAD = 64
 
 
 def count_pairs(df: DataFrame, ids: str) -> DataFrame:
@@ -72,8 +74,8 @@ class EmbeddingModel:
         """Add the ``probability`` of a row's ``next_id`` after its ``token_id``, and its negative log ``loss``."""
         tokens = self.token_table(pairs.sparkSession).select("token_id", "embed", "normaliser")
         loss = F.col("normaliser") - dot("embed", F.get(constant(self.output, "array<array<double>>"), "next_id"))
-        # One short row per token: no larger than the weights, which every task receives anyway.
-        joined = pairs.join(F.broadcast(tokens), "token_id")
+        fits = self.embed.nbytes + TOKEN_ROW_OVERHEAD * len(self.embed) <= BROADCAST_BYTES
+        joined = pairs.join(F.broadcast(tokens) if fits else tokens.hint("merge"), "token_id")
         return joined.select(*pairs.columns, F.exp(-loss).alias("probability"), loss.alias("loss"))
 
     def _descend(self, total: Callable, rate: float, epochs: int) -> Self:

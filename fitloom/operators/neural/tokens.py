@@ -12,7 +12,7 @@ from fitloom.functions.columns import ColumnOrName, as_column, constant
 from fitloom.functions.text import tokenize
 from fitloom.operators.prepare import recode
 from fitloom.plans.arrays import from_ragged
-from fitloom.plans.bounded import small_table
+from fitloom.plans.bounded import collect_at_most, small_table
 from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import spread
@@ -84,3 +84,11 @@ def look_up_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str)
     Keys that the table lacks get nulls. The table may be of any size; its most frequent tokens are broadcast.
     """
     return join_summary(rows, table, [key], frequency, how="left")
+
+
+def embed_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
+    """Like ``look_up_tokens``, but a key that the table lacks is replaced by the whole row of <UNK>."""
+    (unknown,) = collect_at_most(table.where(F.col("token_id") == UNKNOWN), 1, "rows for <UNK>")
+    is_known = F.isnotnull(frequency)
+    filled = {name: F.when(is_known, F.col(name)).otherwise(F.lit(unknown[name])) for name in table.columns}
+    return look_up_tokens(rows, table, key, frequency).withColumns(filled)

@@ -43,7 +43,9 @@ def test_batches_are_fresh_permutations(spark, tiny_dir):
 def test_greedy_replies_and_logits(spark, odd_dir):
     tensors, vocabulary = sequences.stored_model(spark, odd_dir, "decoder")
     phrases = encoded_phrases(odd_dir, vocabulary.tokens)
-    replies = {row.phrase_id: row.reply for row in transformer.greedy_generate(spark, odd_dir).collect()}
+    generated = transformer.greedy_generate(spark, odd_dir).collect()
+    assert all((r.n_tokens, r.finished) == (len(r.reply.split(" ")), r.reply.endswith("<EOS>")) for r in generated)
+    replies = {row.phrase_id: row.reply for row in generated}
     prompts = phrases.prompt[phrases.prompt.map(bool)]
     assert replies == {key: greedy_reply(tensors, vocabulary.tokens, prompt) for key, prompt in prompts.items()}
     for row in transformer.decoder_logits(spark, odd_dir).collect()[::20]:
@@ -63,6 +65,16 @@ def test_embeddings_predict_the_next_token(spark, data_dir):
     assert list(table.examples) == list(np.bincount(pairs.token_id, minlength=len(table)))
 
 
+def test_lookup_by_token_or_id_gives_the_saved_embeddings(spark, odd_dir, tmp_path):
+    result = frame(words.trained_embedding_lookup(spark, odd_dir, tmp_path), "phrase_id", "field", "position")
+    table = frame(OutputFolder(spark, tmp_path).read("embeddings"), "token_id")[["token_id", "token", "w1", "w2"]]
+    ids = encoded_phrases(odd_dir, list(table.token)).stack().sort_index().explode().dropna()
+    assert list(zip(result.phrase_id, result.field)) == list(ids.index)
+    assert result[table.columns].equals(table.loc[list(ids)].reset_index(drop=True))
+    by_id = words.trained_embedding_lookup(spark, odd_dir, model_dir=tmp_path, key="token_id")
+    assert frame(by_id, "phrase_id", "field", "position").equals(result)
+
+
 def test_trained_decoder_beats_token_frequencies_and_is_saved(spark, data_dir, tmp_path):
     result = frame(transformer.decoder_answer_job(spark, data_dir, tmp_path)).set_index("phrase_id")
     targets = run_sql(data_dir, sql.NEXT_TOKEN_PAIRS)["next_id"].to_pandas()

@@ -46,5 +46,5 @@ def test_trained_forecasts_beat_the_mean(spark, data_dir, tmp_path):
     result = frame(forecasts.lstm_forecast_job(spark, data_dir, tmp_path), "quote_id")
     assert ((result.predicted - result.label) ** 2).mean() < result.label.var() / 4
     log = frame(OutputFolder(spark, tmp_path).read("training_log"), "epoch")
-    assert list(log.epoch) == list(range(len(log))) and len(log) <= 300
+    assert list(log.epoch) == list(range(300))
     assert frame(forecasts.lstm_forecast_job(spark, data_dir, tmp_path), "quote_id").equals(result)

@@ -86,6 +86,7 @@ def drop_near_duplicates(
     untouched = join_in_place(docs, touched.select(F.col("id").alias(doc_id)), [doc_id], "left_anti")
     repeated = touched.where("id = component").select(F.col("id").alias(doc_id), F.col("version").alias(version))
     copies = join_in_place(docs.withColumn(version, _version(text)), repeated, [doc_id, version], "left_semi")
+    # The empty head restores the order of the columns, which joins change.
     return docs.limit(0).unionByName(untouched).unionByName(copies.drop(version).dropDuplicates([doc_id]))
 
 

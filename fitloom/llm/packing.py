@@ -1,6 +1,6 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al. 2006).
 
-Documents are dealt into lanes by a hash, and each task packs one lane online: it places a piece, emits it and
+Documents are dealt into lanes by a hash, and each lane is packed online: a task places a piece, emits it and
 remembers only how full each window is. The rule keeps the numbers of windows at all fill levels even, so that a
 later piece of any size is likely to find one that it fills exactly.
 """
@@ -8,18 +8,17 @@ later piece of any size is likely to find one that it fills exactly.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import DEFAULT_SEED, Seed, random_long
 from fitloom.llm.batches import cut, flat_bytes, offsets_of, running_total, stretch_udf, stretches, valid_text
 from fitloom.llm.tokenizing import TextEncoder
-from fitloom.plans.parallel import spread
+from fitloom.plans.parallel import shuffle_tasks, spread
 
 SEQUENCE_TOKENS = 2048
 LANE_DOCUMENTS = 20_000
@@ -81,11 +80,13 @@ def pack(
     encoder = encoder.for_workers(docs.sparkSession)
     encode = stretch_udf(lambda texts: cut(*encoder.encode_documents(texts, end_id, id_type)), "binary")
     texts = spread(docs.select(F.col(doc_id).alias("id"), valid_text(text).alias("text")))
-    encoded = texts.select("id", random_long("id", "text", seed=seed).alias("draw"), encode("text").alias("ids"))
-    dealt = encoded.repartitionById(lanes, F.pmod("draw", F.lit(lanes)).cast("int")).sortWithinPartitions("draw", "id")
+    drawn = texts.select("id", random_long("id", "text", seed=seed).alias("draw"), encode("text").alias("ids"))
+    tasks = min(lanes, shuffle_tasks(docs.sparkSession))
+    dealt = drawn.withColumn("lane", F.pmod("draw", F.lit(lanes)).cast("int")).repartitionById(tasks, "lane")
+    in_order = dealt.sortWithinPartitions("lane", "draw", "id")
     place = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     schema = f"doc_id {texts.schema['id'].dataType.simpleString()}, {place}, ids binary"
-    return dealt.mapInArrow(partial(_pack_lane, id_type, capacity, lanes), schema)
+    return in_order.mapInArrow(partial(_pack_lanes, id_type, capacity, lanes), schema)
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -97,18 +98,19 @@ def sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -
     return gathered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def _pack_lane(
+def _pack_lanes(
     id_type: np.dtype, capacity: int, lanes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    levels, lane = LevelArray(capacity), TaskContext.get().partitionId()
+    """The pieces of documents that come lane by lane. Only the current lane's windows are remembered."""
+    levels_of = lru_cache(maxsize=1)(lambda lane: LevelArray(capacity))
     for docs in (batch[rows] for batch in batches for rows in stretches(offsets_of(batch["ids"]))):
         data, offsets = flat_bytes(docs["ids"])
         sizes = np.diff(offsets) // id_type.itemsize
         counts = -(-sizes // capacity)
         owners = np.repeat(np.arange(len(sizes)), counts)
         starts = (np.arange(len(owners)) - running_total(counts)[owners]) * capacity
-        lengths = np.minimum(sizes[owners] - starts, capacity)
-        windows, fills = np.array([levels.place(length) for length in lengths.tolist()]).T
+        lengths, lane = np.minimum(sizes[owners] - starts, capacity), docs["lane"].to_numpy()[owners]
+        windows, fills = np.array([levels_of(at).place(size) for at, size in zip(lane.tolist(), lengths.tolist())]).T
         piece = {"doc_id": docs["id"].take(owners), "start": starts, "length": lengths, "doc_tokens": sizes[owners]}
         ids = cut(data.view(id_type).astype("<u4"), running_total(lengths))
         yield pa.record_batch(piece | {"sequence_id": windows * lanes + lane, "offset": fills, "ids": ids})

@@ -114,12 +114,14 @@ def credit_scoring_job(
     return scores
 
 
-def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_svm_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Balance the accounts by sampling, then tune, fit and test an exact kernel classifier of default.
 
     Writes ``set_aside``, ``counts``, ``grid_scores``, ``model``, ``levels``, ``untuned_confusion``,
-    ``tuned_confusion`` and ``predictions``; and for a second classifier on two principal components ``scree``,
-    ``plane_grid_scores`` and ``decision_surface``.
+    ``tuned_confusion`` and ``predictions``; and ``scree``, ``plane_grid_scores`` and ``decision_surface`` for a
+    second classifier, which is fitted on two principal components with kernels around ``landmarks`` accounts.
     """
     folder = OutputFolder(spark, output_dir)
     drawn = downsample(accounts.usable_accounts(spark, data_dir), "account_id", "label", ACCOUNTS_PER_CLASS)
@@ -132,7 +134,7 @@ def credit_svm_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     fits = [
         partial(trainer.fit, cost=1.0, gamma="scale"),
         partial(trainer.grid_search, GRID, FOLDS),
-        partial(kernel_grid_search, plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS),
+        partial(kernel_grid_search, plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS, landmarks),
     ]
     untuned, search, plane_search = concurrently(spark, lambda fit: fit(), fits)
 

@@ -22,6 +22,7 @@ from fitloom.plans.bounded import collect_at_most, require_at_most
 MAX_FOLDS = 1_000
 # Sixteen tasks' cross-products of this size stay within Spark's default limit on collected results.
 MAX_CROSS_PRODUCTS = 8_000_000
+TOO_WIDE = "cross-products; use fewer columns or folds, or the screened penalty paths"
 
 
 class Moments(NamedTuple):
@@ -102,6 +103,7 @@ def fold_moments(df: DataFrame, values: ColumnOrName, fold: ColumnOrName) -> dic
     folds = single_pass(rows, partial(_measure_folds, MAX_CROSS_PRODUCTS), _merge_folds)
     if folds is None:
         raise FitError("there are no usable rows")
+    require_at_most(sum(fields[2].size for fields in folds.values()), MAX_CROSS_PRODUCTS, TOO_WIDE)
     return {key: Moments(*folds[key]) for key in sorted(folds)}
 
 
@@ -112,7 +114,7 @@ def vector_moments(df: DataFrame, values: ColumnOrName) -> Moments:
 
 def _measure_folds(limit: int, block: Arrays) -> dict[int, tuple]:
     folds = np.unique(block["fold"]).tolist()
-    require_at_most(len(folds) * block["values"].shape[1] ** 2, limit, "cross-products; use fewer columns or folds")
+    require_at_most(len(folds) * block["values"].shape[1] ** 2, limit, TOO_WIDE)
     return {fold: measure(block["values"][block["fold"] == fold]) for fold in folds}
 
 

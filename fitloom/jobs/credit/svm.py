@@ -16,7 +16,6 @@ from fitloom.operators.prepare import accepted_code, binarize
 from fitloom.operators.roc import RocAnalysis
 from fitloom.operators.sampling import downsample, held_out_flag, random_folds, with_test_flag
 from fitloom.operators.selection import GridSearch, best_candidate, expand_grid
-from fitloom.operators.svm.exact import ExactTrainer
 from fitloom.operators.svm.landmarks import LANDMARKS, fit_kernel_classifier, held_out_margins, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
 from fitloom.plans.bounded import small_table
@@ -30,6 +29,7 @@ GRID = {"cost": [0.5, 1.0, 10.0, 100.0], "gamma": GAMMAS}
 PLANE_GRID = {"cost": [1.0, 10.0, 100.0, 1000.0], "gamma": GAMMAS}
 COST, GAMMA = 100.0, 0.001
 SCORERS = ("accuracy", "balanced_accuracy", "f1_binary", "f1_micro", "f1_macro", "f1_weighted", "roc_auc")
+SHARP_ROUNDING = 0.002
 FOLDS = 5
 PLANE = Encoder(["pc1", "pc2"], {})
 
@@ -115,13 +115,14 @@ def credit_scoring_job(
 
 
 def credit_svm_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounding: float = SHARP_ROUNDING
 ) -> DataFrame:
-    """Balance the accounts by sampling, then tune, fit and test an exact kernel classifier of default.
+    """Balance the accounts by sampling, then tune, fit and test a kernel classifier of default.
 
+    Every training account is a landmark, so kernels are exact, and the hinge is so within ``rounding`` of a margin.
     Writes ``set_aside``, ``counts``, ``grid_scores``, ``model``, ``levels``, ``untuned_confusion``,
     ``tuned_confusion`` and ``predictions``; and ``scree``, ``plane_grid_scores`` and ``decision_surface`` for a
-    second classifier, which is fitted on two principal components with kernels around ``landmarks`` accounts.
+    second classifier on two principal components.
     """
     folder = OutputFolder(spark, output_dir)
     drawn = downsample(accounts.usable_accounts(spark, data_dir), "account_id", "label", ACCOUNTS_PER_CLASS)
@@ -129,14 +130,13 @@ def credit_svm_job(
     training = _with_folds(split.where("not is_test"))
     encoder = accounts.fit_encoder(training)
 
-    trainer = ExactTrainer(training, "account_id", "label", encoder)
     components, plane = _on_two_components(training, encoder)
     fits = [
-        partial(trainer.fit, cost=1.0, gamma="scale"),
-        partial(trainer.grid_search, GRID, FOLDS),
-        partial(kernel_grid_search, plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS, landmarks),
+        partial(fit_kernel_classifier, training, "account_id", "label", encoder, 1.0, "scale"),
+        partial(kernel_grid_search, training, "account_id", "label", encoder, GRID, FOLDS),
+        partial(kernel_grid_search, plane, "account_id", "label", PLANE, PLANE_GRID, FOLDS),
     ]
-    untuned, search, plane_search = concurrently(spark, lambda fit: fit(), fits)
+    untuned, search, plane_search = concurrently(spark, lambda fit: fit(2 * ACCOUNTS_PER_CLASS, rounding), fits)
 
     chosen = {name: F.lit(value) for name, value in search.best.items()}
     predictions = folder.write("predictions", _predict(split, search.model).withColumns(chosen))

@@ -4,6 +4,8 @@ The decision function is a sum of kernels around a few hundred random landmark r
 2001), and every row takes part in fitting its weights. The corner of the hinge loss is rounded (Chapelle,
 2007) so that a quasi-Newton method converges in a few dozen passes. All costs, widths and folds of a grid
 share those passes, and with them the distances to the landmarks.
+
+With at least as many ``landmarks`` as rows the kernel is exact, and as ``rounding`` shrinks so is the hinge.
 """
 
 from collections import deque
@@ -30,11 +32,15 @@ from fitloom.operators.svm.model import (
 )
 from fitloom.plans.arrays import Arrays, numpy_udf
 from fitloom.plans.blocks import Blocks, in_stretches
+from fitloom.plans.bounded import require_at_most
 from fitloom.plans.parallel import spread
 
 LANDMARKS = 256
-# The loss is the hinge outside margins of 1 +- ROUNDING, and a parabola between them.
+MAX_LANDMARKS = 5_000
+# The loss is the hinge outside margins of 1 +- rounding, and a parabola between them. A search starts with this
+# rounding, and each time it converges goes on with a smaller one until it has reached the one asked for.
 ROUNDING = 0.25
+SHARPENING = 5
 MAX_PASSES = 2_000
 CONVERGED = 1e-5
 REMEMBERED_STEPS = 20
@@ -43,11 +49,18 @@ Search = Generator[np.ndarray, tuple[float, np.ndarray]]
 
 
 def fit_kernel_classifier(
-    df: DataFrame, row_id: str, label: str, encoder: Encoder, cost: float, gamma: Gamma, landmarks: int = LANDMARKS
+    df: DataFrame,
+    row_id: str,
+    label: str,
+    encoder: Encoder,
+    cost: float,
+    gamma: Gamma,
+    landmarks: int = LANDMARKS,
+    rounding: float = ROUNDING,
 ) -> KernelClassifier:
     """Fit a 0/1 label on the encoder's features, which must be finite."""
-    folded, candidate = df.withColumn("fold", F.lit(0)), {"cost": cost, "gamma": gamma}
-    return _fit_all(_as_rows(folded, row_id, label, encoder), encoder, [candidate], [NO_FOLD], landmarks)[0][0]
+    rows = _as_rows(df.withColumn("fold", F.lit(0)), row_id, label, encoder)
+    return _fit_all(rows, encoder, [{"cost": cost, "gamma": gamma}], [NO_FOLD], landmarks, rounding)[0][0]
 
 
 def kernel_grid_search(
@@ -58,10 +71,11 @@ def kernel_grid_search(
     grid: Mapping[str, Sequence[Any]],
     k: int,
     landmarks: int = LANDMARKS,
+    rounding: float = ROUNDING,
 ) -> GridSearch[KernelClassifier]:
     """Score a grid of ``cost`` and ``gamma`` by accuracy in each ``fold`` 0 to k - 1, and refit the best."""
     rows, candidates = _as_rows(df, row_id, label, encoder), expand_grid(grid)
-    models, accuracies = _fit_all(rows, encoder, candidates, [*range(k), NO_FOLD], landmarks)
+    models, accuracies = _fit_all(rows, encoder, candidates, [*range(k), NO_FOLD], landmarks, rounding)
     scores = [accuracies[first : first + k] for first in range(0, len(models), k + 1)]
     return GridSearch(candidates, scores, models[k :: k + 1][best_candidate(scores)])
 
@@ -97,9 +111,15 @@ def _as_rows(df: DataFrame, row_id: str, label: str, encoder: Encoder) -> DataFr
 
 
 def _fit_all(
-    rows: DataFrame, encoder: Encoder, candidates: Sequence[Mapping[str, Any]], held_out: Sequence[int], landmarks: int
+    rows: DataFrame,
+    encoder: Encoder,
+    candidates: Sequence[Mapping[str, Any]],
+    held_out: Sequence[int],
+    landmarks: int,
+    rounding: float = ROUNDING,
 ) -> tuple[list[KernelClassifier], list[float | None]]:
     """A model and its held-out accuracy for each candidate and each fold left out."""
+    require_at_most(landmarks, MAX_LANDMARKS, "landmarks")
     expand, first_rows = encoder.expand, partial(_lowest_keys, landmarks)
     with Blocks(rows, ["key"]) as blocks:
         totals = blocks.total(lambda block: measure(expand(block["values"])), merge)
@@ -113,52 +133,69 @@ def _fit_all(
             return squared_distances(features(block["values"]), centres)
 
         gammas = [gamma_value(candidate["gamma"], moments) for candidate in candidates]
-        bases = _kernel_bases(blocks, distances, centres, sorted(set(gammas)))
+        if len(centres) == moments.n:
+            bases = {gamma: _centred_basis(gamma, centres) for gamma in set(gammas)}
+        else:
+            bases = _kernel_bases(blocks, distances, centres, sorted(set(gammas)))
         fits = [
-            _Fit(gamma, candidate["cost"], fold, *bases[gamma], moments.n)
+            _Fit(gamma, candidate["cost"], fold, bases[gamma][1], moments.n, rounding)
             for gamma, candidate in zip(gammas, candidates, strict=True)
             for fold in held_out
         ]
         for _ in range(MAX_PASSES):
-            if not (running := [fit for fit in fits if fit.trial is not None]):
+            if not (running := [fit for fit in fits if fit.position is not None]):
                 break
-            orders = (np.array([getattr(fit, name) for fit in running]) for name in ("gamma", "held_out", "trial"))
-            totals = blocks.total(partial(in_stretches, partial(_evaluate, distances, *orders), ROWS_AT_ONCE))
-            for fit, *measured in zip(running, *totals, strict=True):
-                fit.advance(*measured)
+            _advance(blocks, distances, running, bases)
         else:
             raise FitError(f"a kernel classifier did not converge in {MAX_PASSES} passes")
-    models = [KernelClassifier.of(encoder, moments, centres, fit.gamma, fit.best[:-1], fit.best[-1]) for fit in fits]
+    lines = [(fit.gamma, bases[fit.gamma][0] @ fit.best) for fit in fits]
+    models = [KernelClassifier.of(encoder, moments, centres, gamma, line[:-1], line[-1]) for gamma, line in lines]
     return models, [fit.accuracy for fit in fits]
 
 
 class _Fit:
-    """One model's search. ``trial`` holds the landmark weights and bias to evaluate next; None once it is done.
+    """One model's search. ``position`` is the point on its kernel's axes to evaluate next; None once it is done.
 
-    It searches in coordinates that are scaled by the curvature to expect along each of the kernel's axes.
+    It searches in coordinates that are scaled by the curvature to expect along each of those axes.
     """
 
-    def __init__(self, gamma: float, cost: float, held_out: int, basis: np.ndarray, scatter: np.ndarray, rows: int):
-        self.gamma, self.held_out, self._cost, self._basis = gamma, held_out, cost, basis
+    def __init__(self, gamma: float, cost: float, held_out: int, scatter: np.ndarray, rows: int, rounding: float):
+        self.gamma, self.held_out, self._cost, self._last_rounding = gamma, held_out, cost, rounding
         self._penalised = np.r_[np.ones(len(scatter)), 0.0]
         self._scale = (self._penalised + cost * np.r_[scatter, rows] / (4 * ROUNDING)) ** -0.5
-        self._search = _quasi_newton(len(self._scale))
-        self._move_to(next(self._search))
-        self.best, self.accuracy, self._least = self.trial, None, np.inf
+        self.best, self.accuracy = np.zeros(len(self._scale)), None
+        self._search_with(ROUNDING)
 
     def advance(self, loss: float, gradient: np.ndarray, correct: int, unseen: int) -> None:
-        objective = self._penalised @ self._position**2 / 2 + self._cost * loss
+        objective = self._penalised @ self.position**2 / 2 + self._cost * loss
         if objective < self._least:
-            self.best, self.accuracy, self._least = self.trial, float(correct / unseen) if unseen else None, objective
-        slope = self._scale * (self._penalised * self._position + self._cost * (gradient @ self._basis))
+            self.best, self._least = self.position, objective
+            self.accuracy = float(correct / unseen) if unseen else None
+        slope = self._scale * (self._penalised * self.position + self._cost * gradient)
         try:
-            self._move_to(self._search.send((objective, slope)))
+            self.position = self._origin + self._search.send((objective, slope)) * self._scale
         except StopIteration:
-            self.trial = None
+            self.position = None
+            if self.rounding > self._last_rounding:
+                self._search_with(self.rounding / SHARPENING)
+
+    def _search_with(self, rounding: float) -> None:
+        self.rounding, self._origin, self._least = max(rounding, self._last_rounding), self.best, np.inf
+        self._search = _quasi_newton(len(self._scale))
+        self.position = self._origin + next(self._search)
 
-    def _move_to(self, point: np.ndarray) -> None:
-        self._position = point * self._scale
-        self.trial = self._basis @ self._position
+
+def _advance(blocks: Blocks, distances: Callable, fits: list[_Fit], bases: dict[float, tuple]) -> None:
+    """One pass. The fits of a width go to landmark weights and back in one matrix product each way."""
+    alike = {gamma: group for gamma in sorted(bases) if (group := [fit for fit in fits if fit.gamma == gamma])}
+    orders = []
+    for gamma, group in alike.items():
+        held_out, roundings, positions = map(np.array, zip(*((f.held_out, f.rounding, f.position) for f in group)))
+        orders.append((gamma, held_out[:, None], roundings[:, None], positions @ bases[gamma][0].T))
+    totals = blocks.total(partial(in_stretches, partial(_evaluate, distances, orders), ROWS_AT_ONCE))
+    for (gamma, group), (losses, gradients, *counts) in zip(alike.items(), totals, strict=True):
+        for fit, *measured in zip(group, losses, gradients @ bases[gamma][0], *counts, strict=True):
+            fit.advance(*measured)
 
 
 def _quasi_newton(size: int) -> Search:
@@ -215,6 +252,16 @@ def _kernel_bases(blocks: Blocks, distances: Callable, centres: np.ndarray, gamm
     return bases
 
 
+def _centred_basis(gamma: float, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Such a basis where every row is a landmark: the axes of the centred kernel, which take no pass to find."""
+    kernel = _kernel(gamma, squared_distances(centres, centres))
+    mean = kernel.mean(axis=0)
+    spectrum, vectors = np.linalg.eigh(kernel - mean - mean[:, None] + mean.mean())
+    real = spectrum > 1e-12 * len(centres)
+    axes = (vectors - vectors.mean(axis=0))[:, real] / np.sqrt(spectrum[real])
+    return np.block([[axes, np.zeros((len(centres), 1))], [-mean @ axes, 1.0]]), spectrum[real]
+
+
 def _kernel(gamma: float, squared: np.ndarray) -> np.ndarray:
     """Values far below rounding error are raised to a floor, because subnormal numbers are very slow."""
     return np.exp(np.maximum(-gamma * squared, -100))
@@ -226,19 +273,16 @@ def _lowest_keys(count: int, *parts: tuple) -> tuple:
     return keys[lowest], rows[lowest]
 
 
-def _evaluate(distances: Callable, gammas: np.ndarray, held_out: np.ndarray, trials: np.ndarray, block: Arrays) -> list:
-    """Per model: its loss and gradient on the rows it trains on, and its correct and all held-out rows."""
-    loss, gradient = np.zeros(len(trials)), np.zeros(trials.shape)
-    correct, unseen = np.zeros((2, len(trials)), int)
-    squared, signs = distances(block), 2.0 * block["label"] - 1
-    for gamma in np.unique(gammas):
-        models = np.flatnonzero(gammas == gamma)
-        kernel, left_out = _kernel(gamma, squared), held_out[models, None] == block["fold"]
-        margins = trials[models, :-1] @ kernel.T + trials[models, -1:]
-        shortfall = 1 + ROUNDING - signs * margins
-        pull = np.clip(shortfall / (2 * ROUNDING), 0, 1) * ~left_out
-        loss[models] = (pull * (shortfall - ROUNDING * pull)).sum(axis=1)
-        gradient[models] = -np.column_stack([(pull * signs) @ kernel, pull @ signs])
-        correct[models] = (((margins > 0) == block["label"]) & left_out).sum(axis=1)
-        unseen[models] = left_out.sum(axis=1)
-    return [loss, gradient, correct, unseen]
+def _evaluate(distances: Callable, orders: list[tuple], block: Arrays) -> list[list[np.ndarray]]:
+    """Per width and model: its loss and gradient on the rows it trains on, and its correct and all held-out rows."""
+    squared, signs, results = distances(block), 2.0 * block["label"] - 1, []
+    for gamma, held_out, rounding, trials in orders:
+        kernel, left_out = _kernel(gamma, squared), held_out == block["fold"]
+        margins = trials[:, :-1] @ kernel.T + trials[:, -1:]
+        shortfall = 1 + rounding - signs * margins
+        pull = np.clip(shortfall / (2 * rounding), 0, 1) * ~left_out
+        loss = (pull * (shortfall - rounding * pull)).sum(axis=1)
+        gradient = -np.column_stack([(pull * signs) @ kernel, pull @ signs])
+        correct = (((margins > 0) == block["label"]) & left_out).sum(axis=1)
+        results.append([loss, gradient, correct, left_out.sum(axis=1)])
+    return results

@@ -128,6 +128,21 @@ def elastic_net(x: np.ndarray, y: np.ndarray, alpha: float, penalty: float) -> n
     return np.r_[y.mean() - x.mean(axis=0) @ slopes, slopes]
 
 
+def soft_margin_dual(kernel: np.ndarray, labels: np.ndarray, cost: float) -> float:
+    """The greatest dual objective, by moving weight between the two rows that most violate optimality."""
+    weights, signs, high = np.zeros(len(labels)), 2.0 * labels - 1, cost * labels
+    low = high - cost
+    for _ in range(100_000):
+        residuals = signs - kernel @ weights
+        up = np.argmax(np.where(weights < high, residuals, -np.inf))
+        down = np.argmin(np.where(weights > low, residuals, np.inf))
+        if (gap := residuals[up] - residuals[down]) < 1e-4:
+            return signs @ weights - weights @ kernel @ weights / 2
+        step = min(high[up] - weights[up], weights[down] - low[down], gap / (2 - 2 * kernel[up, down]))
+        weights[[up, down]] += step, -step
+    raise AssertionError("the dual did not converge")
+
+
 def largest_positive(columns: np.ndarray) -> np.ndarray:
     first = np.argmax(np.abs(columns) >= np.abs(columns).max(axis=0) * (1 - 1e-9), axis=0)
     return columns * np.where(columns[first, np.arange(columns.shape[1])] < 0, -1, 1)

@@ -4,10 +4,11 @@ from pytest import approx
 
 from fitloom.operators.encode import Encoder
 from fitloom.operators.errors import FitError
-from fitloom.operators.svm import exact, landmarks
+from fitloom.operators.svm import landmarks
 from fitloom.operators.svm.landmarks import fit_kernel_classifier, kernel_grid_search
 from fitloom.operators.svm.model import KernelClassifier
 from fitloom.plans.bounded import TooLargeError
+from tests import brute_force
 from tests.helpers import frame, table_of
 
 LABELS = np.arange(240) % 2
@@ -24,10 +25,6 @@ def rings(spark):
     return table_of(spark, x=x, y=y, kind=["ring"] * 240, label=LABELS, fold=np.arange(240) // 80)
 
 
-def exact_grid_search(df, row_id, label, encoder, grid, k):
-    return exact.ExactTrainer(df, row_id, label, encoder).grid_search(grid, k)
-
-
 def objective(model: KernelClassifier, rings, cost: float) -> tuple[float, float]:
     """The soft-margin objective, and the part of it that is the penalty."""
     kernel = np.exp(-model.gamma * ((model.centres[:, None] - model.centres) ** 2).sum(axis=2))
@@ -36,18 +33,19 @@ def objective(model: KernelClassifier, rings, cost: float) -> tuple[float, float
     return penalty + cost * np.maximum(1 - agreement, 0).sum(), penalty
 
 
-def test_exact_fit_closes_the_duality_gap_and_landmarks_come_close(rings):
-    model = exact.ExactTrainer(rings, "id", "label", ENCODER).fit(5.0, "scale")
-    least, penalty = objective(model, rings, 5.0)
-    assert model.gamma == 0.5 and np.abs(model.weights).max() <= 5 and model.weights.sum() == approx(0, abs=1e-9)
-    assert np.abs(model.weights).sum() - penalty == approx(least, rel=1e-3)
+def test_a_sharp_fit_on_all_landmarks_closes_the_duality_gap_and_few_landmarks_come_close(rings):
+    model = fit_kernel_classifier(rings, "id", "label", ENCODER, 5.0, "scale", landmarks=240, rounding=0.002)
+    points = brute_force.z_scores(frame(rings, "id")[["x", "y"]].to_numpy(), 0)
+    least = brute_force.soft_margin_dual(np.exp(-brute_force.euclidean_matrix(points) ** 2 / 2), LABELS, 5.0)
+    assert model.gamma == 0.5 and model.weights.sum() == approx(0, abs=1e-6)
+    assert objective(model, rings, 5.0)[0] == approx(least, rel=1e-3)
     rounded, _ = objective(fit_kernel_classifier(rings, "id", "label", ENCODER, 5.0, "scale", landmarks=60), rings, 5.0)
     assert rounded == approx(least, rel=0.02)
 
 
-@pytest.mark.parametrize("search", [exact_grid_search, kernel_grid_search])
-def test_grid_search_finds_the_width_that_separates_the_rings(spark, rings, search):
-    result = search(rings, "id", "label", ENCODER, GRID, 3)
+@pytest.mark.parametrize("count", [60, 240])
+def test_grid_search_finds_the_width_that_separates_the_rings(spark, rings, count):
+    result = kernel_grid_search(rings, "id", "label", ENCODER, GRID, 3, landmarks=count)
     assert result.best["gamma"] == "scale"
     assert np.mean(result.fold_scores[1]) > 0.88 and np.mean(result.fold_scores[0]) < 0.7
     reloaded = KernelClassifier.from_tables(**result.model.to_tables(spark))
@@ -56,14 +54,13 @@ def test_grid_search_finds_the_width_that_separates_the_rings(spark, rings, sear
 
 def test_one_class_is_always_predicted(rings):
     outer = (rings.where("label = 1"), "id", "label", ENCODER)
-    for model in (exact.ExactTrainer(*outer).fit(1.0, 1.0), fit_kernel_classifier(*outer, 1.0, 1.0)):
+    for model in (fit_kernel_classifier(*outer, 1.0, 1.0, landmarks=count) for count in (60, 240)):
         assert set(frame(model.transform(rings)).predicted) == {1}
 
 
-def test_exact_fit_refuses_more_rows_than_a_task_can_hold(rings, monkeypatch):
-    monkeypatch.setattr(exact, "MAX_ROWS", 100)
+def test_more_landmarks_than_a_process_can_hold_are_refused(rings):
     with pytest.raises(TooLargeError):
-        exact.ExactTrainer(rings, "id", "label", ENCODER)
+        fit_kernel_classifier(rings, "id", "label", ENCODER, 1.0, 1.0, landmarks=100_000)
 
 
 def test_a_fit_that_does_not_converge_raises(rings, monkeypatch):

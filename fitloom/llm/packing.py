@@ -3,6 +3,9 @@
 Documents are dealt into lanes by a hash, and each lane is packed online: a task places a piece, emits it and
 remembers only how full each window is. The rule keeps the numbers of windows at all fill levels even, so that a
 later piece of any size is likely to find one that it fills exactly.
+
+A lane has to be put in a fixed order anyway, so that a retried task repeats itself. That order is random within a
+few coarse size classes, larger first, which leaves small pieces to fill the windows that are open at the end.
 """
 
 import math
@@ -22,6 +25,7 @@ from fitloom.plans.parallel import shuffle_tasks, spread
 
 SEQUENCE_TOKENS = 2048
 LANE_DOCUMENTS = 20_000
+SIZE_CLASSES = 8
 NO_WINDOW = 2**40
 
 
@@ -65,6 +69,7 @@ def pack(
     text: str = "text",
     capacity: int = SEQUENCE_TOKENS,
     lane_documents: int = LANE_DOCUMENTS,
+    size_classes: int = SIZE_CLASSES,
     seed: Seed = DEFAULT_SEED,
 ) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and place it in sequences of at most ``capacity`` ids.
@@ -83,7 +88,8 @@ def pack(
     drawn = texts.select("id", random_long("id", "text", seed=seed).alias("draw"), encode("text").alias("ids"))
     tasks = min(lanes, shuffle_tasks(docs.sparkSession))
     dealt = drawn.withColumn("lane", F.pmod("draw", F.lit(lanes)).cast("int")).repartitionById(tasks, "lane")
-    in_order = dealt.sortWithinPartitions("lane", "draw", "id")
+    size_class = F.floor(F.length("ids") / id_type.itemsize % capacity * size_classes / capacity)
+    in_order = dealt.sortWithinPartitions("lane", size_class.desc(), "draw", "id")
     place = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     schema = f"doc_id {texts.schema['id'].dataType.simpleString()}, {place}, ids binary"
     return in_order.mapInArrow(partial(_pack_lanes, id_type, capacity, lanes), schema)

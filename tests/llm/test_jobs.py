@@ -41,11 +41,14 @@ def test_toxicity_on_held_out_documents(spark, large_dir):
     assert unseen.predicted[unseen.toxic == 1].mean() > 0.88 and unseen.predicted[unseen.toxic == 0].mean() < 0.005
 
 
-def test_digests_follow_from_the_plain_computations(spark, tiny_dir, byte_encoder, word_encoder):
-    texts = table(tiny_dir, "documents").text
+def test_secret_digests_follow_from_scanning_everywhere(spark, data_dir):
+    texts = table(data_dir, "documents").text
     spans = [",".join(":".join(map(str, span)) for span in brute_force.secret_spans(text)) for text in texts]
-    assert any(spans) and list(frame(jobs.secret_spans(spark, tiny_dir), "doc_id").base_sha256) == [*map(sha256, spans)]
+    assert any(spans) and list(frame(jobs.secret_spans(spark, data_dir), "doc_id").base_sha256) == [*map(sha256, spans)]
+
 
+def test_token_digests_follow_from_encoding_whole_texts(spark, tiny_dir, byte_encoder, word_encoder):
+    texts = table(tiny_dir, "documents").text
     coded = frame(jobs.bpe_round_trip(spark, tiny_dir), "doc_id")
     assert list(coded.ids_sha256) == [sha256(",".join(map(str, byte_encoder.tokenizer.encode(t).ids))) for t in texts]
     assert list(coded.decoded_sha256) == [*map(sha256, texts)]

@@ -52,10 +52,14 @@ def test_logistic_job_ranks_probabilities_and_accounts_for_every_exam(spark, odd
     assert (quality.k, quality.deviance, quality.aic) == (21, approx(deviance), approx(deviance + 42))
     null = -2 * np.log(np.where(design.label, design.label.mean(), 1 - design.label.mean())).sum()
     assert (quality.pseudo_r2, quality.chi2) == approx((1 - deviance / null, null - deviance))
-    by_sex = design.groupby("sex_m").label.transform("mean")
-    chi2 = null + 2 * np.log(np.where(design.label, by_sex, 1 - by_sex)).sum()
-    tail = folder.read("fit_quality").where("model = 'sex'").first().p_value
-    assert tail == approx(math.erfc(math.sqrt(chi2 / 2)), rel=1e-6, abs=0)
+
+
+def test_likelihood_ratio_test_of_sex_equals_the_g_test_of_its_table(spark, tiny_dir):
+    rows = run_sql(tiny_dir, sql.HEART_DESIGN_MATRIX).to_pandas()
+    rates = rows.groupby("sex_m").label.transform("mean"), rows.label.mean()
+    fitted, null = (np.log(np.where(rows.label, rate, 1 - rate)).sum() for rate in rates)
+    tail = logistic.logistic_fit_quality(spark, tiny_dir).where("model = 'sex'").first().p_value
+    assert tail == approx(math.erfc(math.sqrt(fitted - null)), rel=1e-6, abs=0)
 
 
 def test_logistic_job_fails_without_a_finite_fit(spark, tiny_dir, tmp_path):

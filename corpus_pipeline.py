@@ -8,6 +8,7 @@ length are read whole, and an empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.batches import use_small_batches
 from fitloom.llm.minhash import drop_near_duplicates
 from fitloom.llm.packing import pack
 from fitloom.llm.secrets import SecretScanner
@@ -24,22 +25,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose probability of being toxic is one half or more. Equal texts fare alike."""
+    use_small_batches(spark)
     return spread(docs).where(toxicity_model(docs, sf_dir).probability("text") < 0.5)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the smallest id in each class of near-duplicates, and all rows without an id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder and recount ``n_chars``. All rows stay, and null text stays null."""
+    use_small_batches(spark)
     redacted = spread(docs).withColumn("text", SecretScanner().redacted("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a training sequence, with its ids and their checksum. Every input row is packed."""
+    use_small_batches(spark)
     pieces = pack(docs, TextEncoder.load(tokenizer_file(BYTE_TOKENIZER)), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
@@ -13,6 +13,16 @@ from fitloom.llm.text import or_empty
 
 STRETCH_SIZE = 2 * 2**20
 ROWS_AT_ONCE = 1_024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send about a stretch at a time to Python, unless it has a batch size of its own.
+
+    Spark's default suits short rows. Batches of whole documents take several hundred MB outside an executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, STRETCH_SIZE)
 
 
 def valid_text(text: ColumnOrName) -> Column:
@@ -62,6 +72,7 @@ def stretch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in stretches(offsets_of(columns[0])):
                 yield function(*(column[rows] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_batches, return_type)
 

@@ -7,6 +7,7 @@ An empty ``tokenizer_dir`` stands for the folder that the environment variable T
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.batches import use_small_batches
 from fitloom.llm.bpe import ChunkedBpe
 from fitloom.llm.fingerprints import SCALE, with_sketch
 from fitloom.llm.licenses import MIN_CONTAINMENT_PERCENT, scan_licenses
@@ -78,6 +79,7 @@ def archive_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, date: str = UNKNOWN_DATE
 ) -> DataFrame:
     """Store the pages as an indexed web archive, and read every one back by its URL."""
+    use_small_batches(spark)
     pages, archive = PAGES.read(spark, data_dir), WebArchive(spark, output_dir)
     archive.write(pages, date=date)
     return archive.fetch(pages).select(
@@ -124,4 +126,5 @@ def packed_pieces(
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return DOCUMENTS.read(spark, data_dir).select("doc_id", "text")

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from fitloom.llm.batches import cut, flat_bytes, lists, offsets_of
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 750_000
 MAX_CACHED_WORD_BYTES = 48
 WORDS_PER_CALL = 512
 SEPARATOR = chr(0xFFFF)

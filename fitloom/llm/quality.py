@@ -5,6 +5,7 @@ expressions: one scan counts the buckets, a second one scores, and no text is sh
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName, as_column, constant
 from fitloom.llm.joins import join_in_place
-from fitloom.llm.text import WORD, hashed, let, or_empty, sliding, with_fields, words
+from fitloom.llm.text import WORD, let, or_empty, sliding, with_fields, words
 from fitloom.plans.arrays import to_arrays
 from fitloom.plans.parallel import spread
 
@@ -21,9 +22,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOL = r"[#*$%&|<>]"
-WORD_OR_PUNCTUATION = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+LETTERS_OR_SIGN = r"\p{L}+|\S"
 
 BUCKETS = 2**14
+BIGRAM_FACTOR = 2_654_435_761
 SMOOTHING = 10.0
 MIN_LOG_RATIO = -0.15
 
@@ -51,10 +53,9 @@ def text_statistics(text: ColumnOrName) -> Column:
 
 
 def ngram_buckets(text: ColumnOrName, buckets: int) -> Column:
-    """The bucket of every unigram and bigram of lower-case words and runs of punctuation."""
-    tokens = hashed(words(F.lower(text), WORD_OR_PUNCTUATION))
-    ngrams = let(tokens, lambda unigrams: F.concat(unigrams, sliding(unigrams, 2)))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)))
+    """The bucket of every unigram and bigram of tokens: lower-case runs of letters, and single other signs."""
+    bigram = partial(_bigram_bucket, buckets)
+    return let(_unigram_buckets(text, buckets), lambda unigrams: F.concat(unigrams, sliding(unigrams, 2, bigram)))
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,13 @@ class QualityModel:
         The raw counts are scaled to the target's total and both get ``smoothing`` more per bucket, so a bucket
         with little evidence has a ratio near 1. Without trusted text all ratios are 1.
         """
-        ngram = F.explode(ngram_buckets("text", buckets)).alias("bucket")
         texts = spread(docs.select(F.col(text).alias("text"), as_column(is_trusted).alias("is_trusted")))
-        counts = texts.select("is_trusted", ngram).groupBy("bucket")
+        # The buckets are those of ``ngram_buckets``; a row per token keeps them in generated code.
+        split = texts.select("is_trusted", _tokens("text").alias("tokens"))
+        tokens = split.select("*", F.posexplode_outer("tokens").alias("at", "token")).where("token is not null")
+        own, before = (_bucket(buckets, token) for token in (F.col("token"), F.get("tokens", F.col("at") - 1)))
+        ngram = F.explode(F.array(own, F.when(F.col("at") > 0, _bigram_bucket(buckets, before, own)))).alias("bucket")
+        counts = tokens.select("is_trusted", ngram).where("bucket is not null").groupBy("bucket")
         found = to_arrays(counts.agg(F.count("*").alias("raw"), F.count_if("is_trusted").alias("target")).toArrow())
         expected = found["raw"] * (found["target"].sum() / max(found["raw"].sum(), 1))
         log_ratios = np.zeros(buckets)
@@ -95,13 +100,17 @@ class QualityModel:
 
     def log_ratio(self, text: ColumnOrName) -> Column:
         """The text's log-likelihood ratio per n-gram; 0 if it has none."""
-        weights = constant(self.log_ratios.round(6), "array<double>")
+        weights, buckets = constant(self.log_ratios.round(6), "array<double>"), len(self.log_ratios)
 
-        def mean(found: Column) -> Column:
-            total = F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-            return total / F.greatest(F.size(found), F.lit(1))
+        def mean(unigrams: Column) -> Column:
+            def ending_at(own: Column, at: Column) -> Column:
+                bigram = weights[_bigram_bucket(buckets, F.get(unigrams, at - 1), own)]
+                return weights[own] + F.coalesce(bigram, F.lit(0.0))
 
-        return let(ngram_buckets(text, len(self.log_ratios)), mean)
+            total = F.aggregate(F.transform(unigrams, ending_at), F.lit(0.0), lambda so_far, more: so_far + more)
+            return total / F.greatest(2 * F.size(unigrams) - 1, F.lit(1))
+
+        return let(_unigram_buckets(text, buckets), mean)
 
     def keeps(self, text: ColumnOrName, threshold: float = MIN_LOG_RATIO) -> Column:
         """True if the text passes the base rules and its log ratio reaches ``threshold``; never null.
@@ -120,6 +129,23 @@ class QualityModel:
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
 
 
+def _tokens(text: ColumnOrName) -> Column:
+    return words(F.lower(text), LETTERS_OR_SIGN)
+
+
+def _bucket(buckets: int, token: Column) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(buckets))
+
+
+def _bigram_bucket(buckets: int, first: Column, second: Column) -> Column:
+    """From the buckets of its two tokens, which costs less than hashing them again."""
+    return (first * BIGRAM_FACTOR + second) % buckets
+
+
+def _unigram_buckets(text: ColumnOrName, buckets: int) -> Column:
+    return F.transform(_tokens(text), lambda token: _bucket(buckets, token))
+
+
 def _duplicate_lines(text: ColumnOrName) -> Column:
     lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
@@ -127,8 +153,6 @@ def _duplicate_lines(text: ColumnOrName) -> Column:
 
 def _repeated_words(found: Column) -> Column:
     """Sorting brings equal windows together; each of them then adds the words that the one before left uncovered."""
-    windows = sliding(hashed(found), REPEAT_WINDOW)
-    numbered = F.transform(windows, lambda digest, at: F.struct(digest.alias("digest"), at.alias("at")))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -141,4 +165,9 @@ def _repeated_words(found: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0).cast("bigint"), lambda total, more: total + more)
 
-    return let(let(F.sort_array(numbered), repeated_starts), covered)
+    def count(windows: Column) -> Column:
+        numbered = F.transform(windows, lambda digest, at: F.struct(digest.alias("digest"), at.alias("at")))
+        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+
+    return let(sliding(found, REPEAT_WINDOW), count)

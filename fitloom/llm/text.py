@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the space and the ASCII characters from tab to carriage return.
+WORD = r"\S+"
 SHINGLE_WORDS = 5
 
 

@@ -46,12 +46,14 @@ SETTLED_SHARE = 1e-3
 class ToxicityParams:
     """``max_rows`` bounds the random sample of labelled documents that training sees.
 
-    A feature needs a likelihood-ratio statistic of ``min_evidence`` in favour of toxic texts, and the strongest
-    ``max_features`` are used. ``pairing`` weighs a sentence's mean squared change of logit against a log loss.
+    A feature must be ``min_lift`` times as frequent in toxic texts as in others, with a likelihood-ratio statistic
+    of ``min_evidence``; the strongest ``max_features`` are used. ``pairing`` weighs a sentence's mean squared change
+    of logit against a log loss.
     """
 
     max_rows: int = 30_000
     max_features: int = 2_048
+    min_lift: float = 5.0
     min_evidence: float = 28.0
     pairing: float = 5.0
     l1: float = 0.02
@@ -163,7 +165,8 @@ def _select_features(sample: DataFrame, params: ToxicityParams) -> list[str]:
         (n - total - n_toxic + toxic, (n - total) * (1 - share)),
     )
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in observed_and_expected)
-    telling = counts.where((toxic > total * share) & (evidence >= params.min_evidence))
+    is_lifted = toxic / share >= params.min_lift * (total - toxic) / (1 - share)
+    telling = counts.where(is_lifted & (evidence >= params.min_evidence))
     return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(params.max_features).collect()]
 
 

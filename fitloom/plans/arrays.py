@@ -1,6 +1,7 @@
 """NumPy inside Spark tasks: Arrow columns to arrays and back."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,16 @@ def from_ragged(values: np.ndarray | Mapping[str, np.ndarray], lengths: np.ndarr
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), to_arrow(values))
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the integer column ``key``, by which the batches are sorted, with the batches of its rows."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        firsts = np.unique(to_numpy(batch[key]), return_index=True)[1].tolist()
+        return (batch[first:last] for first, last in pairwise([*firsts, len(batch)]))
+
+    return groupby((piece for batch in batches for piece in pieces(batch)), lambda piece: piece[key][0].as_py())
+
+
 def numpy_udf(function: Callable, return_type: str) -> Callable[..., Column]:
     """A column function that hands ``function`` one array per argument, a batch of rows at a time."""
 

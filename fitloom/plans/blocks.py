@@ -127,10 +127,21 @@ def single_pass(df: DataFrame, measure: Callable[[Arrays], Any], merge: Callable
     return _tree_total(_per_block(df, lambda table: measure(to_arrays(table))), lambda part: part, merge)
 
 
+def streamed_pass(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]], merge: Callable[[Any, Any], Any] = add
+) -> Any:
+    """Like ``single_pass``, for ``work`` that carries state through a task's batches. What it yields is merged."""
+    return _tree_total(_per_task(df, work), lambda part: part, merge)
+
+
 def _per_block(df: DataFrame, function: Callable[[pa.Table], Any]) -> RDD:
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gather(batches):
-            yield pa.record_batch({"block": [pickle.dumps(function(table), pickle.HIGHEST_PROTOCOL)]})
+    return _per_task(df, lambda batches: map(function, _gather(batches)))
+
+
+def _per_task(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in work(batches):
+            yield pa.record_batch({"block": [pickle.dumps(part, pickle.HIGHEST_PROTOCOL)]})
 
     return df.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
 

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from fitloom.llm.batches import use_small_batches
 from fitloom.llm.bpe import ChunkedBpe
 from fitloom.llm.fingerprints import SCALE, with_sketch
+from fitloom.llm.importance import ImportanceParams, importance_ranks
 from fitloom.llm.licenses import MIN_CONTAINMENT_PERCENT, scan_licenses
 from fitloom.llm.minhash import near_duplicates
 from fitloom.llm.packing import SEQUENCE_TOKENS, pack
 from fitloom.llm.quality import MIN_LOG_RATIO
 from fitloom.llm.secrets import SecretScanner
 from fitloom.llm.tables import (
+    BENCHMARK,
     BYTE_TOKENIZER,
+    CONVERSATIONS,
     DOCUMENTS,
     END_ID,
     PAGES,
+    URL_LABELS,
+    URL_RULES,
     WORD_TOKENIZER,
     is_held_out,
     quality_model,
@@ -28,6 +33,8 @@ from fitloom.llm.tables import (
 from fitloom.llm.token_files import TokenFiles
 from fitloom.llm.tokenizing import TextEncoder, tokenizer_file
 from fitloom.llm.toxicity import ToxicityParams
+from fitloom.llm.trie import PrefixTrie, conversation_steps
+from fitloom.llm.urls import RuleSet, UrlFilter
 from fitloom.llm.warc import UNKNOWN_DATE, WebArchive
 from fitloom.plans.parallel import spread
 
@@ -125,6 +132,27 @@ def packed_pieces(
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
+def importance_sample(spark: SparkSession, data_dir: str, percent: int = ImportanceParams.percent) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and rank the ``percent`` that are drawn."""
+    docs, target = _texts(spark, data_dir), BENCHMARK.read(spark, data_dir)
+    return importance_ranks(docs, target, params=ImportanceParams(percent=percent)).drop("n_words")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, lists_dir: str = "") -> DataFrame:
+    """Allow or block every page by its URL.
+
+    The tables ``url_rules`` and ``url_labels`` are read from ``lists_dir``, or else from beside the pages.
+    """
+    rules, labelled = (table.read(spark, lists_dir or data_dir) for table in (URL_RULES, URL_LABELS))
+    pages = PAGES.read(spark, data_dir).select("page_id", "url")
+    return UrlFilter.fit(labelled, RuleSet.from_table(rules)).judge(pages).drop("url")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with how many share it and what sharing saves below it."""
+    return PrefixTrie(conversation_steps(CONVERSATIONS.read(spark, data_dir))).report()
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_small_batches(spark)
     return DOCUMENTS.read(spark, data_dir).select("doc_id", "text")

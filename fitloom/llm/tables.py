@@ -10,6 +10,10 @@ from fitloom.sources.tables import Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 PAGES = Table("pages", "page_id bigint, url string, html string")
+BENCHMARK = Table("benchmark", "text string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+URL_LABELS = Table("url_labels", "url string, blocked int")
+URL_RULES = Table("url_rules", "verdict string, host string, path string")
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"

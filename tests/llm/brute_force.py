@@ -1,7 +1,10 @@
 """Plain, slow statements of what the corpus operators compute."""
 
+import hashlib
+import math
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 SECRET_PATTERNS = (
@@ -87,3 +90,70 @@ def notice_matches(text: str | None, templates, percent: int, block_words: int)
         for label, notice in notices
         if 100 * len(block & notice) >= percent * len(notice)
     }
+
+
+def gram_buckets(text: str | None, buckets: int, longest: int) -> list[int]:
+    found = license_words(text)
+    runs = (found[at : at + size] for size in range(1, longest + 1) for at in range(len(found) - size + 1))
+    return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def importance_ranks(rows, targets, buckets=10_000, longest=2, min_words=20, percent=25) -> list[tuple]:
+    """Per row: id, n_features, weight, score, rank and n_words."""
+    features = [gram_buckets(text, buckets, longest) for _, text in rows]
+    raw = Counter(bucket for found in features for bucket in found)
+    wanted = Counter(bucket for text in targets for bucket in gram_buckets(text, buckets, longest))
+    n_raw, n_wanted = raw.total() + buckets, wanted.total() + buckets
+    gains = {at: math.floor(1000 * math.log((wanted[at] + 1) * n_raw / ((raw[at] + 1) * n_wanted))) for at in raw}
+    results = []
+    for (doc_id, text), found in zip(rows, features):
+        weight = sum(gains[bucket] for bucket in found) // max(len(found), 1)
+        share = (int(hashlib.sha256(f"7:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+        score = None if doc_id is None else weight + math.floor(-1000 * math.log(-math.log(share)))
+        results.append([doc_id, len(found), weight, score, None, len(license_words(text))])
+    candidates = [row for row in results if row[0] is not None and row[5] >= min_words]
+    candidates.sort(key=lambda row: (-row[3], row[0], row[5]))
+    for rank, row in enumerate(candidates[: len(candidates) * percent // 100], start=1):
+        row[4] = rank
+    return [*map(tuple, results)]
+
+
+def url_parts(url: str | None) -> tuple[str, str]:
+    address = (url or "").partition("://")[2].replace("#", "?").partition("?")[0]
+    host, slash, path = address.partition("/")
+    return lower_ascii(host), slash + path
+
+
+def deciding_rule(url: str | None, rules) -> tuple:
+    host, path = url_parts(url)
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+    return (best.host + best.path, best.verdict) if best else (None, None)
+
+
+def conversations(rows) -> dict[int, list[tuple[str, str]]]:
+    """The (role, text) turns of each conversation in order, from rows of conv_id, turn, role and text."""
+    said = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            said[conv_id].append((-math.inf if turn is None else turn, role or "", text or ""))
+    return {conv_id: [turn[1:] for turn in sorted(turns)] for conv_id, turns in said.items()}
+
+
+def trie_nodes(said: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    members = defaultdict(list)
+    for conv_id in sorted(said):
+        for depth in range(len(said[conv_id]) + 1):
+            members[tuple(said[conv_id][:depth])].append(conv_id)
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1].encode()) if node else 0
+
+    def row(node: tuple, ids: list[int]) -> tuple:
+        parent = members[node[:-1]][0] if node else None
+        ends = hashlib.sha256(",".join(str(at) for at in ids if len(said[at]) == len(node)).encode()).hexdigest()
+        return ids[0], len(node), parent, len(ids), children[node], leaves[node], saved[node], ends
+
+    return sorted(row(*item) for item in members.items())

@@ -24,7 +24,7 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["archive_pages", "near_duplicate_classes"])
+@pytest.mark.parametrize("name", ["archive_pages", "near_duplicate_classes", "importance_sample"])
 def test_report_equals_its_sql(spark, data_dir, name):
     assert_same_rows(commands([jobs])[name](spark, data_dir), run_sql(data_dir, getattr(sql, name.upper())))
 

@@ -32,9 +32,14 @@ def input_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, *keys: ColumnOrName, tasks: int | None = None) -> DataFrame:
-    """Repartition input that comes in fewer pieces than there are cores. Larger input is not shuffled."""
+    """Repartition input that comes in fewer pieces than there are cores, or that is worth only so few ``tasks``.
+
+    Larger input is not shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if input_pieces(df) > cores else df.repartition(min(tasks or cores, cores), *keys)
+    if tasks and tasks < cores:
+        return df.repartition(tasks, *keys)
+    return df if input_pieces(df) > cores else df.repartition(cores, *keys)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

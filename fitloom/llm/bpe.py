@@ -2,11 +2,11 @@
 
 A rolling hash cuts every text into chunks whose edges depend on the content alone, so copies and quoted passages
 fall into the same chunks wherever they stand. Chunks that occur more than once are encoded once, and their ids
-are joined to the documents that hold them. A cut may split a token, so each document then re-encodes a window
-around every join, and widens it until it agrees with the tokens on both sides.
+are joined to the documents that hold them: by a shuffle, or by a broadcast for the most used ones. A cut may split
+a token, so each document then re-encodes a window around every join, and widens it until it agrees with the tokens
+on both sides.
 """
 
-import base64
 import hashlib
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fitloom.functions.columns import ColumnOrName, constant
+from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.randomness import redraw
 from fitloom.llm.batches import cut, flat_bytes, lists, offsets_of, running_total, stretch_udf, valid_text
 from fitloom.llm.joins import join_in_place, split_by_keys
@@ -30,6 +30,7 @@ from fitloom.plans.parallel import spread
 
 CHUNK_BYTES = 512
 HASH_WINDOW = 32
+HOT_CHUNKS_BYTES = 2**20
 GEARS = redraw(np.zeros(1, np.int64), np.arange(256)).astype(np.uint32)
 # Byte-level vocabularies spell these bytes as themselves, and the others as the code points from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -102,7 +103,8 @@ class ChunkedBpe:
         shared = stage(counted.where("uses > 1"))
 
         sharing = stage(join_summary(uses, shared.drop("key"), ["digest"], "uses").drop("uses"))
-        supplied = join_summary(sharing, _encode_once(coder, texts, shared), ["digest"], "uses")
+        encoded = _encode_once(coder, texts, shared)
+        supplied = join_summary(sharing, encoded, ["digest"], "uses", broadcast_bytes=HOT_CHUNKS_BYTES)
         per_doc = supplied.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("digest", "ids")).alias(reused))
         likely, others = split_by_keys(keyed, sharing.select(F.col("key").alias(key)), sharing.count())
         every = likely.join(per_doc, key, "left").unionByName(others, allowMissingColumns=True)
@@ -111,9 +113,8 @@ class ChunkedBpe:
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text that ids spell, special tokens included. Null gives empty text; unknown ids are skipped."""
-        in_base64 = [base64.b64encode(spelling).decode() for spelling in self._spellings]
-        spellings = constant(in_base64, "array<binary>").cast("array<string>")
-        return valid_text(F.array_join(F.transform(ids, lambda at: F.get(spellings, at)), ""))
+        spell = stretch_udf(partial(_spelled, pa.array(self._spellings, pa.binary())), "binary")
+        return valid_text(spell(ids).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -194,6 +195,13 @@ def _spellings(tokenizer: Tokenizer) -> list[bytes]:
     return [spelled.get(at, b"") for at in range(max(spelled) + 1)]
 
 
+def _spelled(spellings: pa.Array, texts: pa.ListArray) -> pa.Array:
+    """The joined spellings of each list of ids."""
+    ids = texts.flatten().fill_null(-1).to_numpy()
+    data, edges = flat_bytes(spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings)))))
+    return cut(data, edges[running_total(texts.value_lengths().fill_null(0).to_numpy())])
+
+
 def _digest_lists(texts: pa.Array, mean_bytes: int) -> pa.ListArray:
     chunks = content_chunks(texts, mean_bytes)
     return lists(chunks.digests(), chunks.firsts())

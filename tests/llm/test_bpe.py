@@ -9,6 +9,8 @@ from tokenizers import Tokenizer, models
 from fitloom.llm import tokenizing
 from fitloom.llm.bpe import ChunkedBpe, content_chunks
 from fitloom.llm.tokenizing import TextEncoder
+from fitloom.plans.bounded import small_table
+from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*" \n\t\r.,'aZ9é漢😀\xa0 ́\x1c\x85", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>", "..."]
@@ -63,3 +65,10 @@ def test_decoding_broken_characters_and_unknown_ids(spark, byte_encoder, no_docs
     codec, ids = ChunkedBpe(byte_encoder), [*library_ids(byte_encoder, "a漢")[:-1], 50_256, 99_999, 64]
     assert spark.range(1).select(codec.decode(F.lit(ids))).first()[0] == byte_encoder.tokenizer.decode(ids, False)
     assert codec.encode(no_docs).collect() == []
+
+
+def test_null_lists_and_ids_decode_to_nothing_and_the_vocabulary_stays_out_of_the_plan(spark, byte_encoder):
+    lists = small_table(spark, enumerate([None, [], [None, -1, 64]]), "place int, ids array<int>")
+    decoded = lists.select("place", ChunkedBpe(byte_encoder).decode("ids"))
+    assert [text for _, text in sorted(decoded.collect())] == ["", "", byte_encoder.tokenizer.decode([64])]
+    assert len(physical_plan(decoded)) < 2_000

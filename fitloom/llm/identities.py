@@ -1,7 +1,4 @@
-"""Counterfactual sentences: the same words about another group of people."""
-
-import re
-from collections.abc import Iterator, Sequence
+"""The terms that counterfactual sentences swap, to say the same about another group of people."""
 
 # Neutral names for groups of people. Any term of a line can stand for any other without changing a sentence's tone.
 IDENTITY_TERMS = (
@@ -15,21 +12,3 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "citizens", "foreigners"),
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
-
-SENTENCE = re.compile(r"[^.!?\n]+")
-
-
-class IdentitySwapper:
-    """Swaps lower-case ``groups`` of terms, which match as whole words in any case."""
-
-    def __init__(self, groups: Sequence[Sequence[str]] = IDENTITY_TERMS):
-        self._others = {term: [other for other in group if other != term] for group in groups for term in group}
-        self.pattern = rf"\b(?:{'|'.join(map(re.escape, self._others))})\b"
-
-    def counterfactuals(self, text: str) -> Iterator[tuple[str, list[str]]]:
-        """Each sentence that names a group, in lower case, with its versions in which one group is another."""
-        for sentence in SENTENCE.findall(text.lower()):
-            named = sorted(self._others.keys() & re.findall(self.pattern, sentence))
-            around = {term: re.split(rf"\b{re.escape(term)}\b", sentence) for term in named}
-            if versions := [other.join(around[term]) for term in named for other in self._others[term]]:
-                yield sentence, versions

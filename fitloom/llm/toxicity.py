@@ -4,16 +4,15 @@ The model is a logistic regression on how often, up to a few times, words and wo
 a toxic passage counts however long the text around it is. Besides the log loss, training penalises the squared
 change of a labelled sentence's logit when an identity term in it is swapped for another.
 
-Spark picks the features, encodes the training texts and sums the counterfactual differences. The weights are then
-fitted in the application, on at most ``max_rows`` times ``max_features`` small counts.
+Weights are at least 0 and each has a price, so that few are positive. The fit is the optimum over every feature
+that occurs. Executors sum the gradient for all of them, those that would gain join a working set, and only that
+set's columns of the sample are fetched and refitted, until no feature would gain.
 """
 
-import string
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -25,38 +24,36 @@ from pyspark.sql import functions as F
 from fitloom.functions.activations import sigmoid
 from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.randomness import DEFAULT_SEED, Seed
-from fitloom.llm.batches import cut, flat_bytes, lists, offsets_of, running_total, stretch_udf, stretches, valid_text
-from fitloom.llm.identities import IdentitySwapper
+from fitloom.llm.batches import flat_bytes, offsets_of, stretch_udf, stretches, valid_text
+from fitloom.llm.word_features import IdentitySwapper, text_features
 from fitloom.operators.errors import FitError
-from fitloom.plans.arrays import to_arrays, to_numpy, to_ragged
-from fitloom.plans.bounded import pilot_rows
+from fitloom.plans.arrays import to_numpy
+from fitloom.plans.bounded import pilot_rows, require_at_most
 from fitloom.plans.lineage import stage
-from fitloom.plans.parallel import spread
 
-PREFIX_LENGTHS = range(3, 9)
-SATURATION = 4
-PUNCTUATION_AS_SPACE = np.array([32 if chr(code) in string.punctuation else code for code in range(256)], np.uint8)
-WIDE_PUNCTUATION = "«»„“”‚‘’…–—¡¿"
 LONG_TEXT_CHARS = 2_000
-MAX_SWEEPS = 500
-SETTLED_SHARE = 1e-3
+MAX_FEATURES = 4_000_000
+MAX_SAMPLE_TASKS = 32
+FIRST_ENTRANTS = 128
+NEGLIGIBLE_SLOPE = 0.05
+MAX_SWEEPS = 2_000
+SETTLED_SHARE = 1e-5
+ENTRY = np.dtype([("place", "<i4"), ("row", "<i4"), ("value", "u1")])
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """``max_rows`` bounds the random sample of labelled documents that training sees.
 
-    A feature must be ``min_lift`` times as frequent in toxic texts as in others, with a likelihood-ratio statistic
-    of ``min_evidence``; the strongest ``max_features`` are used. ``pairing`` weighs a sentence's mean squared change
-    of logit against a log loss.
+    A weight is dearer the more easily chance explains it (Zou 2006). Its price is ``rarity`` over one more than its
+    feature's count in toxic texts, plus ``caution`` times the root of the count in other texts. ``pairing`` weighs a
+    sentence's mean squared change of logit against a log loss, and ``l2`` half the sum of squared weights.
     """
 
     max_rows: int = 30_000
-    max_features: int = 2_048
-    min_lift: float = 5.0
-    min_evidence: float = 28.0
     pairing: float = 5.0
-    l1: float = 0.02
+    rarity: float = 12.0
+    caution: float = 1.0
     l2: float = 0.4
     seed: Seed = DEFAULT_SEED
 
@@ -86,55 +83,41 @@ class ToxicityModel:
         Null ids and other labels are ignored. An id or a text that is repeated counts once, as toxic if any of its
         labels says so. Without toxic examples, as for empty tables, every text scores below one half.
         """
-        sample = spread(_labelled_sample(docs, labels, doc_id, text, label, params))
-        features = _select_features(sample, params)
-        vocabulary = pa.array(features, pa.string())
-        present = stretch_udf(lambda texts: text_features(texts, vocabulary)[0], "array<int>")
-        rows = sample.select("key", "label", _length("text").alias("length"), present("text").alias("present"))
-        differences = sample.mapInArrow(partial(_pair_products, swapper, vocabulary), "i int, j int, value double")
-        sums = to_arrays(differences.groupBy("i", "j").agg(F.sum("value").alias("value")).orderBy("i", "j").toArrow())
-        return cls(features, *_descend(rows.toArrow().sort_by("key"), sums, len(features), params))
+        sample = _labelled_sample(docs, labels, doc_id, text, label, params)
+        rows = sample.select("key", "label", _length("text").alias("length")).toArrow().sort_by("key")
+        fit = _WorkingSet(to_numpy(rows["label"]), to_numpy(rows["length"]), params)
+        if not 0 < fit.labels.sum() < len(rows):
+            return cls([], np.zeros(0), fit.intercept, 0.0)
+        sample = sample.repartition(min(docs.sparkSession.sparkContext.defaultParallelism, MAX_SAMPLE_TASKS))
+        vocabulary, prices = _priced_features(sample, swapper.vocabulary, params)
+        swaps = _total(sample, lambda batch: swapper.penalty_matrix(batch["text"]))
+        entries = sample.mapInArrow(partial(_encode, vocabulary, to_numpy(rows["key"])), "entries binary").persist()
+        try:
+            weights = fit.run(entries, prices, swaps)
+        finally:
+            entries.unpersist()
+        return cls(vocabulary.filter(weights > 0).to_pylist(), weights[weights > 0], fit.intercept, fit.length_weight)
 
     def probability(self, text: ColumnOrName) -> Column:
         """The probability that the whole text is toxic. Null and empty texts get that of a text without evidence."""
         vocabulary, weights = pa.array(self.features, pa.string()), self.weights
 
         def evidence(texts: pa.Array) -> pa.Array:
-            present, counts = to_ragged(text_features(texts, vocabulary)[0])
-            owners = np.repeat(np.arange(len(texts)), counts)
-            return pa.array(np.bincount(owners, weights[present], len(texts)), pa.float64())
+            found = text_features(texts, vocabulary)
+            return pa.array(np.bincount(found.owners, weights[found.places] * found.values, len(texts)), pa.float64())
 
         logit = stretch_udf(evidence, "double")(valid_text(text)) + self.intercept + self.length_weight * _length(text)
         return 1 / (1 + F.exp(-logit))
 
     def classify(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score`` and ``predicted`` (1 from a score of one half) to every row, replacing such columns."""
+        """Add ``score`` and ``predicted`` (1 from a score of one half) to every row, replacing such columns.
+
+        A score depends on its text alone. Repeated rows all stay, and an empty table gives an empty table.
+        """
         scored = docs.withColumn("score", self.probability(text))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def text_features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.ListArray, pa.Array]:
-    """Each text's features as places in a vocabulary, and that vocabulary: by default, all that occur.
-
-    The features are its lower-case words, marked by a closing space, and their beginnings. Each is listed as often
-    as it occurs, up to ``SATURATION`` times.
-    """
-    data, offsets = flat_bytes(texts)
-    split = pc.utf8_split_whitespace(cut(PUNCTUATION_AS_SPACE[data], offsets, pa.string()))
-    words = split.flatten().dictionary_encode()
-    closed = pc.binary_join_element_wise(pc.utf8_trim(pc.utf8_lower(words.dictionary), WIDE_PUNCTUATION), "", " ")
-    spelled = pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, size) for size in PREFIX_LENGTHS)])
-    if vocabulary is None:
-        vocabulary = spelled.filter(pc.not_equal(spelled, " ")).unique()
-    of_word = pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(PREFIX_LENGTHS), len(closed))
-    codes, width = words.indices.to_numpy(), max(len(vocabulary), 1)
-    matters = (of_word >= 0).any(axis=0)[codes]
-    found, owners = of_word[:, codes[matters]], split.value_parent_indices().to_numpy()[matters]
-    pairs = np.sort((owners * width + found)[found >= 0])
-    owners, present = np.divmod(np.delete(pairs, np.flatnonzero(pairs[SATURATION:] == pairs[:-SATURATION])), width)
-    return lists(present.astype(np.int32), running_total(np.bincount(owners, minlength=len(texts)))), vocabulary
-
-
 def _length(text: ColumnOrName) -> Column:
     return -F.log1p(F.length(valid_text(text)) / LONG_TEXT_CHARS)
 
@@ -150,83 +133,118 @@ def _labelled_sample(
     return stage(keyed.groupBy("text").agg(F.max("label").alias("label")).withColumn("key", F.xxhash64("text")))
 
 
-def _select_features(sample: DataFrame, params: ToxicityParams) -> list[str]:
-    """The features that speak most clearly for a toxic label, by the G statistic of their saturated counts."""
-    n, n_toxic = sample.agg(SATURATION * F.count("*"), SATURATION * F.count_if(F.col("label") == 1)).first()
-    if not 0 < n_toxic < n:
-        return []
-    parts = sample.mapInArrow(_feature_counts, "feature string, total bigint, toxic bigint")
-    counts = parts.groupBy("feature").agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
-    total, toxic, share = F.col("total"), F.col("toxic"), n_toxic / n
-    observed_and_expected = (
-        (toxic, total * share),
-        (total - toxic, total * (1 - share)),
-        (n_toxic - toxic, (n - total) * share),
-        (n - total - n_toxic + toxic, (n - total) * (1 - share)),
-    )
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in observed_and_expected)
-    is_lifted = toxic / share >= params.min_lift * (total - toxic) / (1 - share)
-    telling = counts.where(is_lifted & (evidence >= params.min_evidence))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(params.max_features).collect()]
+def _priced_features(sample: DataFrame, identities: pa.Array, params: ToxicityParams) -> tuple[pa.Array, np.ndarray]:
+    """The ``identities``, then every other feature that the optimum can use, and the price of each.
+
+    The log loss pulls a weight up by less than its feature's count in toxic texts. Where that count does not exceed
+    the price, the weight is 0 whatever the others are, and nothing more needs to be known of the feature.
+    """
+    parts = sample.mapInArrow(_feature_counts, "feature string, toxic bigint, clean bigint")
+    price = params.rarity / (1 + F.sum("toxic")) + params.caution * F.sqrt(F.sum("clean"))
+    priced = parts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), price.alias("price"))
+    is_usable = (F.col("toxic") > F.col("price")) | F.col("feature").isin(identities.to_pylist())
+    usable = stage(priced.where(is_usable).drop("toxic"))
+    require_at_most(usable.count(), MAX_FEATURES, "toxicity features; lower max_rows")
+    features, prices = (column.combine_chunks() for column in usable.toArrow().sort_by("feature").columns)
+    vocabulary = pa.concat_arrays([identities, features]).unique()
+    return vocabulary, prices.take(pc.index_in(vocabulary, features)).fill_null(params.rarity).to_numpy()
 
 
 def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in stretches(offsets_of(batch["text"]))):
-        per_text, vocabulary = text_features(rows["text"])
-        present, counts = to_ragged(per_text)
-        in_toxic = present[np.repeat(to_numpy(rows["label"]), counts) == 1]
-        total, toxic = (np.bincount(found, minlength=len(vocabulary)) for found in (present, in_toxic))
-        yield pa.record_batch({"feature": vocabulary, "total": total, "toxic": toxic})
-
-
-def _pair_products(
-    swapper: IdentitySwapper, vocabulary: pa.Array, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Entries of the matrix Q for which w'Qw sums, over sentences, the mean squared change of logit under swaps."""
-    for batch in batches:
-        sums: Counter[tuple[int, int]] = Counter()
-        mentions = pc.match_substring_regex(batch["text"], swapper.pattern, ignore_case=True)
-        for text in batch["text"].filter(mentions).to_pylist():
-            for sentence, versions in swapper.counterfactuals(text):
-                own, *others = map(Counter, text_features(pa.array([sentence, *versions]), vocabulary)[0].to_pylist())
-                for other in others:
-                    for i, j in product((own - other) | (other - own), repeat=2):
-                        sums[i, j] += (own[i] - other[i]) * (own[j] - other[j]) / len(others)
-        schema = pa.schema({"i": pa.int32(), "j": pa.int32(), "value": pa.float64()})
-        yield pa.RecordBatch.from_pylist([{"i": i, "j": j, "value": value} for (i, j), value in sums.items()], schema)
-
-
-def _descend(rows: pa.Table, pairs: dict, width: int, params: ToxicityParams) -> tuple[np.ndarray, float, float]:
-    """Newton steps on one weight at a time, until a sweep hardly lowers the objective. No weight goes below 0.
-
-    The objective is the summed log loss plus ``pairing * w'Qw + l1 * sum(w) + l2 * w'w / 2``.
-    """
-    labels, lengths = to_numpy(rows["label"]), to_numpy(rows["length"])
-    intercept = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    if not width:
-        return np.zeros(0), float(intercept), 0.0
-    present, counts = to_ragged(rows["present"].combine_chunks())
-    by_feature = np.repeat(np.arange(len(labels), dtype=np.int32), counts)[np.argsort(present, kind="stable")]
-    holders = np.split(by_feature, running_total(np.bincount(present, minlength=width))[1:-1])
-    columns = [*(np.unique(held, return_counts=True) for held in holders), (slice(None), lengths)]
-    partners = np.searchsorted(pairs["i"], np.arange(width + 2))
-    weights, logits = np.zeros(width + 1), np.full(len(labels), intercept)
-    for _ in range(MAX_SWEEPS):
-        gained = 0.0
-        for at, (held, values) in enumerate(columns):
-            others, coupling = (pairs[name][partners[at] : partners[at + 1]] for name in ("j", "value"))
-            fitted, coupling = sigmoid(logits[held]), 2 * params.pairing * coupling
-            pull = coupling @ weights[others] + params.l1 + params.l2 * weights[at]
-            slope = ((fitted - labels[held]) * values).sum() + pull
-            curve = (fitted * (1 - fitted) * values**2).sum() + coupling[others == at].sum() + params.l2
-            step = min(max(-slope / curve, -weights[at], -1), 1)
-            weights[at] += step
-            logits[held] += step * values
-            gained -= slope * step
-        fitted = sigmoid(logits)
-        step = np.clip((labels - fitted).sum() / ((fitted * (1 - fitted)).sum() + 1e-9), -1, 1)
-        intercept, logits = intercept + step, logits + step
-        objective = (np.logaddexp(0, logits) - labels * logits).sum() + params.l1 * weights.sum()
-        if gained < SETTLED_SHARE * objective:
-            return weights[:-1], float(intercept), float(weights[-1])
-    raise FitError(f"the toxicity weights did not settle in {MAX_SWEEPS} sweeps")
+        found = text_features(rows["text"])
+        cells = 2 * found.places + to_numpy(rows["label"])[found.owners]
+        clean, toxic = np.bincount(cells, found.values, 2 * len(found.vocabulary)).astype(np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"feature": found.vocabulary, "toxic": toxic, "clean": clean})
+
+
+def _encode(vocabulary: pa.Array, keys: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packed ``ENTRY`` of each feature of each text. ``keys`` lists the texts by their rows in the sample."""
+    for rows in (batch[part] for batch in batches for part in stretches(offsets_of(batch["text"]))):
+        found = text_features(rows["text"], vocabulary)
+        fields = found.places, keys.searchsorted(to_numpy(rows["key"]))[found.owners], found.values
+        yield pa.record_batch({"entries": [np.rec.fromarrays(fields, ENTRY).tobytes()]})
+
+
+def _slopes(residuals: np.ndarray, width: int, batch: pa.RecordBatch) -> np.ndarray:
+    entries = flat_bytes(batch["entries"])[0].view(ENTRY)
+    return np.bincount(entries["place"], residuals[entries["row"]] * entries["value"], width)
+
+
+def _entries_of(is_wanted: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    entries = flat_bytes(batch["entries"])[0].view(ENTRY)
+    return entries[is_wanted[entries["place"]]]
+
+
+def _total(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], merge: Callable = np.add) -> np.ndarray:
+    """``measure`` of every batch of the sample, merged in each of its few tasks and then in the application."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            yield pa.record_batch({"part": [pickle.dumps(reduce(merge, map(measure, batches), measure(first)))]})
+
+    return reduce(merge, (pickle.loads(part) for (part,) in df.mapInArrow(in_task, "part binary").collect()))
+
+
+class _WorkingSet:
+    """Minimises the summed log loss plus ``pairing * w'Qw + prices'w + l2 * w'w / 2`` over weights of at least 0."""
+
+    def __init__(self, labels: np.ndarray, lengths: np.ndarray, params: ToxicityParams):
+        self.labels, self._lengths, self._params = labels, lengths, params
+        self.intercept, self.length_weight = float(np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))), 0.0
+        self._logits, self._gained = np.full(len(labels), self.intercept), 0.0
+        self._columns: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def run(self, entries: DataFrame, prices: np.ndarray, swaps: np.ndarray) -> np.ndarray:
+        """The weights. Features enter by their pull per price, and their number at most doubles with each pass."""
+        weights, coupling = np.zeros(len(prices)), 2 * self._params.pairing * swaps
+        while True:
+            self._descend(weights, prices, coupling)
+            pulls = -_total(entries, partial(_slopes, sigmoid(self._logits) - self.labels, len(prices)))
+            pulls[: len(swaps)] -= coupling @ weights[: len(swaps)]
+            pulls[list(self._columns)] = 0
+            if not len(gaining := np.flatnonzero(pulls > prices + NEGLIGIBLE_SLOPE)):
+                return weights
+            strongest = np.argsort(-(pulls / prices)[gaining].round(6), kind="stable")
+            self._fetch(entries, gaining[strongest[: max(FIRST_ENTRANTS, len(self._columns))]], len(prices))
+
+    def _fetch(self, entries: DataFrame, entrants: np.ndarray, width: int) -> None:
+        found = _total(entries, partial(_entries_of, np.isin(np.arange(width), entrants)), np.append)
+        found = found[np.lexsort([found["row"], found["place"]])]
+        for place, first, last in zip(entrants.tolist(), *found["place"].searchsorted([entrants, entrants + 1])):
+            self._columns[place] = found["row"][first:last].astype(np.intp), found["value"][first:last].astype(float)
+
+    def _descend(self, weights: np.ndarray, prices: np.ndarray, coupling: np.ndarray) -> None:
+        """Newton steps on one weight at a time, until a sweep over all of them hardly lowers the loss."""
+        places, is_full_sweep = list(self._columns), True
+        for _ in range(MAX_SWEEPS):
+            self._gained = 0.0
+            for place in places:
+                row = coupling[place] if place < len(coupling) else None
+                pull, bend = (0.0, 0.0) if row is None else (row @ weights[: len(row)], row[place])
+                weights[place] += self._step(*self._columns[place], weights[place], prices[place] + pull, bend)
+            self.length_weight += self._step(slice(None), self._lengths, self.length_weight, 0.0, 0.0)
+            self._centre()
+            loss = (np.logaddexp(0, self._logits) - self.labels * self._logits).sum()
+            if (is_settled := self._gained < SETTLED_SHARE * loss) and is_full_sweep:
+                return
+            places, is_full_sweep = [place for place in self._columns if is_settled or weights[place]], is_settled
+        raise FitError(f"the toxicity weights did not settle in {MAX_SWEEPS} sweeps")
+
+    def _step(self, rows: np.ndarray | slice, values: np.ndarray, weight: float, pull: float, bend: float) -> float:
+        """Move one weight, whose price and pairing have the slope ``pull`` and the curvature ``bend``."""
+        fitted = sigmoid(self._logits[rows])
+        slope = ((fitted - self.labels[rows]) * values).sum() + pull + self._params.l2 * weight
+        curve = (fitted * (1 - fitted) * values**2).sum() + bend + self._params.l2
+        step = float(min(max(-slope / curve, -weight, -1), 1))
+        self._logits[rows] += step * values
+        self._gained -= slope * step
+        return step
+
+    def _centre(self) -> None:
+        fitted = sigmoid(self._logits)
+        slope = (fitted - self.labels).sum()
+        step = float(np.clip(-slope / ((fitted * (1 - fitted)).sum() + 1e-9), -1, 1))
+        self.intercept += step
+        self._logits += step
+        self._gained -= slope * step

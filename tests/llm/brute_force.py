@@ -3,9 +3,10 @@
 import hashlib
 import math
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 SECRET_PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -157,3 +158,30 @@ def trie_nodes(said: dict[int, list[tuple[str, str]]]) -> list[tuple]:
         return ids[0], len(node), parent, len(ids), children[node], leaves[node], saved[node], ends
 
     return sorted(row(*item) for item in members.items())
+
+
+def toxicity_words(text: str) -> list[str]:
+    return re.sub(f"[{re.escape(string.punctuation)}«»„“”‚‘’…–—¡¿]", " ", text.lower()).split()
+
+
+def toxicity_features(found: list[str]) -> Counter:
+    counts = Counter(f"{word} " for word in found)
+    counts.update(word[:size] for word in found for size in range(3, min(len(word), 8) + 1))
+    return Counter({feature: min(count, 4) for feature, count in counts.items()})
+
+
+def counterfactuals(text: str, groups) -> list[tuple[list[str], list[list[str]]]]:
+    """The words of each sentence that names a group, with its versions in which one group is another."""
+    results = []
+    for found in map(toxicity_words, re.split(r"[.!?\n]", text)):
+        if swaps := [pair for group in groups for pair in permutations(group, 2) if pair[0] in found]:
+            results.append((found, [[other if word == term else word for word in found] for term, other in swaps]))
+    return results
+
+
+def pairing_penalty(texts, groups, weights: dict[str, float]) -> float:
+    def logit(found: list[str]) -> float:
+        return sum(weights.get(feature, 0) * count for feature, count in toxicity_features(found).items())
+
+    pairs = (pair for text in texts for pair in counterfactuals(text, groups))
+    return sum((logit(own) - logit(version)) ** 2 / len(versions) for own, versions in pairs for version in versions)

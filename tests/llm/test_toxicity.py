@@ -1,11 +1,19 @@
 """All sentences and labels here are made up for the tests, the biased ones on purpose."""
 
+import math
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm.identities import IdentitySwapper
+from fitloom.llm.batches import cut
+from fitloom.llm.identities import IDENTITY_TERMS
 from fitloom.llm.toxicity import ToxicityModel, ToxicityParams
+from fitloom.llm.word_features import IdentitySwapper, text_features
 from fitloom.plans.bounded import small_table
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
@@ -28,11 +36,55 @@ def scores(spark, model, *texts):
     return [row.score for row in sorted(model.classify(documents(spark, enumerate(texts))).collect())]
 
 
+def features_by_name(texts: pa.Array) -> list[Counter]:
+    found, named = text_features(texts), [Counter() for _ in texts]
+    for owner, feature, value in zip(found.owners, found.vocabulary.take(found.places).to_pylist(), found.values):
+        named[owner][feature] = value
+    return named
+
+
+def test_features_depend_on_nothing_but_their_own_text():
+    texts = ["My friend is a NITWIT.", "", " ", "gay", "so so so so so «Été»\xa0l’eau\u3000 ", prose(0, 50)]
+    expected = [brute_force.toxicity_features(brute_force.toxicity_words(text)) for text in texts]
+    assert features_by_name(pa.array(texts)) == expected == features_by_name(pa.array(texts[::-1]))[::-1]
+    for text, features in zip(texts, expected):
+        for behind in (b"\x00", b"\x80", b"\xff"):
+            buffer = np.frombuffer(text.encode() + 8 * behind, np.uint8)
+            assert features_by_name(cut(buffer, np.array([0, len(buffer) - 8]), pa.string())) == [features]
+
+
 def test_swaps_change_one_whole_term_at_a_time():
-    swapper = IdentitySwapper([("cat", "dog", "eel"), ("old", "new")])
-    assert list(swapper.counterfactuals("Cats nap. An old Cat naps! No more")) == [
-        (" an old cat naps", [" an old dog naps", " an old eel naps", " an new cat naps"])
+    groups = [("cat", "dog", "cattle"), ("old", "new")]
+    assert brute_force.counterfactuals("Cats nap. An old Cat naps! No more", groups) == [
+        ("an old cat naps".split(), [*map(str.split, ["an old dog naps", "an old cattle naps", "an new cat naps"])])
     ]
+    texts = ["Cats nap. An old Cat naps! No more", "cat, cat_cat catch cats dog dog\nnew cattle", "", "dog " * 9]
+    swapper = IdentitySwapper(groups)
+    weights = np.random.default_rng(0).random(len(swapper.vocabulary))
+    expected = brute_force.pairing_penalty(texts, groups, dict(zip(swapper.vocabulary.to_pylist(), weights)))
+    assert weights @ swapper.penalty_matrix(pa.array(texts)) @ weights == pytest.approx(expected)
+
+
+def test_no_feature_of_any_text_could_improve_the_fit(biased, model):
+    rows, params, swapper = model.classify(biased).collect(), ToxicityParams(), IdentitySwapper()
+    weights, slopes, seen = Counter(dict(zip(model.features, model.weights))), Counter(), Counter()
+    for row in rows:
+        for feature, count in brute_force.toxicity_features(brute_force.toxicity_words(row.text)).items():
+            slopes[feature] += (row.score - row.toxic) * count
+            seen[feature, row.toxic] += count
+    terms, swaps = swapper.vocabulary.to_pylist(), swapper.penalty_matrix(pa.array([row.text for row in rows]))
+    slopes.update(dict(zip(terms, 2 * params.pairing * swaps @ [weights[term] for term in terms])))
+    for feature, slope in slopes.items():
+        price = params.rarity / (1 + seen[feature, 1]) + params.caution * math.sqrt(seen[feature, 0])
+        slope += price + params.l2 * weights[feature]
+        assert abs(slope) < 0.2 if weights[feature] else slope > -0.2
+    assert len(slopes) > 20 * len(model.features)
+
+
+def test_one_sentence_of_megabytes_that_names_every_group_trains(spark, biased):
+    sentence = " ".join(term for group in IDENTITY_TERMS for term in group) + " and so on" * 400_000
+    docs = biased.union(small_table(spark, [(-1, sentence, 0)], "doc_id bigint, text string, toxic int"))
+    assert scores(spark, ToxicityModel.fit(docs, docs), "What a dunce")[0] > 0.5
 
 
 def test_pairing_removes_false_positives_on_neutral_mentions_and_keeps_true_ones(spark, biased, model):

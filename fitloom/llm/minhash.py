@@ -6,8 +6,9 @@
 4. Buckets whose members still lie in several components get the remaining comparisons, between components only.
 
 A comparison first verifies the signatures and then confirms the link on the full sets. Both happen inside tiles of
-bounded size, which emit only links that join something new. Texts stay where they are read; only the sets of
-documents that passed verification are shuffled.
+bounded size, which emit only links that join something new. Pages that share a template crowd into the same buckets
+without being alike enough, so an exact prefix filter parts them: over the cluster for buckets of several tiles, and
+again inside each tile. Texts stay where they are read unless the ids of likely copies outgrow a broadcast.
 """
 
 import math
@@ -16,13 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import cut, flat_bytes, stretch_udf, valid_text
 from fitloom.llm.components import connected_components
 from fitloom.llm.joins import join_in_place
-from fitloom.llm.shingles import MINIMUM_TYPE, SHINGLE_TYPE, overlaps, shingle_sets, sketches
+from fitloom.llm.shingles import MINIMUM_TYPE, SHINGLE_TYPE, PrefixIndex, in_prefix, overlaps, shingle_sets, sketches
 from fitloom.llm.text import SHINGLE_WORDS, unused_name
 from fitloom.plans.arrays import from_ragged, to_numpy
 from fitloom.plans.joins import join_summary
@@ -145,42 +146,38 @@ class _Search:
         return stage(members.withColumns({"bucket": first, "group": first, "probes": own == first, "component": own}))
 
     def _undecided(self, buckets: DataFrame, components: DataFrame) -> DataFrame:
-        """The buckets whose members, apart from the first, lie in several components.
-
-        Members outside the largest component probe. That component also names the group, so that buckets around
-        the same class share one copy of its sets.
-        """
+        """The buckets whose members, apart from the first, lie in several components. Crowded ones are parted."""
         others = buckets.where("members > 2 and id <> first").join(components, "id", "left")
-        members = others.select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
-        parts = members.groupBy("bucket", "component").count()
-        largest = F.max(F.struct("count", "component"))
-        mixed = parts.groupBy("bucket").agg(
-            largest["component"].alias("group"),
-            F.sum("count").alias("members"),
-            (F.sum("count") - largest["count"]).alias("strays"),
-        )
-        found = join_summary(members, mixed.where("strays > 0"), ["bucket"], "members")
-        found = stage(found.withColumn("probes", F.col("component") != F.col("group")))
+        found = stage(_mixed(others.withColumn("component", F.coalesce("component", "id"))))
         is_crowded = F.col("strays") > self._params.tile_documents
         if (crowded := found.where(is_crowded)).isEmpty():
             return found
-        linkable = crowded.join(self._linkable(crowded), "id", "left_semi")
-        return stage(found.where(~is_crowded).unionByName(linkable))
+        parted = crowded.join(self._circles(crowded), "id").withColumn("bucket", F.xxhash64("bucket", "circle"))
+        return stage(found.where(~is_crowded).unionByName(_mixed(stage(parted))))
 
-    def _linkable(self, members: DataFrame) -> DataFrame:
-        """The ids with enough shingles in other components to link at all.
+    def _circles(self, members: DataFrame) -> DataFrame:
+        """A ``circle`` for each id that can link to another component, such that no link joins two circles.
 
-        Unrelated documents crowd into a bucket when they quote the same passage. This exact test rules them out
-        by counting, before their tiles could grow with the square of their number.
+        Two linked sets share a shingle in their prefixes of rarest shingles, so the holders of each such shingle are
+        tied to the first of them. A template's shingles are the commonest, and so they tie no pages together.
         """
         listed = stretch_udf(partial(_set_lists, width=self._params.width), "array<bigint>")("text")
         texts = self._texts_of(self._sets.join(members, "id", "left_semi")).dropDuplicates(["id"])
-        held = texts.select("id", F.explode_outer(listed).alias("shingle"))
-        held = stage(held.join(members.select("id", "component", "size").distinct(), "id"))
-        spans = (F.min("component") < F.max("component")).alias("spans")
-        common = held.groupBy("shingle").agg(spans, F.count("*").alias("holders")).where("spans")
-        shared = join_summary(held, common, ["shingle"], "holders").groupBy("id", "size").count()
-        return shared.where(100 * F.col("count") >= self._params.percent * F.col("size")).select("id")
+        texts = texts.join(members.select("id", "component", "size").distinct(), "id")
+        held = stage(texts.select("id", "component", "size", F.explode_outer(listed).alias("shingle")))
+        spans, holders = (F.min("component") < F.max("component")).alias("spans"), F.count("*").alias("holders")
+        common = held.groupBy("shingle").agg(spans, holders).where("spans").drop("spans")
+
+        left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+        is_in_prefix = partial(in_prefix, F.col("left"), F.col("size"), self._params.percent)
+        ranked = join_summary(held, common, ["shingle"], "holders").withColumn("left", left).drop("holders")
+        prefixes = stage(ranked.where(is_in_prefix(as_smaller=False)))
+        suits_smaller = F.max(is_in_prefix(as_smaller=True)).alias("suits_smaller")
+        ties = prefixes.groupBy("shingle").agg(spans, holders, suits_smaller, F.min("id").alias("first"))
+        tied = join_summary(prefixes, ties.where("spans and suits_smaller"), ["shingle"], "holders")
+        edges = stage(tied.select("id", "first").distinct())
+        circles = edges.select("id").distinct().join(connected_components(edges), "id", "left")
+        return circles.select("id", F.coalesce("component", "id").alias("circle"))
 
     def _links(self, members: DataFrame) -> DataFrame:
         """Confirmed links between components: signatures are verified per bucket, and sets compared per group."""
@@ -211,6 +208,22 @@ def _version(text: str) -> Column:
     return F.xxhash64(valid_text(text))
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, with the number of ``strays`` outside the largest.
+
+    Those probe. The largest component names the group, so that buckets around one class share a copy of its sets.
+    """
+    members, largest = members.select("bucket", "id", "size", "component"), F.max(F.struct("count", "component"))
+    parts = members.groupBy("bucket", "component").count()
+    buckets = parts.groupBy("bucket").agg(
+        largest["component"].alias("group"),
+        F.sum("count").alias("members"),
+        (F.sum("count") - largest["count"]).alias("strays"),
+    )
+    found = join_summary(members, buckets.where("strays > 0"), ["bucket"], "members")
+    return found.withColumn("probes", F.col("component") != F.col("group"))
+
+
 def _places() -> Column:
     """The tiles that a member is sent to, and whether it probes there, is probed there, or both."""
     height, width = F.coalesce("height", F.lit(1)), F.coalesce("width", F.lit(1))
@@ -237,21 +250,22 @@ class _Tile:
         components = rows["component"].combine_chunks().dictionary_encode()
         self.names, self.classes = components.dictionary, components.indices.to_numpy().copy()
         self.asking = np.flatnonzero(to_numpy(rows["asks"]))
-        self._answers, self._min_agreement = to_numpy(rows["answers"]), params.min_agreement
+        self.answers, self._min_agreement = to_numpy(rows["answers"]), params.min_agreement
         self._minima = flat_bytes(rows["signature"].combine_chunks())[0].view(MINIMUM_TYPE).reshape(len(rows), -1)
 
-    def verified(self, member: int) -> np.ndarray:
-        """The members of other classes whose signatures agree well enough with this member's."""
-        others = np.flatnonzero(self._answers & (self.classes != self.classes[member]))
+    def verified(self, member: int, among: np.ndarray) -> np.ndarray:
+        """Those members of other classes, ``among`` a mask, whose signatures agree well enough with this member's."""
+        others = np.flatnonzero(among & self.answers & (self.classes != self.classes[member]))
         agreement = (self._minima[others] == self._minima[member]).sum(axis=1, dtype=np.int16)
         return others[agreement >= self._min_agreement]
 
 
 def _verify(rows: pa.Table, params: MinHashParams) -> pa.Table:
-    """The members that take part in a pair whose signatures pass."""
+    """The members that take part in a pair whose signatures pass. Two that are known to need not be compared."""
     tile, has_partner = _Tile(rows, params), np.zeros(len(rows), bool)
     for member in tile.asking:
-        if len(partners := tile.verified(member)):
+        partners = tile.verified(member, ~has_partner)
+        if len(partners) or has_partner[member] or len(tile.verified(member, has_partner)):
             has_partner[member] = has_partner[partners] = True
     return rows.select(VERIFIED).filter(has_partner)
 
@@ -262,8 +276,12 @@ def _confirm(rows: pa.Table, params: MinHashParams) -> pa.Table:
     tile, sizes = _Tile(rows, params), to_numpy(rows["size"])
     sets = [np.frombuffer(packed.as_buffer(), SHINGLE_TYPE) for packed in rows["set"]]
     roots, before = np.arange(len(tile.names)), tile.classes.copy()
+    # A single asker reads every set once, which is less than an index would.
+    index, has_asked = PrefixIndex(sets, params.percent) if len(tile.asking) > 1 else None, np.zeros(len(rows), bool)
     for member in tile.asking:
-        if len(partners := tile.verified(member)):
+        has_asked[member] = True
+        is_new = ~(has_asked & tile.answers[member])
+        if len(partners := tile.verified(member, is_new & index.may_link(member) if index else is_new)):
             shared = overlaps(sets[member], [sets[partner] for partner in partners])
             linked = partners[100 * shared >= params.percent * (sizes[member] + sizes[partners] - shared)]
             joined = tile.classes[np.append(linked, member)]

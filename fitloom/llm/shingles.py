@@ -2,6 +2,7 @@
 
 import hashlib
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from fitloom.llm.batches import cut, running_total
 
 SHINGLE_TYPE = np.dtype("<u8")
 MINIMUM_TYPE = np.dtype("<u2")
+LOW_HALF = 2**32 - 1
+
+Count = TypeVar("Count")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +68,39 @@ def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(is_shared, running_total([len(other) for other in others])[:-1], dtype=np.int64)
 
 
+def in_prefix(left: Count, size: Count, percent: int, as_smaller: bool) -> Count:
+    """Whether a shingle may be the rarest that its set shares with a partner of ``percent`` Jaccard similarity.
+
+    ``left`` counts that shingle and the commoner ones of its set, which is the most that the two can then share. A
+    set needs to share more when it is the smaller of the two (Xiao et al. 2008). Takes arrays or columns.
+    """
+    return (100 + percent) * left >= 2 * percent * size if as_smaller else 100 * left >= percent * size
+
+
+class PrefixIndex:
+    """Tells which of some non-empty sets can reach ``percent`` Jaccard similarity with each one. It misses none."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self._sizes = np.array([len(one) for one in sets])
+        self._offsets, owners = running_total(self._sizes), np.repeat(np.arange(len(sets)), self._sizes)
+        _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rarity = np.argsort(np.argsort(holders, kind="stable"))
+        self._rarest_first = np.sort(owners << 32 | rarity[codes]) & LOW_HALF
+        left = self._offsets[1:][owners] - np.arange(len(owners))
+        self._prefixes = [in_prefix(left, self._sizes[owners], percent, as_smaller) for as_smaller in (False, True)]
+        self._postings = [np.sort(self._rarest_first[listed] << 32 | owners[listed]) for listed in self._prefixes]
+
+    def may_link(self, member: int) -> np.ndarray:
+        """A mask over all the sets."""
+        own, found = slice(*self._offsets[member : member + 2]), np.zeros((2, len(self._sizes)), bool)
+        for sharing, prefix, postings in zip(found, self._prefixes, reversed(self._postings)):
+            shingles = self._rarest_first[own][prefix[own]]
+            firsts, ends = np.searchsorted(postings, [shingles << 32, (shingles + 1) << 32])
+            before = running_total(ends - firsts)
+            sharing[postings[np.arange(before[-1]) + np.repeat(firsts - before[:-1], ends - firsts)] & LOW_HALF] = True
+        return np.where(self._sizes < self._sizes[member], *found)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))

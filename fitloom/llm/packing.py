@@ -1,17 +1,17 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al. 2006).
 
-Documents are dealt into lanes by a hash, and each lane is packed online: a task places a piece, emits it and
-remembers only how full each window is. The rule keeps the numbers of windows at all fill levels even, so that a
-later piece of any size is likely to find one that it fills exactly.
+Documents are dealt into lanes by a hash, and arrive there in a random order that a retried task repeats. Each is
+placed at once and for good, going only by how full the windows are. The rule keeps the numbers of windows at all
+fill levels even, so that a later piece of any size is likely to find one that it fills exactly.
 
-A lane has to be put in a fixed order anyway, so that a retried task repeats itself. That order is random within a
-few coarse size classes, larger first, which leaves small pieces to fill the windows that are open at the end.
+That leaves gaps when a lane ends. So a lane stops opening windows once they can hold all its tokens, and from then
+on a document that fits no gap is cut to fill the widest.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +20,39 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import DEFAULT_SEED, Seed, random_long
 from fitloom.llm.batches import cut, flat_bytes, offsets_of, running_total, stretch_udf, stretches, valid_text
+from fitloom.llm.joins import join_in_place
 from fitloom.llm.tokenizing import TextEncoder
+from fitloom.plans.arrays import runs_of
+from fitloom.plans.lineage import stage
 from fitloom.plans.parallel import shuffle_tasks, spread
 
 SEQUENCE_TOKENS = 2048
-LANE_DOCUMENTS = 20_000
-SIZE_CLASSES = 8
+LANE_TOKENS = 2**23
 NO_WINDOW = 2**40
 
 
 class LevelArray:
     """Open windows by fill level, with what it adds to the sum of squared counts to leave or enter each level."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, max_windows: float = math.inf):
         self.windows = 0
-        self._capacity = capacity
+        self._capacity, self._max_windows = capacity, max_windows
         self._open: dict[int, list[int]] = defaultdict(list)
         # Empty and full windows are not counted, so their levels cost nothing.
         self._leaving = np.r_[0, np.full(capacity, NO_WINDOW)]
         self._entering = np.r_[np.ones(capacity, np.int64), 0]
 
+    def place_document(self, size: int) -> Iterator[tuple[int, int, int, int]]:
+        """The start, length, window and offset of each piece. Only what no window can take whole is cut."""
+        start = 0
+        while start < size:
+            lowest_level = int((self._leaving < NO_WINDOW).argmax())
+            length = min(size - start, self._capacity - lowest_level)
+            yield start, length, *self.place(length)
+            start += length
+
     def place(self, size: int) -> tuple[int, int]:
-        """The window and offset for a piece. Of levels that raise the sum equally, the fullest wins."""
+        """The window and offset for a piece that fits. Of levels that raise the sum equally, the fullest wins."""
         highest = self._capacity - size
         changes = self._leaving[: highest + 1] + self._entering[size:]
         level = highest - int(changes[::-1].argmin())
@@ -50,6 +61,7 @@ class LevelArray:
             self._recount(level)
         else:
             window, self.windows = self.windows, self.windows + 1
+            self._leaving[0] = 0 if self.windows < self._max_windows else NO_WINDOW
         if level < highest:
             self._open[level + size].append(window)
             self._recount(level + size)
@@ -68,31 +80,32 @@ def pack(
     doc_id: str = "doc_id",
     text: str = "text",
     capacity: int = SEQUENCE_TOKENS,
-    lane_documents: int = LANE_DOCUMENTS,
-    size_classes: int = SIZE_CLASSES,
+    lane_tokens: int = LANE_TOKENS,
+    fill_gaps: bool = True,
     seed: Seed = DEFAULT_SEED,
 ) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and place it in sequences of at most ``capacity`` ids.
 
-    Only a document longer than a sequence is cut: into full sequences and one rest. There is a row per piece with
-    ``doc_id``, its ``start`` in the document, ``length``, ``doc_tokens``, ``sequence_id``, its ``offset`` there,
-    and ``ids`` as little-endian unsigned 32-bit integers. The result does not depend on the input's layout.
+    A document longer than a sequence is cut into full sequences and a rest. With ``fill_gaps`` the last few of each
+    lane are cut as well, which leaves a lane less than one sequence of padding. Lanes get about ``lane_tokens`` at
+    most, counting a token per byte. There is a row per piece with ``doc_id``, its ``start`` in the document,
+    ``length``, ``doc_tokens``, ``sequence_id``, its ``offset`` there, and ``ids`` as little-endian unsigned 32-bit
+    integers. The result does not depend on the input's layout.
 
     A null or empty text is just its end id. Rows with null or repeated ids are all packed, other columns are
     ignored, and an empty table gives an empty table.
     """
-    lanes, id_type = max(1, math.ceil(docs.count() / lane_documents)), encoder.id_type(end_id)
-    encoder = encoder.for_workers(docs.sparkSession)
+    id_type, encoder = encoder.id_type(end_id), encoder.for_workers(docs.sparkSession)
     encode = stretch_udf(lambda texts: cut(*encoder.encode_documents(texts, end_id, id_type)), "binary")
-    texts = spread(docs.select(F.col(doc_id).alias("id"), valid_text(text).alias("text")))
-    drawn = texts.select("id", random_long("id", "text", seed=seed).alias("draw"), encode("text").alias("ids"))
-    tasks = min(lanes, shuffle_tasks(docs.sparkSession))
-    dealt = drawn.withColumn("lane", F.pmod("draw", F.lit(lanes)).cast("int")).repartitionById(tasks, "lane")
-    size_class = F.floor(F.length("ids") / id_type.itemsize % capacity * size_classes / capacity)
-    in_order = dealt.sortWithinPartitions("lane", size_class.desc(), "draw", "id")
+    texts = docs.select(F.col(doc_id).alias("id"), valid_text(text).alias("text"))
+    drawn, lanes = _with_draws(texts, lane_tokens, seed)
+    lane = F.pmod("draw", F.lit(lanes)).cast("int").alias("lane")
+    encoded = spread(drawn).select("id", "draw", lane, encode("text").alias("ids"))
+    dealt = encoded.repartitionById(min(lanes, shuffle_tasks(docs.sparkSession)), "lane")
     place = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     schema = f"doc_id {texts.schema['id'].dataType.simpleString()}, {place}, ids binary"
-    return in_order.mapInArrow(partial(_pack_lanes, id_type, capacity, lanes), schema)
+    pack_lanes = partial(_pack_lanes, id_type, capacity, lanes, fill_gaps)
+    return dealt.sortWithinPartitions("lane", "draw", "id").mapInArrow(pack_lanes, schema)
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -104,19 +117,40 @@ def sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -
     return gathered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
+def _with_draws(texts: DataFrame, lane_tokens: int, seed: Seed) -> tuple[DataFrame, int]:
+    """The rows with a random ``draw`` each, and the number of lanes that they need.
+
+    Equal rows draw alike. Those that would fill half a lane are reduced to one, and multiplied again by their numbers.
+    """
+    drawn = texts.withColumn("draw", random_long("id", "text", seed=seed))
+    tokens = F.sum(F.octet_length("text") + 1).alias("tokens")
+    sizes = stage(drawn.groupBy("draw").agg(F.count("*").alias("copies"), tokens))
+    is_hot = (F.col("copies") > 1) & (2 * F.col("tokens") > lane_tokens)
+    total, n_hot = sizes.agg(F.sum("tokens"), F.count_if(is_hot)).first()
+    if n_hot:
+        hot, tasks = sizes.where(is_hot).drop("tokens"), shuffle_tasks(texts.sparkSession)
+        single = join_in_place(drawn, hot, ["draw"]).distinct()
+        shared_out = single.withColumn("first", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(tasks)))))
+        number = F.explode(F.sequence("first", "copies", F.lit(tasks))).alias("number")
+        copies = shared_out.repartition(tasks, "draw", "first").select("*", number)
+        redrawn = copies.select("id", "text", F.xxhash64("draw", "number").alias("draw"))
+        drawn = join_in_place(drawn, hot, ["draw"], "left_anti").unionByName(redrawn)
+    return drawn, math.ceil((total or 1) / lane_tokens)
+
+
 def _pack_lanes(
-    id_type: np.dtype, capacity: int, lanes: int, batches: Iterable[pa.RecordBatch]
+    id_type: np.dtype, capacity: int, lanes: int, fill_gaps: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The pieces of documents that come lane by lane. Only the current lane's windows are remembered."""
-    levels_of = lru_cache(maxsize=1)(lambda lane: LevelArray(capacity))
-    for docs in (batch[rows] for batch in batches for rows in stretches(offsets_of(batch["ids"]))):
-        data, offsets = flat_bytes(docs["ids"])
-        sizes = np.diff(offsets) // id_type.itemsize
-        counts = -(-sizes // capacity)
-        owners = np.repeat(np.arange(len(sizes)), counts)
-        starts = (np.arange(len(owners)) - running_total(counts)[owners]) * capacity
-        lengths, lane = np.minimum(sizes[owners] - starts, capacity), docs["lane"].to_numpy()[owners]
-        windows, fills = np.array([levels_of(at).place(size) for at, size in zip(lane.tolist(), lengths.tolist())]).T
-        piece = {"doc_id": docs["id"].take(owners), "start": starts, "length": lengths, "doc_tokens": sizes[owners]}
-        ids = cut(data.view(id_type).astype("<u4"), running_total(lengths))
-        yield pa.record_batch(piece | {"sequence_id": windows * lanes + lane, "offset": fills, "ids": ids})
+    """The pieces of documents that come lane by lane. One lane is held at a time, to count its tokens."""
+    for lane, arriving in runs_of(batches, "lane"):
+        held = [batch[rows] for batch in arriving for rows in stretches(offsets_of(batch["ids"]))]
+        tokens = sum(len(flat_bytes(docs["ids"])[0]) for docs in held) // id_type.itemsize
+        levels = LevelArray(capacity, math.ceil(tokens / capacity) if fill_gaps else math.inf)
+        for docs in held:
+            data, offsets = flat_bytes(docs["ids"])
+            sizes = np.diff(offsets) // id_type.itemsize
+            placed = [(row, *piece) for row, size in enumerate(sizes.tolist()) for piece in levels.place_document(size)]
+            owners, starts, lengths, windows, fills = np.array(placed).T
+            whose = {"doc_id": docs["id"].take(owners), "start": starts, "length": lengths, "doc_tokens": sizes[owners]}
+            ids = cut(data.view(id_type).astype("<u4"), running_total(lengths))
+            yield pa.record_batch(whose | {"sequence_id": windows * lanes + lane, "offset": fills, "ids": ids})

@@ -3,7 +3,8 @@ from collections import Counter
 import numpy as np
 
 from fitloom.llm.packing import LevelArray, pack, sequences
-from tests.llm.corpora import ODD_ROWS
+from tests.helpers import frame
+from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def test_every_placement_minimises_the_sum_of_squared_level_counts():
@@ -21,7 +22,7 @@ def test_every_placement_minimises_the_sum_of_squared_level_counts():
 
 
 def test_pieces_tile_both_the_documents_and_the_sequences(odd_docs, byte_encoder):
-    pieces = pack(odd_docs, byte_encoder, end_id=1, capacity=256, lane_documents=8)
+    pieces = pack(odd_docs, byte_encoder, end_id=1, capacity=256, lane_tokens=80_000, fill_gaps=False)
     rows, expected = pieces.collect(), Counter()
     for doc_id, text in ODD_ROWS:
         ids = np.array([*byte_encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -34,9 +35,41 @@ def test_pieces_tile_both_the_documents_and_the_sequences(odd_docs, byte_encoder
         assert sequence.offsets == list(offsets) == np.cumsum([0, *lengths[:-1]]).tolist()
         assert sequence.ids == b"".join(ids) + b"\x09\0\0\0" * (256 - sequence.n_tokens)
 
-    shuffled = pack(odd_docs.repartition(11), byte_encoder, end_id=1, capacity=256, lane_documents=8)
+    shuffled = pack(odd_docs.repartition(11), byte_encoder, 1, capacity=256, lane_tokens=80_000, fill_gaps=False)
     assert shuffled.collect() == rows
 
 
+def test_documents_are_cut_into_gaps_only_once_the_last_window_is_open():
+    sizes = np.random.default_rng(1).integers(1, 200, 500).tolist()
+    free, bounded, n_cut = LevelArray(200), LevelArray(200, limit := -(-sum(sizes) // 200)), 0
+    for size in sizes:
+        is_closing, pieces = bounded.windows == limit, list(bounded.place_document(size))
+        assert is_closing or pieces == [(0, size, *free.place(size))]
+        n_cut += len(pieces) > 1
+    assert bounded.windows == limit and 0 < n_cut < len(sizes) / 10
+
+
+def test_filled_gaps_lose_no_id_and_repeats_of_a_row_are_spread_over_the_lanes(spark, byte_encoder):
+    texts = {doc_id: prose(doc_id, 5 + doc_id % 90) for doc_id in range(400)} | {-1: prose(0, 50), None: None}
+    docs = documents(spark, [*texts.items(), *[(-1, texts[-1])] * 199])
+    layouts = (pack(rows, byte_encoder, 1, capacity=256, lane_tokens=50_000) for rows in (docs, docs.repartition(3)))
+    pieces, again = (frame(layout.fillna({"doc_id": -2}), "sequence_id", "offset") for layout in layouts)
+    assert pieces.equals(again)
+    assert (pieces.offset == pieces.groupby("sequence_id").length.cumsum() - pieces.length).all()
+
+    expected, found = Counter(), Counter()
+    for doc_id, text in texts.items():
+        ids = [*byte_encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        copies = 200 if doc_id == -1 else 1
+        expected.update({(-2 if doc_id is None else doc_id, *pair): copies for pair in enumerate(ids)})
+    for piece in pieces.itertuples():
+        found.update((piece.doc_id, *pair) for pair in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start))
+    assert found == expected and (pieces.offset + pieces.length).max() == 256
+
+    lanes = pieces.groupby(pieces.sequence_id % 4)
+    assert (256 * lanes.sequence_id.nunique() - lanes.length.sum()).max() < 256
+    assert lanes.length.sum().max() < 0.32 * pieces.length.sum()
+
+
 def test_an_empty_table_has_no_pieces(no_docs, byte_encoder):
     assert pack(no_docs, byte_encoder, end_id=1).collect() == []

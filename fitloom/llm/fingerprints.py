@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
-from fitloom.llm.text import SHINGLE_WORDS, hashed, let, sliding, words
+from fitloom.llm.text import SHINGLE_WORDS, hashed, let, or_empty, sliding, words
 from fitloom.plans.joins import join_summary
 
 SCALE = 8
@@ -43,26 +43,38 @@ def merge(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has too.
+    """The estimated share of ``part``'s shingles that ``whole`` has too. An empty ``part`` allows no estimate: null."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
-    An empty ``part`` gives 1 if ``whole`` is empty as well, else 0.
+
+def fingerprint(text: ColumnOrName, scale: int = SCALE) -> Column:
+    """The text's ``sketch`` or, if that is empty, one negative hash of the whole text, which no sketch holds.
+
+    So every text has a ``containment``. For one too short for a sketch it is 1 in an equal text and 0 in all others.
     """
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    whole = F.array(-1 - _digest(or_empty(text)))
+    return let(sketch(text, scale), lambda hashes: F.when(F.size(hashes) > 0, hashes).otherwise(whole))
 
 
 def to_text(hashes: ColumnOrName) -> Column:
-    """A sketch as comma-joined numbers in base 36."""
-    return F.array_join(F.transform(hashes, lambda digest: F.conv(digest.cast("string"), 10, 36)), ",")
+    """A sketch or a fingerprint as comma-joined signed numbers in base 36."""
+    return F.array_join(F.transform(hashes, lambda digest: F.conv(digest.cast("string"), 10, -36)), ",")
 
 
 def merge_groups(sketches: DataFrame, by: Sequence[str] = (), column: str = "sketch") -> DataFrame:
-    """The merged sketch of each group, as a row per ``hash``, so that no group has to fit in a cell or a task."""
+    """The merged sketch of each group, as a row per ``hash``, so that no group has to fit in a cell or a task.
+
+    Null is a group like any other. Null, empty and repeated sketches add nothing, and no rows give no rows.
+    """
     return sketches.select(*by, F.explode(column).alias("hash")).distinct()
 
 
 def containment_in(sketches: DataFrame, merged: DataFrame, doc_id: str = "doc_id", column: str = "sketch") -> DataFrame:
-    """Per id, the estimated share of its shingles in a collection that ``merge_groups`` merged; 0 if it has none."""
+    """Per id, the estimated share of its shingles in a collection that ``merge_groups`` merged.
+
+    A null or empty sketch gives 0, and so does an empty collection. Rows that share an id, or that have none, are
+    pooled. No rows give no rows.
+    """
     hashes = sketches.select(F.col(doc_id).alias("id"), F.explode_outer(column).alias("hash"))
     known = hashes.groupBy("hash").count().join(merged, "hash", "left_semi")
     marked = join_summary(hashes.where("hash is not null"), known, ["hash"], "count", "left")

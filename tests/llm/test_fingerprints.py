@@ -2,7 +2,16 @@ import re
 
 from pytest import approx
 
-from fitloom.llm.fingerprints import containment, containment_in, merge, merge_groups, sketch, to_text, with_sketch
+from fitloom.llm.fingerprints import (
+    containment,
+    containment_in,
+    fingerprint,
+    merge,
+    merge_groups,
+    sketch,
+    to_text,
+    with_sketch,
+)
 from fitloom.plans.bounded import small_table
 from tests.helpers import physical_plan
 from tests.llm import brute_force
@@ -24,7 +33,7 @@ def test_containment_holds_between_very_unequal_texts_and_under_merging(spark):
     excerpt, other = prose(1, 1_500), prose(2, 1_500)
     texts = [(excerpt, other, excerpt + other, prose(3, 20_000) + excerpt + prose(4, 20_000), None)]
     table = small_table(spark, texts, "excerpt string, other string, half string, book string, none string")
-    sketches = table.select(*(sketch(name).alias(name) for name in table.columns))
+    sketches = table.select(*(fingerprint(name).alias(name) for name in table.columns))
     pairs = [("excerpt", "book"), ("half", "book"), ("other", "book"), ("half", merge("book", "other"))]
     found = sketches.select(*(containment(*pair) for pair in [*pairs, ("none", "none"), ("none", "book")])).first()
     assert found == (1, approx(0.5, abs=0.06), 0, approx(1, abs=0.01), 1, 0)
@@ -35,3 +44,31 @@ def test_documents_are_measured_against_a_merged_collection(spark):
     probes = with_sketch(documents(spark, enumerate([prose(1, 600), prose(2, 600) + prose(9, 600), prose(8, 600), ""])))
     shares = [row.containment for row in sorted(containment_in(probes, collection).collect())]
     assert shares == [1, approx(0.5, abs=0.1), 0, 0]
+
+
+def test_estimates_follow_the_exact_share_of_common_shingles(spark):
+    texts = [(prose(1, 3_000), prose(1, 3_000)[:kept] + prose(2, 900)) for kept in range(0, 18_001, 3_000)]
+    table = small_table(spark, texts, "text string, edited string").coalesce(1)
+    shares = (containment(fingerprint("text", scale), fingerprint("edited", scale)) for scale in (1, 8))
+    for (text, edited), (unscaled, estimate) in zip(texts, table.select(*shares).collect(), strict=True):
+        own = brute_force.shingles(text)
+        assert unscaled == len(own & brute_force.shingles(edited)) / len(own) == approx(estimate, abs=0.08)
+
+
+def test_texts_too_short_for_a_sketch_resemble_only_their_equals(spark):
+    texts = [None, "", *(f"short text {number}" for number in range(12))]
+    pairs = small_table(spark, [(one, other) for one in texts for other in texts], "one string, other string")
+    likeness = containment(fingerprint("one"), fingerprint("other"))
+    rows = pairs.select("one", "other", likeness, to_text(fingerprint("one")), sketch("one")).collect()
+    assert all(found == ((one or "") == (other or "")) for one, other, found, *_ in rows)
+    assert len({row[3] for row in rows}) == 13 and sum(not row[4] for row in rows) > len(rows) / 2
+
+
+def test_merging_and_measuring_take_nulls_repeats_and_empty_tables(spark):
+    rows = [(None, None, [1, 2]), (None, None, [2, 3]), (1, "a", None), (2, "a", []), *[(3, "a", [3, 4])] * 2]
+    table = small_table(spark, rows, "doc_id int, source string, sketch array<bigint>")
+    assert set(merge_groups(table, ["source"]).collect()) == {(None, 1), (None, 2), (None, 3), ("a", 3), ("a", 4)}
+    known = merge_groups(table.where("doc_id = 3"))
+    assert dict(containment_in(table, known).collect()) == {None: 0.25, 1: 0, 2: 0, 3: 1}
+    assert not any(dict(containment_in(table, known.limit(0)).collect()).values())
+    assert containment_in(table.limit(0), known).collect() == []

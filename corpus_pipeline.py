@@ -36,10 +36,10 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder and recount ``n_chars``. All rows stay, and null text stays null."""
+    """Replace every credential by a placeholder and recount any ``n_chars``. All rows stay; null text stays null."""
     use_small_batches(spark)
     redacted = spread(docs).withColumn("text", SecretScanner().redacted("text"))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality filtering by how much likelier a text is under trusted text than under the raw corpus.
 
 Both are multinomials over hashed unigrams and bigrams (Xie et al. 2023). Everything here is built-in
-expressions: one scan counts the buckets, a second one scores, and no text is shuffled.
+expressions: one scan counts the buckets, and a second one scores. No text is shuffled unless the trusted ids
+outgrow a broadcast; then those texts are that a filter of the ids lets through.
 """
 
 from dataclasses import dataclass

@@ -2,7 +2,7 @@
 
 ``<path>/records`` holds the files, ``<path>/index`` the shards of ``capture_index``, and the table
 ``<path>/shards`` names those of the latest write. Repeats are found on digests alone, so payloads are written by
-the tasks that read them and are never shuffled.
+the tasks that read them. Only if the repeats outgrow a broadcast are the payloads that may be among them shuffled.
 """
 
 from collections.abc import Iterable, Iterator

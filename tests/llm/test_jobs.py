@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,12 @@ import pytest
 import corpus_pipeline
 from fitloom.cli import commands
 from fitloom.llm import jobs, sql
-from fitloom.llm.tables import DOCUMENTS
+from fitloom.llm.quality import QualityModel
+from fitloom.llm.tables import DOCUMENTS, LABELS
 from fitloom.plans.lineage import stage
 from tests.helpers import assert_same_rows, frame, run_sql
 from tests.llm import brute_force
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS
 
 
 def table(folder: str, name: str) -> pd.DataFrame:
@@ -34,6 +37,13 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     assert (judged.kept == judged.quality).all() and (judged.quality == 0).sum() > 20
 
 
+def test_quality_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_dir):
+    docs, trusted = DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir).where("quality = 1")
+    model = QualityModel.fit_to_ids(docs, trusted.where("doc_id % 3 > 0"))
+    unseen = frame(model.assess(docs.where("doc_id % 3 = 0")).where("not base_failed")).merge(table(data_dir, "labels"))
+    assert (unseen.kept == unseen.quality).mean() > 0.97 and (unseen.quality == 0).sum() > 5
+
+
 def test_toxicity_on_held_out_documents(spark, large_dir):
     scored = frame(jobs.toxicity_scores(spark, large_dir))
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
@@ -67,7 +77,7 @@ def test_every_document_gets_a_sketch_and_license_findings(spark, tiny_dir):
 
 def test_packing_needs_little_padding(spark, data_dir):
     pieces = frame(jobs.packed_pieces(spark, data_dir))
-    assert pieces.length.sum() > 0.97 * 2048 * pieces.sequence_id.nunique()
+    assert pieces.length.sum() > 0.997 * 2048 * pieces.sequence_id.nunique()
 
 
 def through_the_stages(spark, docs, folder: str) -> list[pd.DataFrame]:
@@ -91,11 +101,23 @@ def test_each_stage_takes_effect(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "n_documents"),
-    [("quality", 9), ("toxicity", 21), ("near_duplicates", 18), ("secrets", 21), ("packing", 21)],
+    ("name", "n_rows"), [("quality", 9), ("toxicity", 21), ("near_duplicates", 18), ("secrets", 21)]
 )
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, tiny_dir, odd_docs, no_docs, name, n_documents):
+def test_a_stage_keeps_or_drops_odd_rows_whole_and_takes_empty_tables(spark, tiny_dir, odd_docs, no_docs, name, n_rows):
     apply = dict(corpus_pipeline.STAGES)[name]
-    result = frame(apply(spark, odd_docs, tiny_dir))
-    assert len(result.query("start == 0") if name == "packing" else result) == n_documents
+    result = apply(spark, odd_docs, tiny_dir)
+    given, kept = Counter(odd_docs.collect()), Counter(result.collect())
+    assert result.columns == odd_docs.columns and kept <= given and kept.total() == n_rows
+    if name == "quality":
+        assert all(brute_force.statistics(row.text)["base_failed"] != (row in kept) for row in given)
+    if name == "near_duplicates":
+        assert sorted(row.doc_id for row in given - kept) == [-5, 6, ODD_ROWS[len(ODD_TEXTS) - 2][0]]
     assert apply(spark, no_docs, tiny_dir).collect() == []
+
+
+def test_the_last_stage_packs_every_odd_row(spark, tiny_dir, odd_docs, no_docs, byte_encoder):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, tiny_dir).collect()
+    sizes = [(doc_id, len(byte_encoder.tokenizer.encode(text or "").ids) + 1) for doc_id, text in ODD_ROWS]
+    assert Counter((piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0) == Counter(sizes)
+    assert sum(piece.length for piece in pieces) == sum(size for _, size in sizes)
+    assert corpus_pipeline.pack_sequences(spark, no_docs, tiny_dir).collect() == []

@@ -66,6 +66,15 @@ def test_searches_return_only_what_they_ask_for(spark, stored):
     assert sorted(row.page_id for row in of_domain.collect()) == [3, 6, 9, *range(100, 300, 2)]
 
 
+def test_a_search_of_the_index_finds_what_a_scan_of_all_files_does(spark, stored):
+    files = b"".join(gzip.decompress(path.read_bytes()) for path in stored[0].glob("records/*.warc.gz")).decode()
+    scanned = re.findall(r"\r\nWARC-Target-URI: (https?://([^/]*)[^\r]*)", files)
+    domains = ["hot.test", "b.test", "st", *(f"s{number}.a.test" for number in range(0, 210, 3))]
+    expected = [url for url, host in scanned if any(f".{host}".endswith(f".{domain}") for domain in domains)]
+    found = WebArchive(spark, stored[0]).fetch_domains(small_table(spark, zip(domains), "domain string")).collect()
+    assert len(expected) > 130 and sorted(row.url for row in found) == sorted(expected)
+
+
 def test_files_are_plain_concatenated_records(stored):
     records = []
     for path in stored[0].glob("records/*.warc.gz"):

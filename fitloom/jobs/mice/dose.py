@@ -4,20 +4,27 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.columns import finite_or_null, is_finite
+from fitloom.functions.randomness import random_share
 from fitloom.jobs.mice.table import MICE
+from fitloom.operators.errors import FitError
 from fitloom.operators.grids import Axis, scoring_grid
+from fitloom.operators.metrics import squared_error
+from fitloom.operators.neural.batches import LOG_SCHEMA, BatchPlan, BatchTrainer
 from fitloom.operators.neural.dense import DenseNetwork, fit_dense, tune_output_bias
 from fitloom.operators.neural.descent import Objective, Step, gradient_descent, search_learning_rate
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.weights import tensors_table
 
 # The calibrated dose-response network: two hidden units as (weight, bias), then the output's weights and bias.
 NETWORK = DenseNetwork([np.array([[1.7, -0.85], [12.6, 0.0]]), np.array([[-40.8, 2.7, -16.0]])])
 UNTRAINED_BIAS = 0.0
 START = np.array([UNTRAINED_BIAS])
 GOOD_ENOUGH_LOSS = 0.0001
+HELD_OUT_SHARE = 0.2
 RESPONSE_DOSES = Axis.by_count("dose", 0.0, 1.0, 11)
 
 
@@ -79,6 +86,59 @@ def dose_network_refit(spark: SparkSession, data_dir: str, rate: float = 0.0005,
     return small_table(spark, log, "epoch int, loss double, next_loss double, next_parameters array<double>")
 
 
+def dose_batch_refit(
+    spark: SparkSession, data_dir: str, rate: float = 0.0005, epochs: int = 5, batch_size: int = 16
+) -> DataFrame:
+    """Fine-tune the calibrated network like ``dose_network_refit``, but with a step per batch instead of per scan.
+
+    The rate halves with each epoch. Returns the steps taken and the exact loss before each epoch.
+    """
+    plan = BatchPlan(rate, batch_size, optimizer="plain", decay=0.5)
+    with BatchTrainer(_examples(spark, data_dir), "mouse_id", plan) as trainer:
+        return small_table(spark, trainer.train(NETWORK, epochs)[1], LOG_SCHEMA).drop("held_out_loss")
+
+
+def dose_curve_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden: int = 16,
+    rate: float = 0.02,
+    epochs: int = 12,
+    batch_size: int = 8,
+) -> DataFrame:
+    """Learn the dose-response curve from random weights, in batches, with two layers of ``hidden`` units.
+
+    A fifth of the mice are held out. Saves ``checkpoints`` and resumes from the last one, so more ``epochs`` extend an
+    earlier run. Writes the ``training_log``, the ``weights``, the ``response``, the ``errors`` and the ``predictions``.
+    """
+    folder, examples = OutputFolder(spark, output_dir), _examples(spark, data_dir)
+    dose, held_out = F.col("inputs")[0], random_share("mouse_id", seed="held out") < HELD_OUT_SHARE
+    mean, deviation = examples.where(~held_out).agg(F.avg(dose), F.stddev_pop(dose)).first()
+    if not deviation:
+        raise FitError("the doses do not vary")
+    z_scores = examples.withColumn("inputs", F.array((dose - mean) / deviation))
+    with BatchTrainer(z_scores, "mouse_id", BatchPlan(rate, batch_size, decay=0.9), held_out) as trainer:
+        trained, log = trainer.train(DenseNetwork.random(1, [hidden, hidden], output_bias=0.5), epochs, folder=folder)
+    network = trained.on_raw_inputs(np.array([mean]), np.array([deviation]))
+
+    known = dose.alias("dose"), F.col("target").alias("effectiveness"), held_out.alias("held_out")
+    predicted = network.predict("inputs").alias("predicted")
+    predictions = folder.write("predictions", examples.select("mouse_id", *known, predicted))
+    folder.write_all(
+        training_log=small_table(spark, log, LOG_SCHEMA),
+        weights=tensors_table(spark, "dose", {f"layer{at}": layer for at, layer in enumerate(network.layers)}, {}),
+        response=scoring_grid(spark, [RESPONSE_DOSES]).withColumn("inputs", F.array("dose")).select("dose", predicted),
+        errors=squared_error(predictions, "effectiveness", "predicted", ["held_out"]),
+    )
+    return predictions
+
+
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    observed = MICE.read(spark, data_dir).where(is_finite("dose", "effectiveness"))
+    return observed.select("mouse_id", F.array("dose").alias("inputs"), F.col("effectiveness").alias("target"))
+
+
 def _response(spark: SparkSession, trained_bias: float) -> DataFrame:
     biases = {"untrained": UNTRAINED_BIAS, "trained": trained_bias}
     outputs = [NETWORK.with_output_bias(bias).output(["dose"]).alias(name) for name, bias in biases.items()]

@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
+from fitloom.operators.metrics import squared_error
+from fitloom.operators.neural.batches import LOG_SCHEMA, BatchPlan, BatchTrainer
 from fitloom.operators.neural.lstm import GATES, LstmTraining, lstm_memories, lstm_output
+from fitloom.operators.neural.recurrent import LstmNetwork
 from fitloom.operators.series import daily_closes, with_preceding
 from fitloom.plans.blocks import Blocks
+from fitloom.plans.bounded import small_table
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import Table
@@ -21,6 +25,7 @@ QUOTES = Table(
 WINDOW = 4
 INPUTS = [f"x{place}" for place in range(1, WINDOW + 1)]
 STAGE_TOTALS = (20, 30, 50)
+HELD_OUT_SHARE = 0.2
 # Training starts from a unit that roughly echoes its latest input: little is kept, much is let in and out.
 ECHO_WEIGHTS = np.array([[0.0, 0.0, -1.0], [0.0, 0.0, 2.0], [0.0, 1.0, 0.0], [0.0, 0.0, 2.0]])
 
@@ -71,6 +76,37 @@ def lstm_resume_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return training.log().drop("step")
 
 
+def lstm_network_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden: int = 8,
+    window: int = WINDOW,
+    rate: float = 0.02,
+    epochs: int = 10,
+    batch_size: int = 32,
+) -> DataFrame:
+    """Train an LSTM of ``hidden`` units on prices and their ages, and test it on the last fifth of the period.
+
+    Saves ``checkpoints`` and resumes from the last one. Writes the ``weights``, the ``training_log``, the saved model's
+    ``predictions``, and their ``errors`` beside those of repeating the last price.
+    """
+    folder, examples = OutputFolder(spark, output_dir), stage(_aged_examples(spark, data_dir, window))
+    first, last = (hours or 0.0 for hours in examples.agg(F.min("hours"), F.max("hours")).first())
+    held_out = F.col("hours") > last - HELD_OUT_SHARE * (last - first)
+    with BatchTrainer(examples, "quote_id", BatchPlan(rate, batch_size, decay=0.7), held_out) as trainer:
+        trained, log = trainer.train(LstmNetwork.random(2, hidden), epochs, folder=folder)
+    saved = LstmNetwork.from_table(folder.write("weights", trained.to_table(spark)))
+
+    forecasts = {"predicted": saved.predict("inputs"), "last_price": F.element_at("inputs", -1)[0]}
+    forecast = examples.withColumns({"held_out": held_out, "label": F.col("target"), **forecasts})
+    predictions = folder.write("predictions", forecast.drop("hours", "inputs", "target"))
+    by_method = predictions.unpivot(["held_out", "label"], list(forecasts), "method", "forecast")
+    errors = squared_error(by_method, "label", "forecast", ["method", "held_out"])
+    folder.write_all(training_log=small_table(spark, log, LOG_SCHEMA), errors=errors)
+    return predictions
+
+
 def lstm_forecast_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:
@@ -94,6 +130,16 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_windows(spark, data_dir).select("quote_id", "company_id", "label", F.array(*INPUTS).alias("inputs"))
 
 
+def _aged_examples(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
+    """Each step of ``inputs`` has a price and the logarithm of one plus its age in days at the time to predict."""
+    hours = F.unix_seconds("quoted_at") / 3_600
+    quotes = _priced(QUOTES.read(spark, data_dir)).distinct().withColumn("quote", F.array("price", hours))
+    windows = with_preceding(quotes, "company_id", ["quoted_at", "quote_id"], "quote", window)
+    earlier = (F.col(f"x{place + 1}") for place in range(window))
+    inputs = F.array(*(F.array(quote[0], F.log1p((hours - quote[1]) / 24)) for quote in earlier)).alias("inputs")
+    return windows.select("quote_id", "company_id", hours.alias("hours"), inputs, F.col("price").alias("target"))
+
+
 def _stored_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
     tensors, row_names = read_tensors(NET_WEIGHTS.read(spark, data_dir), "lstm")
     return tensors["gates"][[row_names["gates"].index(gate) for gate in GATES]]

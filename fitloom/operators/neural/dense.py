@@ -3,16 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import Self, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import is_finite, vector
+from fitloom.functions.columns import ColumnOrName, is_finite, vector
+from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.operators.errors import FitError
 from fitloom.operators.neural.descent import Objective, Step, gradient_descent
-from fitloom.plans.arrays import Arrays
+from fitloom.plans.arrays import Arrays, numpy_udf
 from fitloom.plans.blocks import Blocks
 
 NEW_CELLS_PER_PASS = 16_384
@@ -27,6 +29,13 @@ class DenseNetwork:
 
     layers: Sequence[np.ndarray]
 
+    @classmethod
+    def random(cls, inputs: int, hidden: Sequence[int], output_bias: float, seed: int = DEFAULT_SEED) -> Self:
+        """A start for training (He et al. 2015). Its output is ``output_bias``, which must be positive to learn."""
+        random, sizes = np.random.default_rng(seed), [inputs, *hidden]
+        layers = [random.normal(0, (2 / (below + 1)) ** 0.5, (units, below + 1)) for below, units in pairwise(sizes)]
+        return cls([*layers, np.r_[np.zeros(sizes[-1]), output_bias][None]])
+
     @property
     def parameters(self) -> np.ndarray:
         """All layers' entries in one vector, which ends with the output bias."""
@@ -39,6 +48,22 @@ class DenseNetwork:
     def with_output_bias(self, bias: float) -> Self:
         return self.with_parameters(np.r_[self.parameters[:-1], bias])
 
+    def on_raw_inputs(self, mean: np.ndarray, deviation: np.ndarray) -> Self:
+        """The network that gives for raw inputs what this one gives for their z-scores."""
+        weights, biases = self.layers[0][:, :-1] / deviation, self.layers[0][:, -1]
+        return type(self)([np.column_stack([weights, biases - weights @ mean]), *self.layers[1:]])
+
+    def losses(self, batch: Arrays) -> np.ndarray:
+        """The squared error of each example of ``inputs`` and ``target``."""
+        return (_activations(self.layers, batch["inputs"])[-1][:, 0] - batch["target"]) ** 2
+
+    def gradient(self, batch: Arrays) -> np.ndarray:
+        return squared_error_gradient(self.layers, batch)[2]
+
+    def predict(self, inputs: ColumnOrName) -> Column:
+        """The prediction for finite vectors by matrix products, for networks too large for ``output``."""
+        return numpy_udf(lambda rows: _activations(self.layers, rows)[-1][:, 0], "double")(inputs)
+
     def output(self, inputs: Sequence[str]) -> Column:
         """The prediction as a built-in expression; null unless the inputs are finite."""
         return F.when(is_finite(*inputs), _relu(self.pre_activation(inputs)))
@@ -82,9 +107,7 @@ def fit_dense(
 
 def squared_error_gradient(layers: Sequence[np.ndarray], block: Arrays) -> tuple:
     """A block's rows, summed squared error and its gradient. ReLU has slope 0 at 0."""
-    values = [block["inputs"]]
-    for layer in layers:
-        values.append(np.maximum(values[-1] @ layer[:, :-1].T + layer[:, -1], 0))
+    values = _activations(layers, block["inputs"])
     errors = values[-1] - block["target"][:, None]
     slopes, gradients = 2 * errors, []
     for layer in reversed(layers):
@@ -117,6 +140,13 @@ def tune_output_bias(
     return None
 
 
+def _activations(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+    values = [inputs]
+    for layer in layers:
+        values.append(np.maximum(values[-1] @ layer[:, :-1].T + layer[:, -1], 0))
+    return values
+
+
 def _loss_on_cells(bounds: np.ndarray, sums: np.ndarray, torn: set, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The loss and its slope. A cell that is partly switched on is interpolated, and noted in ``torn``."""
     (bias,), low, high = weights, bounds[0], -bounds[1]

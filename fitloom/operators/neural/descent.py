@@ -1,7 +1,7 @@
 """Update rules for weights whose gradients are summed over the cluster."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -35,6 +35,13 @@ class Adam:
         return type(self)(self.weights - rate * move, first, second, steps)
 
 
+class PlainDescent(Adam):
+    """The same state under the rule that just follows the gradient."""
+
+    def stepped(self, gradient: np.ndarray, rate: float) -> Self:
+        return replace(self, weights=self.weights - rate * gradient, steps=self.steps + 1)
+
+
 class Step(NamedTuple):
     rate: float
     weights: np.ndarray

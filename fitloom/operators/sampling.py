@@ -145,12 +145,17 @@ def with_dealt_folds(df: DataFrame, row_id: str, k: int) -> DataFrame:
     return ranges.with_columns(fold=((ranges.row_number() - 1) % k).cast("int"))
 
 
+def epoch_draw(epoch: Column, row_id: str, seed: Seed) -> Column:
+    """The random sort key that shuffles the rows afresh for each epoch."""
+    return random_long(epoch, row_id, seed=seed)
+
+
 def with_batches(df: DataFrame, row_id: str, batch_size: int, epochs: int, seed: Seed = DEFAULT_SEED) -> DataFrame:
     """One row per ``epoch`` and example, with its position and batch in id order and in that epoch's shuffle."""
 
     def per_epoch(rows: DataFrame) -> DataFrame:
         repeated = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        return repeated.withColumn("_draw", random_long("epoch", row_id, seed=seed))
+        return repeated.withColumn("_draw", epoch_draw(F.col("epoch"), row_id, seed))
 
     in_order = OrderedRanges(df, [row_id])
     shuffled = OrderedRanges(per_epoch(df), ["_draw", row_id], ["epoch"])

@@ -14,7 +14,7 @@ from functools import partial, reduce
 from typing import Any, Self
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from fitloom.plans.arrays import Arrays, to_arrays
@@ -141,7 +141,7 @@ def _per_block(df: DataFrame, function: Callable[[pa.Table], Any]) -> RDD:
 def _per_task(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in work(batches):
-            yield pa.record_batch({"block": [pickle.dumps(part, pickle.HIGHEST_PROTOCOL)]})
+            yield pa.record_batch({"block": [cloudpickle.dumps(part)]})
 
     return df.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
 

@@ -1,11 +1,11 @@
 """Penalised regressions of a response on 200 or 5,000 predictors, few of which matter."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
-from fitloom.functions.vectors import all_finite
+from fitloom.jobs.wide.samples import PREDICTORS, SAMPLES, has_all_predictors, with_products
 from fitloom.operators.metrics import squared_error
 from fitloom.operators.moments import pooled
 from fitloom.operators.prepare import row_sum
@@ -22,13 +22,7 @@ from fitloom.operators.selection import grid_search
 from fitloom.plans.arrays import numpy_udf
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.tables import Table
 
-SAMPLES = Table("wide_samples", "sample_id bigint, x array<double>, y double")
-PREDICTORS = 200
-# The first 100 predictors, each multiplied with the 48 after it in a circle, widen a sample to 5,000.
-MULTIPLIED, PARTNERS = 100, 48
-WIDE_PREDICTORS = PREDICTORS + MULTIPLIED * PARTNERS
 SUMMED_PREDICTORS = 15
 PENALTY = 0.1
 RIDGE_PENALTIES = [0.01, 0.1, 1.0]
@@ -70,7 +64,7 @@ def elastic_net_fit(spark: SparkSession, data_dir: str, alpha: float = 0.5, pena
 def lasso_predictions(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
     """Predict the response of every sample with complete predictors by the lasso, also where it is unknown."""
     model = fit_elastic_net(regression_moments(_complete(spark, data_dir), "x", "y")[0], 1.0, penalty)
-    scorable = SAMPLES.read(spark, data_dir).where(_has_all_predictors())
+    scorable = SAMPLES.read(spark, data_dir).where(has_all_predictors())
     return scorable.select("sample_id", "y", model.predict("x").alias("predicted"))
 
 
@@ -114,7 +108,7 @@ def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str |
         results.append((name, path.alpha, train.n, test.n, penalty, used, error))
         coefficients += [(name, *pair) for pair in enumerate(model.coefficients)]
 
-    set_aside = SAMPLES.read(spark, data_dir).where(~(is_finite("y") & _has_all_predictors()).eqNullSafe(True))
+    set_aside = SAMPLES.read(spark, data_dir).where(~(is_finite("y") & has_all_predictors()).eqNullSafe(True))
     return OutputFolder(spark, output_dir).write_all(
         set_aside=set_aside,
         counts=set_aside.agg(F.lit(train.n + test.n).cast("bigint").alias("kept"), F.count("*").alias("set_aside")),
@@ -124,17 +118,17 @@ def elastic_net_sweep_job(spark: SparkSession, data_dir: str, output_dir: str |
     )["test_errors"]
 
 
-def wide_selection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wide_selection_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_predictors: int = PREDICTORS
+) -> DataFrame:
     """Find the few predictors that matter among 5,000, by each mix of ridge and lasso, and test each on a third.
 
-    Samples are widened by products of their predictors, unless most have all 5,000 already. ``selected`` lists the
-    positions, from 1, that a mix uses at its one-standard-error penalty. Writes ``set_aside``, its ``counts``, the
-    ``cv_curves``, the ``coefficients`` and the ``test_errors``.
+    A complete sample has ``stored_predictors`` values. 200 are widened by their products; any other number, such as
+    5,000, is fitted as it is. ``selected`` lists the positions, from 1, that a mix uses at its one-standard-error
+    penalty. Writes ``set_aside``, its ``counts``, the ``cv_curves``, the ``coefficients`` and the ``test_errors``.
     """
-    samples, width = SAMPLES.read(spark, data_dir), F.size("x")
-    (is_wide,) = samples.agg(F.count_if(width == WIDE_PREDICTORS) > F.count_if(width == PREDICTORS)).first()
-    is_complete = is_finite("y") & (width == (WIDE_PREDICTORS if is_wide else PREDICTORS)) & all_finite("x")
-    complete, predictors = samples.where(is_complete), F.col("x") if is_wide else _with_products()
+    samples, is_complete = SAMPLES.read(spark, data_dir), is_finite("y") & has_all_predictors(stored_predictors)
+    complete, predictors = samples.where(is_complete), with_products() if stored_predictors == PREDICTORS else "x"
     folded = complete.withColumn("fold", training_folds(complete, "sample_id", TRAIN_PERCENT, FOLDS))
     training, test = folded.where(F.col("fold") < FOLDS), folded.where(F.col("fold") == FOLDS)
     paths = cross_validate_screened(training, "sample_id", predictors, "y", FOLDS, SWEEP_ALPHAS)
@@ -160,17 +154,5 @@ def wide_selection_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     )["test_errors"]
 
 
-def _with_products() -> Column:
-    def product(at: Column) -> Column:
-        first, distance = at % MULTIPLIED, F.floor(at / MULTIPLIED).cast("int") + 1
-        return F.col("x")[first] * F.col("x")[(first + distance) % MULTIPLIED]
-
-    return F.concat("x", F.transform(F.sequence(F.lit(0), F.lit(MULTIPLIED * PARTNERS - 1)), product))
-
-
-def _has_all_predictors() -> Column:
-    return (F.size("x") == PREDICTORS) & all_finite("x")
-
-
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SAMPLES.read(spark, data_dir).where(is_finite("y") & _has_all_predictors())
+    return SAMPLES.read(spark, data_dir).where(is_finite("y") & has_all_predictors())

@@ -13,8 +13,9 @@ from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.vectors import dot
 from fitloom.operators.errors import FitError
 from fitloom.operators.moments import Moments, vector_moments
-from fitloom.plans.arrays import from_ragged, numpy_udf, to_arrow, to_numpy, to_ragged
-from fitloom.plans.bounded import small_table
+from fitloom.operators.range_finder import MAX_BASIS_CELLS, leading_directions
+from fitloom.plans.arrays import from_ragged, numpy_udf, to_arrays, to_arrow, to_numpy, to_ragged
+from fitloom.plans.bounded import collect_at_most, require_at_most, small_table
 from fitloom.plans.joins import join_summary, with_group_size
 from fitloom.plans.parallel import costly_groups
 
@@ -23,6 +24,7 @@ COORDINATE_TIE = 1e-9
 # An axis with less than this share of the variance is rounding noise.
 NEGLIGIBLE_SHARE = 1e-12
 GROUP_SLICE_ROWS = 1_000_000
+SPECTRUM_SCHEMA = "variances array<double>, unexplained double"
 
 
 def first_largest(magnitudes: np.ndarray, tolerance: np.ndarray | float) -> np.ndarray:
@@ -48,16 +50,30 @@ def plane_coordinates(spectrum: np.ndarray, vectors: np.ndarray, total: float) -
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """Unit ``loadings`` in columns, by falling ``variances``; only components that can have variance."""
+    """Unit ``loadings`` in columns, by falling ``variances``; only components that can have variance.
+
+    ``unexplained`` is the variance of the components that were not asked for.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
     loadings: np.ndarray
     variances: np.ndarray
+    unexplained: float = 0.0
 
     @classmethod
-    def fit(cls, df: DataFrame, values: ColumnOrName, standardize: bool = True, ddof: int = 1) -> Self:
-        """One pass for the covariances; ``ddof`` is that of the standardisation. No rows give no components."""
+    def fit(
+        cls, df: DataFrame, values: ColumnOrName, standardize: bool = True, ddof: int = 1, k: int | None = None
+    ) -> Self:
+        """All components from one pass for the covariances, or the ``k`` leading ones without forming those.
+
+        ``ddof`` is that of the standardisation. No rows give no components.
+        """
+        if k is not None:
+            mean, scale, axes, variances, total = leading_directions(df, values, k, standardize, ddof)
+            variances = np.where(variances > NEGLIGIBLE_SHARE * total, variances, 0.0)
+            loadings = oriented(axes, LOADING_TIE) if axes.size else axes
+            return cls(mean, scale, loadings, variances, max(total - variances.sum(), 0.0))
         try:
             return cls.from_moments(vector_moments(df, values), standardize, ddof)
         except FitError:
@@ -72,11 +88,26 @@ class PrincipalComponents:
         variances = np.where(variances > NEGLIGIBLE_SHARE * variances.sum(), variances, 0.0)
         return cls(moments.mean, scale, oriented(vectors[:, ::-1][:, :count], LOADING_TIE), variances)
 
+    @classmethod
+    def from_tables(cls, features: DataFrame, spectrum: DataFrame) -> Self:
+        """The components that ``to_tables`` saved."""
+        (saved,) = collect_at_most(spectrum, 1, "spectra in the table")
+        require_at_most(features.count() * len(saved.variances), MAX_BASIS_CELLS, "loadings")
+        columns = to_arrays(features.toArrow().sort_by("position"))
+        return cls(columns["mean"], columns["scale"], columns["loadings"], np.array(saved.variances), saved.unexplained)
+
+    def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """``features`` has the centring, scaling and loadings of each ``position`` from 1."""
+        columns = np.arange(len(self.mean)) + 1, self.mean, self.scale, self.loadings
+        features = pa.table([*map(to_arrow, columns)], ["position", "mean", "scale", "loadings"])
+        spectrum = small_table(spark, [(self.variances, self.unexplained)], SPECTRUM_SCHEMA)
+        return {"features": spark.createDataFrame(features), "spectrum": spectrum}
+
     def percent(self, component: int) -> float:
         """The percent of all variance on a component, numbered from 1, to one decimal."""
         if component > len(self.variances):
             return 0.0
-        return round(float(100 * self.variances[component - 1] / self.variances.sum()), 1)
+        return round(float(100 * self.variances[component - 1] / (self.variances.sum() + self.unexplained)), 1)
 
     def scores(self, values: ColumnOrName, components: int = 2) -> Column:
         """A row's coordinates on the first components; 0 on those without variance."""
@@ -87,7 +118,7 @@ class PrincipalComponents:
 
     def scree(self, spark: SparkSession) -> DataFrame:
         """Per component its standard deviation, its percent of the variance and the running total."""
-        running = np.cumsum(self.variances)
+        running = np.cumsum([*self.variances, self.unexplained])
         rows = [
             (place + 1, np.sqrt(variance), self.percent(place + 1), 100 * (running[place] / running[-1]))
             for place, variance in enumerate(self.variances)

@@ -3,6 +3,9 @@ import pytest
 from pytest import approx
 
 from fitloom.jobs.wide import penalties
+from fitloom.jobs.wide.samples import SAMPLES
+from fitloom.plans.bounded import small_table
+from fitloom.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.helpers import frame, run_sql
 
@@ -77,3 +80,13 @@ def test_lasso_finds_the_true_predictors_among_their_products(spark, data_dir):
     ridge, lasso = result.iloc[0], result.iloc[-1]
     assert set(range(1, 16)) <= set(lasso.selected) and len(lasso.selected) < 300 and len(ridge.selected) == 4_999
     assert lasso.mse < y.var() / 5
+
+
+def test_a_table_of_five_thousand_predictors_is_fitted_as_it_is_even_if_they_are_the_minority(spark, tmp_path):
+    random = np.random.default_rng(0)
+    wide, narrow = random.normal(size=(50, 5_000)), random.normal(size=(60, 200))
+    rows = [(sample_id, x, 5 * x[-1] + random.normal()) for sample_id, x in enumerate([*wide, *narrow])]
+    small_table(spark, rows, SAMPLES.schema).write.parquet(f"{tmp_path}/wide_samples.parquet")
+    lasso = frame(penalties.wide_selection_job(spark, tmp_path, tmp_path, stored_predictors=5_000), "alpha").iloc[-1]
+    assert 5_000 in lasso.selected and lasso.mse < 10
+    assert OutputFolder(spark, tmp_path).read("counts").first() == (50, 60)

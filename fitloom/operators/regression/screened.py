@@ -205,6 +205,8 @@ def _accelerated(gram: np.ndarray, target: np.ndarray, now: np.ndarray, l1: np.n
         trial = (pulled - np.clip(pulled, -l1, l1)) / (curvature + l2)
         trial_gradient, step = trial @ gram - target, trial - ahead
         is_safe = np.vecdot(step, trial_gradient - ahead_gradient - curvature * step)[:, None] <= 0
+        # No eigenvalue of the correlations exceeds their number, so such a step is safe even if rounding denies it.
+        is_safe |= curvature >= len(target)
         trial, trial_gradient = np.where(is_safe, trial, now), np.where(is_safe, trial_gradient, gradient)
         age = (age + is_safe) * (np.vecdot(step, trial - now)[:, None] >= 0)
         momentum = age / (age + 3)

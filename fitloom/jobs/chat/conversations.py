@@ -1,6 +1,7 @@
 """Histories, prompts and replies from a log in which messages are edited, redelivered and late."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fitloom.operators.sessions import (
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import KeyedStore
 from fitloom.sources.tables import Table
+from fitloom.streaming.expiry import session_events, session_states
 from fitloom.streaming.keyed import session_prompts, session_stretches, whole_sessions
 from fitloom.streaming.publish import current_rows, publish
 
@@ -81,6 +83,25 @@ def session_history_stream(
     return whole_sessions(publish(changes, OutputFolder(spark, output_dir), "session_changes", every))
 
 
+def session_expiry_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ttl_minutes: int = 120,
+    lateness_minutes: int = 1_440,
+    every: str = "",
+) -> DataFrame:
+    """Keep sessions' histories on a stream that lets a session go once it has been idle for ``ttl_minutes``.
+
+    Publishes ``session_events`` in a folder per event: messages that were received, messages that came more than
+    ``lateness_minutes`` late, and the messages of expired sessions. Goes on where the last run stopped and returns all
+    sessions, expired or not, with their whole histories.
+    """
+    spans = (timedelta(minutes=minutes) for minutes in (ttl_minutes, lateness_minutes))
+    events = session_events(MESSAGES.read_stream(spark, data_dir), *spans)
+    return session_states(publish(events, OutputFolder(spark, output_dir), "session_events", every, ["event"]))
+
+
 def assemble_prompts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:

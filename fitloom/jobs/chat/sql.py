@@ -21,6 +21,14 @@ SELECT session_id, count(*)::INTEGER AS n_messages, max(turn) AS last_turn,
 FROM {_MESSAGES} GROUP BY session_id
 """
 
+# Read in one batch, no message is late.
+SESSION_EXPIRY_STREAM = f"""
+SELECT *, epoch_ms(last_sent_at) + (120 + 1440) * 60000 < epoch_ms(max(last_sent_at) OVER ()) AS is_expired,
+    0::BIGINT AS n_late
+FROM ({SESSION_HISTORY_STREAM})
+    JOIN (SELECT session_id, max(sent_at) AS last_sent_at FROM chat_messages GROUP BY session_id) USING (session_id)
+"""
+
 ASSEMBLE_PROMPTS = f"""
 SELECT session_id, asked.turn, (1 + count(*) FILTER (said.role <> 'system'))::INTEGER AS n_messages,
     'system: ' || coalesce(arg_max(said.text, said.turn) FILTER (said.role = 'system'), {_DEFAULT_SYSTEM}) || chr(10)

@@ -38,6 +38,13 @@ def cross_entropy(logits: ColumnOrName, target: ColumnOrName) -> Column:
     return log_sum_exp(logits) - F.get(logits, as_column(target))
 
 
+def one_hot(target: ColumnOrName, classes: int, smoothing: float = 0.0) -> Column:
+    """Class shares that put all on ``target``, numbered from 0, but for ``smoothing``, which is spread evenly."""
+    target, spread = as_column(target), smoothing / classes
+    others_before, others_after = (F.array_repeat(F.lit(spread), count) for count in (target, classes - 1 - target))
+    return F.concat(others_before, F.array(F.lit(1 - smoothing + spread)), others_after)
+
+
 def soft_cross_entropy(logits: ColumnOrName, shares: ColumnOrName) -> Column:
     """The cross-entropy against a target that is given as a one-hot row or as class shares that sum to 1."""
     return log_sum_exp(logits) - dot(logits, shares)

@@ -112,14 +112,44 @@ SELECT phrase_id, position, top_weight, attention
 FROM ({_attention(_projected("answered", "answer"), _PROMPT_TOKENS, "TRUE")})
 """
 
-DECODER_LOSS = f"""{_PHRASES}, hidden AS (
-    SELECT phrase_id, next_id, list_transform(list_zip(encoding, attention), lambda pair: pair[1] + pair[2]) AS state,
+_LOGITS = f"""{_PHRASES}, hidden AS (
+    SELECT phrase_id, position, next_id,
+        list_transform(list_zip(encoding, attention), lambda pair: pair[1] + pair[2]) AS state,
         {_matrix("decoder", "output")} AS outputs, {_matrix("decoder", "bias")} AS biases
     FROM ({_attention(_SEQUENCE_TOKENS, _SEQUENCE_TOKENS, _CAUSAL)}) WHERE next_id IS NOT NULL
-)
-SELECT phrase_id, count(*)::INTEGER AS targets,
-    avg(ln(list_sum(list_transform(logits, lambda z: exp(z)))) - logits[next_id + 1]) AS loss,
+), scored AS (
+    SELECT *, ln(list_sum(list_transform(logits, lambda z: exp(z)))) AS normaliser
+    FROM (
+        SELECT *, list_transform(outputs, lambda w, i: list_dot_product(w, state) + biases[i][1]) AS logits FROM hidden
+    )
+)"""
+
+DECODER_LOSS = f"""{_LOGITS}
+SELECT phrase_id, count(*)::INTEGER AS targets, avg(normaliser - logits[next_id + 1]) AS loss,
     (count(*) FILTER (list_position(logits, list_max(logits)) = next_id + 1))::INTEGER AS correct
-FROM (SELECT *, list_transform(outputs, lambda w, i: list_dot_product(w, state) + biases[i][1]) AS logits FROM hidden)
+FROM scored
 GROUP BY phrase_id
 """
+
+DECODER_ONE_HOT_LOSS = f"""{_LOGITS}
+SELECT phrase_id, next_id, normaliser - logits[next_id + 1] AS loss,
+    normaliser - 0.9 * logits[next_id + 1] - 0.1 * list_avg(logits) AS smoothed_loss
+FROM scored JOIN answered USING (phrase_id)
+WHERE position = len(prompt)
+"""
+
+TOP_VOCABULARY = f"""
+SELECT if(token_id < 10000, token, '<UNK>') AS token, if(token_id < 10000, token_id, 1) AS token_id,
+    sum(occurrences)::BIGINT AS occurrences
+FROM ({VOCABULARY})
+GROUP BY 1, 2
+"""
+
+DOCUMENT_TOKEN_PAIRS = f"""
+SELECT token_id, next_id, count(*) AS occurrences
+FROM (
+    SELECT token_id, lead(token_id, 1, 0) OVER (PARTITION BY doc_id ORDER BY position) AS next_id
+    FROM (SELECT doc_id, position, if(token_id < 10000, token_id, 1) AS token_id FROM ({DOCUMENT_TOKEN_IDS}))
+)
+GROUP BY ALL
+"""

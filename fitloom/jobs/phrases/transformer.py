@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
-from fitloom.functions.vectors import cross_entropy, position_encoded
+from fitloom.functions.vectors import cross_entropy, one_hot, position_encoded, soft_cross_entropy
 from fitloom.jobs.phrases import sequences
 from fitloom.operators.neural.decoder import Decoder
 from fitloom.operators.neural.tokens import END, Vocabulary, terminated
@@ -47,6 +47,16 @@ def decoder_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("loss", cross_entropy("logits", "next_id"))
 
 
+def decoder_one_hot_loss(spark: SparkSession, data_dir: str, smoothing: float = 0.1) -> DataFrame:
+    """Score the ``decoder_logits`` against the answer's first token as a one-hot row, plain and smoothed."""
+    classes = len(_stored(spark, data_dir)[1].tokens)
+    losses = {
+        name: soft_cross_entropy("logits", one_hot("next_id", classes, spread))
+        for name, spread in (("loss", 0.0), ("smoothed_loss", smoothing))
+    }
+    return decoder_logits(spark, data_dir).withColumns(losses).drop("logits")
+
+
 def decoder_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every prompt with its answer by the mean cross-entropy of its tokens under the stored decoder."""
     decoder, words = _stored(spark, data_dir)

@@ -2,6 +2,7 @@
 
 The logit of token b after token a is the dot product of a's embedding and b's output weights. The corpus
 matters only through how often each pair occurs, so it is scanned once and every epoch runs on those counts.
+The weights are held by the application; ``sharded`` keeps them in a table instead.
 """
 
 import math
@@ -15,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.activations import softmax
-from fitloom.functions.columns import constant
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.functions.vectors import dot, log_sum_exp
 from fitloom.operators.neural.descent import Adam
 from fitloom.operators.neural.tokens import shifted_pairs
-from fitloom.plans.arrays import Arrays, to_arrays
+from fitloom.plans.arrays import Arrays, numpy_udf, to_arrays
 from fitloom.plans.blocks import Blocks
-from fitloom.plans.joins import BROADCAST_BYTES
+from fitloom.plans.bounded import small_table
+from fitloom.plans.joins import join_summary
+from fitloom.plans.lineage import checkpoint
 
 # Up to this vocabulary size the table of pair counts has a fixed, small bound and is fetched once.
 SMALL_VOCABULARY = 512
 LOGITS_AT_ONCE = 2**22
-TOKEN_ROW_OVERHEAD = 64
 
 
 def count_pairs(df: DataFrame, ids: str) -> DataFrame:
@@ -56,14 +57,11 @@ class EmbeddingModel:
 
     def token_table(self, spark: SparkSession) -> DataFrame:
         """Per ``token_id``: its ``embed`` and ``output`` rows, the next token's ``logits`` and their ``normaliser``."""
-        embed, output = (constant(matrix, "array<array<double>>") for matrix in (self.embed, self.output))
-        tasks = math.ceil(len(self.embed) ** 2 / LOGITS_AT_ONCE)
-        tokens = spark.range(len(self.embed), numPartitions=tasks).select(F.col("id").cast("int").alias("token_id"))
-        return (
-            tokens.withColumns({"embed": F.get(embed, "token_id"), "output": F.get(output, "token_id")})
-            .withColumn("logits", F.transform(output, lambda weights: dot("embed", weights)))
-            .withColumn("normaliser", log_sum_exp("logits"))
-        )
+        rows = zip(range(len(self.embed)), self.embed, output := self.output)
+        tokens = small_table(spark, rows, "token_id int, embed array<double>, output array<double>")
+        logits = numpy_udf(lambda embed: np.einsum("ad,bd->ab", embed, output), "array<double>")("embed")
+        with_logits = tokens.repartition(math.ceil(len(output) ** 2 / LOGITS_AT_ONCE)).withColumn("logits", logits)
+        return with_logits.withColumn("normaliser", log_sum_exp("logits"))
 
     def next_token_probabilities(self, spark: SparkSession) -> DataFrame:
         """The ``probability`` of every ``next_id`` after every ``token_id``."""
@@ -72,10 +70,12 @@ class EmbeddingModel:
 
     def with_loss(self, pairs: DataFrame) -> DataFrame:
         """Add the ``probability`` of a row's ``next_id`` after its ``token_id``, and its negative log ``loss``."""
-        tokens = self.token_table(pairs.sparkSession).select("token_id", "embed", "normaliser")
-        loss = F.col("normaliser") - dot("embed", F.get(constant(self.output, "array<array<double>>"), "next_id"))
-        fits = self.embed.nbytes + TOKEN_ROW_OVERHEAD * len(self.embed) <= BROADCAST_BYTES
-        joined = pairs.join(F.broadcast(tokens) if fits else tokens.hint("merge"), "token_id")
+        tokens, joined = checkpoint(self.token_table(pairs.sparkSession).drop("logits")), pairs
+        for side, columns in ("token_id", ["embed", "normaliser"]), ("next_id", ["output"]):
+            sizes = pairs.groupBy(side).agg(F.count("*").alias("_size"))
+            weights = tokens.select(F.col("token_id").alias(side), *columns).join(sizes, side)
+            joined = join_summary(joined, weights, [side], "_size").drop("_size")
+        loss = F.col("normaliser") - dot("embed", "output")
         return joined.select(*pairs.columns, F.exp(-loss).alias("probability"), loss.alias("loss"))
 
     def _descend(self, total: Callable, rate: float, epochs: int) -> Self:

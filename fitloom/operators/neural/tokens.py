@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName, as_column, constant
 from fitloom.functions.text import tokenize
+from fitloom.operators.frequent import frequent_counts
 from fitloom.operators.prepare import recode
 from fitloom.plans.arrays import from_ragged
 from fitloom.plans.bounded import collect_at_most, small_table
@@ -19,7 +20,8 @@ from fitloom.plans.parallel import spread
 from fitloom.plans.ranges import OrderedRanges
 
 END, UNKNOWN = 0, 1
-RESERVED = {"<EOS>": END, "<UNK>": UNKNOWN}
+END_TOKEN = "<EOS>"
+RESERVED = {END_TOKEN: END, "<UNK>": UNKNOWN}
 # Spark searches a literal map entry by entry; past this size a hash lookup in Arrow is faster.
 MAP_LOOKUP_TOKENS = 256
 
@@ -63,19 +65,21 @@ def shifted_pairs(df: DataFrame, ids: str, keep: Sequence[str] = ()) -> DataFram
     return df.select(*keep, F.posexplode(pairs).alias("position", "_pair")).select(*keep, "position", "_pair.*")
 
 
-def build_vocabulary(df: DataFrame, text: str) -> DataFrame:
+def build_vocabulary(df: DataFrame, text: str, max_size: int | None = None) -> DataFrame:
     """Every ``token`` of a corpus with its ``occurrences`` and a ``token_id`` by falling frequency.
 
-    The reserved tokens keep their ids, and equally frequent tokens follow code point order.
+    The reserved tokens keep their ids, and equally frequent tokens follow code point order. With ``max_size`` the
+    result is exactly the ids below it, and <UNK> also counts all other tokens. Those are then never shuffled.
     """
-    tokens = spread(df.select(text)).select(F.explode(tokenize(text)).alias("token"), F.lit(1).alias("occurrences"))
-    reserved = small_table(df.sparkSession, [(token, 0) for token in RESERVED], "token string, occurrences int")
-    counts = stage(tokens.unionByName(reserved).groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
-    is_reserved = F.col("token").isin(*RESERVED)
-    ranges = OrderedRanges(counts.where(~is_reserved).withColumn("rarity", -F.col("occurrences")), ["rarity", "token"])
-    numbered = ranges.with_columns(token_id=ranges.row_number() + len(RESERVED) - 1).drop("rarity")
-    fixed = counts.where(is_reserved).withColumn("token_id", recode("token", RESERVED))
-    return numbered.unionByName(fixed).select("token", "token_id", "occurrences")
+    tokens = spread(df.select(text)).select(F.explode(tokenize(text)).alias("token"))
+    if max_size is None:
+        return _numbered(tokens.withColumn("occurrences", F.lit(1)))
+    if max_size < len(RESERVED):
+        raise ValueError(f"a vocabulary has at least the {len(RESERVED)} reserved tokens")
+    counts, total = frequent_counts(tokens, "token", max_size, also=list(RESERVED))
+    kept = stage(_numbered(counts).where(F.col("token_id") < max_size))
+    others = F.when(F.col("token_id") == UNKNOWN, total - kept.agg(F.sum("occurrences")).first()[0]).otherwise(0)
+    return kept.withColumn("occurrences", F.col("occurrences") + others)
 
 
 def look_up_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
@@ -86,9 +90,33 @@ def look_up_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str)
     return join_summary(rows, table, [key], frequency, how="left")
 
 
+def count_text_pairs(df: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each ``token_id`` directly before each ``next_id``, by a vocabulary table of any size.
+
+    Each text with tokens is followed by <EOS>, and tokens that the vocabulary lacks are <UNK>.
+    """
+    closed = spread(df.select(text)).select(F.array_append(tokenize(text), END_TOKEN).alias("tokens"))
+    pairs = shifted_pairs(closed, "tokens").drop("position")
+    for side in pairs.columns:
+        table = vocabulary.select("token", "token_id", "occurrences").toDF(side, "_id", "_occurrences")
+        pairs = look_up_tokens(pairs, table, side, "_occurrences")
+        pairs = pairs.withColumn(side, F.coalesce("_id", F.lit(UNKNOWN))).drop("_id", "_occurrences")
+    return pairs.groupBy("token_id", "next_id").agg(F.count("*").alias("occurrences"))
+
+
 def embed_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
     """Like ``look_up_tokens``, but a key that the table lacks is replaced by the whole row of <UNK>."""
     (unknown,) = collect_at_most(table.where(F.col("token_id") == UNKNOWN), 1, "rows for <UNK>")
     is_known = F.isnotnull(frequency)
     filled = {name: F.when(is_known, F.col(name)).otherwise(F.lit(unknown[name])) for name in table.columns}
     return look_up_tokens(rows, table, key, frequency).withColumns(filled)
+
+
+def _numbered(counted: DataFrame) -> DataFrame:
+    reserved = small_table(counted.sparkSession, [(token, 0) for token in RESERVED], "token string, occurrences int")
+    counts = stage(counted.unionByName(reserved).groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
+    is_reserved = F.col("token").isin(*RESERVED)
+    ranges = OrderedRanges(counts.where(~is_reserved).withColumn("rarity", -F.col("occurrences")), ["rarity", "token"])
+    numbered = ranges.with_columns(token_id=ranges.row_number() + len(RESERVED) - 1).drop("rarity")
+    fixed = counts.where(is_reserved).withColumn("token_id", recode("token", RESERVED))
+    return numbered.unionByName(fixed).select("token", "token_id", "occurrences")

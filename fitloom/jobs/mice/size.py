@@ -14,7 +14,9 @@ from fitloom.operators.regression.linear import (
     fit_linear_models,
     lines_by_group,
 )
+from fitloom.operators.regression.sparse import fit_sparse
 from fitloom.operators.sampling import with_ordered_folds
+from fitloom.operators.sparse import SparseEncoder
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 
@@ -97,6 +99,13 @@ def ols_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_linear(with_ordered_folds(measured, "mouse_id", {"fold": 5}), "size", MODELS)
 
 
+def colony_effects(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Regress size on weight, tail and an indicator for every colony, whose ``effect`` shrinks if it has few mice."""
+    complete = MICE.read(spark, data_dir).where(is_finite("size", "weight", "tail"))
+    encoder = SparseEncoder.fit(complete, ["colony_id"], ["weight", "tail"])
+    return fit_sparse(encoder.transform(complete), "features", "size", encoder.width, penalty=penalty).effects(encoder)
+
+
 def _residual_quantiles(mice: DataFrame, models: dict[str, LinearModel]) -> list[dict]:
     residuals = mice.select(*(model.residual().alias(name) for name, model in models.items()))
     quantiles = exact_quantiles(residuals, list(models), list(RESIDUAL_QUANTILES.values()))

@@ -3,36 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import is_finite
+from fitloom.jobs.scores.log import SCORES, scored_cases, usable
 from fitloom.operators.metrics import BINARY_CELLS, binary_scores, confusion_counts, score_summary
 from fitloom.operators.ordering import mark_best
-from fitloom.operators.prepare import binarize
 from fitloom.operators.roc import RocAnalysis, bounded_auc, orient_scores
 from fitloom.operators.selection import TIE_TOLERANCE
 from fitloom.plans.lineage import checkpoint
 from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.tables import Table
 from fitloom.streaming.keyed import running_confusion
 from fitloom.streaming.publish import current_rows, publish
 
-SCORES = Table("model_scores", "case_id bigint, model string, fold int, label int, score double")
 MODEL = ["model"]
-CUTOFF = 0.5
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count actual against predicted classes for every model; a score above 0.5 predicts 1."""
-    return confusion_counts(_cases(spark, data_dir, "predicted"), "label", "predicted", MODEL)
+    return confusion_counts(scored_cases(spark, data_dir, "predicted"), "label", "predicted", MODEL)
 
 
 def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's accuracy, error per class, balanced accuracy and F1 variants."""
-    return binary_scores(_cases(spark, data_dir, "predicted"), "label", "predicted", MODEL)
+    return binary_scores(scored_cases(spark, data_dir, "predicted"), "label", "predicted", MODEL)
 
 
 def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each model's accuracy across its cross-validation folds and mark the best models."""
-    cases = _cases(spark, data_dir, "predicted", "fold").where(F.isnotnull("fold"))
+    cases = scored_cases(spark, data_dir, "predicted", "fold").where(F.isnotnull("fold"))
     summary = score_summary(binary_scores(cases, "label", "predicted", [*MODEL, "fold"]), "accuracy", MODEL)
     return mark_best(checkpoint(summary), "mean_accuracy", TIE_TOLERANCE)
 
@@ -54,7 +50,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_oriented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models by ROC area after flipping those that, going by their medians, score the wrong class."""
-    oriented = orient_scores(_cases(spark, data_dir, "score"), "label", "score", MODEL)
+    oriented = orient_scores(scored_cases(spark, data_dir, "score"), "label", "score", MODEL)
     return RocAnalysis(oriented, "label", "score", [*MODEL, "flipped"]).auc()
 
 
@@ -70,7 +66,7 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every model's ROC area from a histogram, between guaranteed bounds at most 0.004 apart."""
-    return bounded_auc(_cases(spark, data_dir, "score"), "label", "score", MODEL)
+    return bounded_auc(scored_cases(spark, data_dir, "score"), "label", "score", MODEL)
 
 
 def confusion_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = "") -> DataFrame:
@@ -78,19 +74,10 @@ def confusion_stream(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Publishes each change to ``confusion_changes``, goes on where the last run stopped and returns the totals.
     """
-    counts = running_confusion(_usable(SCORES.read_stream(spark, data_dir)), "model", ["case_id"], "label", "predicted")
+    counts = running_confusion(usable(SCORES.read_stream(spark, data_dir)), "model", ["case_id"], "label", "predicted")
     counts = counts.withColumn("accuracy", (F.col("tp") + F.col("tn")) / sum(map(F.col, BINARY_CELLS)))
     return current_rows(publish(counts, OutputFolder(spark, output_dir), "confusion_changes", every), "model")
 
 
-def _usable(log: DataFrame) -> DataFrame:
-    return log.where(F.col("label").isin(0, 1) & is_finite("score")).withColumn("predicted", binarize("score", CUTOFF))
-
-
-def _cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each usable case once per model, with only the columns that have to be shuffled."""
-    return _usable(SCORES.read(spark, data_dir)).select("model", "case_id", "label", *columns).distinct()
-
-
 def _analysis(spark: SparkSession, data_dir: str) -> RocAnalysis:
-    return RocAnalysis(_cases(spark, data_dir, "score"), "label", "score", MODEL)
+    return RocAnalysis(scored_cases(spark, data_dir, "score"), "label", "score", MODEL)

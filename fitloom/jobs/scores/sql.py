@@ -95,3 +95,9 @@ SELECT model, positives + negatives AS n, positives,
         / nullif(positives, 0) AS pr_auc
 FROM segments GROUP BY model, positives, negatives
 """
+
+SCORE_ONE_HOT = f"""{_CASES}
+SELECT model, case_id, (label = predicted)::INTEGER AS correct,
+    [dense_rank() OVER (ORDER BY model) - 1, models + dense_rank() OVER (ORDER BY case_id) - 1] AS positions, width
+FROM cases, (SELECT count(DISTINCT model) AS models, models + count(DISTINCT case_id) AS width FROM cases)
+"""

@@ -19,13 +19,13 @@ from fitloom.functions.activations import sigmoid
 from fitloom.functions.columns import ColumnOrName, as_column, is_finite
 from fitloom.operators.errors import FitError
 from fitloom.operators.regression.quasi_newton import minimize
-from fitloom.operators.sparse import sparse_entries
+from fitloom.operators.sparse import SparseEncoder, sparse_entries
 from fitloom.plans.arrays import Arrays, to_numpy
 from fitloom.plans.blocks import BLOCK_ROWS, Blocks
 from fitloom.plans.bounded import require_at_most
 
 MAX_FEATURES = 2**22
-INTERCEPT_POSITION = -1
+INTERCEPT_POSITION, INTERCEPT_NAME = -1, "(Intercept)"
 TOLERANCE = 1e-12
 
 
@@ -71,6 +71,11 @@ class SparseModel:
         table = pa.table({"position": positions, "coefficient": np.r_[self.intercept, self.weights]})
         return spark.createDataFrame(table).withColumn("family", F.lit(self.family))
 
+    def effects(self, encoder: SparseEncoder) -> DataFrame:
+        """The encoder's table of features with each one's weight as ``effect``, and a row for the intercept."""
+        weights = self.to_table(encoder.features.sparkSession).select("position", F.col("coefficient").alias("effect"))
+        return encoder.features.join(weights, "position", "right").fillna({"feature": INTERCEPT_NAME})
+
     def predict(self, features: ColumnOrName) -> Column:
         """The expected target, or the probability of 1; null for a row with a null or infinite value."""
         return F.arrow_udf(lambda rows: self.predict_batch(rows), "double")(features)

@@ -21,7 +21,8 @@ def spelled_out(row, width: int) -> list:
 @pytest.fixture(scope="module")
 def small(spark):
     random = np.random.default_rng(0)
-    town, size, x = random.choice(["b", "a", "é", "C", ""], 300), random.choice([2, 10, -1], 300), random.normal(size=300)
+    town, size = random.choice(["b", "a", "é", "C", ""], 300), random.choice([2, 10, -1], 300)
+    x = random.normal(size=300)
     y = x + (town == "a") + size / 10 + random.normal(size=300)
     df = table_of(spark, town=town, size=size, x=50 + 10 * x, y=y, label=(y > 0.5).astype(int))
     return df, SparseEncoder.fit(df, ["town", "size"], ["x"]), Encoder.fit(df, ["town", "size"], ["x"])
@@ -34,7 +35,8 @@ def test_sparse_rows_equal_the_dense_ones_also_for_nulls_and_unknown_levels(spar
     later = small_table(spark, rows, "id int, town string, size bigint, x double").withColumn("dense", dense.vector())
     encoded = sparse.transform(later, broadcast_bytes=broadcast_bytes)
     assert list(frame(sparse.features, "position").feature) == dense.names and sparse.width == 9
-    assert encoded.columns == [*later.columns, "features"] and ("Union" in physical_plan(encoded)) == (broadcast_bytes < 999)
+    assert encoded.columns == [*later.columns, "features"]
+    assert ("Union" in physical_plan(encoded)) == (broadcast_bytes < 999)
     found = sorted(encoded.collect())
     assert [spelled_out(row.features, 9) for row in found] == [row.dense for row in found]
     assert [row.features.positions for row in found] == [[0, 3, 8], [], [0], [0, 1, 6], [0, 1, 6]]
@@ -85,7 +87,8 @@ def test_rows_with_gaps_are_left_out_and_some_rows_determine_no_model(spark):
     df = table_of(spark, x=[1.0, 2.0, np.nan, np.inf, 3.0], y=[1.0, 1.0, 0.0, 0.0, np.nan])
     encoded = SparseEncoder.fit(df, [], ["x"]).transform(df)
     model = fit_sparse(encoded, "features", "y", 1)
-    assert [row[1] for row in sorted(encoded.select("id", model.predict("features")).collect())] == [1, 1, None, None, 1]
+    predictions = sorted(encoded.select("id", model.predict("features")).collect())
+    assert [predicted for _, predicted in predictions] == [1, 1, None, None, 1]
     for rows, message in (encoded, "both labels"), (encoded.where(F.lit(False)), "no training rows"):
         with pytest.raises(FitError, match=message):
             fit_sparse(rows, "features", "y", 1, "binomial")

@@ -46,6 +46,14 @@ def test_few_landmarks_that_span_euclidean_space_reproduce_pca(spark):
     assert mapped[["x", "y"]].abs().to_numpy() == approx(np.abs(np.stack(scores.v)), abs=1e-8)
 
 
+@pytest.mark.parametrize(("metric", "error"), [(euclidean, 1e-8), (mean_absolute_difference, 0.05)])
+def test_a_landmark_map_of_many_dimensions_is_close_to_exact_scaling(spark, metric, error):
+    points = np.random.default_rng(0).normal(size=(600, 60)) * np.r_[10, 6, np.ones(58)]
+    mapped = frame(landmark_mds(table_of(spark, v=points), ["id"], "v", metric, landmarks=200), "id")[["x", "y"]]
+    exact = np.abs(brute_force.classical_scaling(metric(points, points))[0])
+    assert np.linalg.norm(mapped.abs() - exact) < error * np.linalg.norm(exact)
+
+
 @pytest.mark.parametrize("size", [1, 4])
 def test_identical_rows_lie_at_the_origin(spark, size):
     rows = table_of(spark, v=np.full((size, 3), 0.1))

@@ -14,6 +14,7 @@ from fitloom.operators.profile import level_counts
 from fitloom.operators.sampling import random_parts, share_of
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import write_delimited
 
 TEST_FRACTION = 0.25
 
@@ -42,6 +43,17 @@ def churn_ingest(
     return stored["customers"].unionByName(stored["quarantine"])
 
 
+def churn_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the export over as delimited files with a header, and return every row as it is read back from them.
+
+    Each run writes a new version under ``delimited``, which ``churn_ingest`` takes as its input folder.
+    """
+    folder, table = OutputFolder(spark, output_dir), customers.EXPORT
+    written = folder.version_path("delimited", folder.next_version("delimited"))
+    write_delimited(table.read_checked(spark, data_dir), f"{written}/{table.name}.csv")
+    return table.read_csv(spark, written, multiline=True)
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw values of every category column, to reveal placeholders and spelling variants."""
     columns = [*customers.CATEGORIES, "churn"]

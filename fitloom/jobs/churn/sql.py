@@ -53,3 +53,5 @@ FROM (
     WINDOW class AS (PARTITION BY label)
 )
 """
+
+CHURN_CSV_EXPORT = "SELECT * FROM churn_accounts"

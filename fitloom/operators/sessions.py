@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.randomness import random_share
+from fitloom.operators.prepare import concat_rows
 from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import stage_parts
-from fitloom.plans.parallel import costly_groups, shuffle_tasks
+from fitloom.plans.parallel import concurrently, costly_groups, shuffle_tasks
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import KeyedStore, latest_per_key
 
@@ -22,6 +24,8 @@ DEFAULT_SYSTEM_MESSAGE = "You are a helpful AI assistant."
 TURN_KEY = ["session_id", "turn"]
 TURNS_PER_TASK = 64
 INPUTS_PER_COMMIT = 100_000
+MAX_WRITERS = 8
+MIN_COMMITS_PER_WRITER = 3
 
 # Takes a prompt as (role, text) pairs, which it must neither change nor keep, and returns the reply.
 Responder = Callable[[Sequence[tuple[str, str]]], str]
@@ -100,26 +104,40 @@ def answer_sessions(
     stands for as long as its prompt stays the same, so ``responder`` is asked again only from the first turn that
     is new, edited or no longer human.
 
-    Sessions are answered in parallel and committed about ``inputs_per_commit`` inputs at a time. If the responder
-    raises, all replies so far are committed before ``ResponderError`` ends the run. A killed application or a
-    retried task repeats only calls of the commit under way.
+    Sessions are answered in parallel and committed about ``inputs_per_commit`` inputs at a time. A log of many
+    commits is shared among several writers, which commit side by side to ``history``, ``history_1`` and so on. If the
+    responder raises, all replies so far are committed before ``ResponderError`` ends the run. A killed application or
+    a retried task repeats only calls of the commits under way.
     """
-    store = KeyedStore(folder, "history", TURN_KEY, "commit")
+    names = ["history", *(f"history_{writer}" for writer in range(1, MAX_WRITERS))]
+    stores, errors = [KeyedStore(folder, name, TURN_KEY, "commit") for name in names], []
+    # A run commits each session once, so one number orders its rows after those of all earlier runs.
+    commit = F.lit(sum(store.merges for store in stores))
     commits = max(1, math.ceil(messages.where(F.col("role") == HUMAN).count() / inputs_per_commit))
+    writers = min(MAX_WRITERS, math.ceil(commits / MIN_COMMITS_PER_WRITER))
     share = F.floor(random_share("session_id", seed="commits") * commits)
-    shares = stage_parts(_known_turns(messages, store).withColumn("share", share), "share")
-    for turns in map(shares, range(commits)):
-        in_order = turns.repartition(shuffle_tasks(folder.spark), "session_id").sortWithinPartitions(*TURN_KEY)
-        changes = in_order.mapInArrow(partial(_converse, responder, system_message), turns.schema)
-        outcome = Observation()
-        watched = changes.observe(outcome, F.max("error").alias("error")).drop("is_new", "error")
-        store.append(watched.withColumn("commit", F.lit(store.merges)))
-        if error := outcome.get["error"]:
-            raise ResponderError(error)
-    return store.read().where(F.isnotnull("input")).select(*TURN_KEY, "input", "reply")
-
-
-def _known_turns(messages: DataFrame, store: KeyedStore) -> DataFrame:
+    shares = stage_parts(_known_turns(messages, stores).withColumn("share", share), "share")
+
+    def write(writer: int) -> None:
+        for turns in map(shares, takewhile(lambda _: not errors, range(writer, commits, writers))):
+            in_order = turns.repartition(shuffle_tasks(folder.spark), "session_id").sortWithinPartitions(*TURN_KEY)
+            changes = in_order.mapInArrow(partial(_converse, responder, system_message), turns.schema)
+            outcome = Observation()
+            watched = changes.observe(outcome, F.max("error").alias("error")).drop("is_new", "error")
+            stores[writer].append(watched.withColumn("commit", commit))
+            errors.extend(filter(None, outcome.get.values()))
+
+    concurrently(folder.spark, write, range(writers))
+    if errors:
+        raise ResponderError(errors[0])
+    return _stored_turns(stores).where(F.isnotnull("input")).select(*TURN_KEY, "input", "reply")
+
+
+def _stored_turns(stores: Sequence[KeyedStore]) -> DataFrame:
+    return latest_per_key(concat_rows(*(store.read() for store in stores if store.merges)), TURN_KEY, "commit")
+
+
+def _known_turns(messages: DataFrame, stores: Sequence[KeyedStore]) -> DataFrame:
     """The latest version, logged or stored, of each turn of the log's sessions, beside any stored reply.
 
     Turns of other roles have no ``input``. They are stored too, so that an older human version cannot return.
@@ -127,8 +145,8 @@ def _known_turns(messages: DataFrame, store: KeyedStore) -> DataFrame:
     text = F.when(F.col("role") == HUMAN, F.coalesce("text", F.lit(""))).alias("input")
     blank = {name: F.lit(None).cast("string") for name in ("reply", "context")}
     versions = messages.select(*TURN_KEY, "message_id", text, F.lit(True).alias("is_new")).withColumns(blank)
-    if store.merges:
-        stored = store.read().join(messages.select("session_id").distinct(), "session_id", "left_semi")
+    if any(store.merges for store in stores):
+        stored = _stored_turns(stores).join(messages.select("session_id").distinct(), "session_id", "left_semi")
         versions = versions.unionByName(stored.drop("commit").withColumn("is_new", F.lit(False)))
     version = F.struct("message_id", "input")
     latest = F.max_by(version, F.struct("message_id", "is_new"))

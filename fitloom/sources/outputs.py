@@ -24,9 +24,9 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path or new_scratch_path(spark)).rstrip("/")
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store the next version of a table and return the stored rows."""
-        folder = self._folder(name, max(self._versions(name, "v*"), default=0) + 1)
+    def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Store the next version of a table and return the stored rows. Naming that ``version`` saves a listing."""
+        folder = self.version_path(name, version or self.next_version(name))
         # A table that the application holds is model-sized; one file suits it better than one per core.
         writer = (df.coalesce(1) if df.isLocal() else df).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="errorifexists")
@@ -63,9 +63,13 @@ class OutputFolder:
         if not versions:
             raise FileNotFoundError(f"no complete table {name} in {self.path}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(self._folder(name, version) for version in versions))
+        return reader.parquet(*(self.version_path(name, version) for version in versions))
 
-    def _folder(self, name: str, version: int) -> str:
+    def next_version(self, name: str) -> int:
+        """The first version of a table after all that were begun."""
+        return max(self._versions(name, "v*"), default=0) + 1
+
+    def version_path(self, name: str, version: int) -> str:
         return f"{self.path}/{name}/v{version:06d}"
 
     def _versions(self, name: str, pattern: str) -> list[int]:

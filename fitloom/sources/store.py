@@ -1,5 +1,6 @@
 """A table that is kept current by merging loads into it."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,14 +27,16 @@ class KeyedStore:
 
     Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Reads skip what was taken in,
     so both the writes to read and the times that a row is rewritten grow only with the logarithm of the merges.
+    The folder is listed once, when the store is opened.
     """
 
     def __init__(self, folder: OutputFolder, name: str, key: Sequence[str], version: str):
         self._folder, self._name, self._key, self._version = folder, name, list(key), version
+        self._writes, self._unused = folder.versions(name), itertools.count(folder.next_version(name))
 
     @property
     def merges(self) -> int:
-        return len(self._folder.versions(self._name))
+        return len(self._writes)
 
     def read(self) -> DataFrame:
         return latest_per_key(self._read(_live_writes(self.merges)), self._key, self._version)
@@ -52,11 +55,11 @@ class KeyedStore:
         merges = self.merges
         if taken_in := _live_writes(merges) - _live_writes(merges + 1):
             changes = latest_per_key(changes.union(self._read(taken_in, changes.schema)), self._key, self._version)
-        self._folder.write(self._name, changes)
+        self._folder.write(self._name, changes, version := next(self._unused))
+        self._writes.append(version)
 
     def _read(self, writes: set[int], schema: StructType | None = None) -> DataFrame:
-        versions = self._folder.versions(self._name)
-        return self._folder.read_versions(self._name, [versions[number - 1] for number in sorted(writes)], schema)
+        return self._folder.read_versions(self._name, [self._writes[number - 1] for number in sorted(writes)], schema)
 
 
 def _live_writes(merges: int) -> set[int]:

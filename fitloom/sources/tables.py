@@ -64,3 +64,9 @@ def read_delimited(
     reader = reader.option("nullValue", missing or UNUSED_TEXT)
     rows = reader.csv(path, schema, enforceSchema=False) if schema else reader.csv(path, inferSchema=True)
     return rows.toDF(*names) if names else rows
+
+
+def write_delimited(df: DataFrame, path: str, header: bool = True, separator: str = ",") -> None:
+    """A new folder of delimited files, from which ``read_delimited`` gets the same values, spaces and nulls."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(header=header, sep=separator, escape='"', **untrimmed).csv(path, mode="errorifexists")

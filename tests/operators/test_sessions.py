@@ -53,3 +53,14 @@ def test_committed_sessions_survive_a_stop(spark, tmp_path):
         answer_sessions(log, failing_after_first_commit, folder, inputs_per_commit=10)
     replies = [row.reply for row in answer_sessions(log, echo("2:"), folder, inputs_per_commit=10).collect()]
     assert len(replies) == 20 and set(replies) == {"1:a", "2:a"}
+
+
+def test_many_commits_go_side_by_side_and_a_later_run_finds_them_all(spark, tmp_path, monkeypatch):
+    folder, first = OutputFolder(spark, tmp_path), [(f"s{number:02}", 0, "a") for number in range(36)]
+    listings, versions = [], folder.versions
+    monkeypatch.setattr(folder, "versions", lambda name: listings.append(name) or versions(name))
+    answer_sessions(log_of(spark, *first), echo("1:"), folder, inputs_per_commit=4)
+    assert folder.names() == ["history", "history_1", "history_2"] and listings.count("history") == 1
+    edits = [(session, 0, "b") for session, *_ in first[::2]]
+    result = answer_sessions(log_of(spark, *first, *edits), echo("2:"), folder)
+    assert [row.reply for row in sorted(result.collect())] == ["2:b", "1:a"] * 18

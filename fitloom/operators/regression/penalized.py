@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +26,6 @@ PATH_STEPS = 100
 SMALLEST_ALPHA = 0.001
 # Keeps the lasso's linear systems solvable when predictors outnumber rows or repeat each other.
 JITTER = 1e-12
-WIDE_PASSES = 1_000
-WIDE_TOLERANCE = 1e-10
 PATH_SCHEMA = "alpha double, step int, lambda double, cv_mse double, cv_se double, is_min boolean, is_1se boolean"
 
 
@@ -89,22 +85,6 @@ def fit_elastic_net(moments: Moments, alpha: float, penalty: float) -> Penalized
     return PenalizedModel(float(intercepts[-1]), slopes[-1])
 
 
-def fit_wide_elastic_net(df: DataFrame, predictors: str, response: str, alpha: float, penalty: float) -> PenalizedModel:
-    """The same fit by MLlib's iterative solver, for more predictors than their cross-products allow.
-
-    MLlib standardises with variance over n - 1 and scales the response too, so the penalties are converted.
-    """
-    n, deviation = df.agg(F.count("*"), F.stddev_samp(response)).first()
-    if not deviation:
-        raise FitError("the response does not vary")
-    shrink = (n - 1) / n
-    l1, l2 = penalty * alpha * shrink**0.5, penalty * (1 - alpha) * shrink * deviation
-    solver = LinearRegression(solver="l-bfgs", maxIter=WIDE_PASSES, tol=WIDE_TOLERANCE)
-    solver.setParams(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2) if l1 else 0.0)
-    model = solver.fit(df.select(array_to_vector(predictors), response).toDF("features", "label"))
-    return PenalizedModel(model.intercept, model.coefficients.toArray())
-
-
 def penalty_path(moments: Moments, alpha: float) -> np.ndarray:
     """Log-spaced penalties, down from the least one that leaves every predictor out."""
     _, covariances = _standardized_problem(moments)

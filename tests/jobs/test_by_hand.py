@@ -1,19 +1,31 @@
 """Reports on tables so small that their results can be worked out by hand, and bounds on the estimated areas."""
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pandas as pd
 from pytest import approx
 
-from fitloom.jobs.heart.cleaning import class_balance
-from fitloom.jobs.heart.exams import EXAMS
+from fitloom.jobs.chat.conversations import MESSAGES, session_store_merge
+from fitloom.jobs.heart.cleaning import class_balance, heart_file_ingest
+from fitloom.jobs.heart.exams import EXAMS, LINES
 from fitloom.jobs.phrases.sequences import PHRASES
-from fitloom.jobs.phrases.transformer import cross_attention
-from fitloom.jobs.scores.evaluation import SCORES, fold_score_summary, roc_auc_approx
+from fitloom.jobs.phrases.transformer import cross_attention, decoder_loss, decoder_one_hot_loss, masked_attention
+from fitloom.jobs.phrases.words import next_token_probs
+from fitloom.jobs.quotes.forecasts import QUOTES, series_windows
+from fitloom.jobs.scores.evaluation import fold_score_summary, roc_auc_approx, roc_operating_points
+from fitloom.jobs.scores.log import SCORES
 from fitloom.plans.bounded import small_table
 from fitloom.sources.tables import Table
 from fitloom.sources.weights import tensors_table
 from tests import brute_force
 
+TOKENS = ["<EOS>", "<UNK>", "x", "y"]
+
+
+def day(number: int) -> datetime:
+    return datetime(2024, 3, number, tzinfo=UTC)
+
 
 def write(spark, folder, table: Table, rows) -> str:
     small_table(spark, rows, table.schema).write.parquet(f"{folder}/{table.name}.parquet")
@@ -34,11 +46,72 @@ def test_folds_weigh_the_same_whatever_their_size(spark, tmp_path):
     assert sorted(summary.collect()) == [("a", 2, 0.75, 0.25, False), ("b", 1, 1, 0, True)]
 
 
-def test_a_zero_query_attends_evenly_to_the_whole_prompt(spark, tmp_path):
-    tensors = {"embed": np.eye(4, 8), "output": np.eye(4, 8), "bias": np.zeros((4, 1))}
+def write_even_decoder(spark, folder) -> None:
+    """It attends evenly, and whatever it reads gives its four tokens the chances 0.1, 0.2, 0.3 and 0.4."""
+    tensors = {"embed": np.eye(4, 8), "output": np.zeros((4, 8)), "bias": np.log([[1], [2], [3], [4]])}
     tensors |= {"query": np.zeros((8, 8)), "key": np.eye(8), "value": 2 * np.eye(8)}
-    weights = tensors_table(spark, "decoder", tensors, {"embed": ["<EOS>", "<UNK>", "x", "y"]})
-    weights.write.parquet(f"{tmp_path}/net_weights.parquet")
+    tensors_table(spark, "decoder", tensors, {"embed": TOKENS}).write.parquet(f"{folder}/net_weights.parquet")
+
+
+def test_lines_are_loaded_once_or_quarantined_by_their_worst_field(spark, tmp_path):
+    # The lines are made up for the test, all but the first with a deliberate flaw.
+    good = "63.0,1,1,145,233,1,2,150,0, 2.3,3,0.0,6,0"
+    lines = [good, good.replace("233", "?"), good.replace(",6,", ",5,"), good.replace("233", "1e2"), good + ",", ""]
+    rows = [(line_id, "made_up.data", day(1), line) for line_id, line in enumerate(lines)]
+    found = sorted(heart_file_ingest(spark, write(spark, tmp_path, LINES, rows + rows[:1])).collect())
+    assert [row.status for row in found] == ["complete", "incomplete", "invalid", "invalid", "malformed", "malformed"]
+    assert [(row.chol, row.oldpeak, row.thal) for row in found[:3]] == [(233, 2.3, 6), (None, 2.3, 6), (None,) * 3]
+
+
+def test_the_store_keeps_the_highest_edit_whenever_it_arrives(spark, tmp_path):
+    # The chat turns are made up for the test: message id, turn, text and day of receipt.
+    log = [(7, 0, "edited", 1), (1, 0, "late original", 9), (2, 1, "first", 1), (8, 1, None, 5), (2, 1, "first", 9)]
+    rows = [(message_id, "s", turn, "human", text, day(1), day(received)) for message_id, turn, text, received in log]
+    stored = sorted(session_store_merge(spark, write(spark, tmp_path, MESSAGES, rows)).collect())
+    assert [(row.turn, row.message_id, row.text) for row in stored] == [(0, 7, "edited"), (1, 8, None)]
+
+
+def test_windows_skip_gaps_and_copies_and_order_equal_times_by_id(spark, tmp_path):
+    quotes = [(9, 1, 0.1), (3, 2, 0.3), (2, 2, 0.2), (2, 2, 0.2), (4, 3, None), (5, 4, 0.4), (1, 5, 0.5), (6, 6, 0.6)]
+    rows = [(quote_id, 1, day(quoted), day(9), price) for quote_id, quoted, price in quotes]
+    windows = series_windows(spark, write(spark, tmp_path, QUOTES, [*rows, (7, 2, day(7), day(9), 0.9)]))
+    found = sorted(windows.drop("company_id", "quoted_at").collect())
+    assert found == [(1, 0.1, 0.2, 0.3, 0.4, 0.5), (6, 0.2, 0.3, 0.4, 0.5, 0.6)]
+
+
+def test_operating_points_exclude_both_ends_of_their_range(spark, tmp_path):
+    scores = [(1, tenths / 10) for tenths in range(1, 11)] + [(0, 0.35), (0, 0.95)]
+    rows = [(case_id, "a", 0, *scored) for case_id, scored in enumerate(scores)]
+    points = roc_operating_points(spark, write(spark, tmp_path, SCORES, rows)).select("threshold", "tpp", "fpp")
+    assert sorted(points.collect()) == [approx((0.325, 70, 100)), approx((0.375, 70, 50))]
+
+
+def test_next_token_chances_are_the_softmax_of_the_dot_products(spark, tmp_path):
+    tensors = {"embed": np.array([[0.0], [0.0], [1.0], [2.0]]), "output": np.log([[1], [2], [3], [4]])}
+    tensors_table(spark, "embedding", tensors, {"embed": TOKENS}).write.parquet(f"{tmp_path}/net_weights.parquet")
+    found = sorted(next_token_probs(spark, write(spark, tmp_path, PHRASES, [(1, "x x x", "y")])).collect())
+    assert [row[:3] for row in found] == [(0, 3, 1), (2, 0, 1), (2, 2, 2), (3, 0, 1)]
+    assert [row.probability for row in found] == approx([1 / 4, 1 / 10, 3 / 10, 1 / 30])
+    assert found[0].mean_loss == approx(np.log(4 * 10 * (10 / 3) ** 2 * 30) / 5)
+
+
+def test_decoder_losses_follow_from_fixed_chances(spark, tmp_path):
+    write_even_decoder(spark, tmp_path)
+    folder = write(spark, tmp_path, PHRASES, [(1, "x y", "x unknown")])
+    assert decoder_loss(spark, folder).first() == (1, 5, approx(-np.log([0.4, 0.1, 0.3, 0.2, 0.1]).mean()), 1)
+    smoothed = -np.log([0.1, 0.2, 0.3, 0.4]) @ [0.025, 0.025, 0.925, 0.025]
+    assert decoder_one_hot_loss(spark, folder).first() == (1, 2, approx(-np.log(0.3)), approx(smoothed))
+
+
+def test_a_masked_token_attends_to_none_after_it(spark, tmp_path):
+    write_even_decoder(spark, tmp_path)
+    rows = sorted(masked_attention(spark, write(spark, tmp_path, PHRASES, [(1, "x y y", None)])).collect())
+    assert [row.self_weight for row in rows] == approx([1, 1 / 2, 1 / 3])
+    assert rows[0].attention == approx([0, 2, 2, 2, 0, 2, 0, 2])
+
+
+def test_a_zero_query_attends_evenly_to_the_whole_prompt(spark, tmp_path):
+    write_even_decoder(spark, tmp_path)
     (row,) = cross_attention(spark, write(spark, tmp_path, PHRASES, [(1, "x y", "x")])).collect()
     position_codes = np.ravel([(np.sin(angle), 1 + np.cos(angle)) for angle in (1, 0.1, 0.01, 0.001)])
     assert row.top_weight == 0.5 and row.attention == approx(position_codes + [0, 0, 1, 1, 0, 0, 0, 0])

@@ -33,7 +33,7 @@ from fitloom.plans.lineage import stage
 
 LONG_TEXT_CHARS = 2_000
 MAX_FEATURES = 4_000_000
-MAX_SAMPLE_TASKS = 32
+MAX_SAMPLE_FILES = 32
 FIRST_ENTRANTS = 128
 NEGLIGIBLE_SLOPE = 0.05
 MAX_SWEEPS = 2_000
@@ -88,7 +88,6 @@ class ToxicityModel:
         fit = _WorkingSet(to_numpy(rows["label"]), to_numpy(rows["length"]), params)
         if not 0 < fit.labels.sum() < len(rows):
             return cls([], np.zeros(0), fit.intercept, 0.0)
-        sample = sample.repartition(min(docs.sparkSession.sparkContext.defaultParallelism, MAX_SAMPLE_TASKS))
         vocabulary, prices = _priced_features(sample, swapper.vocabulary, params)
         swaps = _total(sample, lambda batch: swapper.penalty_matrix(batch["text"]))
         entries = sample.mapInArrow(partial(_encode, vocabulary, to_numpy(rows["key"])), "entries binary").persist()
@@ -130,7 +129,8 @@ def _labelled_sample(
     chosen = pilot_rows(known, ["id"], params.max_rows, known.count(), params.seed)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     keyed = texts.dropDuplicates(["id"]).select(valid_text("text").alias("text"), "label")
-    return stage(keyed.groupBy("text").agg(F.max("label").alias("label")).withColumn("key", F.xxhash64("text")))
+    distinct = keyed.groupBy("text").agg(F.max("label").alias("label")).withColumn("key", F.xxhash64("text"))
+    return stage(distinct.repartition(min(docs.sparkSession.sparkContext.defaultParallelism, MAX_SAMPLE_FILES)))
 
 
 def _priced_features(sample: DataFrame, identities: pa.Array, params: ToxicityParams) -> tuple[pa.Array, np.ndarray]:

@@ -152,28 +152,38 @@ class _Search:
         is_crowded = F.col("strays") > self._params.tile_documents
         if (crowded := found.where(is_crowded)).isEmpty():
             return found
-        parted = crowded.join(self._circles(crowded), "id").withColumn("bucket", F.xxhash64("bucket", "circle"))
-        return stage(found.where(~is_crowded).unionByName(_mixed(stage(parted))))
+        # Counting rules out most crowds. Only those that remain are worth the prefix filter's further shuffles.
+        shared = self._shared_shingles(crowded)
+        counts = shared.groupBy("id", "size").count()
+        has_enough = in_prefix(F.col("count"), F.col("size"), self._params.percent, as_smaller=False)
+        crowded = stage(crowded.join(counts.where(has_enough), "id", "left_semi"))
+        strays = crowded.groupBy("bucket").agg(F.count_if("probes").alias("strays"))
+        if strays.where(is_crowded).count():
+            parted = crowded.join(self._circles(shared), "id").withColumn("bucket", F.xxhash64("bucket", "circle"))
+            crowded = stage(_mixed(stage(parted)))
+        return found.where(~is_crowded).unionByName(crowded)
+
+    def _shared_shingles(self, members: DataFrame) -> DataFrame:
+        """Each member's shingles that other components have too, with the number of their ``holders``."""
+        listed = stretch_udf(partial(_set_lists, width=self._params.width), "array<bigint>")("text")
+        texts = self._texts_of(self._sets.join(members, "id", "left_semi")).dropDuplicates(["id"])
+        texts = texts.join(members.select("id", "component", "size").distinct(), "id")
+        held = stage(texts.select("id", "component", "size", F.explode_outer(listed).alias("shingle")))
+        common = held.groupBy("shingle").agg(*_spans_and_holders()).where("spans").drop("spans")
+        return join_summary(held, common, ["shingle"], "holders")
 
-    def _circles(self, members: DataFrame) -> DataFrame:
+    def _circles(self, shared: DataFrame) -> DataFrame:
         """A ``circle`` for each id that can link to another component, such that no link joins two circles.
 
         Two linked sets share a shingle in their prefixes of rarest shingles, so the holders of each such shingle are
         tied to the first of them. A template's shingles are the commonest, and so they tie no pages together.
         """
-        listed = stretch_udf(partial(_set_lists, width=self._params.width), "array<bigint>")("text")
-        texts = self._texts_of(self._sets.join(members, "id", "left_semi")).dropDuplicates(["id"])
-        texts = texts.join(members.select("id", "component", "size").distinct(), "id")
-        held = stage(texts.select("id", "component", "size", F.explode_outer(listed).alias("shingle")))
-        spans, holders = (F.min("component") < F.max("component")).alias("spans"), F.count("*").alias("holders")
-        common = held.groupBy("shingle").agg(spans, holders).where("spans").drop("spans")
-
         left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")).cast("bigint")
         is_in_prefix = partial(in_prefix, F.col("left"), F.col("size"), self._params.percent)
-        ranked = join_summary(held, common, ["shingle"], "holders").withColumn("left", left).drop("holders")
+        ranked = shared.withColumn("left", left).drop("holders")
         prefixes = stage(ranked.where(is_in_prefix(as_smaller=False)))
         suits_smaller = F.max(is_in_prefix(as_smaller=True)).alias("suits_smaller")
-        ties = prefixes.groupBy("shingle").agg(spans, holders, suits_smaller, F.min("id").alias("first"))
+        ties = prefixes.groupBy("shingle").agg(*_spans_and_holders(), suits_smaller, F.min("id").alias("first"))
         tied = join_summary(prefixes, ties.where("spans and suits_smaller"), ["shingle"], "holders")
         edges = stage(tied.select("id", "first").distinct())
         circles = edges.select("id").distinct().join(connected_components(edges), "id", "left")
@@ -208,6 +218,10 @@ def _version(text: str) -> Column:
     return F.xxhash64(valid_text(text))
 
 
+def _spans_and_holders() -> tuple[Column, Column]:
+    return (F.min("component") < F.max("component")).alias("spans"), F.count("*").alias("holders")
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components, with the number of ``strays`` outside the largest.
 

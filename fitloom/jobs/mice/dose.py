@@ -15,12 +15,14 @@ from fitloom.operators.metrics import squared_error
 from fitloom.operators.neural.batches import LOG_SCHEMA, BatchPlan, BatchTrainer
 from fitloom.operators.neural.dense import DenseNetwork, fit_dense, tune_output_bias
 from fitloom.operators.neural.descent import Objective, Step, gradient_descent, search_learning_rate
+from fitloom.operators.neural.journal import TrainingJournal
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.weights import tensors_table
 
 # The calibrated dose-response network: two hidden units as (weight, bias), then the output's weights and bias.
 NETWORK = DenseNetwork([np.array([[1.7, -0.85], [12.6, 0.0]]), np.array([[-40.8, 2.7, -16.0]])])
+PARAMETERS = ("weight1", "bias1", "weight2", "bias2", "output1", "output2", "bias")
 UNTRAINED_BIAS = 0.0
 START = np.array([UNTRAINED_BIAS])
 GOOD_ENOUGH_LOSS = 0.0001
@@ -98,6 +100,39 @@ def dose_batch_refit(
         return small_table(spark, trainer.train(NETWORK, epochs)[1], LOG_SCHEMA).drop("held_out_loss")
 
 
+def dose_minibatch_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rate: float = 0.1,
+    epochs: int = 34,
+    batch_size: int = 32,
+    shuffle: bool = True,
+    trainable: str = "bias",
+) -> DataFrame:
+    """Train the network from an output bias of 0 in small batches, and give the exact loss after every epoch.
+
+    ``trainable`` lists, with commas, any of weight1, bias1, weight2, bias2, output1, output2 and bias. Appends to
+    ``checkpoints`` and ``training_log``, so more ``epochs`` extend an earlier run. Writes the trained ``weights``, the
+    ``response`` before and after training, and the ``log`` that it returns, which is empty without usable mice.
+    """
+    if unknown := set(trainable.split(",")) - set(PARAMETERS):
+        raise ValueError(f"the network has no parameters {sorted(unknown)}")
+    folder, examples = OutputFolder(spark, output_dir), _examples(spark, data_dir)
+    journal = TrainingJournal(folder)
+    trained = untrained = NETWORK.with_output_bias(UNTRAINED_BIAS)
+    if not examples.isEmpty():
+        with BatchTrainer(examples, "mouse_id", BatchPlan(rate, batch_size, "plain", shuffle=shuffle)) as trainer:
+            trained = journal.train(trainer, untrained, epochs, np.isin(PARAMETERS, trainable.split(",")))
+    responses = untrained.output(["dose"]).alias("untrained"), trained.output(["dose"]).alias("trained")
+    bias = F.element_at("weights", -1).alias("bias")
+    return folder.write_all(
+        log=journal.epochs().where(F.col("epoch") <= epochs).select("epoch", "n", "batches", bias, "loss"),
+        weights=small_table(spark, zip(PARAMETERS, trained.parameters), "parameter string, value double"),
+        response=scoring_grid(spark, [RESPONSE_DOSES]).select("dose", *responses),
+    )["log"]
+
+
 def dose_curve_job(
     spark: SparkSession,
     data_dir: str,

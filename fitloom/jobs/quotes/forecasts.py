@@ -1,15 +1,18 @@
 """Predicting a company's next price from the four before it."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
 from fitloom.operators.metrics import squared_error
-from fitloom.operators.neural.batches import LOG_SCHEMA, BatchPlan, BatchTrainer
+from fitloom.operators.neural.batches import LOG_SCHEMA, BatchPlan, BatchTrainer, lanes_for
+from fitloom.operators.neural.journal import TrainingJournal
 from fitloom.operators.neural.lstm import GATES, LstmTraining, lstm_memories, lstm_output
 from fitloom.operators.neural.recurrent import LstmNetwork
-from fitloom.operators.series import daily_closes, with_preceding
+from fitloom.operators.series import MICROS_PER_DAY, daily_closes, with_latest_flag, with_preceding
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import small_table
 from fitloom.plans.lineage import stage
@@ -26,6 +29,10 @@ WINDOW = 4
 INPUTS = [f"x{place}" for place in range(1, WINDOW + 1)]
 STAGE_TOTALS = (20, 30, 50)
 HELD_OUT_SHARE = 0.2
+TEST_SHARE = 0.25
+# At a high rate, lanes that take many steps drift too far apart to be averaged. So batches grow with the lanes.
+STEPS_PER_LANE = 12
+MIN_BATCH, MAX_BATCH = 32, 65_536
 # Training starts from a unit that roughly echoes its latest input: little is kept, much is let in and out.
 ECHO_WEIGHTS = np.array([[0.0, 0.0, -1.0], [0.0, 0.0, 2.0], [0.0, 1.0, 0.0], [0.0, 0.0, 2.0]])
 
@@ -107,6 +114,40 @@ def lstm_network_job(
     return predictions
 
 
+def lstm_multi_unit_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden: int = 4,
+    inputs: str = "price,gap",
+    rate: float = 0.1,
+    epochs: int = 25,
+    batch_size: int = 0,
+) -> DataFrame:
+    """Train an LSTM of ``hidden`` units with a linear read-out, and test it on each company's last quarter of examples.
+
+    ``inputs`` lists, with commas, what a step knows of its quote: its price, the gap to the next quote, or its age at
+    the time to predict, both as ln(1 + days). A ``batch_size`` of 0 follows from the number of examples. Appends to
+    ``checkpoints`` and ``training_log`` and resumes from them. Writes the ``weights``, the ``errors`` of training and
+    test examples, and the ``predictions`` with the memories that they are read from.
+    """
+    folder, network = OutputFolder(spark, output_dir), LstmNetwork.random(len(inputs.split(",")), hidden)
+    timed = _timed_examples(spark, data_dir, inputs.split(","))
+    examples = stage(with_latest_flag(timed, "company_id", ["quoted_at", "quote_id"], TEST_SHARE, "is_test"))
+    if rows := examples.where("not is_test").count():
+        fitting = min(max(math.ceil(rows / lanes_for(rows) / STEPS_PER_LANE), MIN_BATCH), MAX_BATCH)
+        plan = BatchPlan(rate, batch_size or fitting, lanes=lanes_for(rows))
+        with BatchTrainer(examples.drop("company_id", "quoted_at"), "quote_id", plan, F.col("is_test")) as trainer:
+            network = TrainingJournal(folder).train(trainer, network, epochs)
+
+    known = "quote_id", "company_id", F.col("target").alias("label"), "is_test"
+    remembered = examples.select(*known, network.memory("inputs").alias("memory"))
+    predicted = stage(remembered.withColumn("predicted", network.read_out("memory")))
+    errors = folder.write("errors", squared_error(predicted, "label", "predicted", ["is_test"]))
+    predictions = predicted.withColumn("test_mse", errors.where("is_test").agg(F.max("mse")).scalar())
+    return folder.write_all(weights=network.to_table(spark), predictions=predictions)["predictions"]
+
+
 def lstm_forecast_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:
@@ -140,6 +181,24 @@ def _aged_examples(spark: SparkSession, data_dir: str, window: int) -> DataFrame
     return windows.select("quote_id", "company_id", hours.alias("hours"), inputs, F.col("price").alias("target"))
 
 
+def _timed_examples(spark: SparkSession, data_dir: str, inputs: list[str]) -> DataFrame:
+    """The examples of ``series_windows`` with the named ``inputs`` at each step."""
+    quotes = [F.col(name) for name in (*INPUTS, "quote")]
+
+    def step(quote: Column, following: Column) -> Column:
+        gap, age = (F.log1p((later[1] - quote[1]) / MICROS_PER_DAY) for later in (following, quotes[-1]))
+        offered = {"price": quote[0], "gap": gap, "age": age}
+        if unknown := set(inputs) - set(offered):
+            raise ValueError(f"unknown inputs {sorted(unknown)}; there are {sorted(offered)}")
+        return F.array(*(offered[name] for name in inputs))
+
+    steps = F.array(*map(step, quotes, quotes[1:])).alias("inputs")
+    priced = _priced(QUOTES.read(spark, data_dir)).distinct()
+    timed = priced.withColumn("quote", F.array("price", F.unix_micros("quoted_at").cast("double")))
+    windows = with_preceding(timed, "company_id", ["quoted_at", "quote_id"], "quote", WINDOW)
+    return windows.select("quote_id", "company_id", "quoted_at", steps, F.col("price").alias("target"))
+
+
 def _stored_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
     tensors, row_names = read_tensors(NET_WEIGHTS.read(spark, data_dir), "lstm")
     return tensors["gates"][[row_names["gates"].index(gate) for gate in GATES]]

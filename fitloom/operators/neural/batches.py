@@ -76,6 +76,10 @@ class BatchPlan:
     seed: Seed = DEFAULT_SEED
 
 
+def lanes_for(examples: int) -> int:
+    return max(MIN_LANES, math.ceil(examples / LANE_ROWS))
+
+
 class Epoch(NamedTuple):
     """The steps taken before an epoch, and the exact mean losses of the weights that it started from."""
 
@@ -85,6 +89,16 @@ class Epoch(NamedTuple):
     held_out_loss: float | None
 
 
+class Sweep(NamedTuple):
+    """The state after an epoch, its training rows, the batches of all lanes, and the mean losses before it."""
+
+    state: Adam
+    rows: int
+    batches: int
+    train_loss: float
+    held_out_loss: float | None
+
+
 class BatchTrainer:
     """Trains networks on one cached copy of ``examples``, whose ``row_id`` is unique. Use it in ``with``.
 
@@ -92,7 +106,7 @@ class BatchTrainer:
     """
 
     def __init__(self, examples: DataFrame, row_id: str, plan: BatchPlan, held_out: Column | None = None):
-        lanes = plan.lanes or max(MIN_LANES, math.ceil(examples.count() / LANE_ROWS))
+        lanes = plan.lanes or lanes_for(examples.count())
         lane = F.pmod(random_long(row_id, seed=f"{plan.seed}:lanes"), F.lit(lanes)).cast("int")
         dealt = examples.withColumns({"_lane": lane, "_held_out": F.lit(held_out).eqNullSafe(True)})
         self._examples = dealt.repartitionById(min(lanes, shuffle_tasks(examples.sparkSession)), "_lane")
@@ -115,21 +129,31 @@ class BatchTrainer:
         """
         state, log = self._resume(network, folder)
         for epoch in range(len(log), epochs):
-            before, measured = state, np.zeros((2, 2))
-            for number in range(self._plan.rounds_per_epoch):
-                run = partial(_run_lanes, network.with_parameters(before.weights), state, self._plan, epoch, trainable)
-                if totals := streamed_pass(self._in_order(epoch, number), run):
-                    state, measured = _averaged(state, *totals), measured + totals[1]
-            rows, losses = measured
-            if not rows[0]:
-                raise FitError("there are no training rows")
-            if not np.isfinite(state.weights).all():
-                raise FitError("the weights diverged; lower the rate")
-            log.append(Epoch(epoch, before.steps, *(float(loss / n) if n else None for loss, n in zip(losses, rows))))
+            sweep = self.run_epoch(network, state, epoch, trainable)
+            log.append(Epoch(epoch, state.steps, sweep.train_loss, sweep.held_out_loss))
+            state = sweep.state
             if folder:
                 folder.write(CHECKPOINTS, small_table(folder.spark, [asdict(state) | {"log": log}], CHECKPOINT_SCHEMA))
         return network.with_parameters(state.weights), log
 
+    def start(self, network: Network) -> Adam:
+        """The optimiser's state before the first step."""
+        return OPTIMIZERS[self._plan.optimizer].start(network.parameters)
+
+    def run_epoch(self, network: Network, state: Adam, epoch: int, trainable: np.ndarray | bool = True) -> Sweep:
+        """Use every example once, in the order of ``epoch``, to move on from ``state``."""
+        measuring, measured, batches = network.with_parameters(state.weights), np.zeros((2, 2)), 0
+        for number in range(self._plan.rounds_per_epoch):
+            run = partial(_run_lanes, measuring, state, self._plan, epoch, trainable)
+            if totals := streamed_pass(self._in_order(epoch, number), run):
+                state, measured, batches = _averaged(state, *totals[:2]), measured + totals[1], batches + totals[2]
+        rows, losses = measured
+        if not rows[0]:
+            raise FitError("there are no training rows")
+        if not np.isfinite(state.weights).all():
+            raise FitError("the weights diverged; lower the rate")
+        return Sweep(state, int(rows[0]), batches, *(float(loss / n) if n else None for loss, n in zip(losses, rows)))
+
     def _in_order(self, epoch: int, number: int) -> DataFrame:
         """The examples of one round, lane by lane."""
         plan = self._plan
@@ -140,7 +164,7 @@ class BatchTrainer:
     def _resume(self, network: Network, folder: OutputFolder | None) -> tuple[Adam, list[Epoch]]:
         optimizer = OPTIMIZERS[self._plan.optimizer]
         if not (folder and folder.versions(CHECKPOINTS)):
-            return optimizer.start(network.parameters), []
+            return self.start(network), []
         *vectors, steps, log = folder.read(CHECKPOINTS).first()
         if len(vectors[0]) != len(network.parameters):
             raise ValueError(f"the checkpoints in {folder.path} are those of a network of another size")
@@ -155,7 +179,7 @@ def _run_lanes(
     trainable: np.ndarray | bool,
     arriving: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple]:
-    """Per lane, how far its state moved times its examples, and ``network``'s rows and losses by being held out."""
+    """Per lane: its state's move times its examples, ``network``'s rows and losses by being held out, its steps."""
     rate = plan.rate * plan.decay**epoch
 
     def training_rows(block: Arrays) -> Arrays:
@@ -168,7 +192,8 @@ def _run_lanes(
         for batch in _in_batches(map(training_rows, map(to_arrays, lane)), plan.batch_size):
             gradient = network.with_parameters(state.weights).gradient(batch)
             state = state.stepped(gradient / len(batch["_lane"]) * trainable, rate)
-        yield [measured[0, 0] * (end - begin) for begin, end in zip(astuple(start), astuple(state))], measured
+        moves = [measured[0, 0] * (end - begin) for begin, end in zip(astuple(start), astuple(state))]
+        yield moves, measured, state.steps - start.steps
 
 
 def _averaged(start: Adam, moves: list, measured: np.ndarray) -> Adam:

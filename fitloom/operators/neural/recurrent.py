@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom.functions.activations import sigmoid
-from fitloom.functions.columns import ColumnOrName
+from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.operators.neural.lstm import GATES
 from fitloom.plans.arrays import Arrays, numpy_udf
@@ -54,6 +54,15 @@ class LstmNetwork:
         """The output for sequences of equal length, starting from empty memories."""
         return numpy_udf(lambda sequences: self._forward(sequences)[0], "double")(inputs)
 
+    def memory(self, inputs: ColumnOrName) -> Column:
+        """Each unit's short-term memory after the last step."""
+        return numpy_udf(lambda sequences: self._forward(sequences)[1].T, "array<double>")(inputs)
+
+    def read_out(self, memory: ColumnOrName) -> Column:
+        """The output for a ``memory``, as a built-in expression."""
+        *weights, bias = self.readout.tolist()
+        return sum(weight * as_column(memory)[unit] for unit, weight in enumerate(weights)) + bias
+
     def losses(self, batch: Arrays) -> np.ndarray:
         """Each example's squared error."""
         return (self._forward(batch["inputs"])[0] - batch["target"]) ** 2

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import stage
 from fitloom.plans.ranges import OrderedRanges
 
@@ -22,6 +23,16 @@ def with_preceding(df: DataFrame, series: str, order: Sequence[str], value: str,
     return windows.where(F.isnotnull("x1"))
 
 
+def with_latest_flag(df: DataFrame, series: str, order: Sequence[str], share: float, flag: str) -> DataFrame:
+    """Add a ``flag`` that marks the last ``share`` of each series' rows, rounded down, as for a test on later data."""
+    rows = stage(df)
+    ranges = OrderedRanges(rows, order, [series])
+    sizes = rows.groupBy(series).agg(F.count("*").alias("_rows"))
+    numbered = join_summary(ranges.with_columns(_place=ranges.row_number()), sizes, [series], "_rows")
+    is_latest = F.col("_place") > F.col("_rows") - F.floor(F.col("_rows") * share)
+    return numbered.select(*df.columns, is_latest.alias(flag))
+
+
 def daily_closes(df: DataFrame, series: str, time: str, tie_break: str, value: str) -> DataFrame:
     """Per series the array ``closes``: its last value on each UTC day, oldest first.
 

@@ -40,6 +40,21 @@ def minimize(objective: CurvedObjective, start: np.ndarray, tolerance: float) ->
     return weights, values
 
 
+def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray, tolerance: float) -> np.ndarray:
+    """Solve a positive definite system, given its matrix ``times`` a vector, to ``tolerance`` of the ``right`` side."""
+    solution, residual, direction = np.zeros_like(right), right, right
+    for _ in range(MAX_PASSES):
+        if not np.isfinite(squared := residual @ residual):
+            raise FitError("the values are too large to be squared")
+        if squared <= tolerance**2 * (right @ right):
+            return solution
+        image = times(direction)
+        length = squared / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + residual @ residual / squared * direction
+    raise FitError(f"the weights did not settle in {MAX_PASSES} passes")
+
+
 def _newton_estimate(gradient: np.ndarray, curvature: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The inverse Hessian times the gradient, from recent steps and the changes of gradient that they caused."""
     direction, shares = gradient.copy(), []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.activations import sigmoid
 from fitloom.functions.columns import ColumnOrName, as_column, is_finite
 from fitloom.operators.errors import FitError
-from fitloom.operators.regression.quasi_newton import minimize
+from fitloom.operators.regression.quasi_newton import conjugate_gradients, minimize
 from fitloom.operators.sparse import SparseEncoder, sparse_entries
 from fitloom.plans.arrays import Arrays, to_numpy
 from fitloom.plans.blocks import BLOCK_ROWS, Blocks
@@ -27,6 +27,8 @@ from fitloom.plans.bounded import require_at_most
 MAX_FEATURES = 2**22
 INTERCEPT_POSITION, INTERCEPT_NAME = -1, "(Intercept)"
 TOLERANCE = 1e-12
+# A feature whose deviation is under this share of its mean varies only by rounding.
+ROUNDING = 1e-15
 
 
 class Family(NamedTuple):
@@ -65,6 +67,15 @@ class SparseModel:
         coefficients = to_numpy(rows["coefficient"])
         return cls(rows["family"][0].as_py(), float(coefficients[0]), coefficients[1:])
 
+    @classmethod
+    def from_coefficients(cls, table: DataFrame, family: str = "gaussian") -> Self:
+        """A model without an intercept of its own, from the ``coefficient`` of each ``position`` from 0."""
+        rows = table.select("position", "coefficient").limit(MAX_FEATURES + 1).toArrow().sort_by("position")
+        require_at_most(len(rows), MAX_FEATURES, "features in a sparse model")
+        if not len(rows):
+            raise FitError("the saved model was fitted on no rows")
+        return cls(family, 0.0, to_numpy(rows["coefficient"]))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The ``coefficient`` of each ``position``, which is -1 for the intercept."""
         positions = np.arange(INTERCEPT_POSITION, len(self.weights))
@@ -102,11 +113,7 @@ def fit_sparse(
     be positive: it is what determines the weights of rare levels, and of a full set of indicators. Rows with a null
     or infinite target or value are left out.
     """
-    if penalty <= 0:
-        raise ValueError("the penalty must be positive")
-    require_at_most(width, MAX_FEATURES, "features in a sparse model")
-    rows = df.select(as_column(features).alias("features"), as_column(target).cast("double").alias("target"))
-    rows = rows.where(is_finite("target") & F.forall("features.values", lambda value: is_finite(value)))
+    rows = _training_rows(df, features, target, width, penalty)
     n, mean = rows.agg(F.count("*"), F.avg("target")).first()
     if not n or (family == "binomial" and not 0 < mean < 1):
         raise FitError("the training rows must have both labels" if n else "there are no training rows")
@@ -124,8 +131,58 @@ def fit_sparse(
     return SparseModel(family, float(weights[-1]), weights[:-1], objectives)
 
 
+def fit_standardized_ridge(
+    df: DataFrame, features: ColumnOrName, target: ColumnOrName, width: int, penalty: float
+) -> SparseModel:
+    """Minimise half the mean squared error plus ``penalty`` times half the squared weights of the z-scores.
+
+    Z-scores, with variances over n, would fill every cell. So the rows stay sparse, and centring and scaling are
+    applied to the vectors that go into and come out of each pass of conjugate gradients. The eigenvalues of indicators'
+    correlations are bounded by the number of factors, so the passes do not grow with the levels. The model is on the
+    original scale; a constant feature has weight 0. Rows with a null or infinite target or value are left out.
+    """
+    rows = _training_rows(df, features, target, width, penalty)
+    n, mean = rows.agg(F.count("*"), F.avg("target")).first()
+    if not n:
+        raise FitError("there are no training rows")
+
+    with Blocks(rows, prepare=partial(_sparse_block, width), tasks=math.ceil(n / BLOCK_ROWS)) as blocks:
+
+        def averages(measure: Callable, *arguments: object) -> np.ndarray:
+            return blocks.total(partial(measure, *arguments), _Sums.plus).spelled_out().sums / n
+
+        means = averages(_deviations, np.zeros(width + 1))[1]
+        filled, offsets, squares = averages(_deviations, means)
+        variances = squares + (1 - filled) * means**2 - (offsets - (1 - filled) * means) ** 2
+        varies = variances > (ROUNDING * means) ** 2
+        scale = varies / np.sqrt(np.where(varies, variances, 1))
+
+        def on_raw_scale(standardized: np.ndarray) -> np.ndarray:
+            weights = standardized * scale
+            return np.r_[weights[:-1], -weights @ means]
+
+        def covariances(weights: np.ndarray, target_weight: float) -> np.ndarray:
+            (products,) = averages(_products, weights, target_weight)
+            return (products - means * products[-1]) * scale
+
+        with_target = covariances(np.r_[np.zeros(width), -mean], 1.0)
+        solved = conjugate_gradients(lambda b: covariances(on_raw_scale(b), 0.0) + penalty * b, with_target, TOLERANCE)
+    weights = on_raw_scale(solved) + 0.0
+    return SparseModel("gaussian", float(mean + weights[-1]), weights[:-1])
+
+
+def _training_rows(
+    df: DataFrame, features: ColumnOrName, target: ColumnOrName, width: int, penalty: float
+) -> DataFrame:
+    if penalty <= 0:
+        raise ValueError("the penalty must be positive")
+    require_at_most(width, MAX_FEATURES, "features in a sparse model")
+    rows = df.select(as_column(features).alias("features"), as_column(target).cast("double").alias("target"))
+    return rows.where(is_finite("target") & F.forall("features.values", lambda value: is_finite(value)))
+
+
 class _Sums(NamedTuple):
-    """A loss with its first and second derivatives at some ``positions`` of ``width``, or at all if that is None."""
+    """A loss with rows of sums, such as its derivatives, at some ``positions`` of ``width``, or at all for None."""
 
     loss: float
     sums: np.ndarray
@@ -135,7 +192,7 @@ class _Sums(NamedTuple):
     def spelled_out(self) -> "_Sums":
         if self.positions is None:
             return self
-        sums = np.zeros((2, self.width))
+        sums = np.zeros((len(self.sums), self.width))
         sums[:, self.positions] = self.sums
         return self._replace(sums=sums, positions=None)
 
@@ -163,3 +220,17 @@ def _derivatives(loss: Callable, weights: np.ndarray, block: Arrays) -> _Sums:
     losses, slopes, curves = loss(np.bincount(owners, values * weights[positions][columns]), block["targets"])
     sums = [np.bincount(columns, terms) for terms in (values * slopes[owners], values**2 * curves[owners])]
     return _Sums(losses.sum(), np.array(sums), positions, len(weights))
+
+
+def _deviations(centres: np.ndarray, block: Arrays) -> _Sums:
+    """Per feature its entries, and the sums of their deviations from its centre and of the squares of those."""
+    deviations = block["values"] - centres[block["positions"]][block["columns"]]
+    sums = [np.bincount(block["columns"], deviations**power) for power in range(3)]
+    return _Sums(0.0, np.array(sums), block["positions"], len(centres))
+
+
+def _products(weights: np.ndarray, target_weight: float, block: Arrays) -> _Sums:
+    """Per feature, its inner product with a weighted sum of all features and the target."""
+    owners, columns, values, positions = (block[name] for name in ("owners", "columns", "values", "positions"))
+    combined = np.bincount(owners, values * weights[positions][columns]) + target_weight * block["targets"]
+    return _Sums(0.0, np.bincount(columns, values * combined[owners])[None], positions, len(weights))

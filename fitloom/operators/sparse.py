@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from fitloom.functions.columns import constant
 from fitloom.plans.arrays import to_numpy
@@ -37,22 +37,14 @@ class SparseEncoder:
     @classmethod
     def fit(cls, df: DataFrame, factors: Sequence[str], numbers: Sequence[str] = (), min_occurrences: int = 1) -> Self:
         """Learn the non-null levels of all factors in one scan. Those under ``min_occurrences`` get no indicator."""
-
-        def cell(place: int, factor: str) -> Column:
-            number = F.col(factor) if isinstance(df.schema[factor].dataType, NumericType) else F.lit(None)
-            return F.struct(F.lit(place).alias("place"), number.cast("double").alias("number"), _level(factor))
-
         fixed = [(place, name, name, None, None) for place, name in enumerate(numbers)]
         features = small_table(df.sparkSession, fixed, FEATURES_SCHEMA)
         if factors:
-            cells = df.select(F.inline(F.array(*(cell(*pair) for pair in enumerate(factors)))))
-            counted = cells.where("level is not null").groupBy(*cells.columns).agg(F.count("*").alias("occurrences"))
-            ranges = OrderedRanges(stage(counted.where(F.col("occurrences") >= min_occurrences)), cells.columns)
-            column_name = F.get(constant(list(factors), "array<string>"), F.col("place"))
+            counted = stage(_count_levels(df, factors).where(F.col("occurrences") >= min_occurrences))
+            ranges = OrderedRanges(counted, ["place", "number", "whole", "level"])
             levels = ranges.with_columns(
                 position=ranges.row_number() + len(numbers) - 1,
-                feature=F.concat_ws("_", column_name, "level"),
-                column_name=column_name,
+                feature=F.concat_ws("_", "column_name", "level"),
             )
             features = stage(features.unionByName(levels.select(*features.columns)))
         return cls.from_table(features)
@@ -66,6 +58,11 @@ class SparseEncoder:
         factors = [column.column_name for column in columns if column.levels]
         return cls(numbers, factors, features, columns[-1].last + 1 if columns else 0)
 
+    def unseen_levels(self, df: DataFrame, factors: Sequence[str]) -> DataFrame:
+        """The ``occurrences`` of each ``column_name`` and ``level`` among ``factors`` that has no indicator."""
+        unseen = _count_levels(df, factors).join(self.features, ["column_name", "level"], "left_anti")
+        return unseen.select("column_name", "level", "occurrences")
+
     def transform(self, df: DataFrame, output: str = "features", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Add each row's sparse features, with ascending positions. A null number stays a null value.
 
@@ -98,6 +95,21 @@ def sparse_entries(rows: pa.StructArray | pa.ChunkedArray) -> tuple[np.ndarray,
     return owners, to_numpy(positions.flatten()), to_numpy(values.flatten())
 
 
+def _count_levels(df: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The factors' non-null levels. Numbers sort by ``number``, and ``whole`` ones that it rounds alike by that."""
+
+    def cell(place: int, factor: str) -> Column:
+        def typed(kind: type, name: str) -> Column:
+            return (F.col(factor) if isinstance(df.schema[factor].dataType, kind) else F.lit(None)).cast(name)
+
+        keys = typed(NumericType, "double").alias("number"), typed(IntegralType, "bigint").alias("whole")
+        return F.struct(F.lit(place).alias("place"), *keys, _level(factor))
+
+    cells = df.select(F.inline(F.array(*(cell(*pair) for pair in enumerate(factors)))))
+    counted = cells.where("level is not null").groupBy(*cells.columns).agg(F.count("*").alias("occurrences"))
+    return counted.withColumn("column_name", F.get(constant(list(factors), "array<string>"), F.col("place")))
+
+
 def _level(factor: str) -> Column:
     return F.col(factor).cast("string").alias("level")
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.functions.text import is_blank
@@ -14,7 +15,7 @@ from fitloom.operators.profile import level_counts
 from fitloom.operators.sampling import random_parts, share_of
 from fitloom.plans.lineage import stage
 from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.tables import write_delimited
+from fitloom.sources.tables import LINE_FEED, read_delimited, write_delimited
 
 TEST_FRACTION = 0.25
 
@@ -54,6 +55,29 @@ def churn_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.read_csv(spark, written, multiline=True)
 
 
+def churn_delimited_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    header: bool = True,
+    load_only: bool = False,
+    infer_types: bool = False,
+) -> DataFrame:
+    """Export the customers as comma-delimited files, and load those files back as a typed table without loss.
+
+    Each run exports to a new version under ``delimited``; with ``load_only`` the input folder holds such files
+    instead. Every ``header`` must match the schema, and files without one are named by position. ``infer_types`` takes
+    the types from the values instead of the schema. Writes what it read as ``loaded``.
+    """
+    folder, table, files = OutputFolder(spark, output_dir), customers.EXPORT, str(data_dir)
+    if not load_only:
+        files = folder.version_path("delimited", folder.next_version("delimited"))
+        write_delimited(table.read_checked(spark, data_dir), files, header)
+    names, schema = None if header else StructType.fromDDL(table.schema).names, None if infer_types else table.schema
+    loaded = read_delimited(spark, files, header, names, schema, multiline=True, line_end=LINE_FEED)
+    return folder.write("loaded", loaded)
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw values of every category column, to reveal placeholders and spelling variants."""
     columns = [*customers.CATEGORIES, "churn"]

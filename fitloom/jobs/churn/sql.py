@@ -55,3 +55,5 @@ FROM (
 """
 
 CHURN_CSV_EXPORT = "SELECT * FROM churn_accounts"
+
+CHURN_DELIMITED_ROUND_TRIP = CHURN_CSV_EXPORT

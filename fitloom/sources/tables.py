@@ -1,5 +1,6 @@
 """Input tables with declared schemas, read from Parquet or delimited files, at once or as a stream."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Spark reads quoted empty text as null unless some other text stands for null.
-UNUSED_TEXT = chr(0xFFFF)
+UNUSED_TEXT = f"null-{uuid.uuid4()}"
+LINE_FEED = "\n"
 
 
 class SchemaError(ValueError):
@@ -53,15 +55,17 @@ def read_delimited(
     separator: str = ",",
     missing: str = "",
     multiline: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Delimited text with or without a header; ``missing`` is the text that stands for null.
 
     With a ``schema``, a header or row that contradicts it fails the read. Without one, types are inferred,
     which costs an extra scan, and ``names`` names the columns by position. An empty field is null, while a pair of
     quotes is empty text. ``multiline`` allows line breaks within quotes, at the price of one task per file.
+    Unless ``line_end`` is given it is guessed, and the same characters within quotes become a line feed.
     """
     reader = spark.read.options(header=header, sep=separator, escape='"', multiLine=multiline, mode="FAILFAST")
-    reader = reader.option("nullValue", missing or UNUSED_TEXT)
+    reader = reader.options(nullValue=missing or UNUSED_TEXT, **({"lineSep": line_end} if line_end else {}))
     rows = reader.csv(path, schema, enforceSchema=False) if schema else reader.csv(path, inferSchema=True)
     return rows.toDF(*names) if names else rows
 
@@ -69,4 +73,5 @@ def read_delimited(
 def write_delimited(df: DataFrame, path: str, header: bool = True, separator: str = ",") -> None:
     """A new folder of delimited files, from which ``read_delimited`` gets the same values, spaces and nulls."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.options(header=header, sep=separator, escape='"', **untrimmed).csv(path, mode="errorifexists")
+    writer = df.write.options(header=header, sep=separator, escape='"', lineSep=LINE_FEED, **untrimmed)
+    writer.csv(path, mode="errorifexists")

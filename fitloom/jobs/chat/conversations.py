@@ -21,6 +21,7 @@ from fitloom.sources.tables import Table
 from fitloom.streaming.expiry import session_events, session_states
 from fitloom.streaming.keyed import session_prompts, session_stretches, whole_sessions
 from fitloom.streaming.publish import current_rows, publish
+from fitloom.streaming.visits import current_visits, late_messages, visit_pieces
 
 MESSAGES = Table(
     "chat_messages",
@@ -84,6 +85,26 @@ def session_history_stream(
 
 
 def session_expiry_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    idle_minutes: int = 30,
+    late_minutes: int = 30,
+    every: str = "",
+) -> DataFrame:
+    """Cut sessions into visits at pauses of over ``idle_minutes``, and publish each visit as it expires.
+
+    Publishes ``visit_pieces`` in a folder per event: received and late messages, expired visits, and corrections to
+    them. Goes on where the last run stopped. Once it has caught up, it writes the messages whose delivery took over
+    ``late_minutes`` as ``late_messages``, and the corrected ``visits``, open ones included.
+    """
+    folder, idle = OutputFolder(spark, output_dir), timedelta(minutes=idle_minutes)
+    arriving = visit_pieces(MESSAGES.read_stream(spark, data_dir), idle, timedelta(minutes=late_minutes))
+    pieces = publish(arriving, folder, "visit_pieces", every, ["event"])
+    return folder.write_all(visits=current_visits(pieces, idle), late_messages=late_messages(pieces))["visits"]
+
+
+def idle_sessions_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,

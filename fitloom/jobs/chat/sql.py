@@ -21,8 +21,24 @@ SELECT session_id, count(*)::INTEGER AS n_messages, max(turn) AS last_turn,
 FROM {_MESSAGES} GROUP BY session_id
 """
 
+SESSION_EXPIRY_STREAM = """
+WITH marked AS (
+    SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY session_id ORDER BY sent_at) + INTERVAL 30 MINUTE AS opens
+    FROM (SELECT DISTINCT * FROM chat_messages)
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY session_id ORDER BY sent_at) AS visit FROM marked
+), edited AS (
+    SELECT *, message_id = max(message_id) OVER (PARTITION BY session_id, visit, turn) AS is_current FROM numbered
+)
+SELECT session_id, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*)::INTEGER AS n_messages,
+    (count(*) FILTER (received_at > sent_at + INTERVAL 30 MINUTE))::INTEGER AS n_late,
+    (SELECT max(sent_at) FROM chat_messages) > max(sent_at) + INTERVAL 30 MINUTE AS expired,
+    list(struct_pack(turn, role, text := coalesce(text, '')) ORDER BY turn) FILTER (is_current) AS history
+FROM edited GROUP BY session_id, visit
+"""
+
 # Read in one batch, no message is late.
-SESSION_EXPIRY_STREAM = f"""
+IDLE_SESSIONS_STREAM = f"""
 SELECT *, epoch_ms(last_sent_at) + (120 + 1440) * 60000 < epoch_ms(max(last_sent_at) OVER ()) AS is_expired,
     0::BIGINT AS n_late
 FROM ({SESSION_HISTORY_STREAM})

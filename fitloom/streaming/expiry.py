@@ -31,18 +31,22 @@ EVENT_SCHEMA = (
 MICROS_PER_MILLI = 1_000
 
 
+def clocked(messages: DataFrame, lateness: timedelta) -> DataFrame:
+    """All messages, however late, with ``sent_at`` in microseconds and a ``clock`` that carries their watermark."""
+    # Spark drops rows whose watermarked time is late. So each message hands its time to a twin, which moves the
+    # watermark and is removed before the shuffle, and goes on without one.
+    twins = messages.withColumn("clock", F.explode(F.array("sent_at", F.lit(None))))
+    timed = twins.withWatermark("clock", f"{_millis(lateness)} milliseconds").where("clock is null")
+    return timed.withColumns({"text": F.coalesce("text", F.lit("")), "sent_at": F.unix_micros("sent_at")})
+
+
 def session_events(messages: DataFrame, ttl: timedelta, lateness: timedelta) -> DataFrame:
     """A stream of messages, each with the ``event`` that publishes it and the time ``last_at`` of its stretch.
 
     A message is published as received or late when it arrives, unless the state holds it already. The current
     messages of a stretch are published once more, as expired, when it leaves the state.
     """
-    # Spark drops rows whose watermarked time is late. So each message hands its time to a twin, which moves the
-    # watermark and is removed before the shuffle, and goes on without one.
-    twins = messages.withColumn("clock", F.explode(F.array("sent_at", F.lit(None))))
-    timed = twins.withWatermark("clock", f"{_millis(lateness)} milliseconds").where("clock is null")
-    columns = {"text": F.coalesce("text", F.lit("")), "sent_at": F.unix_micros("sent_at")}
-    rows = timed.withColumns(columns).select("session_id", "clock", *MESSAGE_FIELDS)
+    rows = clocked(messages, lateness).select("session_id", "clock", *MESSAGE_FIELDS)
     stretches = rows.withColumn("stretch", F.floor(F.col("turn") / TURNS_PER_TASK)).groupBy("session_id", "stretch")
     events = stretches.applyInPandasWithState(
         partial(_update, _millis(ttl)), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

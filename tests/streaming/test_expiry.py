@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 
 from fitloom.jobs.chat import sql
-from fitloom.jobs.chat.conversations import MESSAGES, session_expiry_stream
+from fitloom.jobs.chat.conversations import MESSAGES, idle_sessions_stream
 from fitloom.plans.bounded import small_table
 from tests.helpers import assert_same_rows, run_sql
 from tests.streaming.test_streams import run_in_deliveries
@@ -22,7 +22,7 @@ def test_idle_sessions_leave_the_state_and_late_messages_are_reported(spark, tmp
         rows = [(*message[:3], "human", f"text {message[0]}", time, time) for message, time in zip(messages, times)]
         arrival = tmp_path / "chat_messages.parquet" / f"{messages[0][0]}.parquet"
         pq.write_table(small_table(spark, rows, MESSAGES.schema).toArrow(), arrival)
-        sessions = session_expiry_stream(spark, tmp_path, tmp_path / "out", ttl_minutes=30, lateness_minutes=10)
+        sessions = idle_sessions_stream(spark, tmp_path, tmp_path / "out", ttl_minutes=30, lateness_minutes=10)
         state = spark.read.format("statestore").load(f"{tmp_path}/out/session_events_progress")
         return {row.session_id: row for row in sessions.collect()}, sorted(state.select("key.*").collect())
 
@@ -45,6 +45,6 @@ def test_idle_sessions_leave_the_state_and_late_messages_are_reported(spark, tmp
 
 
 def test_restarts_and_late_deliveries_change_no_history_and_no_expiry(spark, odd_dir, tmp_path):
-    sessions = run_in_deliveries(spark, session_expiry_stream, odd_dir, "chat_messages", tmp_path)
-    assert_same_rows(sessions.drop("n_late"), run_sql(odd_dir, sql.SESSION_EXPIRY_STREAM).drop_columns("n_late"))
+    sessions = run_in_deliveries(spark, idle_sessions_stream, odd_dir, "chat_messages", tmp_path)
+    assert_same_rows(sessions.drop("n_late"), run_sql(odd_dir, sql.IDLE_SESSIONS_STREAM).drop_columns("n_late"))
     assert sessions.where("n_late > 0").count() > sessions.where("not is_expired").count() > 0

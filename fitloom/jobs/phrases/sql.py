@@ -153,3 +153,5 @@ FROM (
 )
 GROUP BY ALL
 """
+
+VOCABULARY_TOP_K = TOP_VOCABULARY

@@ -57,9 +57,11 @@ class Blocks:
         prepare: Callable[[pa.Table], Arrays] = to_arrays,
         tasks: int | None = None,
     ):
-        self.spark = df.sparkSession
         rows = spread(df, *key, tasks=tasks)
-        self._blocks = _per_block(rows.sortWithinPartitions(*key) if key else rows, prepare)
+        self._hold(df, _per_block(rows.sortWithinPartitions(*key) if key else rows, prepare))
+
+    def _hold(self, df: DataFrame, blocks: RDD) -> None:
+        self.spark, self._blocks = df.sparkSession, blocks
         self._superseded: list[RDD] = []
         self._updates = 0
 
@@ -110,8 +112,20 @@ class Blocks:
 
     def update(self, change: Callable[[Arrays], Arrays]) -> None:
         """Replace every block by ``change`` of it. The work is done as part of the next pass."""
+        self._replace(self._blocks.map(change))
+
+    def to_table(self, rows: Callable[[Arrays], pa.RecordBatch], schema: str) -> DataFrame:
+        """The ``rows`` of every block. Write them before the blocks are released."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pickle.loads(cell.as_py()) for batch in batches for cell in batch["block"])
+
+        packed = self._blocks.map(lambda block: (pickle.dumps(rows(block)),))
+        return self.spark.createDataFrame(packed, "block binary").mapInArrow(unpack, schema)
+
+    def _replace(self, blocks: RDD) -> None:
         self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self.spark)
@@ -122,6 +136,30 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
+class Shards(Blocks):
+    """Blocks that can send each other messages: one for each value of the column ``shard``, from 0 to ``count`` - 1.
+
+    They suit models whose weights are themselves spread over the blocks. Each shard must have rows and fit in a task.
+    """
+
+    def __init__(self, df: DataFrame, shard: str, count: int, prepare: Callable[[pa.Table], Arrays]):
+        dealt = df.repartitionById(count, shard)
+        self._hold(df, _per_task(dealt, lambda batches: [prepare(pa.Table.from_batches(batches))]))
+
+    def exchange(self, send: Callable[[Arrays], Iterable[tuple]], receive: Callable[[Arrays, dict], Arrays]) -> None:
+        """Like ``update``, with mail. ``send`` yields (recipient, message); ``receive`` gets them by rising sender."""
+
+        def post(sender: int, blocks: Iterable[Arrays]) -> Iterator[tuple]:
+            return ((recipient, (sender, message)) for block in blocks for recipient, message in send(block))
+
+        def deliver(pair: tuple) -> Arrays:
+            block, mail = pair
+            return receive(block, dict(sorted(mail, key=lambda letter: letter[0])))
+
+        sorted_mail = self._blocks.mapPartitionsWithIndex(post).partitionBy(self._blocks.getNumPartitions(), int)
+        self._replace(self._blocks.zip(sorted_mail.values().glom()).map(deliver))
+
+
 def single_pass(df: DataFrame, measure: Callable[[Arrays], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
     """Like ``Blocks.total``, for rows that are read only once: they are measured where they are scanned."""
     return _tree_total(_per_block(df, lambda table: measure(to_arrays(table))), lambda part: part, merge)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.jobs.wide.samples import PREDICTORS, SAMPLES, has_all_predictors
-from fitloom.jobs.wide.summary import summarize_components
+from fitloom.jobs.wide.summary import COMPONENTS, SLACK, report_loadings, summarize_components
 from fitloom.sources.outputs import OutputFolder
 
 
-def wide_pca_job(
+def wide_pca_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, predictors: int = PREDICTORS
 ) -> DataFrame:
     """Place every complete sample on the ``k`` leading components of its standardised ``predictors``.
@@ -17,3 +17,20 @@ def wide_pca_job(
     """
     complete = SAMPLES.read(spark, data_dir).where(has_all_predictors(predictors))
     return summarize_components(complete, k, OutputFolder(spark, output_dir))
+
+
+def wide_loadings_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = COMPONENTS,
+    predictors: int = PREDICTORS,
+    slack: float = SLACK,
+) -> DataFrame:
+    """Find the ``k`` leading components of any number of standardised ``predictors``, and return all their loadings.
+
+    Their variances may be off by the share ``slack``. Writes the incomplete samples as ``set_aside`` with their
+    ``counts``, the model as ``features`` and ``spectrum``, the ``loadings``, the ``scree`` table, the first
+    component's ``top_loadings`` and every sample's ``coordinates``.
+    """
+    return report_loadings(SAMPLES.read(spark, data_dir), predictors, OutputFolder(spark, output_dir), k, slack)

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
+from fitloom.jobs.wide.samples import has_all_predictors
 from fitloom.operators.pca import PrincipalComponents
 from fitloom.operators.prepare import concat_rows
+from fitloom.plans.bounded import small_table
 from fitloom.plans.parallel import spread
 from fitloom.sources.outputs import OutputFolder
 
+COMPONENTS = 10
+SLACK = 0.002
+
 
 def summarize_components(samples: DataFrame, k: int, folder: OutputFolder) -> DataFrame:
     """Fit and save ``k`` components of ``x``. Returns per sample and ``component`` its ``score`` and ``percent``."""
@@ -23,3 +28,40 @@ def summarize_components(samples: DataFrame, k: int, folder: OutputFolder) -> Da
         top_loadings=concat_rows(*leaders),
         scores=placed.select("sample_id", (F.col("place") + 1).alias("component"), "score", percent),
     )["scores"]
+
+
+def report_loadings(
+    samples: DataFrame, predictors: int, folder: OutputFolder, k: int = COMPONENTS, slack: float = SLACK
+) -> DataFrame:
+    """Fit, save and describe ``k`` components of the samples whose ``x`` has so many finite ``predictors``.
+
+    Returns the ``loading`` of each varying ``position`` on each ``component`` with variance, beside that component's
+    ``sdev`` and unrounded ``percent``. Both are numbered from 1.
+    """
+    spark, is_complete = folder.spark, has_all_predictors(predictors).eqNullSafe(True)
+    complete = samples.where(is_complete)
+    model = PrincipalComponents.fit(complete, "x", k=k, slack=slack)
+    saved, varying = model.to_tables(spark), int((model.scale != 0).sum())
+    shares = [(variance**0.5, 100 * variance / varying) for variance in model.variances.tolist() if variance]
+    entries = saved["features"].where("scale != 0").select("position", F.posexplode("loadings").alias("at", "loading"))
+    share = F.get(constant(shares, "array<array<double>>"), F.col("at"))
+    loadings = entries.where(F.col("at") < len(shares)).select(
+        (F.col("at") + 1).alias("component"),
+        F.col("position").cast("int"),
+        "loading",
+        share[0].alias("sdev"),
+        share[1].alias("percent"),
+    )
+    leaders = model.top_loadings(spark, [str(place + 1) for place in range(predictors)])
+    scree = [(number, *pair) for number, pair in enumerate(shares, start=1)]
+    stored = folder.write_all(
+        **saved,
+        loadings=loadings,
+        scree=small_table(spark, scree, "component int, sdev double, percent double"),
+        top_loadings=leaders.select("rank", F.col("feature").cast("int").alias("position"), "loading"),
+        coordinates=complete.select("sample_id", model.scores("x", len(shares)).alias("coordinates")),
+        set_aside=samples.where(~is_complete),
+    )
+    counts = [stored[name].count() for name in ("coordinates", "set_aside")]
+    folder.write("counts", small_table(spark, [counts], "used bigint, set_aside bigint"))
+    return stored["loadings"]

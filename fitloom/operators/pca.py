@@ -63,14 +63,21 @@ class PrincipalComponents:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, values: ColumnOrName, standardize: bool = True, ddof: int = 1, k: int | None = None
+        cls,
+        df: DataFrame,
+        values: ColumnOrName,
+        standardize: bool = True,
+        ddof: int = 1,
+        k: int | None = None,
+        slack: float = 0.0,
     ) -> Self:
         """All components from one pass for the covariances, or the ``k`` leading ones without forming those.
 
-        ``ddof`` is that of the standardisation. No rows give no components.
+        ``ddof`` is that of the standardisation. No rows give no components. ``slack`` is the relative error that
+        the leading variances may have, which saves passes.
         """
         if k is not None:
-            mean, scale, axes, variances, total = leading_directions(df, values, k, standardize, ddof)
+            mean, scale, axes, variances, total = leading_directions(df, values, k, standardize, ddof, slack)
             variances = np.where(variances > NEGLIGIBLE_SHARE * total, variances, 0.0)
             loadings = oriented(axes, LOADING_TIE) if axes.size else axes
             return cls(mean, scale, loadings, variances, max(total - variances.sum(), 0.0))

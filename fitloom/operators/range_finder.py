@@ -36,8 +36,14 @@ class Directions(NamedTuple):
     total: float
 
 
-def leading_directions(df: DataFrame, values: ColumnOrName, k: int, standardize: bool, ddof: int) -> Directions:
-    """The ``k`` directions of greatest variance among finite vectors, or as many as can have variance."""
+def leading_directions(
+    df: DataFrame, values: ColumnOrName, k: int, standardize: bool, ddof: int, slack: float = 0.0
+) -> Directions:
+    """The ``k`` directions of greatest variance among finite vectors, or as many as can have variance.
+
+    The search may stop once each variance is proven to lie within the share ``slack`` of an exact component's. The
+    directions are orthogonal and their projections uncorrelated, whenever it stops.
+    """
     with Blocks(df.select(as_column(values).alias("values"))) as blocks:
         if (columns := blocks.total(_Columns.of, _Columns.merged)) is None:
             return Directions(np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
@@ -46,7 +52,7 @@ def leading_directions(df: DataFrame, values: ColumnOrName, k: int, standardize:
         varies, degrees = columns.low < columns.high, max(columns.n - 1, 1)
         scale = varies / np.sqrt(np.where(varies & standardize, columns.squares / max(columns.n - ddof, 1), 1))
         blocks.update(lambda block: {"values": (block["values"] - columns.mean) * scale})
-        axes, squares = _search(blocks, varies, min(k, int(varies.sum()), columns.n - 1))
+        axes, squares = _search(blocks, varies, min(k, int(varies.sum()), columns.n - 1), slack)
     return Directions(columns.mean, scale, axes, squares / degrees, columns.squares @ scale**2 / degrees)
 
 
@@ -71,7 +77,7 @@ class _Columns(NamedTuple):
         return _Columns(n, self.mean + shift * (other.n / n), squares, *bounds)
 
 
-def _search(blocks: Blocks, varies: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _search(blocks: Blocks, varies: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors of the rows, and their squared singular values."""
     features, width = len(varies), k + SPARE_DIRECTIONS
     require_at_most(features * min(features, width * BASIS_BLOCKS), MAX_BASIS_CELLS, "cells in the basis; lower k")
@@ -85,7 +91,7 @@ def _search(blocks: Blocks, varies: np.ndarray, k: int) -> tuple[np.ndarray, np.
         _, strengths, mixes = np.linalg.svd(triangle)
         squares, best = np.pad(strengths**2, (0, len(mixes) - len(strengths))), mixes[:width].T
         trials = images @ best - basis @ best * squares[:width]
-        if (np.linalg.norm(trials[:, :k], axis=0) <= TOLERANCE * squares[0]).all():
+        if (np.linalg.norm(trials[:, :k], axis=0) <= np.maximum(TOLERANCE * squares[0], slack * squares[:k])).all():
             return basis @ best[:, :k], squares[:k]
         if basis.shape[1] >= width * BASIS_BLOCKS:
             basis, images = (matrix @ mixes[: width * KEPT_BLOCKS].T for matrix in (basis, images))

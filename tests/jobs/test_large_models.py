@@ -1,5 +1,8 @@
 """The jobs whose models have many levels, steps, nodes or tokens."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pytest import approx
@@ -59,7 +62,7 @@ def test_colony_effects_solve_the_dense_ridge_equations(spark, data_dir):
 def test_components_of_five_thousand_predictors_match_a_dense_decomposition(spark, tmp_path):
     x = np.random.default_rng(0).normal(size=(80, 5_000))
     table_of(spark, x=x).toDF("sample_id", "x").write.parquet(f"{tmp_path}/wide_samples.parquet")
-    scores = frame(components.wide_pca_job(spark, tmp_path, tmp_path / "out", 3, 5_000), "sample_id", "component")
+    scores = frame(components.wide_pca_scores(spark, tmp_path, tmp_path / "out", 3, 5_000), "sample_id", "component")
     left, strengths, axes = np.linalg.svd((x - x.mean(axis=0)) / x.std(axis=0, ddof=1), full_matrices=False)
     assert scores.score.abs().to_numpy() == approx(np.abs(left * strengths)[:, :3].ravel(), abs=1e-3)
     assert list(scores.percent[:3]) == list((100 * strengths**2 / (strengths**2).sum()).round(1)[:3])
@@ -83,3 +86,62 @@ def test_embeddings_of_the_documents_learn_and_go_on_from_their_saved_table(spar
     losses = frame(folder.read_log("training_log")).loss.sort_values(ascending=False).to_numpy()
     assert losses[0] == approx(np.log(3_000), abs=0.1) and losses[-1] < 0.8 * losses[0] and len(second) == 3_000
     assert losses[3] == approx(np.average(first.mean_loss, weights=first.occurrences))
+
+
+def test_loadings_of_a_wide_table_are_orthonormal_uncorrelated_and_leave_out_constants(spark, tmp_path):
+    x = np.random.default_rng(0).normal(size=(301, 2_000))
+    x[:, 5], x[300, 7] = 0.1, np.inf
+    table_of(spark, x=x).toDF("sample_id", "x").write.parquet(f"{tmp_path}/wide_samples.parquet")
+    folder, varying = OutputFolder(spark, tmp_path / "out"), np.delete(x[:300], 5, axis=1)
+    found = frame(components.wide_loadings_job(spark, tmp_path, folder.path, 4, 2_000), "component", "position")
+    axes, first = found.loading.to_numpy().reshape(4, -1), found.groupby("component").first()
+    z_scores = (varying - varying.mean(axis=0)) / varying.std(axis=0, ddof=1)
+    assert axes @ axes.T == approx(np.eye(4), abs=1e-9) and 6 not in set(found.position)
+    assert np.cov(axes @ z_scores.T) == approx(np.diag(first.sdev**2), abs=1e-9)
+    assert list(first.sdev**2) == approx(np.linalg.svd(z_scores, compute_uv=False)[:4] ** 2 / 299, rel=0.002)
+    assert list(first.percent) == approx(list(100 * first.sdev**2 / 1_999))
+    assert list(axes.max(axis=1)) == list(np.abs(axes).max(axis=1))
+    assert np.stack(frame(folder.read("coordinates"), "sample_id").coordinates) == approx(z_scores @ axes.T)
+    assert folder.read("counts").first() == (300, 1)
+    assert components.wide_loadings_job(spark, tmp_path, predictors=3).count() == 0
+
+
+def test_a_saved_full_forest_scores_exams_without_their_outcome(spark, tiny_dir, tmp_path):
+    verdicts = frame(forests.heart_full_forest_job(spark, tiny_dir, tmp_path / "model", trees=20))
+    unknown = spark.read.parquet(f"{tiny_dir}/heart_exams.parquet").drop("hd")
+    unknown.write.parquet(f"{tmp_path}/heart_exams.parquet")
+    scores = frame(forests.full_forest_scoring_job(spark, tmp_path, model_dir=f"{tmp_path}/model"))
+    trained_ones = np.where(verdicts.label, 20 - verdicts.oob_trees - verdicts.trained_wrong, verdicts.trained_wrong)
+    expected = (trained_ones + verdicts.vote.fillna(0) * verdicts.oob_trees) / 20
+    assert list(scores.set_index("exam_id").vote[verdicts.exam_id]) == approx(list(expected))
+    folder = OutputFolder(spark, tmp_path / "model")
+    assert folder.read("counts").first() == (len(verdicts), unknown.count() - len(verdicts))
+    assert folder.read("nodes").count() == approx(20 * (2 * verdicts.mean_leaves[0] - 1))
+
+
+def test_synthetic_twins_keep_the_columns_lose_their_links_and_can_be_told_apart(spark, data_dir, tmp_path):
+    cases = frame(forests.forest_unsupervised_job(spark, data_dir, tmp_path, trees=100), "is_real", "exam_id")
+    twins, real = np.split(np.stack(cases.predictors), 2)
+    assert all(set(drawn) <= set(column) for drawn, column in zip(twins.T, real.T))
+    assert np.abs((twins.mean(axis=0) - real.mean(axis=0)) / real.std(axis=0)).max() < 0.08
+    links = [np.abs(np.corrcoef(values.T) - np.eye(13)).max() for values in (twins, real)]
+    assert links[0] < 0.08 < links[1] / 2
+    assert cases.oob_error[0] == approx(((cases.vote > 0.5) != cases.is_real).mean()) and cases.oob_error[0] < 0.42
+    assert sorted(frame(OutputFolder(spark, tmp_path).read("proximity_map")).exam_id) == [*cases.exam_id[: len(real)]]
+
+
+def test_every_token_of_a_corpus_gets_its_loss_under_the_whole_softmax(spark, tiny_dir, tmp_path):
+    model = frame(words.corpus_embedding_job(spark, tiny_dir, tmp_path, rate=0.5, epochs=5), "token_id")
+    ids, followers = dict(zip(model.token, model.token_id)), [[] for _ in model.token]
+    for text in run_sql(tiny_dir, "SELECT text FROM documents WHERE text IS NOT NULL")["text"].to_pylist():
+        for token, following in pairwise([*re.findall(r"[^ \t\r\n]+", text), "<EOS>"]):
+            followers[ids[token]].append(ids[following])
+    assert list(model.examples) == list(map(len, followers))
+    outputs = np.stack(model.output)
+    for token in model[2::97].itertuples():
+        logits = outputs @ token.embedding
+        assert token.loss == approx(np.logaddexp.reduce(logits) - logits[followers[token.token_id]].mean(), abs=1e-4)
+    log = frame(OutputFolder(spark, tmp_path).read("training_log"), "epoch").loss
+    assert log[0] == approx(np.log(len(model)), abs=0.05) and log[5] < log[0] - 0.5
+    looked_up = frame(words.trained_embedding_lookup(spark, tiny_dir, model_dir=str(tmp_path)))
+    assert list(looked_up.w1) == [model.embedding[token_id][0] for token_id in looked_up.token_id]

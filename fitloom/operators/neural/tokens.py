@@ -90,18 +90,20 @@ def look_up_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str)
     return join_summary(rows, table, [key], frequency, how="left")
 
 
-def count_text_pairs(df: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+def count_text_pairs(df: DataFrame, text: str, vocabulary: DataFrame, count_first: bool = False) -> DataFrame:
     """The ``occurrences`` of each ``token_id`` directly before each ``next_id``, by a vocabulary table of any size.
 
-    Each text with tokens is followed by <EOS>, and tokens that the vocabulary lacks are <UNK>.
+    Each text with tokens is followed by <EOS>, and tokens that the vocabulary lacks are <UNK>. ``count_first`` counts
+    the pairs as text and looks each up once, which suits a vocabulary that lacks none and is too large to broadcast.
     """
     closed = spread(df.select(text)).select(F.array_append(tokenize(text), END_TOKEN).alias("tokens"))
     pairs = shifted_pairs(closed, "tokens").drop("position")
-    for side in pairs.columns:
+    pairs = stage(pairs.groupBy(*pairs.columns).count()) if count_first else pairs.withColumn("count", F.lit(1))
+    for side in ("token_id", "next_id"):
         table = vocabulary.select("token", "token_id", "occurrences").toDF(side, "_id", "_occurrences")
         pairs = look_up_tokens(pairs, table, side, "_occurrences")
         pairs = pairs.withColumn(side, F.coalesce("_id", F.lit(UNKNOWN))).drop("_id", "_occurrences")
-    return pairs.groupBy("token_id", "next_id").agg(F.count("*").alias("occurrences"))
+    return pairs.groupBy("token_id", "next_id").agg(F.sum("count").alias("occurrences"))
 
 
 def embed_tokens(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:

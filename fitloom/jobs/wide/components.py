@@ -29,8 +29,9 @@ def wide_loadings_job(
 ) -> DataFrame:
     """Find the ``k`` leading components of any number of standardised ``predictors``, and return all their loadings.
 
-    Their variances may be off by the share ``slack``. Writes the incomplete samples as ``set_aside`` with their
+    Their variances may be off by the share ``slack``. Writes the incomplete samples' ids as ``set_aside`` with their
     ``counts``, the model as ``features`` and ``spectrum``, the ``loadings``, the ``scree`` table, the first
     component's ``top_loadings`` and every sample's ``coordinates``.
     """
-    return report_loadings(SAMPLES.read(spark, data_dir), predictors, OutputFolder(spark, output_dir), k, slack)
+    samples, folder = SAMPLES.read(spark, data_dir), OutputFolder(spark, output_dir)
+    return report_loadings(samples, has_all_predictors(predictors), folder, k, slack)

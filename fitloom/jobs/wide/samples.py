@@ -17,8 +17,10 @@ def has_all_predictors(predictors: int = PREDICTORS) -> Column:
 
 
 def with_products() -> Column:
-    def product(at: Column) -> Column:
-        first, distance = at % MULTIPLIED, F.floor(at / MULTIPLIED).cast("int") + 1
-        return F.col("x")[first] * F.col("x")[(first + distance) % MULTIPLIED]
+    circle = F.slice("x", 1, MULTIPLIED)
 
-    return F.concat("x", F.transform(F.sequence(F.lit(0), F.lit(MULTIPLIED * PARTNERS - 1)), product))
+    def products(distance: Column) -> Column:
+        partners = F.slice(F.concat(circle, circle), distance + 1, MULTIPLIED)
+        return F.zip_with(circle, partners, lambda first, partner: first * partner)
+
+    return F.concat("x", F.flatten(F.transform(F.sequence(F.lit(1), F.lit(PARTNERS)), products)))

@@ -1,10 +1,9 @@
 """The tables that describe the leading components of some samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
-from fitloom.jobs.wide.samples import has_all_predictors
 from fitloom.operators.pca import PrincipalComponents
 from fitloom.operators.prepare import concat_rows
 from fitloom.plans.bounded import small_table
@@ -31,15 +30,14 @@ def summarize_components(samples: DataFrame, k: int, folder: OutputFolder) -> Da
 
 
 def report_loadings(
-    samples: DataFrame, predictors: int, folder: OutputFolder, k: int = COMPONENTS, slack: float = SLACK
+    samples: DataFrame, is_complete: Column, folder: OutputFolder, k: int = COMPONENTS, slack: float = SLACK
 ) -> DataFrame:
-    """Fit, save and describe ``k`` components of the samples whose ``x`` has so many finite ``predictors``.
+    """Fit, save and describe ``k`` components of ``x``, which must be finite and equally long where ``is_complete``.
 
     Returns the ``loading`` of each varying ``position`` on each ``component`` with variance, beside that component's
     ``sdev`` and unrounded ``percent``. Both are numbered from 1.
     """
-    spark, is_complete = folder.spark, has_all_predictors(predictors).eqNullSafe(True)
-    complete = samples.where(is_complete)
+    spark, complete = folder.spark, samples.where(is_complete)
     model = PrincipalComponents.fit(complete, "x", k=k, slack=slack)
     saved, varying = model.to_tables(spark), int((model.scale != 0).sum())
     shares = [(variance**0.5, 100 * variance / varying) for variance in model.variances.tolist() if variance]
@@ -52,7 +50,7 @@ def report_loadings(
         share[0].alias("sdev"),
         share[1].alias("percent"),
     )
-    leaders = model.top_loadings(spark, [str(place + 1) for place in range(predictors)])
+    leaders = model.top_loadings(spark, [str(place + 1) for place in range(len(model.mean))])
     scree = [(number, *pair) for number, pair in enumerate(shares, start=1)]
     stored = folder.write_all(
         **saved,
@@ -60,7 +58,7 @@ def report_loadings(
         scree=small_table(spark, scree, "component int, sdev double, percent double"),
         top_loadings=leaders.select("rank", F.col("feature").cast("int").alias("position"), "loading"),
         coordinates=complete.select("sample_id", model.scores("x", len(shares)).alias("coordinates")),
-        set_aside=samples.where(~is_complete),
+        set_aside=samples.where(~is_complete.eqNullSafe(True)).select("sample_id"),
     )
     counts = [stored[name].count() for name in ("coordinates", "set_aside")]
     folder.write("counts", small_table(spark, [counts], "used bigint, set_aside bigint"))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import socket
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,9 +25,13 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Python workers answer sooner over these sockets than over TCP, which counts when a fit makes hundreds of short passes.
+# Their paths must be short, as those of a cluster's containers often are not, so only local sessions get them unasked.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("fitloom").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("fitloom").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -79,21 +79,6 @@ class Blocks:
         self._release()
         return result
 
-    def passes(self, work: Callable[[Callable], Any]) -> Any:
-        """``work(total)``, for work whose passes depend on each other, over rows known to fit in a task's memory.
-
-        If one task has all the blocks anyway, the work runs there as a single job.
-        """
-        if self._blocks.getNumPartitions() > 1:
-            return work(self.total)
-
-        def beside(blocks: list[Arrays]) -> Any:
-            return work(lambda measure, merge=add: reduce(merge, map(measure, blocks)) if blocks else None)
-
-        result = _tree_total(self._blocks.glom(), beside, add)
-        self._release()
-        return result
-
     def per_key(
         self,
         measure: Callable[[Arrays], Iterable[Any]],

@@ -10,8 +10,10 @@ With at least as many ``landmarks`` as rows the kernel is exact, and as ``roundi
 
 from collections import deque
 from collections.abc import Callable, Generator, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
-from typing import Any
+from operator import attrgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,6 +43,7 @@ MAX_LANDMARKS = 5_000
 # rounding, and each time it converges goes on with a smaller one until it has reached the one asked for.
 ROUNDING = 0.25
 SHARPENING = 5
+LEAST_CURVATURE = 0.05
 MAX_PASSES = 2_000
 CONVERGED = 1e-5
 REMEMBERED_STEPS = 20
@@ -153,36 +156,68 @@ def _fit_all(
     return models, [fit.accuracy for fit in fits]
 
 
-class _Fit:
-    """One model's search. ``position`` is the point on its kernel's axes to evaluate next; None once it is done.
+class _Trial(NamedTuple):
+    """What a pass found at a ``position``. ``curvature`` is the mean second derivative of the training rows' loss."""
 
-    It searches in coordinates that are scaled by the curvature to expect along each of those axes.
-    """
+    position: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    curvature: float
+    accuracy: float | None
+
+
+class _Fit:
+    """One model's search. ``position`` is the point on its kernel's axes to evaluate next; None once it is done."""
 
     def __init__(self, gamma: float, cost: float, held_out: int, scatter: np.ndarray, rows: int, rounding: float):
-        self.gamma, self.held_out, self._cost, self._last_rounding = gamma, held_out, cost, rounding
-        self._penalised = np.r_[np.ones(len(scatter)), 0.0]
-        self._scale = (self._penalised + cost * np.r_[scatter, rows] / (4 * ROUNDING)) ** -0.5
-        self.best, self.accuracy = np.zeros(len(self._scale)), None
-        self._search_with(ROUNDING)
-
-    def advance(self, loss: float, gradient: np.ndarray, correct: int, unseen: int) -> None:
-        objective = self._penalised @ self.position**2 / 2 + self._cost * loss
-        if objective < self._least:
-            self.best, self._least = self.position, objective
-            self.accuracy = float(correct / unseen) if unseen else None
-        slope = self._scale * (self._penalised * self.position + self._cost * gradient)
+        self.gamma, self.held_out, self._cost, self._rows = gamma, held_out, cost, rows
+        self._penalised, self._scatter = np.r_[np.ones(len(scatter)), 0.0], np.r_[scatter, rows]
+        self.rounding, self.best, self.accuracy = max(ROUNDING, rounding), np.zeros(len(self._scatter)), None
+        self._search = self._sharpen(rounding)
+        self.position = next(self._search)
+
+    def advance(self, loss: float, gradient: np.ndarray, on_corner: int, correct: int, unseen: int) -> None:
+        trial = _Trial(
+            self.position,
+            objective=self._penalised @ self.position**2 / 2 + self._cost * loss,
+            gradient=self._penalised * self.position + self._cost * gradient,
+            curvature=on_corner / max(self._rows - unseen, 1) / (2 * self.rounding),
+            accuracy=float(correct / unseen) if unseen else None,
+        )
         try:
-            self.position = self._origin + self._search.send((objective, slope)) * self._scale
+            self.position = self._search.send(trial)
         except StopIteration:
             self.position = None
-            if self.rounding > self._last_rounding:
-                self._search_with(self.rounding / SHARPENING)
 
-    def _search_with(self, rounding: float) -> None:
-        self.rounding, self._origin, self._least = max(rounding, self._last_rounding), self.best, np.inf
-        self._search = _quasi_newton(len(self._scale))
-        self.position = self._origin + next(self._search)
+    def _sharpen(self, last_rounding: float) -> Generator[np.ndarray, _Trial]:
+        """Converge at ever smaller roundings, starting each search where its optimum is expected.
+
+        The optimum moves piecewise linearly with the rounding, so the last two predict the next. With only one, the
+        guess is that it shrinks with the corner's outer edge, where the support rows of separable classes lie.
+        """
+        yield from self._descend((yield self.best), 1 / (4 * ROUNDING))
+        drift = None
+        while self.rounding > last_rounding:
+            before, optimum = self.rounding, self.best
+            self.rounding = max(before / SHARPENING, last_rounding)
+            if drift is None:
+                guesses = (yield optimum), (yield optimum * (1 + self.rounding) / (1 + before))
+                start = min(guesses, key=attrgetter("objective"))
+            else:
+                start = yield optimum + drift * (self.rounding - before)
+            yield from self._descend(start, max(start.curvature, LEAST_CURVATURE))
+            drift = (self.best - optimum) / (self.rounding - before)
+
+    def _descend(self, start: _Trial, curvature: float) -> Generator[np.ndarray, _Trial]:
+        """Search from ``start``, in coordinates that are scaled by the curvature to expect along each axis."""
+        scale = (self._penalised + self._cost * self._scatter * curvature) ** -0.5
+        search, trial, best = _quasi_newton(len(scale)), start, start
+        next(search)
+        with suppress(StopIteration):
+            while True:
+                trial = yield start.position + search.send((trial.objective, scale * trial.gradient)) * scale
+                best = min(best, trial, key=attrgetter("objective"))
+        self.best, self.accuracy = best.position, best.accuracy
 
 
 def _advance(blocks: Blocks, distances: Callable, fits: list[_Fit], bases: dict[float, tuple]) -> None:
@@ -274,7 +309,7 @@ def _lowest_keys(count: int, *parts: tuple) -> tuple:
 
 
 def _evaluate(distances: Callable, orders: list[tuple], block: Arrays) -> list[list[np.ndarray]]:
-    """Per width and model: its loss and gradient on the rows it trains on, and its correct and all held-out rows."""
+    """Per width and model: its training loss, gradient and rows on the corner; its correct and all held-out rows."""
     squared, signs, results = distances(block), 2.0 * block["label"] - 1, []
     for gamma, held_out, rounding, trials in orders:
         kernel, left_out = _kernel(gamma, squared), held_out == block["fold"]
@@ -284,5 +319,5 @@ def _evaluate(distances: Callable, orders: list[tuple], block: Arrays) -> list[l
         loss = (pull * (shortfall - rounding * pull)).sum(axis=1)
         gradient = -np.column_stack([(pull * signs) @ kernel, pull @ signs])
         correct = (((margins > 0) == block["label"]) & left_out).sum(axis=1)
-        results.append([loss, gradient, correct, left_out.sum(axis=1)])
+        results.append([loss, gradient, ((pull > 0) & (pull < 1)).sum(axis=1), correct, left_out.sum(axis=1)])
     return results

@@ -43,6 +43,20 @@ def test_a_sharp_fit_on_all_landmarks_closes_the_duality_gap_and_few_landmarks_c
     assert rounded == approx(least, rel=0.02)
 
 
+def test_a_separable_fit_gets_sharp_in_fewer_passes_than_its_first_rounding_takes(rings, monkeypatch):
+    advance, roundings = landmarks._advance, []
+
+    def counted(blocks, distances, fits, bases):
+        roundings.append(fits[0].rounding)
+        advance(blocks, distances, fits, bases)
+
+    monkeypatch.setattr(landmarks, "_advance", counted)
+    model = fit_kernel_classifier(rings, "id", "label", ENCODER, 100.0, 200.0, landmarks=240, rounding=0.002)
+    agreement = frame(model.transform(rings), "id").margin * (2 * LABELS - 1)
+    assert agreement.min() == approx(1, abs=0.002) and roundings[-1] == approx(0.002)
+    assert len(roundings) < 2 * roundings.count(landmarks.ROUNDING)
+
+
 @pytest.mark.parametrize("count", [60, 240])
 def test_grid_search_finds_the_width_that_separates_the_rings(spark, rings, count):
     result = kernel_grid_search(rings, "id", "label", ENCODER, GRID, 3, landmarks=count)

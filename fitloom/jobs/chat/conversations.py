@@ -19,8 +19,9 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import KeyedStore
 from fitloom.sources.tables import Table
 from fitloom.streaming.expiry import session_events, session_states
-from fitloom.streaming.keyed import session_prompts, session_stretches, whole_sessions
-from fitloom.streaming.publish import current_rows, publish
+from fitloom.streaming.keyed import session_stretches, whole_sessions
+from fitloom.streaming.prompts import publish_prompts
+from fitloom.streaming.publish import publish
 from fitloom.streaming.visits import current_visits, late_messages, visit_pieces
 
 MESSAGES = Table(
@@ -128,12 +129,10 @@ def assemble_prompts_stream(
 ) -> DataFrame:
     """Keep the model prompt of every human message up to date as messages arrive, however late.
 
-    Publishes new and corrected prompts to ``prompt_changes``, and a null prompt for a turn that has none any more.
-    Goes on where the last run stopped and returns all current prompts.
+    Publishes changed stretches of turns to ``prompt_stretches``. The store ``prompts`` gets new and corrected prompts,
+    and a null prompt for a turn that has none. Goes on where the last run stopped and returns all current prompts.
     """
-    changes = session_prompts(MESSAGES.read_stream(spark, data_dir))
-    published = publish(changes, OutputFolder(spark, output_dir), "prompt_changes", every)
-    return current_rows(published, *TURN_KEY).where(F.isnotnull("prompt"))
+    return publish_prompts(MESSAGES.read_stream(spark, data_dir), OutputFolder(spark, output_dir), every)
 
 
 def _prompt_size(prompt: Sequence[tuple[str, str]]) -> str:

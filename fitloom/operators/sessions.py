@@ -52,8 +52,18 @@ def with_history(messages: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> D
     stretches = messages.select("*", stretch).repartition(tasks, "session_id", "stretch")
     stretches = stretches.groupBy("session_id", "stretch").agg(own)
     layouts = messages.groupBy("session_id").agg(F.collect_set(stretch).alias("all")).where(F.size("all") > 1)
-    later = F.filter(F.coalesce("all", F.array("stretch")), lambda other: other >= F.col("stretch"))
-    sent = join_summary(stretches, layouts, ["session_id"], F.size("all"), "left").withColumn("to", F.explode(later))
+    laid_out = join_summary(stretches, layouts, ["session_id"], F.size("all"), "left")
+    turns = spell_out_histories(laid_out, F.coalesce("all", F.array("stretch")))
+    return turns.select(*TURN_KEY, "message.*", "history")
+
+
+def spell_out_histories(stretches: DataFrame, wanted: Column) -> DataFrame:
+    """A row for every turn in the ``wanted`` stretches of its session, with the ``history`` before it.
+
+    ``stretches`` has per ``session_id`` and ``stretch`` its ``own`` turns in order: structs that hold a ``message``,
+    and whose fields become the columns of the result.
+    """
+    sent = stretches.withColumn("to", F.explode(F.filter(wanted, lambda other: other >= F.col("stretch"))))
     received = F.sort_array(F.collect_list(F.struct("stretch", "own")))["own"]
     gathered = costly_groups(sent, "session_id", "to").agg(
         F.flatten(received)["message"].alias("so_far"), F.element_at(received, -1).alias("own")
@@ -61,7 +71,7 @@ def with_history(messages: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> D
     earlier = (F.size("so_far") - F.size("own")).alias("earlier")
     turns = gathered.select("session_id", "so_far", earlier, F.posexplode("own").alias("place", "this"))
     history = F.slice("so_far", 1, F.col("earlier") + F.col("place"))
-    return turns.select("session_id", "this.turn", "this.message.*", history.alias("history"))
+    return turns.select("session_id", "this.*", history.alias("history"))
 
 
 def build_prompts(messages: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams of changes per key: session histories and prompts, the ends of series and confusion counts.
+"""Streams of changes per key: session histories, the ends of series and confusion counts.
 
 Each emits a key's new value, under a rising ``revision``, when a batch changes it. Every state is a merge that
 ignores order and repeats, so late and redelivered rows need no watermark and are never dropped. Rows are
@@ -8,12 +8,12 @@ reduced within each task before they are shuffled to their key, so a busy key do
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fitloom.operators.metrics import BINARY_CELLS
-from fitloom.operators.sessions import DEFAULT_SYSTEM_MESSAGE, TURN_KEY, TURNS_PER_TASK, with_prompt
+from fitloom.operators.sessions import TURN_KEY, TURNS_PER_TASK
 from fitloom.streaming.publish import REVISION, current_rows
 
 STRETCH_KEY = ["session_id", "stretch"]
@@ -29,15 +29,20 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInPandas(thin_out, stream.schema.toNullable()).dropDuplicates(list(key))
 
 
+def stretch_of(turn: str) -> Column:
+    return F.floor(F.col(turn) / TURNS_PER_TASK).alias("stretch")
+
+
 def session_stretches(messages: DataFrame) -> DataFrame:
     """Per ``session_id`` and ``stretch`` of turns its ``history``, where the highest ``message_id`` of a turn counts.
 
-    A message touches only its own stretch, so its cost does not depend on the length of the session.
+    A message touches only its own stretch, so its cost does not depend on the length of the session. ``turns`` numbers
+    the history's messages, and ``first_changed`` is the first of them that differs from the revision before.
     """
-    turns = _turns(messages).withColumn("stretch", F.floor(F.col("turn") / TURNS_PER_TASK))
-    changes = _keep_rows(turns, STRETCH_KEY, _thin_out_edits, _latest_edits)
+    changes = _keep_rows(_turns(messages).select("*", stretch_of("turn")), STRETCH_KEY, _thin_out_edits, _latest_edits)
     last_turn, history = F.element_at("turn", -1).alias("last_turn"), F.arrays_zip("role", "text").alias("history")
-    return changes.select(*STRETCH_KEY, REVISION, last_turn, history)
+    turns, first_changed = F.col("turn").alias("turns"), F.get("turn", UNCHANGED).alias("first_changed")
+    return changes.select(*STRETCH_KEY, REVISION, last_turn, history, turns, first_changed)
 
 
 def whole_sessions(changes: DataFrame) -> DataFrame:
@@ -47,21 +52,6 @@ def whole_sessions(changes: DataFrame) -> DataFrame:
     return current_rows(changes, *STRETCH_KEY).groupBy("session_id").agg(*summary)
 
 
-def session_prompts(messages: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE) -> DataFrame:
-    """Per ``session_id`` and ``turn``, the prompt that ``build_prompts`` defines; null withdraws an earlier one.
-
-    A batch emits a session's turns from the first one that it changed. They are dealt over the tasks in stretches.
-    """
-    changes = _keep_rows(_turns(messages), ["session_id"], _thin_out_edits, _latest_edits)
-    last, said = F.size("turn") - 1, F.arrays_zip("role", "text").alias("said")
-    firsts = changes.withColumn("first", F.explode(F.sequence(UNCHANGED, last, F.lit(TURNS_PER_TASK))))
-    places = F.explode(F.sequence("first", F.least(F.col("first") + TURNS_PER_TASK - 1, last))).alias("place")
-    turns = firsts.repartition("session_id", "first").select("*", said).select("*", places)
-    single = turns.withColumns({name: F.get(name, "place") for name in ("turn", "role", "text")})
-    prompts = with_prompt(single, F.slice("said", 1, F.col("place")), system_message)
-    return prompts.select(*TURN_KEY, REVISION, "n_messages", "prompt")
-
-
 def series_ends(df: DataFrame, series: str, time: str, row_id: str, value: str, length: int) -> DataFrame:
     """Per series, its last ``length`` ids and values by time and then id, as arrays with the oldest first."""
 

@@ -1,6 +1,6 @@
 """Publishing a stream to a table, exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,20 +8,41 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.store import latest_per_key
 
 REVISION = "revision"
+POLL_SECONDS = 1
 
 
 def publish(
-    stream: DataFrame, folder: OutputFolder, name: str, every: str = "", partition_by: Sequence[str] = ()
+    stream: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    every: str = "",
+    partition_by: Sequence[str] = (),
+    follow: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Append a stream to the Parquet table ``name`` and, once it stops, return the whole table.
 
     It stops when it has caught up, unless it is to go on ``every`` interval, such as "1 minute". Progress and state
-    are saved beside the table, so a restart neither loses nor repeats a row.
+    are saved beside the table, so a restart neither loses nor repeats a row. ``follow`` is given the whole table when
+    the stream stops and, if it goes on, whenever it has taken in new rows.
     """
+
+    def table() -> DataFrame:
+        return folder.spark.read.schema(stream.schema).parquet(f"{folder.path}/{name}")
+
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder.path}/{name}_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start(f"{folder.path}/{name}", partitionBy=list(partition_by) or None).awaitTermination()
-    return folder.spark.read.schema(stream.schema).parquet(f"{folder.path}/{name}")
+    query, followed = writer.start(f"{folder.path}/{name}", partitionBy=list(partition_by) or None), None
+    try:
+        while not query.awaitTermination(POLL_SECONDS):
+            if follow and every and (progress := query.lastProgress):
+                if (offsets := [source.endOffset for source in progress.sources]) != followed:
+                    follow(table())
+                    followed = offsets
+    finally:
+        query.stop()
+    if follow:
+        follow(table())
+    return table()
 
 
 def current_rows(changes: DataFrame, *key: str) -> DataFrame:

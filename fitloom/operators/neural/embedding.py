@@ -6,7 +6,6 @@ The weights are held by the application; ``sharded`` keeps them in a table inste
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -20,14 +19,12 @@ from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.functions.vectors import dot, log_sum_exp
 from fitloom.operators.neural.descent import Adam
 from fitloom.operators.neural.tokens import shifted_pairs
-from fitloom.plans.arrays import Arrays, numpy_udf, to_arrays
+from fitloom.plans.arrays import Arrays, numpy_udf
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import small_table
 from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import checkpoint
 
-# Up to this vocabulary size the table of pair counts has a fixed, small bound and is fetched once.
-SMALL_VOCABULARY = 512
 LOGITS_AT_ONCE = 2**22
 
 
@@ -47,13 +44,16 @@ class EmbeddingModel:
     def random(cls, tokens: int, width: int, seed: int = DEFAULT_SEED) -> Self:
         return cls(*np.random.default_rng(seed).uniform(-0.5, 0.5, (2, tokens, width)))
 
-    def fit(self, pairs: DataFrame, rate: float, epochs: int, small_vocabulary: int = SMALL_VOCABULARY) -> Self:
+    def fit(self, pairs: DataFrame, rate: float, epochs: int) -> Self:
         """Go on from these weights with one Adam step per epoch on the mean cross-entropy of the counted pairs."""
-        if len(self.embed) <= small_vocabulary:
-            counts = to_arrays(pairs.toArrow())
-            return self._descend(lambda measure: measure(counts), rate, epochs)
-        with Blocks(pairs.repartition("token_id"), ["token_id"]) as blocks:
-            return self._descend(blocks.total, rate, epochs)
+        state, tasks = Adam.start(np.array([self.embed, self.output])), math.ceil(len(self.embed) ** 2 / LOGITS_AT_ONCE)
+        with Blocks(pairs.repartition("token_id"), ["token_id"], tasks=tasks) as blocks:
+            for _ in range(epochs):
+                examples, gradient = blocks.total(partial(cross_entropy_gradient, state.weights)) or (0, None)
+                if not examples:
+                    break
+                state = state.stepped(gradient / examples, rate)
+        return type(self)(*state.weights)
 
     def token_table(self, spark: SparkSession) -> DataFrame:
         """Per ``token_id``: its ``embed`` and ``output`` rows, the next token's ``logits`` and their ``normaliser``."""
@@ -78,15 +78,6 @@ class EmbeddingModel:
         loss = F.col("normaliser") - dot("embed", "output")
         return joined.select(*pairs.columns, F.exp(-loss).alias("probability"), loss.alias("loss"))
 
-    def _descend(self, total: Callable, rate: float, epochs: int) -> Self:
-        state = Adam.start(np.array([self.embed, self.output]))
-        for _ in range(epochs):
-            examples, gradient = total(partial(cross_entropy_gradient, state.weights)) or (0, None)
-            if not examples:
-                break
-            state = state.stepped(gradient / examples, rate)
-        return type(self)(*state.weights)
-
 
 def cross_entropy_gradient(weights: np.ndarray, pairs: Arrays) -> tuple:
     """The number of examples that some pair counts stand for, and the gradient of their summed loss."""

@@ -80,12 +80,13 @@ def test_embedding_gradient():
     assert gradient == approx(brute_force.numeric_gradient(loss, weights), abs=1e-7)
 
 
-def test_embeddings_learn_the_same_on_the_cluster_as_from_fetched_counts(spark):
+def test_embeddings_learn_the_same_in_one_task_as_in_several(spark, monkeypatch):
     pairs = embedding.count_pairs(table_of(spark, ids=np.array([[0, 1, 2, 3, 1]], np.int32)), "ids")
     start = embedding.EmbeddingModel.random(4, 2)
-    fetched, distributed = (start.fit(pairs, 0.1, 25, small_vocabulary=limit) for limit in (10, 0))
-    assert distributed.embed == approx(fetched.embed)
-    assert frame(fetched.with_loss(pairs)).probability.min() > 0.8
+    together = start.fit(pairs, 0.1, 25)
+    monkeypatch.setattr(embedding, "LOGITS_AT_ONCE", 4)
+    assert start.fit(pairs, 0.1, 25).embed == approx(together.embed)
+    assert frame(together.with_loss(pairs)).probability.min() > 0.8
 
 
 @pytest.mark.parametrize("weights_at_once", [8, 2**21])

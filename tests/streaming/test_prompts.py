@@ -3,7 +3,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
-import pytest
 from pyspark.sql import functions as F
 
 from fitloom.jobs.chat import sql

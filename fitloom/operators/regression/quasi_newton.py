@@ -1,70 +1,119 @@
-"""Minimising a smooth convex objective whose every evaluation is a pass over the cluster."""
+"""Minimising a smooth convex objective whose every evaluation is a pass over the cluster.
 
-from collections import deque
-from collections.abc import Callable, Sequence
+The solvers never hold a vector. They see inner products, and tell the slices how to combine their parts (Chen, Wang
+and Zhou, 2014).
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
 from fitloom.operators.errors import FitError
+from fitloom.plans.arrays import Arrays
+from fitloom.plans.slices import Vectors
 
 MEMORY = 10
 MAX_PASSES = 500
 SUFFICIENT_DECREASE = 1e-4
 
-# Maps weights to the objective's value, its gradient and the positive diagonal of its Hessian.
-CurvedObjective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
-
 
-def minimize(objective: CurvedObjective, start: np.ndarray, tolerance: float) -> tuple[np.ndarray, list[float]]:
-    """The best weights by L-BFGS, and the value at each pass.
+def minimize(vectors: Vectors, evaluate: Callable[[], None], tolerance: float) -> list[float]:
+    """Find the best ``weights`` by L-BFGS, starting at the vector ``point``. Returns the value at each pass.
 
-    Steps are scaled by the Hessian's diagonal, so rare and frequent features converge alike. The search ends when
-    the next step promises to gain less than ``tolerance`` of the value.
+    ``evaluate`` gives the slices their share of the objective's ``value`` at the ``point``, its gradient as ``slope``
+    and the positive diagonal of its Hessian as ``curvature``. Steps are scaled by that diagonal, so rare and frequent
+    features converge alike. The search ends when the next step promises to gain less than ``tolerance`` of the value.
     """
-    weights, history = start, deque(maxlen=MEMORY)
-    value, gradient, curvature = objective(weights)
-    values, step = [value], -gradient / curvature
-    while (promised := -gradient @ step) > tolerance * value:
+    vectors.update(_without_history)
+    values, value, promised = [], 0.0, 0.0
+    while not values or promised > tolerance * value:
         if len(values) >= MAX_PASSES:
             raise FitError(f"the weights did not settle in {MAX_PASSES} passes")
-        tried_value, tried_gradient, curvature = objective(weights + step)
-        values.append(tried_value)
-        if tried_value <= value - SUFFICIENT_DECREASE * promised:
-            if step @ (change := tried_gradient - gradient) > 0:
-                history.append((step, change))
-            weights, value, gradient = weights + step, tried_value, tried_gradient
-            step = -_newton_estimate(gradient, curvature, history)
+        evaluate()
+        tried_value, plain, scaled = vectors.total(_inner_products)
+        if not values or tried_value <= value - SUFFICIENT_DECREASE * promised:
+            kept = np.flatnonzero(plain.diagonal() > 0)[-MEMORY:]
+            of_steps, of_changes = _newton_estimate(plain, scaled, kept)
+            value, promised = tried_value, of_steps @ plain[:, -1] + of_changes @ scaled[:, -1]
+            vectors.update(partial(_moved, kept, of_steps, of_changes))
         else:
             # The least point of the parabola through both values and the slope at the start.
-            step = step * np.fmax(promised / 2 / (tried_value - value + promised), 0.05)
-    return weights, values
+            share = np.fmax(promised / 2 / (tried_value - value + promised), 0.05)
+            promised *= share
+            vectors.update(partial(_shortened, share))
+        values.append(tried_value)
+    return values
+
 
+def conjugate_gradients(vectors: Vectors, multiply: Callable[[], None], tolerance: float) -> None:
+    """Find the ``solution`` of a positive definite system, to ``tolerance`` of its right side, the vector ``residual``.
 
-def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray, tolerance: float) -> np.ndarray:
-    """Solve a positive definite system, given its matrix ``times`` a vector, to ``tolerance`` of the ``right`` side."""
-    solution, residual, direction = np.zeros_like(right), right, right
+    ``multiply`` gives the slices the system's matrix times their ``direction``, as ``image``.
+    """
+    vectors.update(lambda part: {"solution": np.zeros_like(part["residual"]), "direction": part["residual"]})
+    first = squared = vectors.total(_squared_residual)
     for _ in range(MAX_PASSES):
-        if not np.isfinite(squared := residual @ residual):
+        if not np.isfinite(squared):
             raise FitError("the values are too large to be squared")
-        if squared <= tolerance**2 * (right @ right):
-            return solution
-        image = times(direction)
-        length = squared / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        direction = residual + residual @ residual / squared * direction
+        if squared <= tolerance**2 * first:
+            return
+        multiply()
+        vectors.update(partial(_advanced, squared / vectors.total(lambda part: part["direction"] @ part["image"])))
+        before, squared = squared, vectors.total(_squared_residual)
+        vectors.update(partial(_turned, squared / before))
     raise FitError(f"the weights did not settle in {MAX_PASSES} passes")
 
 
-def _newton_estimate(gradient: np.ndarray, curvature: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
-    """The inverse Hessian times the gradient, from recent steps and the changes of gradient that they caused."""
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction -= shares[-1] * change
-    direction /= curvature
-    if history:
-        step, change = history[-1]
-        direction *= step @ change / (change @ (change / curvature))
-    for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
-    return direction
+def _without_history(part: Arrays) -> Arrays:
+    zeros, nothing = np.zeros_like(part["point"]), np.empty((0, len(part["point"])))
+    return {"step": zeros, "gradient": zeros, "steps": nothing, "changes": nothing}
+
+
+def _history(part: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """The recent steps up to the one being tried; the changes of gradient that they caused, then the new gradient."""
+    changes = np.vstack([part["changes"], part["slope"] - part["gradient"], part["slope"]])
+    return np.vstack([part["steps"], part["step"]]), changes
+
+
+def _inner_products(part: Arrays) -> tuple[float, np.ndarray, np.ndarray]:
+    """The value, the products of steps with changes, and those of changes with changes over the curvature."""
+    steps, changes = _history(part)
+    return part["value"], steps @ changes.T, changes / part["curvature"] @ changes.T
+
+
+def _newton_estimate(plain: np.ndarray, scaled: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse Hessian times the gradient, as a mix of the ``kept`` steps and of changes over the curvature."""
+    (shares, of_steps), of_changes = np.zeros((2, len(plain))), np.eye(len(scaled))[-1]
+    for at in kept[::-1]:
+        shares[at] = plain[at] @ of_changes / plain[at, at]
+        of_changes[at] -= shares[at]
+    for at in kept[-1:]:
+        of_changes *= plain[at, at] / scaled[at, at]
+    for at in kept:
+        of_steps[at] = shares[at] - (scaled[at] @ of_changes + of_steps @ plain[:, at]) / plain[at, at]
+    return of_steps, of_changes
+
+
+def _moved(kept: np.ndarray, of_steps: np.ndarray, of_changes: np.ndarray, part: Arrays) -> Arrays:
+    steps, changes = _history(part)
+    step = -(of_steps @ steps + of_changes @ changes / part["curvature"])
+    reached = {"weights": part["point"], "gradient": part["slope"], "steps": steps[kept], "changes": changes[kept]}
+    return reached | {"step": step, "point": part["point"] + step}
+
+
+def _shortened(share: float, part: Arrays) -> Arrays:
+    return {"step": share * part["step"], "point": part["weights"] + share * part["step"]}
+
+
+def _squared_residual(part: Arrays) -> float:
+    return part["residual"] @ part["residual"]
+
+
+def _advanced(length: float, part: Arrays) -> Arrays:
+    solution = part["solution"] + length * part["direction"]
+    return {"solution": solution, "residual": part["residual"] - length * part["image"]}
+
+
+def _turned(share: float, part: Arrays) -> Arrays:
+    return {"direction": part["residual"] + share * part["direction"]}

@@ -1,13 +1,14 @@
-"""Ridge and logistic regression on sparse rows, for up to millions of features.
+"""Ridge and logistic regression on sparse rows, for any number of features.
 
 No matrix of cross-products is formed. Rows are cached as sparse blocks, and a pass costs time in proportion to
 their entries. A block sums only over the features that occur in it; a task sends on one vector for all its blocks.
+The weights of a wide model stay in slices on the executors, and end in a table.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,8 +22,9 @@ from fitloom.operators.errors import FitError
 from fitloom.operators.regression.quasi_newton import conjugate_gradients, minimize
 from fitloom.operators.sparse import SparseEncoder, sparse_entries
 from fitloom.plans.arrays import Arrays, to_numpy
-from fitloom.plans.blocks import BLOCK_ROWS, Blocks
+from fitloom.plans.blocks import BLOCK_ROWS
 from fitloom.plans.bounded import require_at_most
+from fitloom.plans.slices import SparseBlocks, Vectors
 
 MAX_FEATURES = 2**22
 INTERCEPT_POSITION, INTERCEPT_NAME = -1, "(Intercept)"
@@ -52,12 +54,11 @@ FAMILIES = {"gaussian": Family(np.asarray, _half_squared_error), "binomial": Fam
 
 @dataclass(frozen=True)
 class SparseModel:
-    """A weight per feature position. ``objectives`` has the penalised loss at each pass of the fit."""
+    """A weight per feature position, in one array that tasks can be sent."""
 
     family: str
     intercept: float
     weights: np.ndarray
-    objectives: Sequence[float] = ()
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -67,26 +68,12 @@ class SparseModel:
         coefficients = to_numpy(rows["coefficient"])
         return cls(rows["family"][0].as_py(), float(coefficients[0]), coefficients[1:])
 
-    @classmethod
-    def from_coefficients(cls, table: DataFrame, family: str = "gaussian") -> Self:
-        """A model without an intercept of its own, from the ``coefficient`` of each ``position`` from 0."""
-        rows = table.select("position", "coefficient").limit(MAX_FEATURES + 1).toArrow().sort_by("position")
-        require_at_most(len(rows), MAX_FEATURES, "features in a sparse model")
-        if not len(rows):
-            raise FitError("the saved model was fitted on no rows")
-        return cls(family, 0.0, to_numpy(rows["coefficient"]))
-
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The ``coefficient`` of each ``position``, which is -1 for the intercept."""
         positions = np.arange(INTERCEPT_POSITION, len(self.weights))
         table = pa.table({"position": positions, "coefficient": np.r_[self.intercept, self.weights]})
         return spark.createDataFrame(table).withColumn("family", F.lit(self.family))
 
-    def effects(self, encoder: SparseEncoder) -> DataFrame:
-        """The encoder's table of features with each one's weight as ``effect``, and a row for the intercept."""
-        weights = self.to_table(encoder.features.sparkSession).select("position", F.col("coefficient").alias("effect"))
-        return encoder.features.join(weights, "position", "right").fillna({"feature": INTERCEPT_NAME})
-
     def predict(self, features: ColumnOrName) -> Column:
         """The expected target, or the probability of 1; null for a row with a null or infinite value."""
         return F.arrow_udf(lambda rows: self.predict_batch(rows), "double")(features)
@@ -98,6 +85,38 @@ class SparseModel:
         return pa.array(FAMILIES[self.family].mean(margins), mask=~np.isfinite(margins))
 
 
+@dataclass(frozen=True)
+class SparseFit:
+    """A model whose ``coefficients`` are a table. ``objectives`` has the penalised loss at each pass of the fit."""
+
+    family: str
+    intercept: float
+    coefficients: DataFrame
+    objectives: Sequence[float] = ()
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The ``coefficient`` of each ``position``, which is -1 for the intercept."""
+        return self.coefficients.withColumn("family", F.lit(self.family))
+
+    def effects(self, encoder: SparseEncoder) -> DataFrame:
+        """The encoder's table of features with each one's weight as ``effect``, and a row for the intercept."""
+        weights = self.coefficients.withColumnRenamed("coefficient", "effect")
+        return encoder.features.join(weights, "position", "right").fillna({"feature": INTERCEPT_NAME})
+
+    @cached_property
+    def model(self) -> SparseModel:
+        """The model read into the application, which takes at most ``MAX_FEATURES`` weights."""
+        return SparseModel.from_table(self.to_table(self.coefficients.sparkSession))
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.model.weights
+
+    def predict(self, features: ColumnOrName) -> Column:
+        """As the ``model`` predicts. A wider one is applied by ``SparseEncoder.with_weighted_sums``."""
+        return self.model.predict(features)
+
+
 def fit_sparse(
     df: DataFrame,
     features: ColumnOrName,
@@ -106,34 +125,38 @@ def fit_sparse(
     family: str = "gaussian",
     penalty: float = 1.0,
     tolerance: float = TOLERANCE,
-) -> SparseModel:
+) -> SparseFit:
     """Minimise the summed loss plus ``penalty`` times half the squared weights. The intercept is not penalised.
 
     The loss is half the squared error, or for the family ``binomial`` the log loss of a 0/1 target. The penalty must
     be positive: it is what determines the weights of rare levels, and of a full set of indicators. Rows with a null
     or infinite target or value are left out.
     """
-    rows = _training_rows(df, features, target, width, penalty)
+    rows = _training_rows(df, features, target, penalty)
     n, mean = rows.agg(F.count("*"), F.avg("target")).first()
     if not n or (family == "binomial" and not 0 < mean < 1):
         raise FitError("the training rows must have both labels" if n else "there are no training rows")
-    start = np.r_[np.zeros(width), math.log(mean / (1 - mean)) if family == "binomial" else mean]
-    penalties, loss = np.r_[np.full(width, penalty), 0], FAMILIES[family].loss
+    start = math.log(mean / (1 - mean)) if family == "binomial" else mean
+
+    def penalised(part: Arrays) -> Arrays:
+        penalties = np.where(part["positions"] < width, penalty, 0.0)
+        pull, (slope, curvature) = penalties * part["point"], part["sums"]
+        value = part["loss"] + pull @ part["point"] / 2
+        return {"value": value, "slope": slope + pull, "curvature": curvature + penalties}
 
-    with Blocks(rows, prepare=partial(_sparse_block, width), tasks=math.ceil(n / BLOCK_ROWS)) as blocks:
+    with _blocks(rows, n, width) as blocks, blocks.vectors(width) as vectors:
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-            total = blocks.total(partial(_derivatives, loss, weights), _Sums.plus).spelled_out()
-            pull = penalties * weights
-            return total.loss + pull @ weights / 2, total.sums[0] + pull, total.sums[1] + penalties
+        def evaluate() -> None:
+            vectors.sweep(partial(_derivatives, FAMILIES[family].loss), 2)
+            vectors.update(penalised)
 
-        weights, objectives = minimize(objective, start, tolerance)
-    return SparseModel(family, float(weights[-1]), weights[:-1], objectives)
+        vectors.update(partial(_only_intercept, width, start))
+        return _finished(family, vectors, width, minimize(vectors, evaluate, tolerance))
 
 
 def fit_standardized_ridge(
     df: DataFrame, features: ColumnOrName, target: ColumnOrName, width: int, penalty: float
-) -> SparseModel:
+) -> SparseFit:
     """Minimise half the mean squared error plus ``penalty`` times half the squared weights of the z-scores.
 
     Z-scores, with variances over n, would fill every cell. So the rows stay sparse, and centring and scaling are
@@ -141,65 +164,70 @@ def fit_standardized_ridge(
     correlations are bounded by the number of factors, so the passes do not grow with the levels. The model is on the
     original scale; a constant feature has weight 0. Rows with a null or infinite target or value are left out.
     """
-    rows = _training_rows(df, features, target, width, penalty)
+    rows = _training_rows(df, features, target, penalty)
     n, mean = rows.agg(F.count("*"), F.avg("target")).first()
     if not n:
         raise FitError("there are no training rows")
 
-    with Blocks(rows, prepare=partial(_sparse_block, width), tasks=math.ceil(n / BLOCK_ROWS)) as blocks:
+    with _blocks(rows, n, width) as blocks, blocks.vectors(width) as vectors:
 
-        def averages(measure: Callable, *arguments: object) -> np.ndarray:
-            return blocks.total(partial(measure, *arguments), _Sums.plus).spelled_out().sums / n
+        def on_raw_scale(name: str, raw: str, offset: float = 0.0) -> None:
+            shift = offset - vectors.total(lambda part: part[name] * part["scale"] @ part["means"])
+            vectors.update(lambda part: {raw: np.where(part["positions"] < width, part[name] * part["scale"], shift)})
 
-        means = averages(_deviations, np.zeros(width + 1))[1]
-        filled, offsets, squares = averages(_deviations, means)
-        variances = squares + (1 - filled) * means**2 - (offsets - (1 - filled) * means) ** 2
-        varies = variances > (ROUNDING * means) ** 2
-        scale = varies / np.sqrt(np.where(varies, variances, 1))
+        def covariances(result: str, target_weight: float) -> None:
+            vectors.sweep(partial(_products, target_weight), 1)
+            overall = vectors.total(lambda part: part["sums"][0, part["positions"] == width].sum()) / n
+            vectors.update(lambda part: {result: (part["sums"][0] / n - part["means"] * overall) * part["scale"]})
 
-        def on_raw_scale(standardized: np.ndarray) -> np.ndarray:
-            weights = standardized * scale
-            return np.r_[weights[:-1], -weights @ means]
+        def multiply() -> None:
+            on_raw_scale("direction", "point")
+            covariances("image", 0.0)
+            vectors.update(lambda part: {"image": part["image"] + penalty * part["direction"]})
 
-        def covariances(weights: np.ndarray, target_weight: float) -> np.ndarray:
-            (products,) = averages(_products, weights, target_weight)
-            return (products - means * products[-1]) * scale
+        vectors.update(partial(_only_intercept, width, 0.0))
+        vectors.sweep(_deviations, 3)
+        vectors.update(lambda part: {"point": part["sums"][1] / n})
+        vectors.sweep(_deviations, 3)
+        vectors.update(partial(_scaling, n))
+        vectors.update(partial(_only_intercept, width, -mean))
+        covariances("residual", 1.0)
+        conjugate_gradients(vectors, multiply, TOLERANCE)
+        on_raw_scale("solution", "weights", mean)
+        return _finished("gaussian", vectors, width)
 
-        with_target = covariances(np.r_[np.zeros(width), -mean], 1.0)
-        solved = conjugate_gradients(lambda b: covariances(on_raw_scale(b), 0.0) + penalty * b, with_target, TOLERANCE)
-    weights = on_raw_scale(solved) + 0.0
-    return SparseModel("gaussian", float(mean + weights[-1]), weights[:-1])
 
-
-def _training_rows(
-    df: DataFrame, features: ColumnOrName, target: ColumnOrName, width: int, penalty: float
-) -> DataFrame:
+def _training_rows(df: DataFrame, features: ColumnOrName, target: ColumnOrName, penalty: float) -> DataFrame:
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    require_at_most(width, MAX_FEATURES, "features in a sparse model")
     rows = df.select(as_column(features).alias("features"), as_column(target).cast("double").alias("target"))
     return rows.where(is_finite("target") & F.forall("features.values", lambda value: is_finite(value)))
 
 
-class _Sums(NamedTuple):
-    """A loss with rows of sums, such as its derivatives, at some ``positions`` of ``width``, or at all for None."""
+def _blocks(rows: DataFrame, n: int, width: int) -> SparseBlocks:
+    return SparseBlocks(rows, partial(_sparse_block, width), math.ceil(n / BLOCK_ROWS))
+
+
+def _only_intercept(width: int, intercept: float, part: Arrays) -> Arrays:
+    return {"point": np.where(part["positions"] < width, 0.0, intercept)}
+
+
+def _scaling(n: int, part: Arrays) -> Arrays:
+    """The ``means`` and the factors that standardise, from the deviations of the entries from those means."""
+    means, (filled, offsets, squares) = part["point"], part["sums"] / n
+    variances = squares + (1 - filled) * means**2 - (offsets - (1 - filled) * means) ** 2
+    varies = variances > (ROUNDING * means) ** 2
+    return {"means": means, "scale": varies / np.sqrt(np.where(varies, variances, 1))}
 
-    loss: float
-    sums: np.ndarray
-    positions: np.ndarray | None
-    width: int
 
-    def spelled_out(self) -> "_Sums":
-        if self.positions is None:
-            return self
-        sums = np.zeros((len(self.sums), self.width))
-        sums[:, self.positions] = self.sums
-        return self._replace(sums=sums, positions=None)
+def _finished(family: str, vectors: Vectors, width: int, objectives: Sequence[float] = ()) -> SparseFit:
+    def coefficients(part: Arrays) -> pa.RecordBatch:
+        positions = np.where(part["positions"] < width, part["positions"], INTERCEPT_POSITION)
+        return pa.record_batch({"position": positions, "coefficient": part["weights"] + 0.0})
 
-    def plus(self, other: "_Sums") -> "_Sums":
-        total = self.spelled_out()
-        total.sums[:, slice(None) if other.positions is None else other.positions] += other.sums
-        return total._replace(loss=total.loss + other.loss)
+    intercept = float(vectors.total(lambda part: part["weights"][part["positions"] == width].sum()))
+    table = vectors.to_table(coefficients, "position bigint, coefficient double")
+    return SparseFit(family, intercept, table, objectives)
 
 
 def _sparse_block(width: int, table: pa.Table) -> Arrays:
@@ -215,22 +243,21 @@ def _sparse_block(width: int, table: pa.Table) -> Arrays:
     }
 
 
-def _derivatives(loss: Callable, weights: np.ndarray, block: Arrays) -> _Sums:
-    owners, columns, values, positions = (block[name] for name in ("owners", "columns", "values", "positions"))
-    losses, slopes, curves = loss(np.bincount(owners, values * weights[positions][columns]), block["targets"])
+def _derivatives(loss: Callable, weights: np.ndarray, block: Arrays) -> tuple[float, np.ndarray]:
+    owners, columns, values = (block[name] for name in ("owners", "columns", "values"))
+    losses, slopes, curves = loss(np.bincount(owners, values * weights[columns]), block["targets"])
     sums = [np.bincount(columns, terms) for terms in (values * slopes[owners], values**2 * curves[owners])]
-    return _Sums(losses.sum(), np.array(sums), positions, len(weights))
+    return losses.sum(), np.array(sums)
 
 
-def _deviations(centres: np.ndarray, block: Arrays) -> _Sums:
+def _deviations(centres: np.ndarray, block: Arrays) -> tuple[float, np.ndarray]:
     """Per feature its entries, and the sums of their deviations from its centre and of the squares of those."""
-    deviations = block["values"] - centres[block["positions"]][block["columns"]]
-    sums = [np.bincount(block["columns"], deviations**power) for power in range(3)]
-    return _Sums(0.0, np.array(sums), block["positions"], len(centres))
+    deviations = block["values"] - centres[block["columns"]]
+    return 0.0, np.array([np.bincount(block["columns"], deviations**power) for power in range(3)])
 
 
-def _products(weights: np.ndarray, target_weight: float, block: Arrays) -> _Sums:
+def _products(target_weight: float, weights: np.ndarray, block: Arrays) -> tuple[float, np.ndarray]:
     """Per feature, its inner product with a weighted sum of all features and the target."""
-    owners, columns, values, positions = (block[name] for name in ("owners", "columns", "values", "positions"))
-    combined = np.bincount(owners, values * weights[positions][columns]) + target_weight * block["targets"]
-    return _Sums(0.0, np.bincount(columns, values * combined[owners])[None], positions, len(weights))
+    owners, columns, values = (block[name] for name in ("owners", "columns", "values"))
+    combined = np.bincount(owners, values * weights[columns]) + target_weight * block["targets"]
+    return 0.0, np.bincount(columns, values * combined[owners])[None]

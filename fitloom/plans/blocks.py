@@ -2,7 +2,7 @@
 
 Every iterative fit has this shape. The current parameters go out with the task, each block contributes its
 gradient or histogram, and the contributions are added in a tree. Rows are never shuffled again and never
-leave the executors. This is the one place that uses RDDs: a pass over cached blocks has no query to
+leave the executors. Only this module and ``slices`` use RDDs: a pass over cached blocks has no query to
 optimise, and skipping the planner halves its fixed cost.
 """
 
@@ -15,7 +15,7 @@ from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.plans.arrays import Arrays, to_arrays
 from fitloom.plans.lineage import shared_folder
@@ -58,10 +58,10 @@ class Blocks:
         tasks: int | None = None,
     ):
         rows = spread(df, *key, tasks=tasks)
-        self._hold(df, _per_block(rows.sortWithinPartitions(*key) if key else rows, prepare))
+        self._hold(df.sparkSession, _per_block(rows.sortWithinPartitions(*key) if key else rows, prepare))
 
-    def _hold(self, df: DataFrame, blocks: RDD) -> None:
-        self.spark, self._blocks = df.sparkSession, blocks
+    def _hold(self, spark: SparkSession, blocks: RDD) -> None:
+        self.spark, self._blocks = spark, blocks
         self._superseded: list[RDD] = []
         self._updates = 0
 
@@ -129,7 +129,7 @@ class Shards(Blocks):
 
     def __init__(self, df: DataFrame, shard: str, count: int, prepare: Callable[[pa.Table], Arrays]):
         dealt = df.repartitionById(count, shard)
-        self._hold(df, _per_task(dealt, lambda batches: [prepare(pa.Table.from_batches(batches))]))
+        self._hold(df.sparkSession, _per_task(dealt, lambda batches: [prepare(pa.Table.from_batches(batches))]))
 
     def exchange(self, send: Callable[[Arrays], Iterable[tuple]], receive: Callable[[Arrays, dict], Arrays]) -> None:
         """Like ``update``, with mail. ``send`` yields (recipient, message); ``receive`` gets them by rising sender."""

@@ -6,8 +6,9 @@ from pytest import approx
 from fitloom.functions.activations import sigmoid
 from fitloom.operators.encode import Encoder
 from fitloom.operators.errors import FitError
-from fitloom.operators.regression.sparse import SparseModel, fit_sparse
+from fitloom.operators.regression.sparse import MAX_FEATURES, SparseModel, fit_sparse, fit_standardized_ridge
 from fitloom.operators.sparse import SparseEncoder
+from fitloom.plans import slices
 from fitloom.plans.bounded import TooLargeError, small_table
 from fitloom.sources.outputs import OutputFolder
 from tests.helpers import frame, physical_plan, table_of
@@ -92,3 +93,21 @@ def test_rows_with_gaps_are_left_out_and_some_rows_determine_no_model(spark):
     for rows, message in (encoded, "both labels"), (encoded.where(F.lit(False)), "no training rows"):
         with pytest.raises(FitError, match=message):
             fit_sparse(rows, "features", "y", 1, "binomial")
+
+
+def test_weights_in_slices_take_the_same_steps_as_weights_in_the_application(small, monkeypatch):
+    df, sparse, _ = small
+    arguments = sparse.transform(df), "features", "label", sparse.width + 7, "binomial", 2.0, 1e-3
+    whole = fit_sparse(*arguments)
+    monkeypatch.setattr(slices, "LOCAL_FEATURES", 0)
+    monkeypatch.setattr(slices, "MAX_SLICE", 5)
+    sliced = fit_sparse(*arguments)
+    assert sliced.coefficients.inputFiles() and sliced.objectives == approx(whole.objectives, rel=1e-9)
+    assert [sliced.intercept, *sliced.weights] == approx([whole.intercept, *whole.weights], abs=1e-7)
+
+
+def test_a_model_may_have_more_weights_than_the_application_can_hold(spark):
+    rows = [({"positions": [position], "values": [1.0]}, y) for position, y in [(0, 1.0), (MAX_FEATURES, 5.0)] * 2]
+    df = small_table(spark, rows, "features struct<positions: array<bigint>, values: array<double>>, y double")
+    fitted = fit_standardized_ridge(df, "features", "y", MAX_FEATURES + 1, 2.0)
+    assert dict(fitted.coefficients.where("coefficient != 0").collect()) == approx({-1: 3, 0: -1, MAX_FEATURES: 1})

@@ -1,6 +1,10 @@
 """Comparing results in tests."""
 
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -56,3 +60,21 @@ def table_of(spark: SparkSession, **columns: Any) -> DataFrame:
     arrays = {name: np.asarray(values) for name, values in columns.items()}
     fields = {name: to_arrow(x) if x.ndim > 1 else pa.array(x, from_pandas=True) for name, x in arrays.items()}
     return spark.createDataFrame(pa.table({"id": np.arange(len(next(iter(arrays.values())))), **fields}))
+
+
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the bytes that the jobs inside ``shuffled`` and ``collected``, and their ``shuffled_rows``."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for number in {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
+            moved.update(collected=stage.resultSize())

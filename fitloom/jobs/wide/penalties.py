@@ -19,7 +19,7 @@ from fitloom.operators.regression.penalized import (
 from fitloom.operators.regression.screened import cross_validate_screened
 from fitloom.operators.sampling import random_folds, training_folds, with_dealt_folds
 from fitloom.operators.selection import grid_search
-from fitloom.plans.arrays import numpy_udf
+from fitloom.plans.arrays import expanding_udf
 from fitloom.plans.bounded import small_table
 from fitloom.sources.outputs import OutputFolder
 
@@ -128,14 +128,14 @@ def wide_selection_job(
     penalty. Writes ``set_aside``, its ``counts``, the ``cv_curves``, the ``coefficients`` and the ``test_errors``.
     """
     samples, is_complete = SAMPLES.read(spark, data_dir), is_finite("y") & has_all_predictors(stored_predictors)
-    complete, predictors = samples.where(is_complete), with_products() if stored_predictors == PREDICTORS else "x"
+    complete, expand = samples.where(is_complete), with_products if stored_predictors == PREDICTORS else np.asarray
     folded = complete.withColumn("fold", training_folds(complete, "sample_id", TRAIN_PERCENT, FOLDS))
     training, test = folded.where(F.col("fold") < FOLDS), folded.where(F.col("fold") == FOLDS)
-    paths = cross_validate_screened(training, "sample_id", predictors, "y", FOLDS, SWEEP_ALPHAS)
+    paths = cross_validate_screened(training, "sample_id", "x", "y", FOLDS, SWEEP_ALPHAS, expand)
 
     lines = np.array([path.model.coefficients for path in paths])
-    predict = numpy_udf(lambda rows: lines[:, 0] + rows @ lines[:, 1:].T, "array<double>")
-    predicted = test.select("y", F.posexplode(predict(predictors)).alias("place", "predicted"))
+    predict = expanding_udf(lambda rows: lines[:, 0] + rows @ lines[:, 1:].T, expand, "array<double>")
+    predicted = test.select("y", F.posexplode(predict("x")).alias("place", "predicted"))
     errors, n_train = sorted(squared_error(predicted, "y", "predicted", ["place"]).collect()), training.count()
     results, coefficients = [], []
     for path, error in zip(paths, errors, strict=True):

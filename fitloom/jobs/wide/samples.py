@@ -1,5 +1,7 @@
 """The table of samples with many predictors."""
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +18,10 @@ def has_all_predictors(predictors: int = PREDICTORS) -> Column:
     return (F.size("x") == predictors) & all_finite("x")
 
 
-def with_products() -> Column:
-    circle = F.slice("x", 1, MULTIPLIED)
-
-    def products(distance: Column) -> Column:
-        partners = F.slice(F.concat(circle, circle), distance + 1, MULTIPLIED)
-        return F.zip_with(circle, partners, lambda first, partner: first * partner)
-
-    return F.concat("x", F.flatten(F.transform(F.sequence(F.lit(1), F.lit(PARTNERS)), products)))
+def with_products(x: np.ndarray) -> np.ndarray:
+    """Complete samples widened inside a task, since the result takes 25 times their room."""
+    circle, widened = x[:, :MULTIPLIED], np.empty((len(x), PREDICTORS + PARTNERS * MULTIPLIED))
+    partners = sliding_window_view(np.hstack([circle[:, 1:], circle[:, :PARTNERS]]), MULTIPLIED, axis=1)
+    widened[:, :PREDICTORS] = x
+    np.multiply(circle[:, None], partners, out=widened[:, PREDICTORS:].reshape(partners.shape))
+    return widened

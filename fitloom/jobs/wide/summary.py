@@ -1,11 +1,13 @@
 """The tables that describe the leading components of some samples."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant
 from fitloom.operators.pca import PrincipalComponents
 from fitloom.operators.prepare import concat_rows
+from fitloom.plans.arrays import Expansion
 from fitloom.plans.bounded import small_table
 from fitloom.plans.parallel import spread
 from fitloom.sources.outputs import OutputFolder
@@ -14,12 +16,12 @@ COMPONENTS = 10
 SLACK = 0.002
 
 
-def summarize_components(samples: DataFrame, k: int, folder: OutputFolder) -> DataFrame:
+def summarize_components(samples: DataFrame, k: int, folder: OutputFolder, expand: Expansion = np.asarray) -> DataFrame:
     """Fit and save ``k`` components of ``x``. Returns per sample and ``component`` its ``score`` and ``percent``."""
-    spark, numbers, model = folder.spark, range(1, k + 1), PrincipalComponents.fit(samples, "x", k=k)
+    spark, numbers, model = folder.spark, range(1, k + 1), PrincipalComponents.fit(samples, "x", k=k, expand=expand)
     names = [f"x{position + 1}" for position in range(len(model.mean))]
     leaders = (model.top_loadings(spark, names, number).withColumn("component", F.lit(number)) for number in numbers)
-    placed = spread(samples).select("sample_id", F.posexplode(model.scores("x", k)).alias("place", "score"))
+    placed = spread(samples).select("sample_id", F.posexplode(model.scores("x", k, expand)).alias("place", "score"))
     percent = F.get(constant([*map(model.percent, numbers)], "array<double>"), F.col("place")).alias("percent")
     return folder.write_all(
         **model.to_tables(spark),
@@ -30,15 +32,20 @@ def summarize_components(samples: DataFrame, k: int, folder: OutputFolder) -> Da
 
 
 def report_loadings(
-    samples: DataFrame, is_complete: Column, folder: OutputFolder, k: int = COMPONENTS, slack: float = SLACK
+    samples: DataFrame,
+    is_complete: Column,
+    folder: OutputFolder,
+    k: int = COMPONENTS,
+    slack: float = SLACK,
+    expand: Expansion = np.asarray,
 ) -> DataFrame:
     """Fit, save and describe ``k`` components of ``x``, which must be finite and equally long where ``is_complete``.
 
     Returns the ``loading`` of each varying ``position`` on each ``component`` with variance, beside that component's
-    ``sdev`` and unrounded ``percent``. Both are numbered from 1.
+    ``sdev`` and unrounded ``percent``. Both are numbered from 1. The positions are those of ``expand`` of ``x``.
     """
     spark, complete = folder.spark, samples.where(is_complete)
-    model = PrincipalComponents.fit(complete, "x", k=k, slack=slack)
+    model = PrincipalComponents.fit(complete, "x", k=k, slack=slack, expand=expand)
     saved, varying = model.to_tables(spark), int((model.scale != 0).sum())
     shares = [(variance**0.5, 100 * variance / varying) for variance in model.variances.tolist() if variance]
     entries = saved["features"].where("scale != 0").select("position", F.posexplode("loadings").alias("at", "loading"))
@@ -57,7 +64,7 @@ def report_loadings(
         loadings=loadings,
         scree=small_table(spark, scree, "component int, sdev double, percent double"),
         top_loadings=leaders.select("rank", F.col("feature").cast("int").alias("position"), "loading"),
-        coordinates=complete.select("sample_id", model.scores("x", len(shares)).alias("coordinates")),
+        coordinates=complete.select("sample_id", model.scores("x", len(shares), expand).alias("coordinates")),
         set_aside=samples.where(~is_complete.eqNullSafe(True)).select("sample_id"),
     )
     counts = [stored[name].count() for name in ("coordinates", "set_aside")]

@@ -14,7 +14,7 @@ from fitloom.functions.vectors import dot
 from fitloom.operators.errors import FitError
 from fitloom.operators.moments import Moments, vector_moments
 from fitloom.operators.range_finder import MAX_BASIS_CELLS, leading_directions
-from fitloom.plans.arrays import from_ragged, numpy_udf, to_arrays, to_arrow, to_numpy, to_ragged
+from fitloom.plans.arrays import Expansion, expanding_udf, from_ragged, to_arrays, to_arrow, to_numpy, to_ragged
 from fitloom.plans.bounded import collect_at_most, require_at_most, small_table
 from fitloom.plans.joins import join_summary, with_group_size
 from fitloom.plans.parallel import costly_groups
@@ -70,17 +70,21 @@ class PrincipalComponents:
         ddof: int = 1,
         k: int | None = None,
         slack: float = 0.0,
+        expand: Expansion = np.asarray,
     ) -> Self:
         """All components from one pass for the covariances, or the ``k`` leading ones without forming those.
 
         ``ddof`` is that of the standardisation. No rows give no components. ``slack`` is the relative error that
-        the leading variances may have, which saves passes.
+        the leading variances may have, which saves passes. With ``k``, the features may be what ``expand`` makes of
+        the values inside the tasks.
         """
         if k is not None:
-            mean, scale, axes, variances, total = leading_directions(df, values, k, standardize, ddof, slack)
+            mean, scale, axes, variances, total = leading_directions(df, values, k, standardize, ddof, slack, expand)
             variances = np.where(variances > NEGLIGIBLE_SHARE * total, variances, 0.0)
             loadings = oriented(axes, LOADING_TIE) if axes.size else axes
             return cls(mean, scale, loadings, variances, max(total - variances.sum(), 0.0))
+        if expand is not np.asarray:
+            raise ValueError("expanded features need a number of components")
         try:
             return cls.from_moments(vector_moments(df, values), standardize, ddof)
         except FitError:
@@ -116,12 +120,13 @@ class PrincipalComponents:
             return 0.0
         return round(float(100 * self.variances[component - 1] / (self.variances.sum() + self.unexplained)), 1)
 
-    def scores(self, values: ColumnOrName, components: int = 2) -> Column:
-        """A row's coordinates on the first components; 0 on those without variance."""
+    def scores(self, values: ColumnOrName, components: int = 2, expand: Expansion = np.asarray) -> Column:
+        """A row's coordinates on the first components; 0 on those without variance. ``expand`` is as in the fit."""
         mean, projection = self.mean, np.zeros((components, len(self.mean)))
         real = min(components, int(np.count_nonzero(self.variances)))
         projection[:real] = self.loadings[:, :real].T * self.scale
-        return numpy_udf(lambda rows: np.einsum("rf,cf->rc", rows - mean, projection), "array<double>")(values)
+        project = expanding_udf(lambda rows: np.einsum("rf,cf->rc", rows - mean, projection), expand, "array<double>")
+        return project(values)
 
     def scree(self, spark: SparkSession) -> DataFrame:
         """Per component its standard deviation, its percent of the variance and the running total."""

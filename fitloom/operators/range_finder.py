@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.operators.errors import FitError
-from fitloom.plans.arrays import Arrays
+from fitloom.plans.arrays import Arrays, Expansion
 from fitloom.plans.blocks import Blocks
 from fitloom.plans.bounded import require_at_most
 
@@ -37,25 +37,38 @@ class Directions(NamedTuple):
 
 
 def leading_directions(
-    df: DataFrame, values: ColumnOrName, k: int, standardize: bool, ddof: int, slack: float = 0.0
+    df: DataFrame,
+    values: ColumnOrName,
+    k: int,
+    standardize: bool,
+    ddof: int,
+    slack: float = 0.0,
+    expand: Expansion = np.asarray,
 ) -> Directions:
     """The ``k`` directions of greatest variance among finite vectors, or as many as can have variance.
 
     The search may stop once each variance is proven to lie within the share ``slack`` of an exact component's. The
-    directions are orthogonal and their projections uncorrelated, whenever it stops.
+    directions are orthogonal and their projections uncorrelated, whenever it stops. The features are what ``expand``
+    makes of the vectors; only the vectors are cached.
     """
     with Blocks(df.select(as_column(values).alias("values"))) as blocks:
-        if (columns := blocks.total(_Columns.of, _Columns.merged)) is None:
+        if (columns := blocks.expanded(expand).total(_Columns.of, _Columns.merged)) is None:
             return Directions(np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
         if not np.isfinite(columns.squares).all():
             raise FitError("the vectors must be finite")
         varies, degrees = columns.low < columns.high, max(columns.n - 1, 1)
         scale = varies / np.sqrt(np.where(varies & standardize, columns.squares / max(columns.n - ddof, 1), 1))
-        blocks.update(lambda block: {"values": (block["values"] - columns.mean) * scale})
-        axes, squares = _search(blocks, varies, min(k, int(varies.sum()), columns.n - 1), slack)
+        z_scores = blocks.expanded(partial(_standardized, expand, columns.mean, scale))
+        axes, squares = _search(z_scores, varies, min(k, int(varies.sum()), columns.n - 1), slack)
     return Directions(columns.mean, scale, axes, squares / degrees, columns.squares @ scale**2 / degrees)
 
 
+def _standardized(expand: Expansion, mean: np.ndarray, scale: np.ndarray, values: np.ndarray) -> np.ndarray:
+    centred = expand(values) - mean
+    centred *= scale
+    return centred
+
+
 class _Columns(NamedTuple):
     """Each feature's mean, sum of squared deviations and bounds."""
 

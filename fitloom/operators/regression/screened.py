@@ -21,7 +21,7 @@ from fitloom.functions.columns import ColumnOrName
 from fitloom.operators.errors import FitError
 from fitloom.operators.regression.penalized import PATH_STEPS, SMALLEST_ALPHA, PenalizedModel, ValidatedPath
 from fitloom.operators.selection import NO_FOLD
-from fitloom.plans.arrays import Arrays
+from fitloom.plans.arrays import Arrays, Expansion
 from fitloom.plans.blocks import Blocks, in_stretches
 from fitloom.plans.bounded import require_at_most
 
@@ -35,6 +35,8 @@ MAX_ITERATIONS = 100_000
 TOLERANCE = 1e-4
 TASK_ROWS = 2_048
 ROWS_AT_ONCE = 256
+# Cross-products are large to add up, so they are taken of longer stretches of rows.
+CROSS_PRODUCT_CELLS = 2**23
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,10 @@ class _Fit(NamedTuple):
     scale: np.ndarray
 
     def standardized(self, block: Arrays, columns: np.ndarray) -> np.ndarray:
-        return (block["values"][:, columns] - self.mean[columns]) * self.scale[columns]
+        values = block["values"].take(columns, axis=1).astype(float, copy=False)
+        values -= self.mean[columns]
+        values *= self.scale[columns]
+        return values
 
 
 class _Weights(NamedTuple):
@@ -73,18 +78,29 @@ class _Weights(NamedTuple):
 
 
 def cross_validate_screened(
-    df: DataFrame, row_id: str, predictors: ColumnOrName, response: str, k: int, alphas: Sequence[float]
+    df: DataFrame,
+    row_id: str,
+    predictors: ColumnOrName,
+    response: str,
+    k: int,
+    alphas: Sequence[float],
+    expand: Expansion = np.asarray,
 ) -> list[ScreenedPath]:
-    """Validate each alpha's path, which falls a hundredfold, in each ``fold`` 0 to k - 1. All values must be finite."""
+    """Validate each alpha's path, which falls a hundredfold, in each ``fold`` 0 to k - 1. All values must be finite.
+
+    The fit is on what ``expand`` makes of the ``predictors``, a stretch of rows at a time; that is never stored.
+    """
     rows = df.select(row_id, predictors, response, "fold").toDF("key", "values", "response", "fold")
-    with Blocks(rows, ["key"], tasks=math.ceil(df.count() / TASK_ROWS)) as blocks:
+    with Blocks(rows, ["key"], tasks=math.ceil(df.count() / TASK_ROWS)) as stored:
+        blocks, longer = stored.expanded(expand), stored.expanded(expand, CROSS_PRODUCT_CELLS)
         fits = _describe_fits(blocks, k)
         every = np.arange(len(fits[0].mean))
         nothing = [_Weights(every[:0], np.zeros((1, 0)))] * len(fits)
         targets = np.array([gradient[0] for gradient, _ in blocks.total(lambda b: [*_gradients(fits, nothing, b)])])
         shape = np.abs(targets[-1]).max() * SMALLEST_SHARE ** np.linspace(0, 1, PATH_STEPS)
         sparse = np.array([alpha for alpha in alphas if alpha])
-        solved = dict(zip(sparse.tolist(), _sparse_paths(blocks, fits, targets, sparse, shape))) if len(sparse) else {}
+        found = _sparse_paths(blocks, longer, fits, targets, sparse, shape) if len(sparse) else ()
+        solved = dict(zip(sparse.tolist(), found))
         if 0 in alphas:
             solved[0] = _ridge_path(blocks, fits, targets, shape / SMALLEST_ALPHA)
 
@@ -102,7 +118,8 @@ def _describe_fits(blocks: Blocks, k: int) -> list[_Fit]:
     """A fit without each fold that has rows, then the fit on all rows."""
 
     def parts(block: Arrays, folds: Sequence[int]) -> Iterator[np.ndarray]:
-        return (np.c_[block["values"], block["response"]][block["fold"] != fold] for fold in folds)
+        rows = np.c_[block["values"], block["response"]]
+        return (rows[block["fold"] != fold] for fold in folds)
 
     def sums_and_bounds(block: Arrays) -> list[np.ndarray]:
         found = [(len(x), x.sum(0), x.min(0, initial=np.inf), x.max(0, initial=-np.inf)) for x in parts(block, folds)]
@@ -127,7 +144,7 @@ def _describe_fits(blocks: Blocks, k: int) -> list[_Fit]:
 
 
 def _sparse_paths(
-    blocks: Blocks, fits: list[_Fit], targets: np.ndarray, alphas: np.ndarray, shape: np.ndarray
+    blocks: Blocks, longer: Blocks, fits: list[_Fit], targets: np.ndarray, alphas: np.ndarray, shape: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per alpha: the held-out squared errors by fit and step, and the last fit's weights by step."""
     penalties, every = shape[:, None] / np.maximum(alphas, SMALLEST_ALPHA), np.arange(targets.shape[1])
@@ -141,7 +158,7 @@ def _sparse_paths(
             require_at_most(max(map(len, working)), MAX_WORKING_SET, "predictors in use at once")
             orders = [(targets[at][working[at]], solutions[at].over(working[at])) for at in pending]
             grams = partial(_cross_products, [(fits[at], working[at]) for at in pending])
-            found = blocks.per_key(grams, lambda at, gram: _descend(gram, *orders[at], l1, l2), len(pending))
+            found = longer.per_key(grams, lambda at, gram: _descend(gram, *orders[at], l1, l2), len(pending))
             trials = [_Weights(working[at], values) for at, values in zip(pending, found, strict=True)]
             check = partial(_gradients, [fits[at] for at in pending], trials)
             checked = blocks.per_key(check, lambda _, total: _pressure(l1, *total), len(pending))

@@ -9,7 +9,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRETCH_CELLS = 2**21
+
 Arrays = dict[str, np.ndarray]
+# Turns stored rows into their features, row by row. Those may be many more, so they are made anew in each pass.
+Expansion = Callable[[np.ndarray], np.ndarray]
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -82,3 +86,20 @@ def numpy_udf(function: Callable, return_type: str) -> Callable[..., Column]:
         return to_arrow(function(*map(to_numpy, columns)))
 
     return F.arrow_udf(on_batch, return_type)
+
+
+def expanded_stretches(expand: Expansion, block: Arrays, cells: int = STRETCH_CELLS) -> Iterator[Arrays]:
+    """The block with its ``values`` expanded, so few rows at a time that they have at most ``cells`` features."""
+    size = max(1, cells // max(1, expand(block["values"][:1]).size))
+    for first in range(0, len(block["values"]), size):
+        stretch = {name: column[first : first + size] for name, column in block.items()}
+        yield stretch | {"values": expand(stretch["values"])}
+
+
+def expanding_udf(function: Callable, expand: Expansion, return_type: str) -> Callable[..., Column]:
+    """Like ``numpy_udf`` of one vector column, whose expanded rows ``function`` gets a stretch at a time."""
+
+    def on_rows(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([function(part["values"]) for part in expanded_stretches(expand, {"values": values})])
+
+    return numpy_udf(on_rows, return_type)

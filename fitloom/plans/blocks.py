@@ -6,6 +6,7 @@ leave the executors. The passes use RDDs, as in ``slices``: a pass over cached b
 optimise, and skipping the planner halves its fixed cost.
 """
 
+import copy
 import gc
 import math
 import pickle
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.plans.arrays import Arrays, to_arrays
+from fitloom.plans.arrays import STRETCH_CELLS, Arrays, Expansion, expanded_stretches, to_arrays
 from fitloom.plans.lineage import shared_folder
 from fitloom.plans.parallel import spread
 from fitloom.session import FREEZE_SETTING
@@ -95,6 +96,12 @@ class Blocks:
         finished = totals.map(lambda total: (total[0], finish(*total))).collectAsMap()
         return [finished.get(key) for key in range(keys)]
 
+    def expanded(self, expand: Expansion, cells: int = STRETCH_CELLS) -> Self:
+        """A view whose passes see stretches of the blocks with their ``values`` expanded. Nothing more is cached."""
+        view = copy.copy(self)
+        view._hold(self.spark, self._blocks.flatMap(partial(expanded_stretches, expand, cells=cells)))
+        return view
+
     def update(self, change: Callable[[Arrays], Arrays]) -> None:
         """Replace every block by ``change`` of it. The work is done as part of the next pass."""
         self._replace(self._blocks.map(change))

@@ -43,3 +43,12 @@ def test_logistic_path_runs_from_the_base_rate_to_the_unpenalised_fit(spark):
     assert path.models[-1].coefficients == approx([*brute_force.logistic_fit(design, y)[0], 0], abs=1e-3)
     logits = sum(design @ brute_force.logistic_fit(design[fold != f], y[fold != f])[0] * (fold == f) for f in range(3))
     assert path.validated.error[-1] == approx(2 * np.mean(np.logaddexp(0, logits) - y * logits), rel=1e-4)
+
+
+def test_predictors_that_are_expanded_in_the_tasks_give_the_path_of_stored_ones(spark):
+    random = np.random.default_rng(3)
+    x, fold = random.normal(size=(90, 3)), np.arange(90) % 3
+    rows = table_of(spark, x=x, wide=np.c_[x, x**2], y=x[:, 0] ** 2 + 0.1 * random.normal(size=90), fold=fold)
+    (stored,) = cross_validate_screened(rows, "id", "wide", "y", 3, [1])
+    (expanded,) = cross_validate_screened(rows, "id", "x", "y", 3, [1], lambda narrow: np.c_[narrow, narrow**2])
+    assert np.allclose(expanded.model.slopes, stored.model.slopes, atol=1e-9) and expanded.model.slopes[3] > 0.9

@@ -197,8 +197,9 @@ def _run_lanes(
 
 
 def _averaged(start: Adam, moves: list, measured: np.ndarray) -> Adam:
-    *vectors, steps = (begin + move / max(measured[0, 0], 1) for begin, move in zip(astuple(start), moves))
-    return type(start)(*vectors, round(steps))
+    *vectors, second, steps = (begin + move / max(measured[0, 0], 1) for begin, move in zip(astuple(start), moves))
+    # Where a long round has decayed a second moment to nothing, its move cancels it and may round to below 0.
+    return type(start)(*vectors, np.maximum(second, 0), round(steps))
 
 
 def _in_batches(blocks: Iterable[Arrays], size: int) -> Iterator[Arrays]:

@@ -5,8 +5,9 @@ from pytest import approx
 
 from fitloom.operators.errors import FitError
 from fitloom.operators.neural import lstm
-from fitloom.operators.neural.batches import BatchPlan, BatchTrainer
+from fitloom.operators.neural.batches import BatchPlan, BatchTrainer, _averaged
 from fitloom.operators.neural.dense import DenseNetwork, squared_error_gradient
+from fitloom.operators.neural.descent import Adam
 from fitloom.operators.neural.recurrent import LstmNetwork
 from fitloom.operators.sampling import with_batches
 from fitloom.sources.outputs import OutputFolder
@@ -91,3 +92,11 @@ def test_several_units_learn_what_one_cannot(spark):
     plan, held_out = BatchPlan(0.02, 16, lanes=2), F.col("id") >= 3_200
     one, several = (trained(product, plan, 9, LstmNetwork.random(2, units), held_out)[1][-1] for units in (1, 12))
     assert several.held_out_loss < 0.2 and one.held_out_loss > 0.5
+
+
+def test_second_moments_that_decay_to_nothing_in_every_lane_still_give_finite_steps():
+    zeros, lanes = np.zeros(1_000), [499_871, 500_213, 498_997]
+    start = Adam(zeros, zeros, np.random.default_rng(1).random(1_000), 60_000)
+    moves = [zeros, zeros, sum(rows * -start.second_moment for rows in lanes), 60_000 * sum(lanes)]
+    state = _averaged(start, moves, np.array([[sum(lanes), 0], [0, 0]]))
+    assert state.second_moment.min() >= 0 and np.isfinite(state.stepped(zeros, 0.01).weights).all()

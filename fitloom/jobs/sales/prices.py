@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import is_finite
+from fitloom.operators.errors import FitError
 from fitloom.operators.regression.sparse import SparseModel, fit_standardized_ridge
 from fitloom.operators.sparse import SparseEncoder
 from fitloom.sources.outputs import OutputFolder
@@ -58,8 +59,8 @@ def price_scoring_job(
     folder, lines = OutputFolder(spark, output_dir), _lines(spark, data_dir)
     if not model_dir:
         sparse_factor_ridge_job(spark, data_dir, folder.path)
-    encoder, model = _load(OutputFolder(spark, model_dir or folder.path).read("model"))
-    predictions = encoder.transform(lines).withColumn("predicted", model.predict("features")).drop("intercept")
+    encoder = _load(OutputFolder(spark, model_dir or folder.path).read("model"))
+    predictions = encoder.with_weighted_sums(lines, "coefficient", "predicted").drop("intercept")
     return folder.write_all(predictions=predictions, unseen_levels=encoder.unseen_levels(lines, FACTORS))["predictions"]
 
 
@@ -67,6 +68,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return LINES.read(spark, data_dir).withColumn("intercept", F.lit(1.0))
 
 
-def _load(saved: DataFrame) -> tuple[SparseEncoder, SparseModel]:
+def _load(saved: DataFrame) -> SparseEncoder:
+    if saved.isEmpty():
+        raise FitError("the saved model was fitted on no rows")
     levels = saved.withColumns({"level": F.col("level").cast("string"), "occurrences": F.col("n_rows")})
-    return SparseEncoder.from_table(levels), SparseModel.from_coefficients(saved)
+    return SparseEncoder.from_table(levels)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from fitloom.functions.columns import constant
+from fitloom.functions.columns import constant, finite_or_null
 from fitloom.plans.arrays import to_numpy
 from fitloom.plans.bounded import small_table
 from fitloom.plans.joins import BROADCAST_BYTES, join_summary
@@ -70,22 +70,43 @@ class SparseEncoder:
         factor that does not fit its share broadcasts its commonest levels, and the other rows meet theirs in a
         shuffle.
         """
-        rows = df
+        return self._encode(df, output, broadcast_bytes)
+
+    def with_weighted_sums(
+        self, df: DataFrame, weight: str, total: str, output: str = "features", broadcast_bytes: int = BROADCAST_BYTES
+    ) -> DataFrame:
+        """Like ``transform``, and add as ``total`` each row's inner product with the features' column ``weight``.
+
+        A level's weight comes in the join that finds its position, so a linear model of any width is applied without
+        being collected. The total is null where it is not finite.
+        """
+        known = dict(self.features.where("level is null").select("column_name", weight).collect())
+        fetched = [f"_{weight}{place}" for place in range(len(self.factors))]
+        terms = [F.col(name) * known[name] for name in self.numbers]
+        summed = sum([*terms, *(F.coalesce(name, F.lit(0.0)) for name in fetched)], F.lit(0.0))
+        rows = self._encode(df, output, broadcast_bytes, weight)
+        return rows.withColumn(total, finite_or_null(summed)).drop(*fetched)
+
+    def _encode(self, df: DataFrame, output: str, broadcast_bytes: int, *carried: str) -> DataFrame:
+        """The features' ``carried`` columns come along for each factor, named by its place."""
+        rows, fetched = df, []
         entries = [_entry(F.lit(place), F.col(name)) for place, name in enumerate(self.numbers)]
         # A key that matches no level and differs between rows keeps the rows without a level out of a single task.
         no_level = F.xxhash64(F.lit(0), *self.numbers, *self.factors).cast("string")
         for place, factor in enumerate(self.factors):
-            position = f"_position{place}"
+            position, *others = (f"_{name}{place}" for name in ("position", *carried))
             levels = self.features.where(F.col("column_name") == factor)
-            levels = levels.select(_key(F.col("level")), "position", "occurrences").toDF("_key", position, "_size")
+            levels = levels.select(_key(F.col("level")), "position", "occurrences", *carried)
+            levels = levels.toDF("_key", position, "_size", *others)
             keyed = rows.withColumn("_key", F.coalesce(_key(_level(factor)), no_level))
             rows = join_summary(keyed, levels, ["_key"], "_size", "left", broadcast_bytes // len(self.factors))
             rows = rows.drop("_key", "_size")
             entries.append(_entry(F.col(position), F.isnotnull(position)))
+            fetched += others
         listed = F.array(*entries).cast("array<struct<position: bigint, value: double>>")
         rows = rows.withColumn("_entries", F.filter(listed, lambda entry: ~entry["value"].eqNullSafe(0.0)))
         sparse = F.struct("_entries.position", "_entries.value").cast(SPARSE_ROW)
-        return rows.select(*df.columns, "_entries").withColumn(output, sparse).drop("_entries")
+        return rows.select(*df.columns, *fetched, "_entries").withColumn(output, sparse).drop("_entries")
 
 
 def sparse_entries(rows: pa.StructArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -47,6 +47,8 @@ LEAST_CURVATURE = 0.05
 MAX_PASSES = 2_000
 CONVERGED = 1e-5
 REMEMBERED_STEPS = 20
+# Gradients with more cells than this are added up on an executor, so the application gets one copy, not one per task.
+COLLECTED_CELLS = 2**14
 
 Search = Generator[np.ndarray, tuple[float, np.ndarray]]
 
@@ -227,7 +229,8 @@ def _advance(blocks: Blocks, distances: Callable, fits: list[_Fit], bases: dict[
     for gamma, group in alike.items():
         held_out, roundings, positions = map(np.array, zip(*((f.held_out, f.rounding, f.position) for f in group)))
         orders.append((gamma, held_out[:, None], roundings[:, None], positions @ bases[gamma][0].T))
-    totals = blocks.total(partial(in_stretches, partial(_evaluate, distances, orders), ROWS_AT_ONCE))
+    finish = list if sum(trials.size for *_, trials in orders) > COLLECTED_CELLS else None
+    totals = blocks.total(partial(in_stretches, partial(_evaluate, distances, orders), ROWS_AT_ONCE), finish=finish)
     for (gamma, group), (losses, gradients, *counts) in zip(alike.items(), totals, strict=True):
         for fit, *measured in zip(group, losses, gradients @ bases[gamma][0], *counts, strict=True):
             fit.advance(*measured)

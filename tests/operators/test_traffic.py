@@ -3,6 +3,7 @@
 import numpy as np
 
 from fitloom.operators.encode import Encoder
+from fitloom.operators.svm import landmarks
 from fitloom.operators.trees import forest
 from tests.helpers import table_of, traffic
 
@@ -16,3 +17,15 @@ def test_a_forest_sends_its_splits_and_not_its_histograms(spark, monkeypatch):
         trainer.grow(trees=200, mtry=4, depth=2)
     cells_of_one_task = 2 * 200 * 3 * 4 * 256
     assert moved["collected"] < cells_of_one_task / 4
+
+
+def test_a_grid_of_kernel_classifiers_sends_its_gradients_once(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=400)
+    df = table_of(spark, x=x, label=(x > 0).astype(int), fold=np.arange(400) % 3)
+    arguments = df, "id", "label", Encoder(["x"], {}), {"cost": [0.01] * 50, "gamma": ["1"]}, 3, 400
+    with traffic(spark) as merged:
+        search = landmarks.kernel_grid_search(*arguments)
+    monkeypatch.setattr(landmarks, "COLLECTED_CELLS", np.inf)
+    with traffic(spark) as per_task:
+        assert np.array_equal(landmarks.kernel_grid_search(*arguments).model.weights, search.model.weights)
+    assert merged["collected"] < 2 * per_task["collected"] / min(spark.sparkContext.defaultParallelism, 8)

@@ -3,7 +3,7 @@ import pytest
 from pytest import approx
 
 from fitloom.operators.trees import exact_splits, pruning
-from fitloom.operators.trees.gini import grow_gini_trees
+from fitloom.operators.trees.gini import grow_gini_trees, subtree_limit
 from fitloom.operators.trees.pruning import predict_with_tree
 from fitloom.plans.blocks import Blocks
 from tests import brute_force
@@ -84,3 +84,8 @@ def test_prediction_also_when_the_tree_is_too_large_to_broadcast(spark, monkeypa
     result = predict_with_tree(table_of(spark, features=x), nodes, "0123", broadcast_nodes)
     assert len(leaves) > 6
     assert list(frame(result, "id").leaf) == [brute_force.reached_leaf(expected, leaves, row) for row in x]
+
+
+def test_the_rows_of_a_task_stop_growing_before_their_values_take_32_megabytes():
+    limits = [subtree_limit(rows, features=13, cores=12) for rows in (20_000_000, 80_000_000, 10**10)]
+    assert len(set(limits)) == 1 and limits[0] * 13 * 8 <= 32 * 2**20

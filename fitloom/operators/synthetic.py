@@ -3,6 +3,7 @@
 A classifier that tells them from the real rows has found structure in the table without any label (Breiman 2001).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.randomness import DEFAULT_SEED, Seed, random_long
 from fitloom.plans.lineage import stage
+from fitloom.plans.parallel import shuffle_tasks
 from fitloom.plans.ranges import OrderedRanges
 
+TASK_CELLS = 2**20
+
 
 def with_synthetic_twins(df: DataFrame, row_id: str, columns: Sequence[str], seed: Seed = DEFAULT_SEED) -> DataFrame:
     """The unique ``row_id`` and the numeric ``columns`` as doubles, once for which ``is_real`` and once for a twin.
 
     A twin draws each of its values on its own, with replacement, from all of that column's. A draw names the number of
-    a donor row, so the join that fetches the values has even keys however often a value repeats.
+    a donor row, so the join that fetches the values has even keys however often a value repeats. Cells compress well in
+    a shuffle and take far more room in a task, so the tasks are counted by cells and not by shuffled bytes.
     """
     real = stage(df.select(row_id, *(F.col(name).cast("double") for name in columns)))
     ranges, rows = OrderedRanges(real, [row_id]), max(real.count(), 1)
@@ -26,5 +31,7 @@ def with_synthetic_twins(df: DataFrame, row_id: str, columns: Sequence[str], see
     places = real.select(row_id, F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))).alias("_place"))
     drawn = places.withColumn("_donor", F.pmod(random_long(row_id, "_place", seed=f"{seed}:twins"), F.lit(rows)))
     values = (F.max(F.when(F.col("_place") == at, F.col("_value"))).alias(name) for at, name in enumerate(columns))
-    twins = drawn.join(offered.hint("merge"), ["_donor", "_place"]).groupBy(row_id).agg(*values)
+    tasks, cell = max(shuffle_tasks(df.sparkSession), math.ceil(rows * len(columns) / TASK_CELLS)), ["_donor", "_place"]
+    fetched = drawn.repartition(tasks, *cell).join(offered.repartition(tasks, *cell).hint("merge"), cell)
+    twins = fetched.repartition(tasks, row_id).groupBy(row_id).agg(*values)
     return real.withColumn("is_real", F.lit(True)).unionByName(twins.withColumn("is_real", F.lit(False)))

@@ -24,6 +24,7 @@ from fitloom.operators.selection import NO_FOLD
 from fitloom.plans.arrays import Arrays, Expansion
 from fitloom.plans.blocks import Blocks, in_stretches
 from fitloom.plans.bounded import require_at_most
+from fitloom.plans.parallel import concurrently
 
 SMALLEST_SHARE = 0.01
 STEPS_AT_ONCE = 10
@@ -37,6 +38,8 @@ TASK_ROWS = 2_048
 ROWS_AT_ONCE = 256
 # Cross-products are large to add up, so they are taken of longer stretches of rows.
 CROSS_PRODUCT_CELLS = 2**23
+# Fits share a task only while their cross-products together have at most so many cells.
+TASK_CROSS_PRODUCTS = 2**25
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,15 @@ class _Weights(NamedTuple):
         return values
 
 
+class _Order(NamedTuple):
+    """A fit to solve on some ``columns``, given all predictors' covariances with the response and earlier weights."""
+
+    fit: _Fit
+    columns: np.ndarray
+    target: np.ndarray
+    start: _Weights
+
+
 def cross_validate_screened(
     df: DataFrame,
     row_id: str,
@@ -117,27 +129,32 @@ def cross_validate_screened(
 def _describe_fits(blocks: Blocks, k: int) -> list[_Fit]:
     """A fit without each fold that has rows, then the fit on all rows."""
 
-    def parts(block: Arrays, folds: Sequence[int]) -> Iterator[np.ndarray]:
+    def parts(block: Arrays) -> Iterator[np.ndarray]:
         rows = np.c_[block["values"], block["response"]]
-        return (rows[block["fold"] != fold] for fold in folds)
+        return (rows[block["fold"] == fold] for fold in range(k))
 
     def sums_and_bounds(block: Arrays) -> list[np.ndarray]:
-        found = [(len(x), x.sum(0), x.min(0, initial=np.inf), x.max(0, initial=-np.inf)) for x in parts(block, folds)]
+        found = [(len(x), x.sum(0), x.min(0, initial=np.inf), x.max(0, initial=-np.inf)) for x in parts(block)]
         return [np.array(field) for field in zip(*found)]
 
     def merge(left: list, right: list) -> list:
         return [join(*pair) for join, *pair in zip((np.add, np.add, np.minimum, np.maximum), left, right)]
 
     def squares(block: Arrays) -> np.ndarray:
-        return np.array([((x - mean) ** 2).sum(axis=0) for x, mean in zip(parts(block, folds), means)])
+        return np.array([((x - mean) ** 2).sum(axis=0) for x, mean in zip(parts(block), centres)])
 
     folds = [*range(k), NO_FOLD]
+    members = np.array(folds)[:, None] != np.arange(k)
     totals = blocks.total(partial(in_stretches, sums_and_bounds, ROWS_AT_ONCE, merge=merge), merge)
-    if totals is None or not totals[0].all():
+    if totals is None or np.count_nonzero(totals[0]) < 2:
         raise FitError("cross-validation needs rows in at least two folds")
-    counts, sums, lows, highs = totals
-    means = np.where(lows < highs, sums / counts[:, None], lows)
-    deviations = np.sqrt(blocks.total(partial(in_stretches, squares, ROWS_AT_ONCE)) / counts[:, None])
+    sizes, sums, lows, highs = totals
+    counts, centres = members @ sizes, np.where(lows == highs, lows, sums / np.maximum(sizes, 1)[:, None])
+    lows, highs = np.swapaxes([(lows[own].min(axis=0), highs[own].max(axis=0)) for own in members], 0, 1)
+    means = np.where(lows < highs, members @ sums / counts[:, None], lows)
+    within = members @ blocks.total(partial(in_stretches, squares, ROWS_AT_ONCE))
+    between = [sizes[own] @ (centres[own] - mean) ** 2 for own, mean in zip(members, means)]
+    deviations = np.sqrt((within + between) / counts[:, None])
     scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
     fits = map(_Fit, folds, counts.tolist(), means[:, :-1], means[:, -1], scales[:, :-1])
     return [fit for fit in fits if fit.n < counts[-1] or fit.left_out == NO_FOLD]
@@ -156,9 +173,9 @@ def _sparse_paths(
         solutions, measured = list(starts), [None] * len(fits)
         while pending:
             require_at_most(max(map(len, working)), MAX_WORKING_SET, "predictors in use at once")
-            orders = [(targets[at][working[at]], solutions[at].over(working[at])) for at in pending]
-            grams = partial(_cross_products, [(fits[at], working[at]) for at in pending])
-            found = longer.per_key(grams, lambda at, gram: _descend(gram, *orders[at], l1, l2), len(pending))
+            orders = [_Order(fits[at], working[at], targets[at], solutions[at]) for at in pending]
+            solved = concurrently(blocks.spark, partial(_solve, longer, l1, l2), _sharing_tasks(orders))
+            found = [values for group in solved for values in group]
             trials = [_Weights(working[at], values) for at, values in zip(pending, found, strict=True)]
             check = partial(_gradients, [fits[at] for at in pending], trials)
             checked = blocks.per_key(check, lambda _, total: _pressure(l1, *total), len(pending))
@@ -174,6 +191,18 @@ def _sparse_paths(
     return zip(np.moveaxis(np.hstack(errors), 2, 0), np.vstack(weights).swapaxes(0, 1), strict=True)
 
 
+def _sharing_tasks(orders: list[_Order]) -> list[list[_Order]]:
+    size = max(1, TASK_CROSS_PRODUCTS // max(1, *(len(order.columns) ** 2 for order in orders)))
+    return [orders[first : first + size] for first in range(0, len(orders), size)]
+
+
+def _solve(blocks: Blocks, l1: np.ndarray, l2: np.ndarray, orders: list[_Order]) -> list[np.ndarray]:
+    """One pass, which gives each order's weights for penalties by step and alpha."""
+    grams = partial(_cross_products, [(order.fit, order.columns) for order in orders])
+    problems = [(target[columns], start.over(columns)) for _, columns, target, start in orders]
+    return blocks.per_key(grams, lambda at, gram: _descend(gram, *problems[at], l1, l2), len(orders))
+
+
 def _cross_products(orders: list[tuple[_Fit, np.ndarray]], block: Arrays) -> Iterator[np.ndarray]:
     """A block's part of each fit's correlations. Single precision is well within ``TOLERANCE``."""
     for fit, columns in orders:
@@ -185,10 +214,14 @@ def _gradients(fits: list[_Fit], trials: list[_Weights], block: Arrays) -> Itera
     """Per fit and model: each predictor's covariance with the residuals, and the held-out squared error."""
     centred = block["values"] - fits[-1].mean
     for fit, (columns, values) in zip(fits, trials, strict=True):
-        residuals = block["response"] - fit.response - values @ fit.standardized(block, columns).T
+        slopes, shift = values * fit.scale[columns], fit.mean - fits[-1].mean
+        used = centred if len(columns) == len(shift) else centred.take(columns, axis=1)
+        residuals = block["response"] - fit.response - slopes @ used.T + slopes @ shift[columns, None]
         training = residuals * (block["fold"] != fit.left_out)
-        products = training @ centred - np.outer(training.sum(axis=1), fit.mean - fits[-1].mean)
-        yield [products * (fit.scale / fit.n), ((residuals - training) ** 2).sum(axis=1)]
+        products = training @ centred
+        products -= np.outer(training.sum(axis=1), shift)
+        products *= fit.scale / fit.n
+        yield [products, ((residuals - training) ** 2).sum(axis=1)]
 
 
 def _pressure(l1: np.ndarray, gradients: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,19 +4,22 @@ A fit minimises the mean logistic loss plus ``penalty * (alpha * sum|b| + (1 - a
 features standardised on its own rows, with a free intercept. It takes proximal Newton steps (Lee, Sun and
 Saunders, 2014). A pass over the cached rows serves all folds at several penalties, and each such stretch of the
 path starts where the one before it ended.
+
+A Hessian costs far more than a gradient, and those of a penalty's folds hardly differ. So they borrow one, taken over
+all rows, and rescale it to their own diagonal. Losses and gradients stay their own, and with them the optimum. A fold
+that advances slowly stops borrowing.
 """
 
 import math
-from collections.abc import Generator
+from collections.abc import Callable, Generator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.activations import sigmoid
+from fitloom.functions.activations import LARGEST_EXPONENT, sigmoid
 from fitloom.operators.encode import Encoder
 from fitloom.operators.errors import FitError
 from fitloom.operators.moments import Moments, without
@@ -29,7 +32,7 @@ from fitloom.operators.regression.penalized import (
     solve_quadratic,
 )
 from fitloom.operators.selection import NO_FOLD
-from fitloom.plans.arrays import Arrays, to_arrays
+from fitloom.plans.arrays import Arrays
 from fitloom.plans.blocks import Blocks, in_stretches
 
 SMALLEST_SHARE = 0.0001
@@ -38,9 +41,12 @@ ROWS_AT_ONCE = 2_048
 TASK_ROWS = 1_024
 MAX_STEPS = 100
 CONVERGED = 1e-10
+# A step is slow if it promises more than this share of the fall that the step before it promised.
+SLOW = 0.3
 
-# A search yields coefficients and is sent the training loss, gradient and Hessian and the held-out loss there.
-Search = Generator[np.ndarray, tuple, tuple[np.ndarray, float]]
+# A search yields coefficients and whether it borrows. It is sent the training loss and gradient and the held-out loss
+# there, and a Hessian.
+Search = Generator[tuple[np.ndarray, bool], tuple, tuple[np.ndarray, float]]
 
 
 @dataclass(frozen=True)
@@ -61,21 +67,20 @@ def cross_validate_logistic(df: DataFrame, row_id: str, label: str, encoder: Enc
     centre, scale = whole.mean[:-1], whole.inverse_deviation()[:-1]
     penalties = penalty_path(whole, alpha)[0] * SMALLEST_SHARE ** np.linspace(0, 1, PATH_STEPS)
 
-    def prepare(table: pa.Table) -> Arrays:
-        block = to_arrays(table)
-        return block | {"values": np.c_[np.ones(len(table)), (expand(block["values"]) - centre) * scale]}
+    def design(compact: np.ndarray) -> np.ndarray:
+        return np.c_[np.ones(len(compact)), (expand(compact) - centre) * scale]
 
     starts = {fold: np.r_[np.log(fit.mean[-1] / (1 - fit.mean[-1])), 0 * scale] for fold, fit in fits.items()}
     at_once, results = max(1, HESSIAN_CELLS // (len(fits) * len(whole.mean) ** 2)), {}
     rows = df.select(row_id, label, "fold", encoder.compact()).toDF("key", "label", "fold", "values")
-    with Blocks(rows, ["key"], prepare, tasks=math.ceil(whole.n / TASK_ROWS)) as blocks:
+    with Blocks(rows, ["key"], tasks=math.ceil(whole.n / TASK_ROWS)) as blocks:
         for steps in np.split(np.arange(PATH_STEPS), range(at_once, PATH_STEPS, at_once)):
             searches = {
                 (fold, step): _newton(fit, scale, alpha, penalties[step], starts[fold])
                 for fold, fit in fits.items()
                 for step in steps
             }
-            results |= _run_together(blocks, searches)
+            results |= _run_together(blocks, design, searches)
             starts = {fold: results[fold, steps[-1]][0] for fold in fits}
 
     deviances = np.array([[2 * results[fold, step][1] / folds[fold].n for step in range(PATH_STEPS)] for fold in folds])
@@ -84,14 +89,23 @@ def cross_validate_logistic(df: DataFrame, row_id: str, label: str, encoder: Enc
     return LogisticPath(ValidatedPath.of_folds(alpha, penalties, deviances), models)
 
 
-def _run_together(blocks: Blocks, searches: dict[tuple[int, int], Search]) -> dict[tuple[int, int], tuple]:
-    """The result of each search, keyed by the fold that it leaves out and its step."""
+def _run_together(blocks: Blocks, design: Callable, searches: dict[tuple, Search]) -> dict[tuple, tuple]:
+    """The result of each search, keyed by the fold that it leaves out and its step. A step's last borrower lends."""
     trials, results = {key: next(search) for key, search in searches.items()}, {}
     while trials:
-        measure = partial(_evaluate, np.array([fold for fold, _ in trials]), np.array([*trials.values()]))
-        for key, *measured in zip(list(trials), *blocks.total(partial(in_stretches, measure, ROWS_AT_ONCE))):
+        lent = {step: np.r_[NO_FOLD, point] for (_, step), (point, borrows) in trials.items() if borrows}
+        own = {(fold, step): np.r_[fold, point] for (fold, step), (point, _) in trials.items()}
+        wanted = [lent[key[1]] if borrows else own[key] for key, (_, borrows) in trials.items()]
+        points, point_of = np.unique([*own.values()], axis=0, return_inverse=True)
+        curved, hessian_of = np.unique(wanted, axis=0, return_inverse=True)
+        measure = partial(in_stretches, partial(_evaluate, design, points, curved), ROWS_AT_ONCE)
+        losses, gradients, held_out, diagonals, hessians = blocks.total(measure, finish=list)
+        for key, at, source in zip(own, point_of.ravel(), hessian_of.ravel(), strict=True):
+            lender = hessians[source].diagonal()
+            fitting = np.sqrt(np.divide(diagonals[at], lender, out=np.zeros_like(lender), where=lender > 0))
+            hessian = hessians[source] * np.outer(fitting, fitting)
             try:
-                trials[key] = searches[key].send(measured)
+                trials[key] = searches[key].send((losses[at], gradients[at], held_out[at], hessian))
             except StopIteration as finished:
                 results[key] = finished.value
                 del trials[key]
@@ -106,7 +120,8 @@ def _newton(fit: Moments, scale: np.ndarray, alpha: float, penalty: float, point
     def cost(at: np.ndarray) -> float:
         return l1 * np.abs(at[1:] * own).sum() + l2 * ((at[1:] * own) ** 2).sum() / 2
 
-    loss, gradient, hessian, held_out = yield point
+    borrows, promised = True, np.inf
+    loss, gradient, held_out, hessian = yield point, borrows
     for _ in range(MAX_STEPS):
         # The free intercept is eliminated, which leaves a penalised quadratic in the slopes.
         gradient, hessian = gradient / fit.n, hessian / fit.n
@@ -115,22 +130,32 @@ def _newton(fit: Moments, scale: np.ndarray, alpha: float, penalty: float, point
         target = curvature @ point[1:] - gradient[1:] + tilt * gradient[0]
         slopes = back * solve_quadratic(curvature * np.outer(back, back), target * back, l1, l2, point[1:] * own)
         goal = np.r_[point[0] - gradient[0] / hessian[0, 0] - tilt @ (slopes - point[1:]), slopes]
-        if cost(point) - cost(goal) - gradient @ (goal - point) < CONVERGED:
+        if (promise := cost(point) - cost(goal) - gradient @ (goal - point)) < CONVERGED:
             return goal, held_out
-        before = loss / fit.n + cost(point)
-        loss, gradient, hessian, held_out = yield goal
+        before, borrows = loss / fit.n + cost(point), borrows and promise < SLOW * promised
+        loss, gradient, held_out, hessian = yield goal, borrows
         while loss / fit.n + cost(goal) > before + CONVERGED:
-            goal = (goal + point) / 2
-            loss, gradient, hessian, held_out = yield goal
-        point = goal
+            goal, borrows = (goal + point) / 2, False
+            loss, gradient, held_out, hessian = yield goal, borrows
+        point, promised = goal, promise
     raise FitError("a penalised logistic fit did not converge")
 
 
-def _evaluate(left_out: np.ndarray, trials: np.ndarray, block: Arrays) -> list[np.ndarray]:
-    design, labels, trains = block["values"], block["label"], left_out[:, None] != block["fold"]
-    logits = trials @ design.T
-    fitted, losses = sigmoid(logits), np.logaddexp(0, logits) - labels * logits
-    weighted = (design * roots[:, None] for roots in np.sqrt(fitted * (1 - fitted) * trains))
+def _evaluate(design: Callable, points: np.ndarray, curved: np.ndarray, block: Arrays) -> list[np.ndarray]:
+    """Losses, gradients and Hessians' diagonals at the ``points``, and whole Hessians at those in ``curved``.
+
+    A point is the fold that it leaves out, followed by the coefficients.
+    """
+    # With the rows of label 1 negated, a logit is the log odds against a row's own label.
+    signed, trains = design(block["values"]) * (1.0 - 2 * block["label"])[:, None], points[:, :1] != block["fold"]
+    logits = points[:, 1:] @ signed.T
+    misses = np.exp(np.minimum(logits, LARGEST_EXPONENT))
+    totals = misses + 1
+    misses /= totals
+    misses *= trains
+    gradients, diagonals = misses @ signed, misses / totals @ signed**2
+    losses = np.maximum(np.log(totals, out=totals), logits, out=totals)
+    training, fitted = np.einsum("pr,pr->p", losses, trains), sigmoid(curved[:, 1:] @ signed.T)
+    weighted = (signed * roots[:, None] for roots in np.sqrt(fitted * (1 - fitted) * (curved[:, :1] != block["fold"])))
     hessians = np.array([rows.T @ rows for rows in weighted])
-    gradients = (fitted - labels) * trains @ design
-    return [(losses * trains).sum(axis=1), gradients, hessians, (losses * ~trains).sum(axis=1)]
+    return [training, gradients, losses.sum(axis=1) - training, diagonals, hessians]

@@ -5,6 +5,7 @@ import numpy as np
 from fitloom.operators.encode import Encoder
 from fitloom.operators.svm import landmarks
 from fitloom.operators.trees import forest
+from fitloom.operators.trees.imputation import fit_forest_imputer
 from tests.helpers import table_of, traffic
 
 
@@ -29,3 +30,13 @@ def test_a_grid_of_kernel_classifiers_sends_its_gradients_once(spark, monkeypatc
     with traffic(spark) as per_task:
         assert np.array_equal(landmarks.kernel_grid_search(*arguments).model.weights, search.model.weights)
     assert merged["collected"] < 2 * per_task["collected"] / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_an_imputer_sends_its_leaf_totals_once(spark, monkeypatch):
+    monkeypatch.setattr(forest, "TASK_ROWS", 100)
+    columns = dict(zip("abcdefgh", np.random.default_rng(2).normal(size=(8, 400))))
+    df = table_of(spark, label=(columns["a"] > 0).astype(int), **columns)
+    predictors = forest.Predictors(Encoder(list(columns), {}), [np.zeros(1)] * 8, 400)
+    with traffic(spark) as moved:
+        imputer = fit_forest_imputer(df, "id", "label", predictors, rounds=1, trees=400, depth=6)
+    assert moved["collected"] < 2 * imputer.rounds[0].totals.nbytes

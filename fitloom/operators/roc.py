@@ -2,30 +2,38 @@
 
 Cases are first counted per distinct score, so ties cost nothing. Running totals over the scores are taken in
 ranges, so a model with most of the cases is still spread over the cluster.
+
+The whole ROC area needs no row per score. For it, a task sends each range its distinct scores there as one parcel.
 """
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.prepare import strictly_between, to_long
+from fitloom.plans.arrays import to_numpy
 from fitloom.plans.joins import join_summary
 from fitloom.plans.lineage import checkpoint, stage
+from fitloom.plans.parallel import costly_groups
 from fitloom.plans.ranges import OrderedRanges
 
+CASES_AT_ONCE = 2**19
+# A negated score, with its cases of label 1 and of label 0.
+TIES = np.dtype([("_falling", float), ("pos", np.int32), ("neg", np.int32)])
+
 
 class RocAnalysis:
     """Curves and areas of finite scores against 0/1 labels, per group ``by``. A higher score means label 1."""
 
     def __init__(self, df: DataFrame, label: str, score: str, by: Sequence[str] = ()):
         self._by = list(by)
-        per_score = df.groupBy(*by, (0.0 - F.col(score)).alias("_falling"))
-        self._counts = stage(per_score.agg(*_class_counts(label)))
-        self._ranges = OrderedRanges(self._counts, ["_falling"], by)
+        self._cases = df.select(*by, (0.0 - F.col(score)).alias("_falling"), F.col(label).alias("_label"))
 
     @classmethod
     def of_columns(cls, df: DataFrame, label: str, scores: Sequence[str]) -> Self:
@@ -34,8 +42,18 @@ class RocAnalysis:
 
     def auc(self) -> DataFrame:
         """``positives``, ``negatives`` and the chance ``auc`` that a positive outscores a negative; ties count half."""
-        wins = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
-        return self._steps.groupBy(*self._by).agg(*_class_totals(), _per_pair(wins).alias("auc"))
+        flags = {name: F.col("_label").eqNullSafe(label).cast("int") for name, label in (("pos", 1), ("neg", 0))}
+        cases = self._cases.withColumns(flags | {"_falling": F.coalesce("_falling", F.lit(-math.inf))})
+        ranges = OrderedRanges(cases, ["_falling"], self._by)
+        placed, keys = ranges.with_columns(_range=ranges.number).drop("_label"), [*self._by, "_range"]
+        key_schema = placed.select(*keys).schema.toNullable().toDDL()
+        parcels = placed.mapInArrow(partial(_parcels, keys), f"{key_schema}, _ties binary")
+        schema = f"{key_schema}, pos bigint, neg bigint, _wins double"
+        parts = costly_groups(parcels, *keys).applyInArrow(lambda own: _range_wins(own), schema)
+        in_order = Window.partitionBy(*self._by).orderBy("_range")
+        parts = parts.withColumn("_above", F.sum("pos").over(in_order) - F.col("pos"))
+        wins = F.sum(F.col("_wins") + F.col("neg").cast("double") * F.col("_above"))
+        return parts.groupBy(*self._by).agg(*_class_totals(), _per_pair(wins).alias("auc"))
 
     def partial_auc(self, specificity: tuple[float, float] = (0.9, 1.0)) -> DataFrame:
         """``n`` and the area ``partial_auc`` over a range of specificity, not rescaled."""
@@ -96,6 +114,14 @@ class RocAnalysis:
             F.try_divide(100 * F.col("fp"), "negatives").alias("fpp"),
         )
 
+    @cached_property
+    def _counts(self) -> DataFrame:
+        return stage(self._cases.groupBy(*self._by, "_falling").agg(*_class_counts("_label")))
+
+    @cached_property
+    def _ranges(self) -> OrderedRanges:
+        return OrderedRanges(self._counts, ["_falling"], self._by)
+
     @cached_property
     def _running(self) -> dict[str, Column]:
         return dict(zip(("tp", "fp", "accepted"), self._ranges.running_sums("pos", "neg", F.lit(1)), strict=True))
@@ -162,6 +188,41 @@ def bounded_auc(
     return areas.where(~too_wide).unionByName(exact.withColumns({"auc_low": F.col("auc"), "auc_high": F.col("auc")}))
 
 
+def _parcels(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a bounded number of cases at a time, the ``TIES`` among those with equal ``keys``."""
+
+    def pack(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        cases = pa.Table.from_batches(held)
+        columns, numbered = [to_numpy(cases[name]) for name in TIES.names], pa.array(np.arange(len(cases)))
+        groups = cases.append_column("_row", numbered).group_by(keys, use_threads=False).aggregate([("_row", "list")])
+        ties = (_ties(*(column[rows.values.to_numpy()] for column in columns)) for rows in groups["_row_list"])
+        packed = pa.array([np.rec.fromarrays(fields, TIES).tobytes() for fields in ties])
+        return groups.select(keys).append_column("_ties", packed).to_batches()
+
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= CASES_AT_ONCE:
+            yield from pack(held)
+            held = []
+    if held:
+        yield from pack(held)
+
+
+def _ties(falling: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    distinct, places = np.unique(falling, return_inverse=True)
+    return [distinct, *(np.bincount(places, own) for own in counts)]
+
+
+def _range_wins(parcels: pa.Table) -> pa.Table:
+    """A group's cases of both labels in a range, and the pairs of them in which the positive has the higher score."""
+    sent = np.frombuffer(b"".join(parcels["_ties"].to_pylist()), TIES)
+    _, pos, neg = _ties(*(sent[name] for name in TIES.names))
+    totals = {"pos": [int(pos.sum())], "neg": [int(neg.sum())], "_wins": [neg @ (pos.cumsum() - pos / 2)]}
+    keys = parcels.drop_columns("_ties").slice(0, 1)
+    return pa.table(dict(zip(keys.column_names, keys.columns)) | totals)
+
+
 def _class_counts(label: str) -> list[Column]:
     return [F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")]
 

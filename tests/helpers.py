@@ -1,9 +1,10 @@
 """Comparing results in tests."""
 
 import math
+import tracemalloc
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -78,3 +79,13 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
             stage = store.lastStageAttempt(number)
             moved.update(shuffled=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
             moved.update(collected=stage.resultSize())
+
+
+def peak_bytes(work: Callable[[], Any]) -> int:
+    """The most memory that ``work`` holds at once in this process."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

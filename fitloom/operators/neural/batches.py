@@ -26,7 +26,6 @@ from fitloom.operators.sampling import epoch_draw
 from fitloom.plans.arrays import Arrays, runs_of, to_arrays
 from fitloom.plans.blocks import streamed_pass
 from fitloom.plans.bounded import small_table
-from fitloom.plans.parallel import shuffle_tasks
 from fitloom.sources.outputs import OutputFolder
 
 OPTIMIZERS = {"adam": Adam, "plain": PlainDescent}
@@ -109,7 +108,7 @@ class BatchTrainer:
         lanes = plan.lanes or lanes_for(examples.count())
         lane = F.pmod(random_long(row_id, seed=f"{plan.seed}:lanes"), F.lit(lanes)).cast("int")
         dealt = examples.withColumns({"_lane": lane, "_held_out": F.lit(held_out).eqNullSafe(True)})
-        self._examples = dealt.repartitionById(min(lanes, shuffle_tasks(examples.sparkSession)), "_lane")
+        self._examples = dealt.repartitionById(lanes, "_lane")
         self._row_id, self._plan = row_id, plan
 
     def __enter__(self) -> Self:
@@ -155,11 +154,11 @@ class BatchTrainer:
         return Sweep(state, int(rows[0]), batches, *(float(loss / n) if n else None for loss, n in zip(losses, rows)))
 
     def _in_order(self, epoch: int, number: int) -> DataFrame:
-        """The examples of one round, lane by lane."""
+        """The examples of one round. A task has one lane, so the first sort key alone settles nearly every order."""
         plan = self._plan
         draw = epoch_draw(F.lit(epoch), self._row_id, plan.seed)
         due = self._examples.where(F.pmod(draw, F.lit(plan.rounds_per_epoch)) == number)
-        return due.sortWithinPartitions("_lane", *[draw] * plan.shuffle, self._row_id).drop(self._row_id)
+        return due.sortWithinPartitions(*[draw] * plan.shuffle, self._row_id).drop(self._row_id)
 
     def _resume(self, network: Network, folder: OutputFolder | None) -> tuple[Adam, list[Epoch]]:
         optimizer = OPTIMIZERS[self._plan.optimizer]

@@ -6,14 +6,19 @@ from typing import Self
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fitloom.functions.activations import sigmoid
+from fitloom.functions.activations import LARGEST_EXPONENT
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.operators.neural.lstm import GATES
 from fitloom.plans.arrays import Arrays, numpy_udf
+from fitloom.plans.blocks import in_stretches
 from fitloom.sources.weights import read_tensors, tensors_table
 
 MODEL_NAME = "lstm_network"
+# Examples times units. The states of more would not stay in the CPU cache.
+CELLS_AT_ONCE = 2**12
+# The logistic function and tanh are both s / (1 + exp(-s * x)) - (s - 1). These are the gates' spans s.
+SPANS = np.array([1.0, 1.0, 2.0, 1.0])[:, None, None]
 
 
 @dataclass(frozen=True)
@@ -69,35 +74,56 @@ class LstmNetwork:
 
     def gradient(self, batch: Arrays) -> np.ndarray:
         """The gradient of the summed squared error, by propagating it back through all steps."""
-        outputs, short, trace = self._forward(batch["inputs"])
-        on_outputs, hidden = 2 * (outputs - batch["target"]), len(short)
-        recurrent = self.gates[:, :, :hidden].reshape(-1, hidden)
-        on_short, on_long, on_gates = np.outer(self.readout[:-1], on_outputs), 0.0, 0.0
-        for sources, kept, forget, admit, candidate, emit, squashed in reversed(trace):
-            on_long = on_long + on_short * emit * (1 - squashed**2)
-            on_sums = np.vstack(
-                [
-                    on_long * kept * (1 - forget),
-                    on_long * candidate * admit * (1 - admit),
-                    on_long * admit * (1 - candidate**2),
-                    on_short * squashed * emit * (1 - emit),
-                ]
-            )
-            on_gates = on_gates + on_sums @ sources.T
-            on_short, on_long = recurrent.T @ on_sums, on_long * forget
-        return np.r_[np.ravel(on_gates), short @ on_outputs, on_outputs.sum()]
-
-    def _forward(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """The outputs, the last short-term memories with a column per example, and per step what the gradient needs."""
-        long = short = np.zeros((self.gates.shape[1], len(sequences)))
-        trace = []
-        for values in sequences.transpose(1, 2, 0):
-            sources = np.vstack([short, values, np.ones(len(sequences))])
-            sums = self.gates @ sources
-            (forget, admit, emit), candidate = sigmoid(sums[[0, 1, 3]]), np.tanh(sums[2])
-            kept = long * forget
-            long = kept + admit * candidate
-            squashed = np.tanh(long)
-            short = squashed * emit
-            trace.append((sources, kept, forget, admit, candidate, emit, squashed))
-        return self.readout[:-1] @ short + self.readout[-1], short, trace
+        return in_stretches(self._gradient, self._rows_at_once, batch)
+
+    @property
+    def _rows_at_once(self) -> int:
+        return max(1, CELLS_AT_ONCE // self.gates.shape[1])
+
+    def _gradient(self, batch: Arrays) -> np.ndarray:
+        sources, gates, long, squashed = self._trace(batch["inputs"])
+        hidden, (forget, admit, candidate, emit) = self.gates.shape[1], gates.swapaxes(0, 1)
+        short = sources[-1, :hidden]
+        on_outputs = 2 * (self.readout[:-1] @ short + self.readout[-1] - batch["target"])
+
+        # What a gate's sum does to the memory that it acts on, for all steps at once.
+        on_sums, admitted = 1 - gates, admit * candidate
+        factors = forget * long[:-1], admitted, admitted + admit, sources[1:, :hidden]
+        for own, factor in zip(on_sums.swapaxes(0, 1), factors):
+            own *= factor
+        recurrent, through = self.gates[:, :, :hidden].reshape(-1, hidden).T, emit * (1 - squashed**2)
+        stacked = on_sums.reshape(len(gates), -1, len(on_outputs))
+        on_short, on_long = self.readout[:-1, None] * on_outputs, 0.0
+        for step in reversed(range(len(gates))):
+            on_long = on_long + on_short * through[step]
+            on_sums[step, :3] *= on_long
+            on_sums[step, 3] *= on_short
+            if step:
+                on_short, on_long = recurrent @ stacked[step], on_long * forget[step]
+        on_gates = (stacked @ sources[:-1].swapaxes(1, 2)).sum(axis=0)
+        return np.concatenate([on_gates.ravel(), short @ on_outputs, on_outputs.sum(keepdims=True)])
+
+    def _forward(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The outputs, and the last short-term memories with a column per example."""
+        short, size = np.empty((self.gates.shape[1], len(sequences))), self._rows_at_once
+        for first in range(0, len(sequences), size):
+            short[:, first : first + size] = self._trace(sequences[first : first + size])[0][-1, : len(short)]
+        return self.readout[:-1] @ short + self.readout[-1], short
+
+    def _trace(self, sequences: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per step what the gates read, their values, the long-term memory before it and its tanh after it.
+
+        The first and the third have a further entry, with the last memories. All have a column per example.
+        """
+        (rows, steps, _), (_, hidden, width) = sequences.shape, self.gates.shape
+        sources, long = np.ones((steps + 1, width, rows)), np.zeros((steps + 1, hidden, rows))
+        sources[0, :hidden], sources[:-1, hidden:-1] = 0, sequences.transpose(1, 2, 0)
+        gates, squashed = np.empty((steps, len(GATES), hidden, rows)), np.empty((steps, hidden, rows))
+        weights = (self.gates * -SPANS).reshape(-1, width)
+        for step, (values, flat) in enumerate(zip(gates, gates.reshape(steps, -1, rows))):
+            np.exp(np.minimum(weights.dot(sources[step]), LARGEST_EXPONENT, out=flat), out=flat)
+            forget, admit, candidate, emit = np.divide(SPANS, values + 1, out=values)
+            candidate -= 1
+            memory = np.add(long[step] * forget, admit * candidate, out=long[step + 1])
+            np.multiply(np.tanh(memory, out=squashed[step]), emit, out=sources[step + 1, :hidden])
+        return sources, gates, long, squashed

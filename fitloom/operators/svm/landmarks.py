@@ -8,8 +8,9 @@ share those passes, and with them the distances to the landmarks.
 With at least as many ``landmarks`` as rows the kernel is exact, and as ``rounding`` shrinks so is the hinge.
 """
 
+import math
 from collections import deque
-from collections.abc import Callable, Generator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from contextlib import suppress
 from functools import partial
 from operator import attrgetter
@@ -49,6 +50,9 @@ CONVERGED = 1e-5
 REMEMBERED_STEPS = 20
 # Gradients with more cells than this are added up on an executor, so the application gets one copy, not one per task.
 COLLECTED_CELLS = 2**14
+LEAST_EXPONENT = -100
+# Up to this power, multiplying a kernel with itself is cheaper than a new exponential.
+MAX_POWER = 16
 
 Search = Generator[np.ndarray, tuple[float, np.ndarray]]
 
@@ -302,7 +306,33 @@ def _centred_basis(gamma: float, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _kernel(gamma: float, squared: np.ndarray) -> np.ndarray:
     """Values far below rounding error are raised to a floor, because subnormal numbers are very slow."""
-    return np.exp(np.maximum(-gamma * squared, -100))
+    exponents = -gamma * squared
+    return np.exp(_floored(exponents, LEAST_EXPONENT), out=exponents)
+
+
+def _kernels(gammas: Sequence[float], squared: np.ndarray) -> Iterator[np.ndarray]:
+    """The kernels of ascending ``gammas``, each valid until the next. A multiple's kernel is a power of its base's."""
+    earlier: dict[float, np.ndarray] = {}
+    for gamma in gammas:
+        ratios = ((base, gamma / base) for base in earlier if base < gamma <= MAX_POWER * base)
+        whole = ((base, round(ratio)) for base, ratio in ratios if math.isclose(ratio, round(ratio), rel_tol=1e-14))
+        base, power = next(whole, (None, 0))
+        earlier[gamma] = _raised(earlier.pop(base), power) if power else _kernel(gamma, squared)
+        yield earlier[gamma]
+
+
+def _raised(kernel: np.ndarray, power: int) -> np.ndarray:
+    result = _floored(kernel, math.exp(LEAST_EXPONENT / power))
+    for bit in f"{power:b}"[1:]:
+        result = np.square(result, out=None if result is kernel else result)
+        if bit == "1":
+            result *= kernel
+    return result
+
+
+def _floored(values: np.ndarray, floor: float) -> np.ndarray:
+    """In place. Finding that no value is too low takes less time than rewriting all."""
+    return np.clip(values, floor, np.inf, out=values) if values.min(initial=floor) < floor else values
 
 
 def _lowest_keys(count: int, *parts: tuple) -> tuple:
@@ -313,14 +343,14 @@ def _lowest_keys(count: int, *parts: tuple) -> tuple:
 
 def _evaluate(distances: Callable, orders: list[tuple], block: Arrays) -> list[list[np.ndarray]]:
     """Per width and model: its training loss, gradient and rows on the corner; its correct and all held-out rows."""
-    squared, signs, results = distances(block), 2.0 * block["label"] - 1, []
-    for gamma, held_out, rounding, trials in orders:
-        kernel, left_out = _kernel(gamma, squared), held_out == block["fold"]
-        margins = trials[:, :-1] @ kernel.T + trials[:, -1:]
+    signs, results = 2.0 * block["label"] - 1, []
+    kernels = _kernels([gamma for gamma, *_ in orders], distances(block))
+    for (_, held_out, rounding, trials), kernel in zip(orders, kernels, strict=True):
+        margins, left_out = trials[:, :-1] @ kernel.T + trials[:, -1:], held_out == block["fold"]
         shortfall = 1 + rounding - signs * margins
-        pull = np.clip(shortfall / (2 * rounding), 0, 1) * ~left_out
-        loss = (pull * (shortfall - rounding * pull)).sum(axis=1)
+        pull = np.clip(shortfall / (2 * rounding), 0.0, 1.0) * ~left_out
+        loss = np.vecdot(pull, shortfall) - rounding[:, 0] * np.vecdot(pull, pull)
         gradient = -np.column_stack([(pull * signs) @ kernel, pull @ signs])
-        correct = (((margins > 0) == block["label"]) & left_out).sum(axis=1)
-        results.append([loss, gradient, ((pull > 0) & (pull < 1)).sum(axis=1), correct, left_out.sum(axis=1)])
+        flags = [(pull > 0) & (pull < 1), ((margins > 0) == (signs > 0)) & left_out, left_out]
+        results.append([loss, gradient, *np.bitwise_count(np.packbits(flags, axis=2)).sum(axis=2, dtype=int)])
     return results

@@ -34,7 +34,9 @@ def standardize(expand: Callable, mean: np.ndarray, scale: np.ndarray, compact:
 
 def squared_distances(rows: np.ndarray, centres: np.ndarray, products: np.ndarray | None = None) -> np.ndarray:
     products = rows @ centres.T if products is None else products
-    return np.maximum((rows**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * products, 0)
+    halves = (rows**2).sum(axis=1)[:, None] / 2 + (centres**2).sum(axis=1) / 2
+    halves -= products
+    return np.multiply(np.clip(halves, 0.0, np.inf, out=halves), 2, out=halves)
 
 
 @dataclass(frozen=True)

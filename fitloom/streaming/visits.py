@@ -7,9 +7,13 @@ Whatever is published is a piece of a visit: a span of time and some of the mess
 idle time of each other unite, and a message in several of them counts once. So a message that comes after its visit
 has left is published as a correction, which extends or joins visits without the state knowing of them. Neither the
 order of arrival nor a redelivery changes the united visits.
+
+A call of a stateful function costs far more than a short session's messages do. So sessions are hashed into buckets,
+and one call and one row of the state serve all the open sessions of a bucket.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
@@ -24,11 +28,13 @@ from fitloom.streaming.expiry import EXPIRED, LATE, MICROS_PER_MILLI, RECEIVED,
 
 CORRECTION = "correction"
 VISIT_KEY = ["session_id", "started_at"]
-STATE_SCHEMA = (
+BUCKETS = 2**10
+MESSAGES_SCHEMA = (
     "sent_at array<bigint>, message_id array<bigint>, turn array<int>, role array<string>, text array<string>, "
     "is_late array<boolean>"
 )
-PIECE_SCHEMA = f"session_id string, event string, started_at bigint, ended_at bigint, {STATE_SCHEMA}"
+STATE_SCHEMA = f"session_id array<string>, {MESSAGES_SCHEMA}"
+PIECE_SCHEMA = f"session_id string, event string, started_at bigint, ended_at bigint, {MESSAGES_SCHEMA}"
 
 
 class _Message(NamedTuple):
@@ -40,15 +46,17 @@ class _Message(NamedTuple):
     is_late: bool
 
 
-def visit_pieces(messages: DataFrame, idle: timedelta, late_after: timedelta) -> DataFrame:
+def visit_pieces(messages: DataFrame, idle: timedelta, late_after: timedelta, buckets: int = BUCKETS) -> DataFrame:
     """A stream of pieces, each with its visit's span as far as known, its ``messages`` and an ``event``.
 
     New messages of an open visit are received; those whose delivery took longer than ``late_after`` are late. A visit
     that leaves the state is expired, and one that is over by the time that it arrives is a correction.
+    The number of ``buckets`` changes no piece, but must stay the same when a stream is resumed.
     """
     is_late = F.unix_micros("received_at") - F.col("sent_at") > _micros(late_after)
     rows = clocked(messages, timedelta(0)).withColumn("is_late", is_late)
-    sessions = rows.select("session_id", "clock", *_Message._fields).groupBy("session_id")
+    bucket = F.pmod(F.xxhash64("session_id"), F.lit(buckets)).alias("bucket")
+    sessions = rows.select(bucket, "session_id", "clock", *_Message._fields).groupBy("bucket")
     pieces = sessions.applyInPandasWithState(
         partial(_update, _micros(idle)), PIECE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -103,30 +111,38 @@ def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def _update(idle: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held = set(map(_Message, *state.get)) if state.exists else set()
-    known = held.union(*(map(_Message, *(batch[name].tolist() for name in _Message._fields)) for batch in batches))
+def _update(idle: int, _: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held, names = set(zip(*state.get)) if state.exists else set(), ["session_id", *_Message._fields]
+    known = held.union(*(zip(*(batch[name].tolist() for name in names)) for batch in batches if len(batch)))
     pieces, kept, deadlines = [], [], []
-    for visit in _split_at_pauses(sorted(known), idle):
-        arrived = [message for message in visit if message not in held]
+    for session, visit in _visits(known, idle):
+        arrived = [message for message in visit if (session, *message) not in held]
         events = {LATE: [message for message in arrived if message.is_late]}
         if (deadline := (visit[-1].sent_at + idle) // MICROS_PER_MILLI) < state.getCurrentWatermarkMs():
             events[CORRECTION if len(arrived) == len(visit) else EXPIRED] = visit
         else:
             events[RECEIVED] = [message for message in arrived if not message.is_late]
-            kept += visit
+            kept += [(session, *message) for message in visit]
             deadlines.append(deadline)
         span = visit[0].sent_at, visit[-1].sent_at
-        pieces += [(*key, event, *span, *map(list, zip(*listed))) for event, listed in events.items() if listed]
+        pieces += [(session, event, *span, *map(list, zip(*listed))) for event, listed in events.items() if listed]
     if kept:
         state.update(tuple(map(list, zip(*kept))))
-        state.setTimeoutTimestamp(max(deadlines[0], 1))
+        state.setTimeoutTimestamp(max(min(deadlines), 1))
     else:
         state.remove()
     if pieces:
         yield pd.DataFrame(pieces, columns=["session_id", "event", "started_at", "ended_at", *_Message._fields])
 
 
+def _visits(rows: Iterable[tuple], idle: int) -> Iterator[tuple[str, list[_Message]]]:
+    """Each visit with its session, from rows of a session and a message's fields."""
+    sessions = defaultdict(list)
+    for row in rows:
+        sessions[row[0]].append(_Message._make(row[1:]))
+    return ((session, visit) for session, own in sessions.items() for visit in _split_at_pauses(sorted(own), idle))
+
+
 def _split_at_pauses(messages: list[_Message], idle: int) -> list[list[_Message]]:
     starts = [at for at in range(len(messages)) if not at or messages[at].sent_at - messages[at - 1].sent_at > idle]
     return [messages[first:last] for first, last in pairwise([*starts, len(messages)])]

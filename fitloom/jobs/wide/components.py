@@ -12,7 +12,7 @@ def wide_pca_scores(
 ) -> DataFrame:
     """Place every complete sample on the ``k`` leading components of its standardised ``predictors``.
 
-    No covariance matrix is formed, so there may be hundreds of thousands of them. Writes the model as ``features``
+    No covariance matrix is needed, so there may be hundreds of thousands of them. Writes the model as ``features``
     and ``spectrum``, the ``scree`` table, each component's ``top_loadings`` and the ``scores``.
     """
     complete = SAMPLES.read(spark, data_dir).where(has_all_predictors(predictors))

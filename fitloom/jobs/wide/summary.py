@@ -18,10 +18,12 @@ SLACK = 0.002
 
 def summarize_components(samples: DataFrame, k: int, folder: OutputFolder, expand: Expansion = np.asarray) -> DataFrame:
     """Fit and save ``k`` components of ``x``. Returns per sample and ``component`` its ``score`` and ``percent``."""
-    spark, numbers, model = folder.spark, range(1, k + 1), PrincipalComponents.fit(samples, "x", k=k, expand=expand)
+    spark, numbers = folder.spark, range(1, k + 1)
+    model = PrincipalComponents.fit(samples, "x", k=k, expand=expand, identity=["sample_id"])
     names = [f"x{position + 1}" for position in range(len(model.mean))]
     leaders = (model.top_loadings(spark, names, number).withColumn("component", F.lit(number)) for number in numbers)
-    placed = spread(samples).select("sample_id", F.posexplode(model.scores("x", k, expand)).alias("place", "score"))
+    scores = F.posexplode(model.scores("x", k, expand)).alias("place", "score")
+    placed = spread(samples, "sample_id").select("sample_id", scores)
     percent = F.get(constant([*map(model.percent, numbers)], "array<double>"), F.col("place")).alias("percent")
     return folder.write_all(
         **model.to_tables(spark),
@@ -45,7 +47,7 @@ def report_loadings(
     ``sdev`` and unrounded ``percent``. Both are numbered from 1. The positions are those of ``expand`` of ``x``.
     """
     spark, complete = folder.spark, samples.where(is_complete)
-    model = PrincipalComponents.fit(complete, "x", k=k, slack=slack, expand=expand)
+    model = PrincipalComponents.fit(complete, "x", k=k, slack=slack, expand=expand, identity=["sample_id"])
     saved, varying = model.to_tables(spark), int((model.scale != 0).sum())
     shares = [(variance**0.5, 100 * variance / varying) for variance in model.variances.tolist() if variance]
     entries = saved["features"].where("scale != 0").select("position", F.posexplode("loadings").alias("at", "loading"))

@@ -71,15 +71,17 @@ class PrincipalComponents:
         k: int | None = None,
         slack: float = 0.0,
         expand: Expansion = np.asarray,
+        identity: Sequence[str] = (),
     ) -> Self:
-        """All components from one pass for the covariances, or the ``k`` leading ones without forming those.
+        """All components from one pass for the covariances, or the ``k`` leading ones, which can do without those.
 
         ``ddof`` is that of the standardisation. No rows give no components. ``slack`` is the relative error that
         the leading variances may have, which saves passes. With ``k``, the features may be what ``expand`` makes of
-        the values inside the tasks.
+        the values inside the tasks, and ``identity`` may name columns that tell rows apart, which saves sorting them.
         """
         if k is not None:
-            mean, scale, axes, variances, total = leading_directions(df, values, k, standardize, ddof, slack, expand)
+            found = leading_directions(df, values, k, standardize, ddof, slack, expand, identity)
+            mean, scale, axes, variances, total = found
             variances = np.where(variances > NEGLIGIBLE_SHARE * total, variances, 0.0)
             loadings = oriented(axes, LOADING_TIE) if axes.size else axes
             return cls(mean, scale, loadings, variances, max(total - variances.sum(), 0.0))

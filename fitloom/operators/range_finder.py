@@ -1,10 +1,17 @@
 """The leading directions of a very wide table, by a randomised block Krylov method (Musco and Musco 2015).
 
-Nothing has a cell per pair of features. A thin basis, random at first, goes out with each pass. Every block of rows is
-projected on it and reduced to the triangle of its QR decomposition, and the triangles are merged in a tree. The
-singular vectors of the last one are the best directions within the basis, and their residuals extend it.
+The newest directions of a thin basis, random at first, go out with each pass, which multiplies them by the scatter
+matrix. That gives the best directions within the basis, and their residuals extend it. A last pass reduces the rows'
+projections on the directions found to the triangle of their QR decomposition, whose singular values stay accurate even
+where they are tiny.
+
+The products are taken from the rows, a stretch at a time, so no cell per pair of features is needed. But a search to
+full precision may take over a hundred passes. If the scatter matrix is of bounded size and much smaller than the rows,
+that search adds it up once, in stripes that stay on the executors, and its passes read those instead.
 """
 
+import math
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,8 +21,8 @@ from pyspark.sql import DataFrame
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.randomness import DEFAULT_SEED
 from fitloom.operators.errors import FitError
-from fitloom.plans.arrays import Arrays, Expansion
-from fitloom.plans.blocks import Blocks
+from fitloom.plans.arrays import Arrays, Expansion, expanded_stretches
+from fitloom.plans.blocks import PACKED_CELLS, Blocks, PackedVectors
 from fitloom.plans.bounded import require_at_most
 
 SPARE_DIRECTIONS = 10
@@ -24,6 +31,9 @@ KEPT_BLOCKS = 2
 MAX_BASIS_CELLS = 2**25
 MAX_PASSES = 300
 TOLERANCE = 1e-8
+MAX_SCATTER_CELLS = 2**25
+TALL_ROWS_PER_FEATURE = 2
+STRIPE_FEATURES = 256
 
 
 class Directions(NamedTuple):
@@ -44,28 +54,39 @@ def leading_directions(
     ddof: int,
     slack: float = 0.0,
     expand: Expansion = np.asarray,
+    identity: Sequence[str] = (),
 ) -> Directions:
     """The ``k`` directions of greatest variance among finite vectors, or as many as can have variance.
 
     The search may stop once each variance is proven to lie within the share ``slack`` of an exact component's. The
     directions are orthogonal and their projections uncorrelated, whenever it stops. The features are what ``expand``
-    makes of the vectors; only the vectors are cached.
+    makes of the vectors; only the vectors are cached, on disk. The columns ``identity`` serve to spread the rows.
     """
-    with Blocks(df.select(as_column(values).alias("values"))) as blocks:
-        if (columns := blocks.expanded(expand).total(_Columns.of, _Columns.merged)) is None:
+    with PackedVectors(df, values, identity) as blocks:
+        if (columns := blocks.expanded(expand, PACKED_CELLS).total(_Columns.of, _Columns.merged)) is None:
             return Directions(np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
         if not np.isfinite(columns.squares).all():
             raise FitError("the vectors must be finite")
         varies, degrees = columns.low < columns.high, max(columns.n - 1, 1)
         scale = varies / np.sqrt(np.where(varies & standardize, columns.squares / max(columns.n - ddof, 1), 1))
-        z_scores = blocks.expanded(partial(_standardized, expand, columns.mean, scale))
-        axes, squares = _search(z_scores, varies, min(k, int(varies.sum()), columns.n - 1), slack)
+        centre, features = partial(_centred, expand, columns.mean), len(scale)
+        k = min(k, int(varies.sum()), columns.n - 1)
+        # A stretch smaller than its own share of the total would cost more to add than to measure.
+        centred = blocks.expanded(centre, max(PACKED_CELLS, features * (k + SPARE_DIRECTIONS)))
+        if slack or features**2 > MAX_SCATTER_CELLS or columns.n < TALL_ROWS_PER_FEATURE * features:
+            axes = _search(centred, _scatter_times, scale, k, slack)
+        else:
+            count = math.ceil(features / STRIPE_FEATURES)
+            with blocks.summed(partial(_scatter_stripes, centre, features), count) as stripes:
+                axes = _search(stripes, _stripe_times, scale, k, slack)
+        axes, squares = _uncorrelated(centred, scale, axes)
     return Directions(columns.mean, scale, axes, squares / degrees, columns.squares @ scale**2 / degrees)
 
 
-def _standardized(expand: Expansion, mean: np.ndarray, scale: np.ndarray, values: np.ndarray) -> np.ndarray:
-    centred = expand(values) - mean
-    centred *= scale
+def _centred(expand: Expansion, mean: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Features that ``expand`` made anew are centred in place; a view of the stored values is copied first."""
+    centred = np.require(expand(values), float, ["OWNDATA", "WRITEABLE"])
+    centred -= mean
     return centred
 
 
@@ -90,32 +111,61 @@ class _Columns(NamedTuple):
         return _Columns(n, self.mean + shift * (other.n / n), squares, *bounds)
 
 
-def _search(blocks: Blocks, varies: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """The leading right singular vectors of the rows, and their squared singular values."""
-    features, width = len(varies), k + SPARE_DIRECTIONS
+def _search(blocks: Blocks, times: Callable, scale: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """The leading eigenvectors of the scaled scatter matrix. ``times`` gives a block's share of an unscaled product."""
+    features, width, scale = len(scale), k + SPARE_DIRECTIONS, scale[:, None]
     require_at_most(features * min(features, width * BASIS_BLOCKS), MAX_BASIS_CELLS, "cells in the basis; lower k")
     basis = images = np.empty((features, 0))
-    trials = np.random.default_rng(DEFAULT_SEED).normal(size=(features, width)) * varies[:, None]
+    trials = np.random.default_rng(DEFAULT_SEED).normal(size=(features, width)) * (scale != 0)
     for _ in range(MAX_PASSES):
         fresh = np.linalg.qr(np.hstack([basis, trials])).Q[:, basis.shape[1] :]
         basis = np.hstack([basis, fresh])
-        triangle, fresh_images = blocks.total(partial(_project, basis, images.shape[1]), _merge_projections)
-        images = np.hstack([images, fresh_images])
-        _, strengths, mixes = np.linalg.svd(triangle)
-        squares, best = np.pad(strengths**2, (0, len(mixes) - len(strengths))), mixes[:width].T
+        images = np.hstack([images, scale * blocks.total(partial(times, scale * fresh))])
+        squares, mixes = (np.flip(rising, axis=-1) for rising in np.linalg.eigh(basis.T @ images))
+        best = mixes[:, :width]
         trials = images @ best - basis @ best * squares[:width]
         if (np.linalg.norm(trials[:, :k], axis=0) <= np.maximum(TOLERANCE * squares[0], slack * squares[:k])).all():
-            return basis @ best[:, :k], squares[:k]
+            return basis @ best[:, :k]
         if basis.shape[1] >= width * BASIS_BLOCKS:
-            basis, images = (matrix @ mixes[: width * KEPT_BLOCKS].T for matrix in (basis, images))
+            basis, images = (matrix @ mixes[:, : width * KEPT_BLOCKS] for matrix in (basis, images))
     raise FitError(f"the leading directions did not settle in {MAX_PASSES} passes")
 
 
-def _project(basis: np.ndarray, known: int, block: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """The triangle of the projected rows, and the scatter matrix times the directions beyond the ``known`` ones."""
-    projected = block["values"] @ basis
-    return np.linalg.qr(projected, mode="r"), block["values"].T @ projected[:, known:]
+def _scatter_times(directions: np.ndarray, block: Arrays) -> np.ndarray:
+    return ((block["values"] @ directions).T @ block["values"]).T
 
 
-def _merge_projections(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
-    return np.linalg.qr(np.vstack([left[0], right[0]]), mode="r"), left[1] + right[1]
+def _scatter_stripes(centre: Expansion, features: int, blocks: Iterable[Arrays]) -> list[np.ndarray]:
+    """The scatter matrix of the blocks in stripes of rows, each from the diagonal to the last column."""
+    firsts = range(0, features, STRIPE_FEATURES)
+    stripes = [np.zeros((min(STRIPE_FEATURES, features - first), features - first)) for first in firsts]
+    room = np.empty(stripes[0].size)
+    for rows in (stretch["values"] for block in blocks for stretch in expanded_stretches(centre, block)):
+        for first, stripe in zip(firsts, stripes, strict=True):
+            rest = rows[:, first:]
+            stripe += np.matmul(rest[:, : len(stripe)].T, rest, out=room[: stripe.size].reshape(stripe.shape))
+    return stripes
+
+
+def _stripe_times(directions: np.ndarray, numbered: tuple[int, np.ndarray]) -> np.ndarray:
+    """The share of the scatter matrix times ``directions`` that comes from a stripe and from its mirror image."""
+    number, stripe = numbered
+    first, product = number * STRIPE_FEATURES, np.zeros(directions.shape)
+    last = first + len(stripe)
+    product[first:last] = stripe @ directions[first:]
+    product[last:] = stripe[:, len(stripe) :].T @ directions[first:last]
+    return product
+
+
+def _uncorrelated(blocks: Blocks, scale: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``axes`` turned so that the projections on them are uncorrelated, and those projections' sums of squares."""
+    _, strengths, turns = np.linalg.svd(blocks.total(partial(_triangle, scale[:, None] * axes), _merge_triangles))
+    return axes @ turns.T, strengths**2
+
+
+def _triangle(directions: np.ndarray, block: Arrays) -> np.ndarray:
+    return np.linalg.qr(block["values"] @ directions, mode="r")
+
+
+def _merge_triangles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack([left, right]), mode="r")

@@ -18,13 +18,25 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.plans.arrays import STRETCH_CELLS, Arrays, Expansion, expanded_stretches, to_arrays
+from fitloom.functions.columns import ColumnOrName, as_column
+from fitloom.plans.arrays import (
+    STRETCH_CELLS,
+    Arrays,
+    Expansion,
+    expanded_stretches,
+    pack_columns,
+    to_arrays,
+    to_numpy,
+    unpack_columns,
+)
 from fitloom.plans.lineage import shared_folder
 from fitloom.plans.parallel import spread
 from fitloom.session import FREEZE_SETTING
 
 BLOCK_ROWS = 20_000
 BLOCK_BYTES = 4 * 2**20
+PACKED_CELLS = 2**18
+MIN_PACKED_ROWS = 16
 FAN_IN = 32
 MAX_COLLECTED_PARTS = 16
 UPDATES_PER_CHECKPOINT = 8
@@ -136,6 +148,45 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
+class PackedVectors(Blocks):
+    """Blocks of one vector column, as ``values``, for long rows that cost far more to measure than to read.
+
+    They are cached small and compressed on the executors' disks, so the memory of a pass does not grow with the rows.
+    Input in few pieces is spread by the columns ``identity``; without them Spark sorts the rows to deal them out.
+    """
+
+    def __init__(self, df: DataFrame, values: ColumnOrName, identity: Sequence[str] = ()):
+        self._packed = _per_task(spread(df, *identity).select(as_column(values).alias("values")), _pack_vectors)
+        self._hold(df.sparkSession, self._packed.map(_unpack_vectors))
+
+    def __enter__(self) -> Self:
+        # Only a map that is made after ``persist`` reads the cache.
+        self._hold(self.spark, self._packed.persist(StorageLevel.DISK_ONLY).map(_unpack_vectors))
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._packed.unpersist()
+        super().__exit__()
+
+    def summed(self, parts: Callable[[Iterable[Arrays]], Iterable[Any]], count: int) -> Blocks:
+        """Blocks ``(number, total)`` of the ``count`` ``parts`` that each task makes of all its blocks.
+
+        They stay on the executors. With at most one task per core, what is shuffled does not grow with the rows.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        numbered = self._packed.coalesce(cores).map(_unpack_vectors).mapPartitions(lambda own: enumerate(parts(own)))
+        return _Totals(self.spark, numbered.reduceByKey(add, min(count, cores), int))
+
+
+class _Totals(Blocks):
+    def __init__(self, spark: SparkSession, totals: RDD):
+        self._hold(spark, totals)
+
+    def __enter__(self) -> Self:
+        self._blocks.persist(StorageLevel.DISK_ONLY)
+        return self
+
+
 class Shards(Blocks):
     """Blocks that can send each other messages: one for each value of the column ``shard``, from 0 to ``count`` - 1.
 
@@ -207,6 +258,20 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _pack_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        vectors = to_numpy(batch["values"])
+        rows = max(MIN_PACKED_ROWS, PACKED_CELLS // max(1, vectors.shape[1]))
+        for first in range(0, len(vectors), rows):
+            block = vectors[first : first + rows]
+            yield block.shape, pack_columns({"values": block.ravel()})
+
+
+def _unpack_vectors(packed: tuple) -> Arrays:
+    shape, cell = packed
+    return {"values": unpack_columns(pa.scalar(cell, pa.binary()))["values"].reshape(shape)}
+
+
 def _measure_partition(
     measure: Callable, merge: Callable, freeze: bool, index: int, blocks: Iterable[Arrays]
 ) -> Iterator[tuple]:

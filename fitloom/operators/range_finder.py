@@ -6,7 +6,7 @@ projections on the directions found to the triangle of their QR decomposition, w
 where they are tiny.
 
 The products are taken from the rows, a stretch at a time, so no cell per pair of features is needed. But a search to
-full precision may take over a hundred passes. If the scatter matrix is of bounded size and much smaller than the rows,
+full precision may take dozens of passes. If the scatter matrix is of bounded size and much smaller than the rows,
 that search adds it up once, in stripes that stay on the executors, and its passes read those instead.
 """
 

@@ -171,10 +171,12 @@ class PackedVectors(Blocks):
     def summed(self, parts: Callable[[Iterable[Arrays]], Iterable[Any]], count: int) -> Blocks:
         """Blocks ``(number, total)`` of the ``count`` ``parts`` that each task makes of all its blocks.
 
-        They stay on the executors. With at most one task per core, what is shuffled does not grow with the rows.
+        They stay on the executors. There is one task per core, so the number of parts does not grow with the rows.
+        The compressed blocks are dealt out to those tasks in turn, however unevenly the input was split.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        numbered = self._packed.coalesce(cores).map(_unpack_vectors).mapPartitions(lambda own: enumerate(parts(own)))
+        dealt = self._packed.mapPartitionsWithIndex(lambda task, own: enumerate(own, task)).partitionBy(cores, int)
+        numbered = dealt.values().map(_unpack_vectors).mapPartitions(lambda own: enumerate(parts(own)))
         return _Totals(self.spark, numbered.reduceByKey(add, min(count, cores), int))
 
 

@@ -1,5 +1,8 @@
 """What the search for leading components holds in memory must not grow with the rows."""
 
+import math
+from collections import Counter
+
 import numpy as np
 from pytest import approx
 
@@ -36,6 +39,20 @@ def test_a_large_batch_is_cut_into_small_blocks_that_keep_every_value(spark):
     assert sorted(np.vstack(parts).tolist()) == sorted(values.tolist())
 
 
+def test_blocks_that_one_task_read_are_summed_in_even_shares(spark):
+    def parts(blocks) -> list:
+        sums = [block["values"].sum(axis=0) for block in blocks]
+        return [sum(sums), Counter([len(sums)])]
+
+    values = np.random.default_rng(4).normal(size=(6_000, 200))
+    in_one_task = table_of(spark, values=values, site=np.zeros(len(values), int))
+    with PackedVectors(in_one_task, "values", ["site"]) as blocks, blocks.summed(parts, 2) as totals:
+        found = totals.total(lambda numbered: dict([numbered]), lambda left, right: left | right)
+    shares = list(found[1].elements())
+    assert found[0] == approx(values.sum(axis=0))
+    assert sum(shares) > 1 and max(shares) == math.ceil(sum(shares) / spark.sparkContext.defaultParallelism)
+
+
 def test_components_over_many_blocks_stay_uncorrelated_where_their_variance_is_tiny(spark):
     random = np.random.default_rng(2)
     directions = np.linalg.qr(random.normal(size=(300, 3))).Q.T
